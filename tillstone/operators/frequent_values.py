@@ -1,0 +1,22 @@
+"""The dominant values of a column, found with a fixed-size sketch and no shuffle of the values."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+# The sketch's error is about 3.5 rows per counter's share of the table, so with this many counters for each value
+# that can qualify, an estimate is off by less than a fifth of the threshold.
+_COUNTERS_PER_VALUE = 20
+
+
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """`value` and `count_estimate` of what is estimated to fill `min_share` of the column or more, null included.
+
+    There are at most 1 / min_share such values, however large the table is.
+    """
+    most = math.ceil(1 / min_share)
+    sketch = rows.selectExpr("count(*) AS total", f"approx_top_k({column}, {most}, {most * _COUNTERS_PER_VALUE}) AS top")
+    estimates = sketch.selectExpr("total", "inline(top) AS (value, count_estimate)")
+    return estimates.where(f"count_estimate >= total * {min_share}").drop("total")

@@ -1,0 +1,53 @@
+"""Large header CSV extracts, read by Spark's own CSV reader against a declared schema."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstone.functions.parsing import parse
+from tillstone.functions.text import quote_name
+
+# Under these options any text survives a write and a read: padding, quotes, line breaks and empty strings.
+_LOSSLESS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# A file whose values may span lines cannot be split between tasks, so its size is limited instead.
+LOSSLESS_WRITE_OPTIONS = {**_LOSSLESS, "maxRecordsPerFile": 2_000_000}
+
+# The reader turns bare empty fields, and any text equal to the null marker, into null. A marker that occurs nowhere
+# keeps quoted empty strings apart from null.
+LOSSLESS_READ_OPTIONS = {
+    **_LOSSLESS,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "nullValue": uuid4().hex,
+}
+
+
+def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a source system's extract, finding the declared columns by name and typing them strictly.
+
+    Case, spaces and underscores in the header do not matter, so 'CustomerID' is `customer_id`. Extra columns are
+    ignored and a missing one is an error. No pass is spent on inferring types, and large files are split between tasks.
+    """
+    text = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
+    delivered = {_comparable(name): name for name in reversed(text.columns)}
+    missing = [name for name in schema.names if _comparable(name) not in delivered]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    found = {name: F.col(quote_name(delivered[_comparable(name)])) for name in schema.names}
+    return text.select(*(parse(found[column.name], column.dataType).alias(column.name) for column in schema))
+
+
+def _comparable(name: str) -> str:
+    return "".join(filter(str.isalnum, name)).lower()
