@@ -20,53 +20,60 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{_PADDING}{form}{_PADDING}\z")
+def _has_form(column: str, form: str) -> str:
+    return rf"{column} RLIKE r'\A{_PADDING}{form}{_PADDING}\z'"
 
 
-def is_number(text: Column) -> Column:
+def _cast_form(column: str, form: str, sql_type: str, text: str | None = None) -> Column:
+    return F.expr(f"CASE WHEN {_has_form(column, form)} THEN try_cast({text or column} AS {sql_type}) END")
+
+
+def is_number(column: str) -> Column:
     """Whether the text is an optional sign, digits and optional decimals, of any size."""
-    return _has_form(text, _NUMBER)
+    return F.expr(_has_form(column, _NUMBER))
 
 
-def is_day_alone(text: Column) -> Column:
+def is_day_alone(column: str) -> Column:
     """Whether the text has the form yyyy-MM-dd with no time after it."""
-    return _has_form(text, _DAY)
+    return F.expr(_has_form(column, _DAY))
 
 
-def parse_whole(text: Column, data_type: DataType) -> Column:
+def parse_whole(column: str, data_type: DataType) -> Column:
     """An optional sign and ASCII digits; null if it overflows `data_type`."""
-    return F.when(_has_form(text, _WHOLE), text.try_cast(data_type.simpleString()))
+    return _cast_form(column, _WHOLE, data_type.simpleString())
 
 
-def parse_decimal(text: Column, data_type: DataType) -> Column:
+def parse_decimal(column: str, data_type: DataType) -> Column:
     """A number, rounded half away from zero to the scale of `data_type`; null if it overflows."""
-    return F.when(is_number(text), text.try_cast(data_type.simpleString()))
+    return _cast_form(column, _NUMBER, data_type.simpleString())
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """yyyy-MM-dd. A following space or T, and all after it, is ignored."""
-    return F.when(_has_form(text, _DAY + r"(?s:[ T].*+)?"), text.try_cast("date"))
+    return _cast_form(column, _DAY + r"(?s:[ T].*+)?", "date")
+
 
+def parse_timestamp(column: str) -> Column:
+    """A UTC time: yyyy-MM-dd alone, or with a space or T, HH:mm:ss and up to six decimals.
 
-def parse_timestamp(text: Column) -> Column:
-    """A UTC time: yyyy-MM-dd alone, or with a space or T, HH:mm:ss and up to six decimals."""
-    ending = F.when(text.contains(":"), "Z").otherwise(" 00:00:00Z")
-    in_utc = F.concat(F.btrim(text, F.lit(_WHITE_SPACE)), ending)
-    return F.when(_has_form(text, f"{_DAY}(?:{_CLOCK})?"), in_utc.try_cast("timestamp"))
+    Spelling out the zone nearly doubles the cost, so the optimizer is left to drop that step in a UTC session.
+    """
+    zoned = f"btrim({column}, '{_WHITE_SPACE}') || if(contains({column}, ':'), 'Z', ' 00:00:00Z')"
+    text = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {column}, {zoned})"
+    return _cast_form(column, f"{_DAY}(?:{_CLOCK})?", "timestamp_ltz", text)
 
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """Type `text` with the function that belongs to `data_type`."""
+def parse(column: str, data_type: DataType) -> Column:
+    """Type the text column with the function that belongs to `data_type`."""
     match data_type:
         case StringType():
-            return text
+            return F.expr(column)
         case IntegralType():
-            return parse_whole(text, data_type)
+            return parse_whole(column, data_type)
         case DecimalType():
-            return parse_decimal(text, data_type)
+            return parse_decimal(column, data_type)
         case DateType():
-            return parse_date(text)
+            return parse_date(column)
         case TimestampType():
-            return parse_timestamp(text)
+            return parse_timestamp(column)
     raise TypeError(f"source text cannot be read as {data_type.simpleString()}")

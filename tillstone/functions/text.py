@@ -6,19 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trim_to_null(text: Column | str) -> Column:
+def trim_to_null(column: str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim({column}), '')")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether the text is null, empty or only spaces."""
-    return trim_to_null(text).isNull()
+    return trim_to_null(column).isNull()
 
 
-def fold(text: Column | str) -> Column:
+def fold(column: str) -> Column:
     """The form in which names and labels are compared: trimmed, lower-cased, and null if blank."""
-    return F.lower(trim_to_null(text))
+    return F.lower(trim_to_null(column))
 
 
 def quote_name(name: str) -> str:

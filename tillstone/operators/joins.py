@@ -9,6 +9,7 @@ never share a partitioning with their neighbours and can always be split.
 
 from __future__ import annotations
 
+import zlib
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,12 @@ JoinKind = Literal["inner", "left", "semi", "anti"]
 def join_on_id(rows: DataFrame, other: DataFrame, key: str, how: JoinKind = "inner") -> DataFrame:
     """Join on an integer column that both sides have. Null matches nothing, and `rows` keeps its column order.
 
-    The ids are compared by their bitwise complement, which keeps the fast paths for a single integer key.
+    Both ids are XORed with a constant that differs from one join to the next. Equal ids stay equal, and Spark's fast
+    paths for a single integer key still apply.
     """
-    joined = rows.join(other.withColumnRenamed(key, "_other_id"), F.expr(f"~{key} = ~_other_id"), how)
+    mask = zlib.crc32(" ".join([how, *other.columns]).encode())
+    condition = F.expr(f"{key} ^ {mask}L = _other_id ^ {mask}L")
+    joined = rows.join(other.withColumnRenamed(key, "_other_id"), condition, how)
     return joined if how in ("semi", "anti") else joined.drop("_other_id")
 
 
@@ -37,13 +41,16 @@ def join_null_safe(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns, with null equal to null."""
-    return join_null_safe(rows, keys.distinct(), keys.columns, "semi")
+    """The rows that agree with some row of `keys` in all of its columns, with null equal to null.
+
+    Only `rows` can be split, so make `keys` distinct first if one of them may come very often.
+    """
+    return join_null_safe(rows, keys, keys.columns, "semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return join_null_safe(rows, keys.distinct(), keys.columns, "anti")
+    return join_null_safe(rows, keys, keys.columns, "anti")
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:

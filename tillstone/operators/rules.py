@@ -92,6 +92,10 @@ class RuleSet:
             keeps_null_key=False,
         )
 
+    def without_lookups(self) -> RuleSet:
+        """The rules that need no other table, for callers whose own joins enforce the rest."""
+        return replace(self, checks=tuple(check for check in self.checks if not check.prepare))
+
     def reasons(self) -> list[str]:
         """Every reason that can appear in the quarantine."""
         if not self.has_quarantine:

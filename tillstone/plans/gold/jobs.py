@@ -51,13 +51,12 @@ def split_by_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(ORDER_MONTH, star.order_month()).hint("rebalance", ORDER_MONTH)
 
 
-def store_gold(lake: Lake, silver: TableSource, built_from: Mapping[str, int] | None = None) -> TableSource:
+def store_gold(lake: Lake, gold: Gold, built_from: Mapping[str, int] | None = None) -> TableSource:
     """Replace all six tables and return the stored layer. The star join runs once: the summaries read its output."""
 
     def write_all(**tables: DataFrame) -> dict[str, DataFrame]:
         return for_each(lake.spark, tables, lambda name: write_gold(lake, name, tables[name], built_from))
 
-    gold = Gold(silver)
     stored = write_all(
         fact_sales=gold.fact_sales,
         dim_customer=gold.dim_customer,
@@ -74,7 +73,7 @@ def store_gold(lake: Lake, silver: TableSource, built_from: Mapping[str, int] |
 def run_gold_job(lake: Lake) -> TableSource:
     """Rebuild Gold from the lake's stored Silver tables, and report the stored row counts as `gold_build`."""
     versions = silver_versions(lake)
-    gold = store_gold(lake, silver_at(lake, versions), versions)
+    gold = store_gold(lake, Gold(silver_at(lake, versions)), versions)
     lake.report("gold_build", dict(row_counts({name: gold(name) for name in GOLD_TABLES}).collect()))
     return gold
 

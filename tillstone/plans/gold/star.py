@@ -101,16 +101,20 @@ def order_month() -> Column:
 class Gold:
     """The Gold layer as lazy DataFrames over a Silver layer, stored or not."""
 
-    def __init__(self, silver: TableSource):
+    def __init__(self, silver: TableSource, transactions: TableSource | None = None):
         self.silver = silver
+        self._transactions = transactions or silver
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str) -> Gold:
-        return cls(Silver.from_extracts(spark, source_dir).table)
+        """Derive Silver on the way. The star join drops unknown customers and products, so they are not looked up twice."""
+        silver = Silver.from_extracts(spark, source_dir)
+        return cls(silver.table, lambda table: silver.rules(table).without_lookups().valid(silver.typed(table)))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return fact_sales(*map(self.silver, ("order_details", "orders", "products", "customers", "regions")))
+        order_details, orders = map(self._transactions, ("order_details", "orders"))
+        return fact_sales(order_details, orders, *map(self.silver, ("products", "customers", "regions")))
 
     @cached_property
     def dim_customer(self) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillstone.concurrency import for_each
 from tillstone.functions.parsing import parse_timestamp
-from tillstone.functions.text import fold
 from tillstone.operators.frames import literal_table
 from tillstone.plans.ingest.control import Setting, by_target, chosen, skipped, sources_of
 from tillstone.plans.ingest.deliveries import Deliveries
@@ -47,8 +46,7 @@ def run_incremental_load(lake: Lake, settings: Sequence[Setting], files: DataFra
     def load_target(target: str) -> list[tuple]:
         runs = []
         for source, watermark in sorted({(s.source_object, s.watermark_column) for s in targets[target]}):
-            changed_at = F.unix_micros(parse_timestamp(field(fold(F.lit(watermark)))))
-            timed = deliveries.records([source]).where("problem IS NULL").withColumn("changed_at", changed_at)
+            timed = _with_change_time(deliveries.records([source]).where("problem IS NULL"), watermark)
             columns, mark_name = deliveries.bronze_columns([source]), f"high_water_mark {json.dumps([source, watermark])}"
             for day in days.get(source, []):
                 delivered = timed.where(f"delivery_date = DATE '{day}'")
@@ -83,6 +81,12 @@ def append_after_mark(target: Table, mark_name: str, records: DataFrame, columns
     return Increment(seen.get["appended"], seen.get["delivered"] - seen.get["appended"], new_mark())
 
 
+def _with_change_time(records: DataFrame, watermark_column: str) -> DataFrame:
+    name = F.lit(watermark_column.strip(" ").lower() or None).cast("string")
+    as_text = records.withColumn("changed_at", field(name))
+    return as_text.withColumn("changed_at", F.unix_micros(parse_timestamp("changed_at")))
+
+
 def _delivery_days(files: DataFrame) -> dict[str, list[date]]:
     """One entry per configured source and calendar day, however many files there are."""
     days = files.groupBy("source_object").agg(F.sort_array(F.collect_set("delivery_date")))

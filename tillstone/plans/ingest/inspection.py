@@ -25,13 +25,12 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     cells = values.selectExpr("source_object", "names[place] AS column_name", "value").unionByName(
         named, allowMissingColumns=True
     )
-    value = F.col("value")
-    is_timestamp = parse_timestamp(value).isNotNull()
+    is_timestamp = parse_timestamp("value").isNotNull()
     counts = cells.groupBy("source_object", "column_name").agg(
-        F.count(value).alias("value_count"),
-        F.count(parse_whole(value, ID)).alias("whole_count"),
-        F.count_if(is_number(value)).alias("number_count"),
-        F.count_if(is_day_alone(value) & is_timestamp).alias("date_count"),
+        F.count("value").alias("value_count"),
+        F.count(parse_whole("value", ID)).alias("whole_count"),
+        F.count_if(is_number("value")).alias("number_count"),
+        F.count_if(is_day_alone("value") & is_timestamp).alias("date_count"),
         F.count_if(is_timestamp).alias("timestamp_count"),
     )
     choices = " ".join(f"WHEN {count} THEN '{name}'" for name, count in _TYPE_COUNTS.items())

@@ -50,7 +50,7 @@ def cast_failures(bronze: TableSource) -> DataFrame:
     """For each text column that Silver types: how many values are missing, readable and unreadable."""
 
     def outcome(table: str, column: str) -> list[Column]:
-        typed = parse(F.col(column), schemas.SILVER[table][column].dataType)
+        typed = parse(column, schemas.SILVER[table][column].dataType)
         unreadable = F.when(~is_blank(column) & typed.isNull(), F.col(column))
         return [is_blank(column).alias("is_missing"), unreadable.alias("unreadable")]
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.frames import literal_table
 from tillstone.plans.gold.jobs import store_gold
+from tillstone.plans.gold.star import Gold
 from tillstone.plans.serving import checks
 from tillstone.plans.serving.jobs import export_serving, record_counts, run_serving_job, store_serving
-from tillstone.plans.silver.layer import Silver
 from tillstone.sources.jdbc import serving_database
 from tillstone.sources.lake import Lake
 from tillstone.sources.scratch import scratch_lake
@@ -47,5 +47,5 @@ def serving_database_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _lake_with_gold(spark: SparkSession, source_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    store_gold(lake, Silver.from_extracts(spark, source_dir).table)
+    store_gold(lake, Gold.from_extracts(spark, source_dir))
     return lake

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstone import schemas
 from tillstone.functions.parsing import parse
@@ -21,5 +20,5 @@ def standardize(table: str, raw: DataFrame) -> DataFrame:
         if column.name in TRIMMED:
             cleaned[column.name] = trim_to_null(column.name)
         elif column.name in text_columns and column.dataType != schemas.TEXT:
-            cleaned[column.name] = parse(F.col(column.name), column.dataType)
+            cleaned[column.name] = parse(column.name, column.dataType)
     return raw.withColumns(cleaned)

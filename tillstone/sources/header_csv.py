@@ -5,7 +5,6 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.functions.parsing import parse
@@ -45,7 +44,7 @@ def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     missing = [name for name in schema.names if _comparable(name) not in delivered]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    found = {name: F.col(quote_name(delivered[_comparable(name)])) for name in schema.names}
+    found = {name: quote_name(delivered[_comparable(name)]) for name in schema.names}
     return text.select(*(parse(found[column.name], column.dataType).alias(column.name) for column in schema))
 
 

@@ -19,7 +19,7 @@ def contest(standing: DataFrame, arrivals: DataFrame, rule: SurvivorRule) -> Dat
 
     An exact copy of a standing survivor does not displace it.
     """
-    challenged = with_keys(standing, arrivals.select(rule.key)).selectExpr("*", f"true AS {WAS_STANDING}")
+    challenged = with_keys(standing, arrivals.select(rule.key).distinct()).selectExpr("*", f"true AS {WAS_STANDING}")
     entrants = challenged.unionByName(arrivals.selectExpr("*", f"false AS {WAS_STANDING}"))
     marked = mark_survivors(
         entrants, rule.with_term(len(rule.order), f"{WAS_STANDING} DESC"), find_hot_keys(arrivals, rule.key)

@@ -45,10 +45,10 @@ def alert_on_unmatched_lines(
         side_by_side(
             lake.spark,
             lambda: batch.append(periods, _summarize(headers)),
-            lambda: batch.merge(alerts, unmatched, replacing=batch.materialize(withdrawn)),
+            lambda: batch.merge(alerts, unmatched, replacing=batch.materialize(withdrawn.distinct())),
         )
 
-    time = parse_timestamp(F.col("modified_date")).alias("time")
+    time = parse_timestamp("modified_date").alias("time")
     line_events = order_details.select("order_detail_id", "order_id", time, F.lit(True).alias("is_line"))
     header_events = orders.select("order_id", time, F.lit(False).alias("is_line"))
     return into_lake(line_events.unionByName(header_events, allowMissingColumns=True), lake, "unmatched_lines", update)
