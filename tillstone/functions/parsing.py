@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType, TimestampType
 
 _WHITE_SPACE = " \t\r\n"
 _PADDING = r"[ \t\r\n]*+"
@@ -63,6 +63,11 @@ def parse_timestamp(column: str) -> Column:
     return _cast_form(column, f"{_DAY}(?:{_CLOCK})?", "timestamp_ltz", text)
 
 
+def parse_flag(column: str) -> Column:
+    """1, 0, true or false, in any case."""
+    return _cast_form(column, "(?i:[01]|true|false)", "boolean")
+
+
 def parse(column: str, data_type: DataType) -> Column:
     """Type the text column with the function that belongs to `data_type`."""
     match data_type:
@@ -72,6 +77,8 @@ def parse(column: str, data_type: DataType) -> Column:
             return parse_whole(column, data_type)
         case DecimalType():
             return parse_decimal(column, data_type)
+        case BooleanType():
+            return parse_flag(column)
         case DateType():
             return parse_date(column)
         case TimestampType():

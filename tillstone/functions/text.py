@@ -21,6 +21,11 @@ def fold(column: str) -> Column:
     return F.lower(trim_to_null(column))
 
 
+def bare_name(name: str) -> str:
+    """The name of a table or column without case and punctuation, so that 'CustomerID' matches 'customer_id'."""
+    return "".join(filter(str.isalnum, name)).lower()
+
+
 def quote_name(name: str) -> str:
     """A column name in a form that Spark takes literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

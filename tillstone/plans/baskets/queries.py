@@ -1,23 +1,23 @@
-"""Basket analysis straight from a folder of extracts."""
+"""Basket analysis on a lake or on a folder of extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.plans.baskets.affinity import product_bundles, product_centrality, product_pairs
-from tillstone.plans.gold.star import Gold
+from tillstone.plans.layers import Layers
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product pairs found together in at least five orders, with confidence and lift."""
-    return product_pairs(Gold.from_extracts(spark, source_dir).fact_sales)
+    return product_pairs(Layers.open(spark, source_dir).gold("fact_sales"))
 
 
 def frequent_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bundles of three or four products that recur in at least five orders."""
-    return product_bundles(Gold.from_extracts(spark, source_dir).fact_sales)
+    return product_bundles(Layers.open(spark, source_dir).gold("fact_sales"))
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return product_centrality(Gold.from_extracts(spark, source_dir).fact_sales)
+    return product_centrality(Layers.open(spark, source_dir).gold("fact_sales"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillstone.concurrency import for_each
 from tillstone.operators.frames import row_counts, stack
 from tillstone.plans.gold import star
-from tillstone.plans.gold.star import GOLD_TABLES, Gold
+from tillstone.plans.gold.star import GOLD_TABLES
 from tillstone.plans.silver.jobs import silver_at, silver_versions
 from tillstone.sources.lake import Lake, TableSource
 
@@ -51,18 +51,13 @@ def split_by_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(ORDER_MONTH, star.order_month()).hint("rebalance", ORDER_MONTH)
 
 
-def store_gold(lake: Lake, gold: Gold, built_from: Mapping[str, int] | None = None) -> TableSource:
+def store_gold(lake: Lake, gold: TableSource, built_from: Mapping[str, int] | None = None) -> TableSource:
     """Replace all six tables and return the stored layer. The star join runs once: the summaries read its output."""
 
     def write_all(**tables: DataFrame) -> dict[str, DataFrame]:
         return for_each(lake.spark, tables, lambda name: write_gold(lake, name, tables[name], built_from))
 
-    stored = write_all(
-        fact_sales=gold.fact_sales,
-        dim_customer=gold.dim_customer,
-        dim_product=gold.dim_product,
-        dim_region=gold.dim_region,
-    )
+    stored = write_all(**{name: gold(name) for name in ("fact_sales", "dim_customer", "dim_product", "dim_region")})
     stored |= write_all(
         sales_daily=star.sales_daily(stored["fact_sales"]),
         customer_360=star.customer_360(stored["dim_customer"], stored["fact_sales"]),
@@ -73,7 +68,7 @@ def store_gold(lake: Lake, gold: Gold, built_from: Mapping[str, int] | None = No
 def run_gold_job(lake: Lake) -> TableSource:
     """Rebuild Gold from the lake's stored Silver tables, and report the stored row counts as `gold_build`."""
     versions = silver_versions(lake)
-    gold = store_gold(lake, Gold(silver_at(lake, versions)), versions)
+    gold = store_gold(lake, star.gold_layer(silver_at(lake, versions)), versions)
     lake.report("gold_build", dict(row_counts({name: gold(name) for name in GOLD_TABLES}).collect()))
     return gold
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.gold import star
 from tillstone.plans.gold.jobs import control_totals, run_gold_job, write_gold
-from tillstone.plans.gold.star import Gold
+from tillstone.plans.gold.star import gold_layer
+from tillstone.plans.layers import Layers
 from tillstone.plans.silver.jobs import store_silver
 from tillstone.plans.silver.layer import Silver
 from tillstone.sources.scratch import scratch_lake
@@ -21,35 +21,40 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales facts: valid order lines with their order, customer, region and amount."""
-    return write_gold(scratch_lake(spark), "fact_sales", Gold.from_extracts(spark, source_dir).fact_sales)
+    return _from_extracts(spark, source_dir, "fact_sales")
 
 
 def gold_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, with full name, region and country."""
-    return write_gold(scratch_lake(spark), "dim_customer", Gold.from_extracts(spark, source_dir).dim_customer)
+    return _from_extracts(spark, source_dir, "dim_customer")
 
 
 def gold_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension: the stored Silver catalogue, published for reporting."""
-    lake = scratch_lake(spark)
-    silver = store_silver(lake, Silver.from_extracts(spark, source_dir), ["products"])
-    return write_gold(lake, "dim_product", Gold(silver).dim_product)
+    return _from_stored_silver(spark, source_dir, "products", "dim_product")
 
 
 def gold_dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The region dimension: the stored Silver regions, published for reporting."""
-    lake = scratch_lake(spark)
-    silver = store_silver(lake, Silver.from_extracts(spark, source_dir), ["regions"])
-    return write_gold(lake, "dim_region", Gold(silver).dim_region)
+    return _from_stored_silver(spark, source_dir, "regions", "dim_region")
 
 
 def gold_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, orders and units per order date."""
-    facts = Gold.from_extracts(spark, source_dir).fact_sales
-    return write_gold(scratch_lake(spark), "sales_daily", star.sales_daily(facts))
+    return _from_extracts(spark, source_dir, "sales_daily")
 
 
 def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer's profile with lifetime orders, units and sales."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return write_gold(scratch_lake(spark), "customer_360", star.customer_360(gold.dim_customer, gold.fact_sales))
+    return _from_extracts(spark, source_dir, "customer_360")
+
+
+def _from_extracts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    gold = Layers.derived(Silver.from_extracts(spark, source_dir)).gold
+    return write_gold(scratch_lake(spark), name, gold(name))
+
+
+def _from_stored_silver(spark: SparkSession, source_dir: str, silver_table: str, name: str) -> DataFrame:
+    lake = scratch_lake(spark)
+    silver = store_silver(lake, Silver.from_extracts(spark, source_dir), [silver_table])
+    return write_gold(lake, name, gold_layer(silver)(name))

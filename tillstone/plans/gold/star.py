@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import join_on_id
-from tillstone.plans.silver.layer import Silver
 from tillstone.sources.lake import TableSource
 
 GOLD_TABLES = ("fact_sales", "dim_customer", "dim_product", "dim_region", "sales_daily", "customer_360")
@@ -20,8 +19,8 @@ def fact_sales(
     """One row per order line that has a valid order, product, customer and region, with its amount.
 
     A product or region that Silver lists n times repeats the line n times; `quality.fact_checks` reports on that.
-    Customers and regions are joined to the order headers, so that the far larger lines are shuffled only for products
-    (if the catalogue is too large to broadcast) and once for their order.
+    Customers and regions are joined to the order headers, so that the far larger lines are shuffled once for
+    their order, and for their product only if the catalogue is too large to broadcast.
     """
     homes = join_on_id(customers.selectExpr("customer_id", "region_id"), regions.select("region_id"), "region_id")
     headers = join_on_id(orders.selectExpr("order_id", "customer_id", "order_date", "status"), homes, "customer_id")
@@ -98,32 +97,30 @@ def order_month() -> Column:
     return F.trunc("order_date", "month")
 
 
-class Gold:
-    """The Gold layer as lazy DataFrames over a Silver layer, stored or not."""
+def gold_layer(silver: TableSource, transactions: TableSource | None = None) -> TableSource:
+    """The Gold tables as lazy DataFrames over a Silver layer, stored or not.
 
-    def __init__(self, silver: TableSource, transactions: TableSource | None = None):
-        self.silver = silver
-        self._transactions = transactions or silver
-
-    @classmethod
-    def from_extracts(cls, spark: SparkSession, source_dir: str) -> Gold:
-        """Derive Silver on the way. The star join drops unknown customers and products, so they are not looked up twice."""
-        silver = Silver.from_extracts(spark, source_dir)
-        return cls(silver.table, lambda table: silver.rules(table).without_lookups().valid(silver.typed(table)))
-
-    @cached_property
-    def fact_sales(self) -> DataFrame:
-        order_details, orders = map(self._transactions, ("order_details", "orders"))
-        return fact_sales(order_details, orders, *map(self.silver, ("products", "customers", "regions")))
-
-    @cached_property
-    def dim_customer(self) -> DataFrame:
-        return dim_customer(self.silver("customers"), self.silver("regions"))
-
-    @cached_property
-    def dim_product(self) -> DataFrame:
-        return dim_product(self.silver("products"))
-
-    @cached_property
-    def dim_region(self) -> DataFrame:
-        return dim_region(self.silver("regions"))
+    `transactions` may supply the orders and lines instead. Their customers and products need not have been looked up,
+    since the star join drops the unknown ones anyway.
+    """
+    transactions = transactions or silver
+
+    @cache
+    def table(name: str) -> DataFrame:
+        match name:
+            case "fact_sales":
+                master_data = map(silver, ("products", "customers", "regions"))
+                return fact_sales(transactions("order_details"), transactions("orders"), *master_data)
+            case "dim_customer":
+                return dim_customer(silver("customers"), silver("regions"))
+            case "dim_product":
+                return dim_product(silver("products"))
+            case "dim_region":
+                return dim_region(silver("regions"))
+            case "sales_daily":
+                return sales_daily(table("fact_sales"))
+            case "customer_360":
+                return customer_360(table("dim_customer"), table("fact_sales"))
+        raise KeyError(f"Gold has no table {name}")
+
+    return table

@@ -1,18 +1,18 @@
-"""Customer matching straight from a folder of extracts."""
+"""Customer matching on a lake or on a folder of extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.plans.identity.matching import identity_clusters, near_duplicates
-from tillstone.plans.silver.layer import Silver
+from tillstone.plans.layers import Layers
 
 
 def customer_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pairs of customer ids that look like one person registered twice, allowing for a typo."""
-    return near_duplicates(Silver.from_extracts(spark, source_dir).table("customers"))
+    return near_duplicates(Layers.open(spark, source_dir).silver("customers"))
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids grouped into people or households through chains of shared emails or names."""
-    return identity_clusters(Silver.from_extracts(spark, source_dir).table("customers"))
+    return identity_clusters(Layers.open(spark, source_dir).silver("customers"))

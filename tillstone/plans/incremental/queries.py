@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.concurrency import side_by_side
 from tillstone.plans.gold import star
 from tillstone.plans.gold.jobs import write_gold
-from tillstone.plans.gold.star import Gold
 from tillstone.plans.incremental import gold_updates
 from tillstone.plans.incremental.batches import BatchLoader
 from tillstone.plans.incremental.history import merge_history, store_history
@@ -18,7 +17,8 @@ from tillstone.plans.incremental.snapshots import diff_catalogues
 from tillstone.plans.silver.jobs import silver_at, silver_versions, store_silver, write_quarantine
 from tillstone.plans.silver.layer import Silver
 from tillstone.plans.silver.standardize import standardize
-from tillstone.schemas import LAST_BATCH_DATE
+from tillstone.schemas import SOURCE_TABLES
+from tillstone.settings import changes_date, run_date
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import Lake
 from tillstone.sources.scratch import scratch_lake
@@ -45,7 +45,7 @@ def products_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload the catalogue in full, and compare the stored Silver table with its previous version."""
     lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
     for extract in (extracts.bronze, extracts.incoming):
-        store_silver(lake, Silver(extract), ["products"])
+        store_silver(lake, Silver(extract, run_date(spark)), ["products"])
     products = lake.table("silver", "products")
     return diff_catalogues(products.read(products.version().number - 1), products.read())
 
@@ -54,14 +54,14 @@ def quarantine_replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the quarantined orders again after the late customers have arrived, and release those that now pass."""
     loader = _loader(spark, source_dir, "customers")
     lake = loader.lake
-    silver = Silver(loader.extracts.bronze, stored=silver_at(lake, silver_versions(lake)))
+    silver = Silver(loader.extracts.bronze, run_date(spark), stored=silver_at(lake, silver_versions(lake)))
     side_by_side(
         spark,
         lambda: store_silver(lake, silver, ["orders"]),
         lambda: write_quarantine(lake, silver, "orders"),
         lambda: loader.catch_up("customers"),
     )
-    return replay_orders(lake, LAST_BATCH_DATE)
+    return replay_orders(lake, changes_date(spark))
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +71,17 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_history(lake, standardize("customers", extracts.incoming("customers")))
 
 
+def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored customer dimension after replacing just the rows of the customers that changed."""
+    loader = _loader(spark, source_dir, "regions", "customers")
+    lake, versions = loader.lake, silver_versions(loader.lake)
+    initial = star.gold_layer(silver_at(lake, versions))("dim_customer")
+    side_by_side(
+        spark, lambda: write_gold(lake, "dim_customer", initial, versions), lambda: loader.catch_up("customers")
+    )
+    return gold_updates.merge_dim_customer(lake)
+
+
 def fact_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored facts after carrying in changed customers, orders and lines, without a full rebuild."""
     return gold_updates.merge_fact_sales(_lake_with_stale_gold(spark, source_dir))
@@ -101,24 +112,24 @@ def customer_360_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def _loader(spark: SparkSession, source_dir: str, *tables: str) -> BatchLoader:
     """A loader on a new lake that holds the given Silver tables of the full extracts."""
     lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
-    store_silver(lake, Silver(extracts.bronze), tables)
-    return BatchLoader(lake, extracts, LAST_BATCH_DATE)
+    store_silver(lake, Silver(extracts.bronze, run_date(spark)), tables)
+    return BatchLoader(lake, extracts, changes_date(spark))
 
 
 def _lake_with_stale_gold(
     spark: SparkSession, source_dir: str, summary: str | None = None, by_month: bool = False
 ) -> Lake:
     """A lake whose Silver has taken all batches, while its facts and one summary still reflect the full extracts."""
-    loader = _loader(spark, source_dir, "regions", "customers", "products", "orders", "order_details")
+    loader = _loader(spark, source_dir, *SOURCE_TABLES)
     lake, versions = loader.lake, silver_versions(loader.lake)
 
     def store_initial_gold() -> None:
-        gold = Gold(silver_at(lake, versions))
-        facts = write_gold(lake, "fact_sales", gold.fact_sales, versions, by_month)
+        gold = star.gold_layer(silver_at(lake, versions))
+        facts = write_gold(lake, "fact_sales", gold("fact_sales"), versions, by_month)
         if summary == "sales_daily":
             write_gold(lake, summary, star.sales_daily(facts), versions)
         elif summary == "customer_360":
-            write_gold(lake, summary, star.customer_360(gold.dim_customer, facts), versions)
+            write_gold(lake, summary, star.customer_360(gold("dim_customer"), facts), versions)
 
     side_by_side(spark, store_initial_gold, loader.catch_up_all)
     return lake

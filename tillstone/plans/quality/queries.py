@@ -1,4 +1,4 @@
-"""Quality reports over a folder of extracts."""
+"""Quality reports on a lake or on a folder of extracts."""
 
 from __future__ import annotations
 
@@ -6,67 +6,77 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.plans.layers import Layers
 from tillstone.plans.quality import fact_checks, profiling, reconciliation
 from tillstone.plans.quality.review_sample import write_review_sample
 from tillstone.plans.silver.jobs import store_silver
 from tillstone.plans.silver.layer import Silver
-from tillstone.sources.extracts import Extracts
+from tillstone.settings import run_date
 from tillstone.sources.scratch import scratch_lake
 
 
 def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw column."""
-    return profiling.column_profile(Extracts(spark, source_dir).bronze)
+    return profiling.column_profile(Layers.open(spark, source_dir).bronze)
 
 
 def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much source text turns into null when it is typed, with the commonest unreadable value."""
-    return profiling.cast_failures(Extracts(spark, source_dir).bronze)
+    return profiling.cast_failures(Layers.open(spark, source_dir).bronze)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeated business keys of the raw extracts, telling plain copies from conflicting versions."""
-    return profiling.duplicate_keys(Extracts(spark, source_dir).bronze)
+    return profiling.duplicate_keys(Layers.open(spark, source_dir).bronze)
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids that raw rows point to although the source never delivered them."""
-    return profiling.orphan_keys(Extracts(spark, source_dir).bronze)
+    return profiling.orphan_keys(Layers.open(spark, source_dir).bronze)
 
 
 def silver_post_write_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store Silver, read it back and count the violations that remain, next to those found before cleaning."""
-    silver = Silver.from_extracts(spark, source_dir)
+    silver = _silver(spark, source_dir)
     stored = store_silver(scratch_lake(spark), silver)
     return reconciliation.audit_silver(replace(silver, stored=stored), stored)
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for every Bronze row as valid, quarantined or silently dropped."""
-    return reconciliation.reconcile_layers(Silver.from_extracts(spark, source_dir))
+    return reconciliation.reconcile_layers(_silver(spark, source_dir))
 
 
 def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantined rows per table and reason, with their share of the extract."""
-    return reconciliation.count_reject_reasons(Silver.from_extracts(spark, source_dir))
+    return reconciliation.count_reject_reasons(_silver(spark, source_dir))
+
+
+def strict_reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the quarantine would hold under the strict rules, which let no row vanish."""
+    return reconciliation.count_reject_reasons(_silver(spark, source_dir, strict=True))
 
 
 def silently_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw rows that reach neither Silver nor quarantine, with the cause."""
-    return reconciliation.dropped_rows(Silver.from_extracts(spark, source_dir))
+    return reconciliation.dropped_rows(_silver(spark, source_dir))
 
 
 def gold_fact_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """The valid order lines that never reach the fact table, why, and how much money they carry."""
-    silver = Silver.from_extracts(spark, source_dir)
-    return fact_checks.lost_lines(silver.table, silver.bronze("orders"))
+    layers = Layers.open(spark, source_dir)
+    return fact_checks.lost_lines(layers.silver, layers.bronze("orders"))
 
 
 def gold_fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines that repeated product or region ids multiply in the fact table."""
-    return fact_checks.multiplied_lines(Silver.from_extracts(spark, source_dir).table)
+    return fact_checks.multiplied_lines(Layers.open(spark, source_dir).silver)
 
 
 def quarantine_review_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable random sample of 50 rejected rows per table and reason, for people to look through."""
-    return write_review_sample(scratch_lake(spark), Silver.from_extracts(spark, source_dir).quarantine)
+    return write_review_sample(scratch_lake(spark), Layers.open(spark, source_dir).quarantine)
+
+
+def _silver(spark: SparkSession, source_dir: str, strict: bool = False) -> Silver:
+    return Silver(Layers.open(spark, source_dir).bronze, run_date(spark), strict)

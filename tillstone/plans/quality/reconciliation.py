@@ -9,7 +9,6 @@ from tillstone.concurrency import for_each
 from tillstone.operators.frames import measures_as_rows, stack
 from tillstone.operators.rules import ACCEPTED, REASON, REASONS
 from tillstone.operators.survivors import SURVIVES, SurvivorRule, mark_survivors
-from tillstone.plans.silver.jobs import QUARANTINED_TABLES
 from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import KEYS, SOURCE_TABLES
 from tillstone.sources.lake import TableSource
@@ -55,7 +54,8 @@ def count_reject_reasons(silver: Silver) -> DataFrame:
             REASON, "counts.hits AS row_count", "try_divide(counts.hits, counts.rows) AS bronze_share"
         )
 
-    return stack(for_each(silver.spark, QUARANTINED_TABLES, counts))
+    tables = [table for table in SOURCE_TABLES if silver.rules(table).has_quarantine]
+    return stack(for_each(silver.spark, tables, counts))
 
 
 def dropped_rows(silver: Silver) -> DataFrame:

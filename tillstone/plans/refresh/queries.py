@@ -8,10 +8,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.concurrency import side_by_side
 from tillstone.operators.frames import literal_table
-from tillstone.plans.refresh.jobs import inventory, refresh, run_steps, transform_steps
+from tillstone.plans.gold.jobs import control_totals, run_gold_job
+from tillstone.plans.ingest.bronze import ingested_bronze
+from tillstone.plans.ingest.control import read_settings
+from tillstone.plans.ingest.full_load import run_full_load
+from tillstone.plans.refresh.jobs import inventory, refresh, run_steps, silver_steps, transform_steps
 from tillstone.plans.refresh.progress import Progress
-from tillstone.schemas import EXTRACT_DATE
+from tillstone.plans.refresh.update import update
+from tillstone.plans.silver.jobs import store_silver, write_quarantine
+from tillstone.plans.silver.layer import Silver
+from tillstone.settings import changes_date, run_date
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.scratch import scratch_lake
 
@@ -23,31 +31,47 @@ class RunStopped(Exception):
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take the extracts through every layer, and return the row count of each stored table."""
     lake = scratch_lake(spark)
-    refresh(lake, Extracts(spark, source_dir).bronze, EXTRACT_DATE)
+    refresh(lake, Extracts(spark, source_dir).bronze, run_date(spark))
     return inventory(lake)
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extracts, carry the later changes through every layer, and return Gold's counts and control totals."""
+    lake, silver = scratch_lake(spark), Silver.from_extracts(spark, source_dir)
+    side_by_side(spark, lambda: store_silver(lake, silver), lambda: write_quarantine(lake, silver, "orders"))
+    run_gold_job(lake)
+    update(lake, Extracts(spark, source_dir), changes_date(spark))
+    return control_totals(lake.layer("gold"))
+
+
+def delivered_files_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the delivered files as the control table says, clean them, and count the Silver and quarantine rows."""
+    lake, extracts, day = scratch_lake(spark), Extracts(spark, source_dir), run_date(spark)
+    settings = read_settings(extracts.ingest_control())
+    run_full_load(lake, settings, extracts.source_files())
+    run_steps(silver_steps(lake, ingested_bronze(lake, settings), day), Progress.begin(lake, day, resume=False))
+    return inventory(lake, ["silver", "quarantine"])
+
+
 def full_refresh_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """A restart drill: stop a refresh inside the orders job, resume it, and show which run finished each job.
 
     The first run stops at the worst moment, with the order quarantine published and the Silver orders written but not
     yet visible. The second run knows only what the lake holds.
     """
-    lake, bronze = scratch_lake(spark), Extracts(spark, source_dir).bronze
+    lake, bronze, day = scratch_lake(spark), Extracts(spark, source_dir).bronze, run_date(spark)
 
     def stop_at_silver_orders(layer: str, table: str) -> None:
         if (layer, table) == ("silver", "orders"):
             raise RunStopped
 
-    master_data, transactions, *_ = transform_steps(
-        replace(lake, before_publish=stop_at_silver_orders), bronze, EXTRACT_DATE
-    )
+    master_data, transactions = silver_steps(replace(lake, before_publish=stop_at_silver_orders), bronze, day)
     with suppress(RunStopped):
         until_stop = [master_data, {"silver_orders": transactions["silver_orders"]}]
-        run_steps(until_stop, Progress.begin(lake, EXTRACT_DATE, resume=False))
+        run_steps(until_stop, Progress.begin(lake, day, resume=False))
 
-    steps = transform_steps(lake, bronze, EXTRACT_DATE)
-    progress = Progress.begin(lake, EXTRACT_DATE, resume=True)
+    steps = transform_steps(lake, bronze, day)
+    progress = Progress.begin(lake, day, resume=True)
     run_steps(steps, progress)
 
     finished = [(job, progress.finished_in(job)) for step in steps for job in step]

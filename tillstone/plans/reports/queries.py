@@ -1,71 +1,73 @@
-"""Run a report straight from a folder of extracts. Silver and Gold are derived on the way, as far as it needs them."""
+"""Run a report on a lake or on a folder of extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.gold.star import Gold
 from tillstone.plans.incremental.history import customer_states
+from tillstone.plans.layers import Layers
 from tillstone.plans.reports import customers, products, sales
-from tillstone.plans.silver.layer import Silver
 from tillstone.plans.silver.standardize import standardize
-from tillstone.schemas import EXTRACT_DATE
+from tillstone.settings import run_date
 from tillstone.sources.extracts import Extracts
 
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, orders and units by every combination of month, country and category."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return sales.cube(gold.fact_sales, gold.dim_region, gold.dim_product)
+    gold = Layers.open(spark, source_dir).gold
+    return sales.cube(gold("fact_sales"), gold("dim_region"), gold("dim_product"))
 
 
 def top_products_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products of each region and quarter."""
-    return sales.top_products(Gold.from_extracts(spark, source_dir).fact_sales)
+    return sales.top_products(Layers.open(spark, source_dir).gold("fact_sales"))
 
 
 def region_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's daily sales with trailing, year-to-date and year-earlier figures."""
-    return sales.regional_trend(Gold.from_extracts(spark, source_dir).fact_sales)
+    return sales.regional_trend(Layers.open(spark, source_dir).gold("fact_sales"))
 
 
 def order_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and sales per month and status, which shows how much reported revenue is cancelled or returned."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return sales.status_by_month(gold.silver("orders"), gold.fact_sales)
+    layers = Layers.open(spark, source_dir)
+    return sales.status_by_month(layers.silver("orders"), layers.gold("fact_sales"))
 
 
 def sales_by_region_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales by the region a customer lived in when ordering, next to the current region that Gold uses."""
+    """Sales by the region a customer lived in when ordering, next to the current region that Gold uses.
+
+    It needs every version of the customers, so `source_dir` must hold the extracts.
+    """
     extracts = Extracts(spark, source_dir)
     raw = extracts.bronze("customers").unionByName(extracts.incoming("customers"), allowMissingColumns=True)
     history = customer_states(standardize("customers", raw))
-    return sales.by_region_at_order_time(Gold.from_extracts(spark, source_dir).fact_sales, history)
+    return sales.by_region_at_order_time(Layers.open(spark, source_dir).gold("fact_sales"), history)
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every buying customer scored from 1 to 5 on recency, frequency and spending."""
-    return customers.rfm_scores(Gold.from_extracts(spark, source_dir).fact_sales, EXTRACT_DATE)
+    return customers.rfm_scores(Layers.open(spark, source_dir).gold("fact_sales"), run_date(spark))
 
 
 def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each sign-up month buy in each later month."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return customers.cohort_retention(gold.dim_customer, gold.fact_sales)
+    gold = Layers.open(spark, source_dir).gold
+    return customers.cohort_retention(gold("dim_customer"), gold("fact_sales"))
 
 
 def product_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole catalogue classed as A, B or C by cumulative share of sales."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return products.abc_classes(gold.dim_product, gold.fact_sales)
+    gold = Layers.open(spark, source_dir).gold
+    return products.abc_classes(gold("dim_product"), gold("fact_sales"))
 
 
 def product_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prices paid for each product compared with its list price."""
-    gold = Gold.from_extracts(spark, source_dir)
-    return products.price_variance(gold.dim_product, gold.fact_sales)
+    gold = Layers.open(spark, source_dir).gold
+    return products.price_variance(gold("dim_product"), gold("fact_sales"))
 
 
 def line_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The valid order lines that are priced far from their product's usual price."""
-    return products.price_outliers(Silver.from_extracts(spark, source_dir).table("order_details"))
+    return products.price_outliers(Layers.open(spark, source_dir).silver("order_details"))

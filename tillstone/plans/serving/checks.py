@@ -1,13 +1,17 @@
-"""What in Gold the serving tables would refuse, found before anything is loaded."""
+"""What in Gold the serving tables would refuse, and what the refusals do to the reports on those tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstone.operators.frames import stack
+from tillstone.operators.joins import join_on_id
 from tillstone.plans.serving.tables import SERVING_TABLES
 from tillstone.sources.lake import TableSource
 
+_DIMENSIONS = ("dim_customer", "dim_product", "dim_region")
+
 
 def key_check(gold: TableSource) -> DataFrame:
     """The null and repeated primary key values of every table."""
@@ -22,3 +26,15 @@ def not_null_check(gold: TableSource) -> DataFrame:
 def type_check(gold: TableSource) -> DataFrame:
     """The number of values in every limited column that are too large or too long."""
     return stack({name: table.limit_violations(gold(name)) for name, table in SERVING_TABLES.items()})
+
+
+def orphan_check(serving: TableSource) -> DataFrame:
+    """The ids that served facts use and a served dimension lacks, with the facts and sales that a join to it loses."""
+    orphans = {}
+    for name in _DIMENSIONS:
+        key = SERVING_TABLES[name].primary_key
+        totals = ("count(*) AS fact_rows", "CAST(sum(sales_amount) AS decimal(31,2)) AS total_sales")
+        used = serving("fact_sales").groupBy(key).agg(*map(F.expr, totals))
+        missing = join_on_id(used, serving(name), key, "anti")
+        orphans[name] = missing.selectExpr(f"bigint({key}) AS missing_id", "fact_rows", "total_sales")
+    return stack(orphans)

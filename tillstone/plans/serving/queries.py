@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.frames import literal_table
 from tillstone.plans.gold.jobs import store_gold
-from tillstone.plans.gold.star import Gold
+from tillstone.plans.layers import Layers
 from tillstone.plans.serving import checks
 from tillstone.plans.serving.jobs import export_serving, record_counts, run_serving_job, store_serving
+from tillstone.plans.silver.layer import Silver
 from tillstone.sources.jdbc import serving_database
 from tillstone.sources.lake import Lake
 from tillstone.sources.scratch import scratch_lake
@@ -34,6 +35,12 @@ def serving_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.type_check(_lake_with_gold(spark, source_dir).layer("gold"))
 
 
+def serving_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The refused customers, products and regions that served facts still point to, with the sales at stake."""
+    lake = _lake_with_gold(spark, source_dir)
+    return checks.orphan_check(store_serving(lake, lake.layer("gold")))
+
+
 def serving_database_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the six tables in the session's serving database, and set its record counts against the lake's."""
     with serving_database(spark) as database:
@@ -47,5 +54,5 @@ def serving_database_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _lake_with_gold(spark: SparkSession, source_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    store_gold(lake, Gold.from_extracts(spark, source_dir))
+    store_gold(lake, Layers.derived(Silver.from_extracts(spark, source_dir)).gold)
     return lake

@@ -11,14 +11,11 @@ from tillstone.concurrency import for_each, side_by_side
 from tillstone.operators.rules import ACCEPTED, REASON, REASONS, RuleSet, accepted, routed
 from tillstone.operators.survivors import SURVIVES, repeated_keys
 from tillstone.plans.silver.layer import Silver
-from tillstone.schemas import SOURCE_TABLES
+from tillstone.schemas import MASTER_DATA, SOURCE_TABLES
 from tillstone.sources.lake import Lake, TableSource
 
 QUARANTINED_TABLES = ("customers", "products", "orders", "order_details")
 
-# Counting the repeated ids of an extract takes a shuffle of its own, which is only worth it for the master data.
-_MASTER_DATA = ("regions", "customers", "products")
-
 
 def run_silver_job(lake: Lake, silver: Silver, table: str) -> DataFrame:
     """Replace a Silver table and its quarantine, audit what was written, and return the stored Silver table.
@@ -27,10 +24,11 @@ def run_silver_job(lake: Lake, silver: Silver, table: str) -> DataFrame:
     report `silver_<table>`.
     """
     rules, typed = silver.rules(table), silver.typed(table)
+    # Counting the repeated ids of an extract takes a shuffle of its own, which is only worth it for the master data.
     figures, repeats = side_by_side(
         lake.spark,
         lambda: _write(lake, table, typed, rules),
-        lambda: {"repeated_ids": repeated_keys(typed, rules.key).count()} if table in _MASTER_DATA else {},
+        lambda: {"repeated_ids": repeated_keys(typed, rules.key).count()} if table in MASTER_DATA else {},
     )
     stored = lake.table("silver", table).read()
     audit = stored.selectExpr("'rows' AS check_name", "count(*) AS violations").unionByName(rules.audit(stored))
@@ -41,7 +39,7 @@ def run_silver_job(lake: Lake, silver: Silver, table: str) -> DataFrame:
 def write_quarantine(lake: Lake, silver: Silver, table: str) -> DataFrame:
     """Replace the quarantine of a table without touching Silver, and return it as stored."""
     target = lake.table("quarantine", table)
-    target.overwrite(silver.quarantine(table), partition_by=[REASON])
+    target.overwrite(silver.quarantine(table))
     return target.read()
 
 

@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone import settings
 from tillstone.operators.rules import RuleSet, quarantined
 from tillstone.plans.silver import rules
 from tillstone.plans.silver.standardize import standardize
-from tillstone.schemas import EXTRACT_DATE
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import TableSource
 
@@ -25,15 +25,16 @@ class Silver:
     """
 
     bronze: TableSource
-    run_date: date = EXTRACT_DATE
+    run_date: date
     strict: bool = False
     stored: TableSource | None = None
     _typed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _valid: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
-    def from_extracts(cls, spark: SparkSession, source_dir: str) -> Silver:
-        return cls(Extracts(spark, source_dir).bronze)
+    def from_extracts(cls, spark: SparkSession, source_dir: str, strict: bool = False) -> Silver:
+        """Silver over a folder of extracts, with the session's run date."""
+        return cls(Extracts(spark, source_dir).bronze, settings.run_date(spark), strict)
 
     @property
     def spark(self) -> SparkSession:
@@ -61,6 +62,10 @@ class Silver:
             self._valid[table] = self.rules(table).valid(self.typed(table))
         return self._valid[table]
 
+    def without_lookups(self, table: str) -> DataFrame:
+        """The valid rows and those that only refer to an unknown id, for callers whose inner joins drop these."""
+        return self.rules(table).without_lookups().valid(self.typed(table))
+
     def current(self, table: str) -> DataFrame:
         """The valid rows to look things up in: the stored ones if there is a stored layer."""
         return (self.stored or self.table)(table)

@@ -1,33 +1,32 @@
-"""Estimates straight from a folder of extracts."""
+"""Estimates on a lake or on a folder of extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.gold.star import Gold
+from tillstone.plans.layers import Layers
 from tillstone.plans.sketches import estimates
-from tillstone.sources.extracts import Extracts
 from tillstone.sources.scratch import materialize, scratch_lake
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated number of distinct values in every raw column."""
-    return estimates.column_cardinality(Extracts(spark, source_dir).bronze)
+    return estimates.column_cardinality(Layers.open(spark, source_dir).bronze)
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one sketch of buyers per day, and estimate daily and trailing 28-day active customers from those."""
     sketches = scratch_lake(spark).table("summaries", "daily_customers")
-    sketches.overwrite(estimates.daily_customer_sketches(Gold.from_extracts(spark, source_dir).fact_sales))
+    sketches.overwrite(estimates.daily_customer_sketches(Layers.open(spark, source_dir).gold("fact_sales")))
     return estimates.active_customers(sketches.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value in each region."""
-    orders = estimates.order_values(Gold.from_extracts(spark, source_dir).fact_sales)
+    orders = estimates.order_values(Layers.open(spark, source_dir).gold("fact_sales"))
     return estimates.order_value_quantiles(materialize(orders))
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The few regions, customers and products that dominate the raw extracts, with their estimated rows."""
-    return estimates.hot_keys(Extracts(spark, source_dir).bronze)
+    return estimates.hot_keys(Layers.open(spark, source_dir).bronze)

@@ -1,9 +1,7 @@
-"""The declared layouts of everything the library reads, and the business dates that jobs default to."""
+"""The declared layouts of everything the library reads."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -24,10 +22,6 @@ TIME = TimestampType()
 PRICE = DecimalType(10, 2)
 TOTAL = DecimalType(31, 2)
 
-# The day the full extracts were taken, and the day the last change batch was delivered.
-EXTRACT_DATE = date(2025, 12, 31)
-LAST_BATCH_DATE = date(2026, 1, 3)
-
 
 def _layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -46,6 +40,7 @@ SILVER = {
 }
 
 SOURCE_TABLES = tuple(SILVER)
+MASTER_DATA = ("regions", "customers", "products")
 
 # The business key of a source table is its first column.
 KEYS = {name: layout.names[0] for name, layout in SILVER.items()}

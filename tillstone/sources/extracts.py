@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstone import schemas
+from tillstone.functions.text import bare_name
+from tillstone.sources.delivered_files import read_drop_folder
 from tillstone.sources.header_csv import read_header_csv
 from tillstone.sources.location import Location
 
@@ -17,7 +18,8 @@ from tillstone.sources.location import Location
 class Extracts:
     """Reads each input with its declared schema, from `<name>.parquet` or else from header CSV in `<name>.csv`.
 
-    Either may be a single file or a folder of files.
+    Either may be a single file or a folder of files. A CSV extract is also found under the table's own name in any
+    spelling, so the order lines may come as `bronze_order_details.csv`, `OrderDetails.csv` or `orderdetails/`.
     """
 
     spark: SparkSession
@@ -36,15 +38,22 @@ class Extracts:
         return self._read("ingest_control", schemas.INGEST_CONTROL)
 
     def source_files(self) -> DataFrame:
-        """The small CSV files that the shops dropped, one row per file."""
+        """The small CSV files that the shops dropped, one row per file: a table, or the folder `source_files`."""
+        drop_folder = self._folder / "source_files"
+        if drop_folder.exists():
+            return read_drop_folder(self.spark, drop_folder.uri)
         return self._read("source_files", schemas.SOURCE_FILES)
 
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.source_dir)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        folder = Location(self.spark, self.source_dir)
-        try:
-            return self.spark.read.schema(schema).parquet((folder / f"{name}.parquet").uri)
-        except AnalysisException as error:
-            as_csv = folder / f"{name}.csv"
-            if error.getCondition() != "PATH_NOT_FOUND" or not as_csv.exists():
-                raise
-            return read_header_csv(self.spark, as_csv.uri, schema)
+        as_parquet = self._folder / f"{name}.parquet"
+        if as_parquet.exists():
+            return self.spark.read.schema(schema).parquet(as_parquet.uri)
+        entries = {bare_name(entry.lower().removesuffix(".csv")): entry for entry in self._folder.names()}
+        as_csv = entries.get(bare_name(name)) or entries.get(bare_name(name.removeprefix("bronze_")))
+        if as_csv is None:
+            raise FileNotFoundError(f"{self.source_dir} has no extract called {name}")
+        return read_header_csv(self.spark, (self._folder / as_csv).uri, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstone.functions.parsing import parse
-from tillstone.functions.text import quote_name
+from tillstone.functions.text import bare_name, quote_name
 
 # Under these options any text survives a write and a read: padding, quotes, line breaks and empty strings.
 _LOSSLESS = {
@@ -37,16 +37,12 @@ def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read a source system's extract, finding the declared columns by name and typing them strictly.
 
     Case, spaces and underscores in the header do not matter, so 'CustomerID' is `customer_id`. Extra columns are
-    ignored and a missing one is an error. No pass is spent on inferring types, and large files are split between tasks.
+    ignored and a missing one is an error. No pass is spent on inferring types, and large files are split.
     """
     text = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    delivered = {_comparable(name): name for name in reversed(text.columns)}
-    missing = [name for name in schema.names if _comparable(name) not in delivered]
+    delivered = {bare_name(name): name for name in reversed(text.columns)}
+    missing = [name for name in schema.names if bare_name(name) not in delivered]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    found = {name: quote_name(delivered[_comparable(name)]) for name in schema.names}
+    found = {name: quote_name(delivered[bare_name(name)]) for name in schema.names}
     return text.select(*(parse(found[column.name], column.dataType).alias(column.name) for column in schema))
-
-
-def _comparable(name: str) -> str:
-    return "".join(filter(str.isalnum, name)).lower()

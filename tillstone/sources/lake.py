@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -52,6 +52,11 @@ class Lake:
         """Read the current tables of a layer by name."""
         return lambda name: self.table(layer, name).read()
 
+    def create_views(self, layer: str, names: Iterable[str]) -> None:
+        """Let Spark SQL query the current version of these tables as `<layer>_<name>`."""
+        for name in names:
+            self.table(layer, name).read().createOrReplaceTempView(f"{layer}_{name}")
+
     def report(self, job: str, figures: Mapping[str, Any]) -> None:
         """Log a job's figures and keep them next to those of its earlier runs."""
         log.info("%s: %s", job, figures)

@@ -10,11 +10,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.settings import CHECKPOINT_DIR
 from tillstone.sources.lake import Lake
 from tillstone.sources.location import Location, OwnFolder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose tasks see this machine's files and memory."""
@@ -23,10 +22,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder that every executor can reach and that lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.gettempdir()
     return OwnFolder.create(Location(spark, shared), f"tillstone-{purpose}")
 

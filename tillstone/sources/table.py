@@ -29,6 +29,7 @@ SchemaChange = Literal["keep", "grow", "replace"]
 Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 _WRITE_FOLDER = "write_id="
+_REJECTED = "_rejected"
 
 
 class SchemaMismatch(ValueError):
@@ -104,18 +105,20 @@ class Table:
     ) -> None:
         """Replace this table and its table of rejects in one pass over `rows`.
 
-        Rows whose `reason` is null come here; the others go to `rejects`, which is partitioned by reason. The rejects
-        are published first, so that accepted rows are never visible without them.
+        Rows whose `reason` is null stay here, and the folder with the few others moves to `rejects`. The rejects are
+        published first, so that accepted rows are never visible without them.
         """
         layout = rows.schema
         accepted = self._fresh_version(StructType([layout[name] for name in columns]), schema, ())
-        rejected = rejects._fresh_version(StructType([layout[name] for name in reject_columns]), "replace", [reason])
-        path = rejects._write(rows, rejected)
-        without_reason = rejects._data / path / f"{reason}=__HIVE_DEFAULT_PARTITION__"
-        without_reason.create_folder()
-        without_reason.move_to(self._data / path)
+        rejected = rejects._fresh_version(StructType([layout[name] for name in reject_columns]), "replace", ())
+        flagged = rows.withColumn(_REJECTED, F.col(reason).isNotNull())
+        path = self._write(flagged, replace(accepted, partition_by=[_REJECTED]))
+        staying, leaving = f"{path}/{_REJECTED}=false", f"{path}/{_REJECTED}=true"
+        for part in (staying, leaving):
+            (self._data / part).create_folder()
+        (self._data / leaving).move_to(rejects._data / path)
         rejects._publish(rejected, [path], None)
-        self._publish(accepted, [path], None)
+        self._publish(accepted, [staying], None)
 
     def append(self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None) -> None:
         """Add rows, creating the table if need be. No stored file is read or rewritten."""

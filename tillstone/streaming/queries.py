@@ -2,67 +2,62 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillstone.operators.rules import REASON
 from tillstone.plans.ingest.control import read_settings
-from tillstone.plans.silver.jobs import store_silver
-from tillstone.plans.silver.layer import Silver
+from tillstone.settings import run_date
 from tillstone.sources.extracts import Extracts
+from tillstone.sources.lake import Lake
 from tillstone.sources.scratch import scratch_lake
-from tillstone.streaming.customers import keep_customers_current
-from tillstone.streaming.daily_sales import keep_daily_sales_current
-from tillstone.streaming.fault_rate import monitor_fault_rate
-from tillstone.streaming.file_ingest import ingest_arriving_files, ingested_totals
-from tillstone.streaming.order_lines import route_order_lines
+from tillstone.streaming.file_ingest import ingested_totals
+from tillstone.streaming.jobs import Streams
 from tillstone.streaming.replay import replay
-from tillstone.streaming.unmatched_lines import alert_on_unmatched_lines
 
 
 def stream_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source, the files and records that reach Bronze when files are ingested on arrival and copies load once."""
     lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
-    settings = read_settings(extracts.ingest_control())
-    replay(lake, partial(ingest_arriving_files, lake, settings), files=extracts.source_files())
-    return ingested_totals(lake, settings)
+    replay(lake, Streams(lake, extracts, run_date(spark)).file_ingest, source_files=extracts.source_files())
+    return ingested_totals(lake, read_settings(extracts.ingest_control()))
 
 
 def stream_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver customers, kept current from versions that arrive out of order."""
-    lake, bronze = scratch_lake(spark), Extracts(spark, source_dir).bronze
-    replay(lake, partial(keep_customers_current, lake, bronze("regions")), customers=bronze("customers"))
-    return lake.table("silver", "customers").read()
+    return _replayed(spark, source_dir, Streams.customers, "customers").table("silver", "customers").read()
 
 
 def stream_order_details_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The streamed order lines that end in Silver, with the outcome 'Valid', and in quarantine, with their reason."""
-    lake, bronze = scratch_lake(spark), Extracts(spark, source_dir).bronze
-    replay(lake, partial(route_order_lines, lake, bronze("products")), order_details=bronze("order_details"))
+    lake = _replayed(spark, source_dir, Streams.order_lines, "order_details")
     valid = lake.table("silver", "order_details").read().selectExpr("*", "'Valid' AS outcome")
     return valid.unionByName(lake.table("quarantine", "order_details").read().withColumnRenamed(REASON, "outcome"))
 
 
 def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales, kept current while order headers and lines stream in separately."""
-    lake, silver = scratch_lake(spark), Silver.from_extracts(spark, source_dir)
-    master_data = replace(silver, stored=store_silver(lake, silver, ["regions", "customers", "products"]))
-    job = partial(keep_daily_sales_current, lake, master_data)
-    replay(lake, job, orders=silver.bronze("orders"), order_details=silver.bronze("order_details"))
+    lake = _replayed(spark, source_dir, Streams.daily_sales, "orders", "order_details")
     return lake.table("gold", "sales_daily").read()
 
 
 def stream_unmatched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The streamed order lines for which no order header shows up within seven days."""
-    lake, bronze = scratch_lake(spark), Extracts(spark, source_dir).bronze
-    replay(lake, partial(alert_on_unmatched_lines, lake), orders=bronze("orders"), order_details=bronze("order_details"))
+    lake = _replayed(spark, source_dir, Streams.unmatched_lines, "orders", "order_details")
     return lake.table("alerts", "unmatched_lines").read()
 
 
 def stream_fault_rate_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of faulty order lines in 24-hour windows that start every six hours."""
-    lake, bronze = scratch_lake(spark), Extracts(spark, source_dir).bronze
-    replay(lake, partial(monitor_fault_rate, lake, bronze("products")), order_details=bronze("order_details"))
+    lake = _replayed(spark, source_dir, Streams.fault_rate, "order_details")
     return lake.table("metrics", "order_line_faults").read()
+
+
+def _replayed(spark: SparkSession, source_dir: str, job: Callable[[Streams], DataStreamWriter], *tables: str) -> Lake:
+    lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
+    streams = Streams(lake, extracts, run_date(spark))
+    replay(lake, partial(job, streams), **{table: extracts.bronze(table) for table in tables})
+    return lake

@@ -10,27 +10,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstone.concurrency import for_each
 from tillstone.sources.lake import Lake
-from tillstone.streaming.runtime import drain, read_landing
+from tillstone.streaming.runtime import drain
 
 
-def replay(lake: Lake, job: Callable[..., DataStreamWriter], deliveries: int = 2, **extracts: DataFrame) -> None:
+def replay(lake: Lake, job: Callable[[], DataStreamWriter], deliveries: int = 2, **extracts: DataFrame) -> None:
     """Land all rows of the extracts in a new lake, in several deliveries, and run the job after each of them.
 
-    `job` gets one stream per extract, under the same keyword. It is stopped after every delivery and built anew, so it
-    resumes from stored progress alone. Rows are dealt out by their hash, which mixes old and new versions.
+    Each keyword names a landing folder. The job is stopped after every delivery and built anew, so it resumes from
+    stored progress alone. Rows are dealt out by their hash, which mixes old and new versions.
     """
 
-    def prepare(name: str) -> None:
+    def deal(name: str) -> None:
         dealt = extracts[name].withColumn("delivery", F.pmod(F.xxhash64("*"), deliveries))
         dealt.write.parquet(lake.folder("outbox", name).uri, partitionBy="delivery")
-        lake.folder("landing", name).create_folder()
 
-    for_each(lake.spark, extracts, prepare)
+    for_each(lake.spark, extracts, deal)
     for number in range(deliveries):
-        streams = {}
-        for name, extract in extracts.items():
-            landing, delivery = lake.folder("landing", name), lake.folder("outbox", name) / f"delivery={number}"
+        for name in extracts:
+            delivery = lake.folder("outbox", name) / f"delivery={number}"
             if delivery.exists():
-                delivery.move_to(landing / str(number))
-            streams[name] = read_landing(lake.spark, landing.uri, extract.schema)
-        drain(job(**streams))
+                delivery.move_to(lake.folder("landing", name) / str(number))
+        drain(job())
