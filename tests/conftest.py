@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.made_up import odd_extracts, write_extracts
-from tillstone import Lake, build_session
+from tests.support import RUN_DATE
+from tillstone import Extracts, Lake, build_session
+from tillstone.plans.refresh.jobs import refresh
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +43,18 @@ def folders(tmp_path_factory):
         "odd": write_extracts(tmp_path_factory.mktemp("odd"), **odd_extracts(seed=1)),
         "empty": write_extracts(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture(scope="session")
+def refreshed_root(spark, folders, tmp_path_factory):
+    """The root of a lake that holds every layer of the odd extracts. Tests only read it."""
+    root = str(tmp_path_factory.mktemp("refreshed"))
+    refresh(Lake(spark, root), Extracts(spark, folders["odd"]).bronze, RUN_DATE)
+    return root
+
+
+@pytest.fixture
+def refreshed(lake, refreshed_root):
+    """A copy of that lake, which a test may change."""
+    shutil.copytree(refreshed_root, lake.root)
+    return lake

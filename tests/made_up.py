@@ -48,6 +48,13 @@ FAULTY_PRODUCTS = [
     (23, "Red Hose", None, None, None),
 ]
 
+# A valid customer, with orders on both sides of the run date and of the day of the last batch.
+REGULAR = (500, "Cy", "Moor", None, 2, "2025-12-01", "2025-12-01")
+LAST_ORDERS = [
+    (number, REGULAR[0], day, "Open", "2025-12-27")
+    for number, day in enumerate(["2025-12-31", "2026-01-01", "2026-01-03", "2026-01-04"], 301)
+]
+
 CONTROL = [
     ("customers", "CSV", "crm_customers.csv", " Modified_Date ", "crm/customers", "Full", True),
     ("customers", "CSV", "crm_customers.csv", "signup_date", "crm/by signup", "Full", True),
@@ -96,6 +103,8 @@ def odd_extracts(seed: int) -> dict[str, list[tuple]]:
     tables["incoming_products"] += tables["bronze_products"][8:]
     for table, count in (("customers", 120), ("orders", 400), ("order_details", 2000)):
         tables[f"bronze_{table}"] = make.many(table, count)
+    tables["bronze_customers"].append(REGULAR)
+    tables["bronze_orders"] += LAST_ORDERS
     make.growth = 1.2
     for table, count in (("customers", 60), ("orders", 150), ("order_details", 400)):
         tables[f"incoming_{table}"] = [(*row, make.choice([0, 2, 7])) for row in make.many(table, count)]

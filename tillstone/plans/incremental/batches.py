@@ -45,8 +45,9 @@ def with_batch_no(stored: DataFrame) -> DataFrame:
 class BatchLoader:
     """Applies the incoming batches of `extracts` to the Silver tables of `lake`.
 
-    A row without a key, or one that fails a check of its table, changes nothing and is appended to the quarantine table
-    `incoming_<table>`. Orders are checked against the stored customers and `run_date`, so load customers first.
+    A row without a key, or one that fails a check of its table, changes nothing. It is appended to the quarantine table
+    `incoming_<table>` once, with its first reason. Orders are checked against the stored customers and `run_date`, so
+    load customers first.
     """
 
     lake: Lake
@@ -75,7 +76,8 @@ class BatchLoader:
     def _apply(self, table: str, stops: Iterable[int]) -> DataFrame:
         target, quarantine = self.lake.table("silver", table), self.lake.table("quarantine", f"incoming_{table}")
         rules = Silver(self.extracts.bronze, self.run_date, strict=True, stored=self.lake.layer("silver")).rules(table)
-        row_rules = RuleSet(rules.key, (present(rules.key, missing_key_reason(table)), *rules.checks))
+        checks = (present(rules.key, missing_key_reason(table)), *rules.checks)
+        row_rules = RuleSet(rules.key, checks, first_reason_only=True)
         assessed = row_rules.assess(standardize(table, self.extracts.incoming(table)))
         for last in stops:
             rows = assessed.where(after(target.version())).where(f"{BATCH_NO} <= {last}")

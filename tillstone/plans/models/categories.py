@@ -20,7 +20,8 @@ HOLD_OUT_EVERY = 5
 # Each word starts as if seen on this many products of the average mix, so a rare word says little.
 PRIOR_PRODUCTS = 10
 
-_WORDS = r"array_distinct(regexp_extract_all(lower(upper(coalesce(name, ''))), r'[\p{L}\p{N}]+', 0))"
+# Going through both cases also equates ß with SS. The trim keeps the optimizer from merging the two steps.
+_WORDS = r"array_distinct(regexp_extract_all(upper(trim(lower(coalesce(name, '')))), r'[\p{L}\p{N}]+', 0))"
 
 
 def suggest_categories(lake: Lake, catalogue: DataFrame) -> DataFrame:
