@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone import catalog, settings
 from tillstone.plans.gold.jobs import control_totals
+from tillstone.plans.incremental.gold_updates import backfill_fact_sales
+from tillstone.plans.incremental.history import run_history_job
 from tillstone.plans.ingest.bronze import ingested_bronze
 from tillstone.plans.ingest.control import read_settings
 from tillstone.plans.ingest.full_load import run_full_load
 from tillstone.plans.ingest.incremental_load import run_incremental_load
-from tillstone.plans.refresh.jobs import inventory, refresh
+from tillstone.plans.refresh.jobs import JOB_NAMES, inventory, refresh, run_alone
 from tillstone.plans.refresh.update import update
 from tillstone.plans.serving.jobs import export_serving
 from tillstone.session import build_session
@@ -59,6 +61,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _show(inventory(lake))
 
 
+def _job(spark: SparkSession, options: Namespace) -> None:
+    """Run a single job of the refresh, on what the jobs before it have stored."""
+    extracts = Extracts(spark, options.extracts).bronze
+    run_alone(options.name, Lake(spark, options.lake), extracts, options.run_date, strict=options.strict)
+
+
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Carry the batches of changes that a refreshed lake has not seen through all its layers."""
     lake = Lake(spark, options.lake)
@@ -66,6 +74,26 @@ def _update(spark: SparkSession, options: Namespace) -> None:
     _show(control_totals(lake.layer("gold")))
 
 
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Fit every delivered version of the customers into the lake's customer history."""
+    history = run_history_job(Lake(spark, options.lake), Extracts(spark, options.extracts))
+    _show(history.selectExpr("count_if(is_current) AS customers", "count(*) AS versions"))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a range of order months in the stored facts from current Silver."""
+    months = backfill_fact_sales(Lake(spark, options.lake), options.first_month, options.last_month)
+    _show(months.where("replaced").orderBy("order_month"))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Join up the small files of a table that no job is writing, and list the folders that it no longer needs."""
+    table = Lake(spark, options.lake).table(options.layer, options.table)
+    table.compact()
+    for folder in table.expired_folders():
+        print(folder)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Replace the serving tables in a SQL database, logging in with TILLSTONE_DB_USER and TILLSTONE_DB_PASSWORD."""
     login = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
@@ -104,6 +132,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillstone", description="A retail lakehouse on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -120,10 +152,21 @@ def _parser() -> ArgumentParser:
 
     refreshing = command("refresh", _refresh, "extracts", "lake")
     refreshing.add_argument("--resume", action="store_true", help="skip the jobs that the latest refresh finished")
-    refreshing.add_argument("--strict", action="store_true", help="quarantine every row that Silver does not take")
     refreshing.add_argument("--ingested", metavar="LAKE", help="start from what `ingest` loaded into this other lake")
 
+    single_job = command("job", _job, "extracts", "lake")
+    single_job.add_argument("name", choices=JOB_NAMES)
+
     updating = command("update", _update, "extracts", "lake")
+    command("history", _history, "extracts", "lake")
+
+    backfilling = command("backfill", _backfill, "lake")
+    for end in ("first_month", "last_month"):
+        backfilling.add_argument(end, type=_month, help="as yyyy-MM")
+
+    compacting = command("compact", _compact, "lake")
+    compacting.add_argument("layer")
+    compacting.add_argument("table")
 
     exporting = command("export", _export, "lake")
     exporting.add_argument("--url", required=True, help="the JDBC URL of the database")
@@ -133,7 +176,9 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("job", choices=STREAM_NAMES)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, at an interval such as '5 minutes'")
 
-    for dated in (refreshing, updating, streaming):
+    for cleaning in (refreshing, single_job):
+        cleaning.add_argument("--strict", action="store_true", help="quarantine every row that Silver does not take")
+    for dated in (refreshing, single_job, updating, streaming):
         dated.add_argument(
             "--run-date",
             type=date.fromisoformat,

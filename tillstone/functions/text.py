@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def fold(column: str) -> Column:
     return F.lower(trim_to_null(column))
 
 
+def labels_that_apply(cases: Iterable[tuple[str, str]]) -> Column:
+    """Of (SQL condition, label) pairs, the labels whose condition is true, as an array in the given order.
+
+    `array_compact` would read better, but Spark interprets it and then compiles nothing else in the projection either.
+    """
+    labels = (F.when(F.expr(condition), label).otherwise("") for condition, label in cases)
+    return F.array_remove(F.array(*labels).cast("array<string>"), "")
+
+
 def bare_name(name: str) -> str:
     """The name of a table or column without case and punctuation, so that 'CustomerID' matches 'customer_id'."""
     return "".join(filter(str.isalnum, name)).lower()

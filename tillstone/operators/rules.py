@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.functions.text import labels_that_apply
 from tillstone.operators.frames import measures_as_rows
 from tillstone.operators.joins import flag_known
 from tillstone.operators.survivors import SURVIVES, SurvivorRule, keep_survivors, mark_survivors, repeated_keys
@@ -138,12 +139,11 @@ class RuleSet:
         return F.expr(f"({condition}) OR {self.key} IS NULL" if self.keeps_null_key else condition)
 
     def _reasons(self) -> Column:
-        if not self.has_quarantine:
-            return F.array().cast("array<string>")
-        reasons = [F.when(F.expr(f"{SURVIVES} AND ({check.broken})"), check.reason) for check in self.checks]
+        cases = [(f"{SURVIVES} AND ({check.broken})", check.reason) for check in self.checks]
         if self.duplicate_reason:
-            reasons.append(F.when(~F.col(SURVIVES), self.duplicate_reason))
-        return F.array_compact(F.array(F.coalesce(*reasons)) if self.first_reason_only else F.array(*reasons))
+            cases.append((f"NOT {SURVIVES}", self.duplicate_reason))
+        reasons = labels_that_apply(cases if self.has_quarantine else [])
+        return F.slice(reasons, 1, 1) if self.first_reason_only else reasons
 
 
 def accepted(assessed: DataFrame) -> DataFrame:

@@ -13,19 +13,29 @@ from tillstone.sources.lake import TableSource
 GOLD_TABLES = ("fact_sales", "dim_customer", "dim_product", "dim_region", "sales_daily", "customer_360")
 
 
+def star_join(
+    lines: DataFrame, headers: DataFrame, products: DataFrame, customers: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """The lines that find all four partners, with their header's columns, the `region_id` and the `sales_amount`.
+
+    Customers and regions are joined to the order headers, so that the far larger lines are shuffled once for
+    their order, and for their product only if the catalogue is too large to broadcast.
+    """
+    homes = join_on_id(customers.selectExpr("customer_id", "region_id"), regions.select("region_id"), "region_id")
+    listed = join_on_id(lines, products.select("product_id"), "product_id")
+    sold = join_on_id(listed, join_on_id(headers, homes, "customer_id"), "order_id")
+    return sold.selectExpr("*", "quantity * unit_price AS sales_amount")
+
+
 def fact_sales(
     order_details: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """One row per order line that has a valid order, product, customer and region, with its amount.
 
     A product or region that Silver lists n times repeats the line n times; `quality.fact_checks` reports on that.
-    Customers and regions are joined to the order headers, so that the far larger lines are shuffled once for
-    their order, and for their product only if the catalogue is too large to broadcast.
     """
-    homes = join_on_id(customers.selectExpr("customer_id", "region_id"), regions.select("region_id"), "region_id")
-    headers = join_on_id(orders.selectExpr("order_id", "customer_id", "order_date", "status"), homes, "customer_id")
-    lines = join_on_id(order_details, products.select("product_id"), "product_id")
-    return join_on_id(lines, headers, "order_id").selectExpr(
+    headers = orders.selectExpr("order_id", "customer_id", "order_date", "status")
+    return star_join(order_details, headers, products, customers, regions).selectExpr(
         "order_id",
         "order_detail_id",
         "customer_id",
@@ -35,7 +45,7 @@ def fact_sales(
         "status",
         "quantity",
         "unit_price",
-        "quantity * unit_price AS sales_amount",
+        "sales_amount",
     )
 
 

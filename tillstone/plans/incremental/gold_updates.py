@@ -136,6 +136,23 @@ def restate_sales_daily(lake: Lake) -> DataFrame:
     return moved.withColumns({name: F.col(name).cast("decimal(31,2)") for name in ("old_sales", "new_sales")})
 
 
+def stale_months(lake: Lake) -> DataFrame:
+    """The order months whose stored facts differ from what current Silver gives, which are those worth a backfill.
+
+    A changed fact counts as one outdated row and one missing row. `sales_correction` is what a rebuild would add to the
+    month's sales. An empty result proves that the merges so far have left the table as a rebuild would.
+    """
+    rebuilt = star.gold_layer(lake.layer("silver"))("fact_sales")
+    stored = lake.table("gold", "fact_sales").read().select(*rebuilt.columns)
+    facts = stack({"rebuilt": rebuilt, "stored": stored}, "side").groupBy(*rebuilt.columns)
+    differences = facts.agg(F.expr("sum(if(side = 'rebuilt', 1, -1)) AS lacking")).where("lacking != 0")
+    return differences.groupBy(star.order_month().alias(ORDER_MONTH)).agg(
+        F.expr("sum(greatest(lacking, 0)) AS missing_rows"),
+        F.expr("sum(greatest(-lacking, 0)) AS outdated_rows"),
+        F.expr("CAST(sum(lacking * sales_amount) AS decimal(31,2)) AS sales_correction"),
+    )
+
+
 def backfill_fact_sales(lake: Lake, first_month: date, last_month: date) -> DataFrame:
     """Rebuild a range of order months from current Silver. If the table is split by month, no other file is touched.
 

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import side_by_side
-from tillstone.operators.joins import join_on_id
+from tillstone.operators.joins import join_on_id, without_keys
 from tillstone.operators.ordered import SortedSlices
 from tillstone.operators.survivors import smallest, top_per_group
+from tillstone.plans.silver.standardize import standardize
+from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import Lake
 
 # A change to any of these starts a new version.
 TRACKED = ("first_name", "last_name", "email", "region_id")
 
 
+def delivered_versions(extracts: Extracts) -> DataFrame:
+    """Every customer row of the full extract and of the later batches, typed."""
+    raw = extracts.bronze("customers").unionByName(extracts.incoming("customers"), allowMissingColumns=True)
+    return standardize("customers", raw)
+
+
 def customer_states(customers: DataFrame) -> DataFrame:
     """What each customer looked like at each time, `valid_from`, at which a typed row was changed.
 
@@ -51,13 +59,26 @@ def store_history(lake: Lake, customers: DataFrame) -> None:
 def merge_history(lake: Lake, customers: DataFrame) -> DataFrame:
     """Fit further typed rows in by their time, however late they come, and return the history.
 
-    Only the customers they mention are recomputed. Merging the same rows again changes no version.
+    Only the customers they mention are recomputed. Merging the same rows again changes nothing.
     """
     states, history = lake.table("history", "customer_states"), lake.table("history", "customers")
     arrived = customer_states(customers)
     affected = customers.select("customer_id").dropna().distinct()
     known = join_on_id(states.read(), affected, "customer_id", "semi")
     merged = customer_states(known.unionByName(arrived).withColumnRenamed("valid_from", "modified_date"))
-    versions, _ = side_by_side(lake.spark, lambda: versions_of(merged), lambda: states.append(arrived))
+    unknown = without_keys(arrived, known)
+    versions, _ = side_by_side(lake.spark, lambda: versions_of(merged), lambda: states.append(unknown))
     history.merge(versions, replacing=affected)
     return history.read()
+
+
+def run_history_job(lake: Lake, extracts: Extracts) -> DataFrame:
+    """Fit the delivered customer rows into the lake's history, and return it.
+
+    The first run starts the history from the full extract. After that a version is kept for good, even once the source
+    has stopped sending it.
+    """
+    if lake.table("history", "customers").exists():
+        return merge_history(lake, delivered_versions(extracts))
+    store_history(lake, standardize("customers", extracts.bronze("customers")))
+    return merge_history(lake, standardize("customers", extracts.incoming("customers")))

@@ -11,12 +11,12 @@ from tillstone.plans.gold import star
 from tillstone.plans.gold.jobs import write_gold
 from tillstone.plans.incremental import gold_updates
 from tillstone.plans.incremental.batches import BatchLoader
-from tillstone.plans.incremental.history import merge_history, store_history
+from tillstone.plans.incremental.history import run_history_job
 from tillstone.plans.incremental.replay import replay_orders
 from tillstone.plans.incremental.snapshots import diff_catalogues
+from tillstone.plans.layers import refreshed_lake
 from tillstone.plans.silver.jobs import silver_at, silver_versions, store_silver, write_quarantine
 from tillstone.plans.silver.layer import Silver
-from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SOURCE_TABLES
 from tillstone.settings import changes_date, run_date
 from tillstone.sources.extracts import Extracts
@@ -66,9 +66,7 @@ def quarantine_replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's versions with their validity periods: stored from the extract, then merged with the changes."""
-    lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
-    store_history(lake, standardize("customers", extracts.bronze("customers")))
-    return merge_history(lake, standardize("customers", extracts.incoming("customers")))
+    return run_history_job(scratch_lake(spark), Extracts(spark, source_dir))
 
 
 def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,6 +85,14 @@ def fact_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_updates.merge_fact_sales(_lake_with_stale_gold(spark, source_dir))
 
 
+def stale_fact_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order months in which the stored facts lag behind Silver, and by how many rows and how much money.
+
+    It also takes the root of a refreshed lake, which it only reads.
+    """
+    return gold_updates.stale_months(refreshed_lake(spark, source_dir) or _lake_with_stale_gold(spark, source_dir))
+
+
 def fact_sales_backfill(
     spark: SparkSession, source_dir: str, first_month: date = date(2025, 12, 1), last_month: date = date(2026, 1, 1)
 ) -> DataFrame:

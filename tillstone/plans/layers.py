@@ -9,6 +9,18 @@ from pyspark.sql import SparkSession
 from tillstone.plans.gold.star import gold_layer
 from tillstone.plans.silver.layer import Silver
 from tillstone.sources.lake import Lake, TableSource
+from tillstone.sources.scratch import scratch_lake
+
+
+def refreshed_lake(spark: SparkSession, folder: str) -> Lake | None:
+    """The lake at `folder`, if a refresh has filled one there."""
+    lake = Lake(spark, folder)
+    return lake if lake.table("gold", "fact_sales").exists() else None
+
+
+def lake_for_results(spark: SparkSession, folder: str) -> Lake:
+    """Where to store the models, summaries and samples made from `folder`: in it if it is a lake, else in scratch."""
+    return refreshed_lake(spark, folder) or scratch_lake(spark)
 
 
 @dataclass(frozen=True)
@@ -21,10 +33,8 @@ class Layers:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Layers:
         """The stored tables if `folder` is the root of a refreshed lake, or else those of the extracts in it."""
-        lake = Lake(spark, folder)
-        if lake.table("gold", "fact_sales").exists():
-            return cls.stored(lake)
-        return cls.derived(Silver.from_extracts(spark, folder))
+        lake = refreshed_lake(spark, folder)
+        return cls.stored(lake) if lake else cls.derived(Silver.from_extracts(spark, folder))
 
     @classmethod
     def stored(cls, lake: Lake) -> Layers:

@@ -1,4 +1,4 @@
-"""Train and test a model on a lake or on a folder of extracts, using a scratch lake."""
+"""Train and test a model on a folder of extracts, or on a lake, which then keeps it in the layer `models`."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.layers import Layers
+from tillstone.plans.layers import Layers, lake_for_results
 from tillstone.plans.models.categories import suggest_categories
 from tillstone.plans.models.forecast import forecast_orders
 from tillstone.plans.models.recommendations import recommend
@@ -14,7 +14,6 @@ from tillstone.plans.models.repurchase import score_repurchase
 from tillstone.plans.models.segments import segment_customers
 from tillstone.plans.reports.customers import rfm_measures
 from tillstone.settings import run_date
-from tillstone.sources.scratch import scratch_lake
 
 # The models stop learning this long before the extract was taken, and are tested on the rest.
 PURCHASE_TEST = timedelta(days=90)
@@ -25,28 +24,28 @@ FIRST_TRADING_DAY = date(2024, 1, 1)
 
 def product_category_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """A category, learned from product names, for each product that lacks one or is held out for testing."""
-    return suggest_categories(scratch_lake(spark), Layers.open(spark, source_dir).bronze("products"))
+    return suggest_categories(lake_for_results(spark, source_dir), Layers.open(spark, source_dir).bronze("products"))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every buying customer in one of five segments of recency, frequency and spending."""
     facts = Layers.open(spark, source_dir).gold("fact_sales")
-    return segment_customers(scratch_lake(spark), rfm_measures(facts, run_date(spark)))
+    return segment_customers(lake_for_results(spark, source_dir), rfm_measures(facts, run_date(spark)))
 
 
 def customer_repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's probability of ordering again within 90 days, tested on the latest 90 days."""
     facts = Layers.open(spark, source_dir).gold("fact_sales")
-    return score_repurchase(scratch_lake(spark), facts, run_date(spark) - PURCHASE_TEST, PURCHASE_TEST)
+    return score_repurchase(lake_for_results(spark, source_dir), facts, run_date(spark) - PURCHASE_TEST, PURCHASE_TEST)
 
 
 def region_orders_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's daily orders forecast four weeks ahead, tested on the latest four weeks."""
-    facts = Layers.open(spark, source_dir).gold("fact_sales")
-    return forecast_orders(scratch_lake(spark), facts, FIRST_TRADING_DAY, run_date(spark) - FORECAST_TEST)
+    lake, facts = lake_for_results(spark, source_dir), Layers.open(spark, source_dir).gold("fact_sales")
+    return forecast_orders(lake, facts, FIRST_TRADING_DAY, run_date(spark) - FORECAST_TEST)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five new products for each customer, tested on the orders of the latest 90 days."""
-    gold = Layers.open(spark, source_dir).gold
-    return recommend(scratch_lake(spark), gold("fact_sales"), gold("dim_product"), run_date(spark) - PURCHASE_TEST)
+    lake, gold = lake_for_results(spark, source_dir), Layers.open(spark, source_dir).gold
+    return recommend(lake, gold("fact_sales"), gold("dim_product"), run_date(spark) - PURCHASE_TEST)

@@ -1,13 +1,22 @@
-"""Where the star join loses valid order lines, and where it multiplies them. Neither report builds the fact table."""
+"""Where the star join loses valid order lines, and where it multiplies them. No report here builds the fact table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.functions.text import labels_that_apply
 from tillstone.operators.joins import flag_known, join_on_id
+from tillstone.schemas import KEYS
 from tillstone.sources.lake import TableSource
 
+# When an order line lacks its partner in each table of master data. A valid customer always has a region id.
+_GAPS = {
+    "customers": "region_id IS NULL",
+    "regions": "region_id IS NOT NULL AND has_region IS NULL",
+    "products": "has_product IS NULL",
+}
+
 
 def lost_lines(silver: TableSource, delivered_orders: DataFrame) -> DataFrame:
     """The Silver lines that give no fact, with the first missing partner as `cause` and the money they carry."""
@@ -28,6 +37,26 @@ def lost_lines(silver: TableSource, delivered_orders: DataFrame) -> DataFrame:
     )
 
 
+def repairs(silver: TableSource, orders: DataFrame) -> DataFrame:
+    """The customers, regions and products whose absence from Silver keeps valid lines out of the facts.
+
+    `orders` are those that would be valid if their customer were. A line counts as blocked under every partner that it
+    lacks, and as recoverable under the one that is all it lacks: that much comes back by repairing a single record.
+    """
+    homes = flag_known(silver("customers"), silver("regions"), "region_id", "has_region")
+    headers = join_on_id(orders, homes.select("customer_id", "region_id", "has_region"), "customer_id", "left")
+    lines = flag_known(silver("order_details"), silver("products"), "product_id", "has_product")
+    lines = join_on_id(lines, headers.select("order_id", "customer_id", "region_id", "has_region"), "order_id")
+    gaps = lines.withColumn("gaps", labels_that_apply((condition, table) for table, condition in _GAPS.items()))
+    blocked = gaps.selectExpr("*", "explode(gaps) AS table_name", "quantity * unit_price AS amount")
+    keys = " ".join(f"WHEN '{table}' THEN {KEYS[table]}" for table in _GAPS)
+    return blocked.groupBy("table_name", F.expr(f"CASE table_name {keys} END AS key_id")).agg(
+        F.expr("count(*) AS blocked_lines"),
+        F.expr("sum(amount) AS blocked_amount"),
+        F.expr("sum(if(size(gaps) = 1, amount, 0)) AS recoverable_amount"),
+    )
+
+
 def multiplied_lines(silver: TableSource) -> DataFrame:
     """The Silver lines that repeated product or region ids turn into several facts, with the sales overstated."""
     products = silver("products").groupBy("product_id").agg(F.expr("count(*) AS product_copies"))

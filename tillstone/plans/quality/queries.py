@@ -6,8 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.layers import Layers
-from tillstone.plans.quality import fact_checks, profiling, reconciliation
+from tillstone.plans.layers import Layers, lake_for_results, refreshed_lake
+from tillstone.plans.quality import change_times, fact_checks, profiling, reconciliation
 from tillstone.plans.quality.review_sample import write_review_sample
 from tillstone.plans.silver.jobs import store_silver
 from tillstone.plans.silver.layer import Silver
@@ -35,10 +35,21 @@ def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.orphan_keys(Layers.open(spark, source_dir).bronze)
 
 
+def survivor_tie_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids whose surviving version rests on a tie-break, because different rows carry the same change time."""
+    return change_times.survivor_ties(_silver(spark, source_dir).typed)
+
+
+def change_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after the order date orders and lines still change, and so how long a day's sales stay open."""
+    silver = Layers.open(spark, source_dir).silver
+    return change_times.change_lags(silver("orders"), silver("order_details"))
+
+
 def silver_post_write_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store Silver, read it back and count the violations that remain, next to those found before cleaning."""
-    silver = _silver(spark, source_dir)
-    stored = store_silver(scratch_lake(spark), silver)
+    """Read stored Silver back and count the violations that remain, next to those found before cleaning."""
+    lake, silver = refreshed_lake(spark, source_dir), _silver(spark, source_dir)
+    stored = lake.layer("silver") if lake else store_silver(scratch_lake(spark), silver)
     return reconciliation.audit_silver(replace(silver, stored=stored), stored)
 
 
@@ -68,6 +79,12 @@ def gold_fact_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_checks.lost_lines(layers.silver, layers.bronze("orders"))
 
 
+def master_data_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The missing or rejected customers, regions and products, with the sales that repairing each would recover."""
+    silver = _silver(spark, source_dir)
+    return fact_checks.repairs(silver.table, silver.without_lookups("orders"))
+
+
 def gold_fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines that repeated product or region ids multiply in the fact table."""
     return fact_checks.multiplied_lines(Layers.open(spark, source_dir).silver)
@@ -75,7 +92,7 @@ def gold_fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_review_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable random sample of 50 rejected rows per table and reason, for people to look through."""
-    return write_review_sample(scratch_lake(spark), Layers.open(spark, source_dir).quarantine)
+    return write_review_sample(lake_for_results(spark, source_dir), Layers.open(spark, source_dir).quarantine)
 
 
 def _silver(spark: SparkSession, source_dir: str, strict: bool = False) -> Silver:

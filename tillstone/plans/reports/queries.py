@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.incremental.history import customer_states
-from tillstone.plans.layers import Layers
+from tillstone.plans.incremental.history import customer_states, delivered_versions
+from tillstone.plans.layers import Layers, refreshed_lake
 from tillstone.plans.reports import customers, products, sales
-from tillstone.plans.silver.standardize import standardize
 from tillstone.settings import run_date
 from tillstone.sources.extracts import Extracts
 
@@ -37,11 +36,12 @@ def order_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_region_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by the region a customer lived in when ordering, next to the current region that Gold uses.
 
-    It needs every version of the customers, so `source_dir` must hold the extracts.
+    A lake needs a customer history for this, which the command `history` keeps.
     """
-    extracts = Extracts(spark, source_dir)
-    raw = extracts.bronze("customers").unionByName(extracts.incoming("customers"), allowMissingColumns=True)
-    history = customer_states(standardize("customers", raw))
+    if lake := refreshed_lake(spark, source_dir):
+        history = lake.table("history", "customers").read()
+    else:
+        history = customer_states(delivered_versions(Extracts(spark, source_dir)))
     return sales.by_region_at_order_time(Layers.open(spark, source_dir).gold("fact_sales"), history)
 
 

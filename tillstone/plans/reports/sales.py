@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.text import fold
+from tillstone.functions.times import utc_day
 from tillstone.operators.joins import join_on_id
 from tillstone.operators.survivors import top_per_group
 from tillstone.plans.gold.star import order_month
@@ -101,10 +102,10 @@ def by_region_at_order_time(facts: DataFrame, history: DataFrame) -> DataFrame:
     order_days = facts.groupBy("customer_id", "order_date", "region_id").agg(
         F.expr("count(DISTINCT order_id) AS total_orders"), F.expr("sum(sales_amount) AS total_sales")
     )
-    utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(valid_from) / 86400))) AS order_date")
     # A version's region can be null, so it is wrapped in a struct to tell it from there being no version.
-    moves = history.groupBy("customer_id", utc_day).agg(
-        F.expr("min_by(struct(region_id), valid_from) AS opening"), F.expr("max_by(struct(region_id), valid_from) AS closing")
+    moves = history.groupBy("customer_id", utc_day("valid_from").alias("order_date")).agg(
+        F.expr("min_by(struct(region_id), valid_from) AS opening"),
+        F.expr("max_by(struct(region_id), valid_from) AS closing"),
     )
     timeline = order_days.unionByName(moves, allowMissingColumns=True)
     in_order = "PARTITION BY customer_id ORDER BY order_date, total_orders NULLS FIRST"

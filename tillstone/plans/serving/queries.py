@@ -1,4 +1,7 @@
-"""Build Gold from a folder of extracts in a scratch lake, then check it against the serving tables or load them."""
+"""Build Gold from a folder of extracts in a scratch lake, then load the serving tables or check it against them.
+
+The checks also take the root of a refreshed lake, which they only read.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.frames import literal_table
 from tillstone.plans.gold.jobs import store_gold
-from tillstone.plans.layers import Layers
+from tillstone.plans.layers import Layers, refreshed_lake
 from tillstone.plans.serving import checks
 from tillstone.plans.serving.jobs import export_serving, record_counts, run_serving_job, store_serving
 from tillstone.plans.silver.layer import Silver
 from tillstone.sources.jdbc import serving_database
-from tillstone.sources.lake import Lake
+from tillstone.sources.lake import Lake, TableSource
 from tillstone.sources.scratch import scratch_lake
 
 
@@ -22,37 +25,45 @@ def serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serving_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Gold key values that the serving tables' primary keys would refuse."""
-    return checks.key_check(_lake_with_gold(spark, source_dir).layer("gold"))
+    return checks.key_check(_stored_gold(spark, source_dir))
 
 
 def serving_not_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of nulls in each Gold column that the serving tables require."""
-    return checks.not_null_check(_lake_with_gold(spark, source_dir).layer("gold"))
+    return checks.not_null_check(_stored_gold(spark, source_dir))
 
 
 def serving_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of Gold values that do not fit each narrower serving column."""
-    return checks.type_check(_lake_with_gold(spark, source_dir).layer("gold"))
+    return checks.type_check(_stored_gold(spark, source_dir))
 
 
 def serving_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refused customers, products and regions that served facts still point to, with the sales at stake."""
-    lake = _lake_with_gold(spark, source_dir)
-    return checks.orphan_check(store_serving(lake, lake.layer("gold")))
+    lake = refreshed_lake(spark, source_dir) or _lake_with_serving(spark, source_dir)
+    return checks.orphan_check(lake.layer("serving"))
 
 
 def serving_database_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the six tables in the session's serving database, and set its record counts against the lake's."""
     with serving_database(spark) as database:
-        lake = _lake_with_gold(spark, source_dir)
-        in_lake = record_counts(store_serving(lake, lake.layer("gold")))
-        in_database = export_serving(lake, database)
-    return in_lake.withColumnRenamed("record_count", "exported_rows").join(
-        literal_table(spark, in_database.items(), "table_name string, record_count bigint"), "table_name"
-    )
+        lake = _lake_with_serving(spark, source_dir)
+        counts = export_serving(lake, database)
+    in_lake = record_counts(lake.layer("serving")).withColumnRenamed("record_count", "exported_rows")
+    return in_lake.join(literal_table(spark, counts.items(), "table_name string, record_count bigint"), "table_name")
+
+
+def _stored_gold(spark: SparkSession, source_dir: str) -> TableSource:
+    return (refreshed_lake(spark, source_dir) or _lake_with_gold(spark, source_dir)).layer("gold")
 
 
 def _lake_with_gold(spark: SparkSession, source_dir: str) -> Lake:
     lake = scratch_lake(spark)
     store_gold(lake, Layers.derived(Silver.from_extracts(spark, source_dir)).gold)
     return lake
+
+
+def _lake_with_serving(spark: SparkSession, source_dir: str) -> Lake:
+    lake = _lake_with_gold(spark, source_dir)
+    store_serving(lake, lake.layer("gold"))
+    return lake

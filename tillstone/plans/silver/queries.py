@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.silver.jobs import run_silver_job, write_quarantine
+from tillstone.plans.silver.jobs import run_silver_job, store_silver, write_quarantine
 from tillstone.plans.silver.layer import Silver
 from tillstone.sources.scratch import scratch_lake
 
@@ -26,7 +28,8 @@ def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of each order, provided that its customer is valid and its date is not in the future."""
-    return run_silver_job(scratch_lake(spark), Silver.from_extracts(spark, source_dir), "orders")
+    lake, silver = scratch_lake(spark), Silver.from_extracts(spark, source_dir)
+    return run_silver_job(lake, replace(silver, stored=store_silver(lake, silver, ["customers"])), "orders")
 
 
 def silver_order_details(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.layers import Layers
+from tillstone.plans.layers import Layers, lake_for_results
 from tillstone.plans.sketches import estimates
-from tillstone.sources.scratch import materialize, scratch_lake
+from tillstone.sources.scratch import materialize
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one sketch of buyers per day, and estimate daily and trailing 28-day active customers from those."""
-    sketches = scratch_lake(spark).table("summaries", "daily_customers")
+    sketches = lake_for_results(spark, source_dir).table("summaries", "daily_customers")
     sketches.overwrite(estimates.daily_customer_sketches(Layers.open(spark, source_dir).gold("fact_sales")))
     return estimates.active_customers(sketches.read())
 

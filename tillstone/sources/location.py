@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from bisect import bisect_left
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -17,9 +18,10 @@ class Location:
 
     spark: SparkSession
     uri: str
+    _parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}", self)
 
     @cached_property
     def _path(self) -> Any:
@@ -27,6 +29,8 @@ class Location:
 
     @cached_property
     def _system(self) -> Any:
+        if self._parent:
+            return self._parent._system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -94,8 +98,15 @@ class Journal:
     folder: Location
 
     def last_number(self) -> int:
-        """The number of the newest document, or 0 if there is none."""
-        return max((int(name[:-5]) for name in self.folder.names() if name.endswith(".json")), default=0)
+        """The number of the newest document, or 0 if there is none.
+
+        A stream adds documents for years, so the folder is not listed. The numbers have no gaps and can be bisected.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        first_missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._file(n).exists())
+        return first_missing - 1
 
     def read(self, number: int) -> Any:
         return self._file(number).read_json()

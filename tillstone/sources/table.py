@@ -28,9 +28,14 @@ SchemaChange = Literal["keep", "grow", "replace"]
 # Notes that are published together with the rows. A function is called once the rows are written.
 Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _WRITE_FOLDER = "write_id="
 _REJECTED = "_rejected"
 
+# Compaction joins up the files that are smaller than this.
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 class SchemaMismatch(ValueError):
     """The rows do not fit the stored table, which is left as it was."""
@@ -73,7 +78,9 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect the DataFrame."""
         chosen = self._published(version)
-        return self._rows(chosen, chosen.paths)
+        rows = self._rows(chosen, chosen.paths)
+        # The optimizer does not see that a scan of no files is empty. With the limit, it drops the joins that use it.
+        return rows if chosen.paths else rows.limit(0)
 
     def create_if_missing(self, schema: StructType) -> Table:
         """Publish the table without rows, unless it exists."""
@@ -150,6 +157,19 @@ class Table:
             properties,
         )
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Join up the small files that appends and merges leave behind, and return how many there were.
+
+        Rows and properties stay as they are, so streams and updates carry on from where they stood.
+        """
+        current = self._published(None)
+        small = self._files_holding(current, lambda stored: stored.where(f"_metadata.file_size < {small_file_bytes}"))
+        if len(small) < 2:
+            return 0
+        rows = self._rows(current, sorted(small)).hint("rebalance", *current.partition_by)
+        self._add(current, self._paths_without(current, small), rows, "keep", None)
+        return len(small)
+
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the newest versions uses, for the storage's retention policy to remove.
 
@@ -157,28 +177,33 @@ class Table:
         """
         last = self._versions.last_number()
         kept = range(max(1, last - keep_versions + 1), last + 1)
-        used = {path.split("/")[0] for number in kept for path in self.version(number).paths}
+        used = {_write_folder(path) for number in kept for path in self.version(number).paths}
         return [(self._data / name).uri for name in self._data.names() if name not in used]
 
     def _rewrite(
-        self,
-        dropped: Callable[[DataFrame], DataFrame],
-        kept: Callable[[DataFrame], DataFrame],
-        rows: DataFrame,
-        schema: SchemaChange,
-        properties: Properties,
+        self, dropped: RowFilter, kept: RowFilter, rows: DataFrame, schema: SchemaChange, properties: Properties
     ) -> None:
         """Rewrite only the files that hold a dropped row. Finding them reads the key columns alone."""
         current = self.version()
-        untouched = current.paths
-        if current.paths:
-            stored = self._files(current, current.paths)
-            hits = dropped(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-            touched = {_relative(hit["_file"]) for hit in hits.collect()}
-            if touched:
-                untouched = sorted({_relative(uri) for uri in stored.inputFiles()} - touched)
-                rows = rows.unionByName(kept(self._rows(current, sorted(touched))), allowMissingColumns=True)
-        self._add(current, untouched, rows, schema, properties)
+        touched = self._files_holding(current, dropped)
+        if touched:
+            rows = rows.unionByName(kept(self._rows(current, sorted(touched))), allowMissingColumns=True)
+        self._add(current, self._paths_without(current, touched), rows, schema, properties)
+
+    def _files_holding(self, version: Version, chosen: RowFilter) -> set[str]:
+        if not version.paths:
+            return set()
+        located = self._files(version, version.paths).withColumn("_file", F.col("_metadata.file_path"))
+        return {_relative(uri) for (uri,) in chosen(located).select("_file").distinct().collect()}
+
+    def _paths_without(self, version: Version, files: set[str]) -> list[str]:
+        """The rest of a version. Only the folders that lose a file are spelled out file by file."""
+        opened = {_write_folder(file) for file in files}
+        whole = [path for path in version.paths if _write_folder(path) not in opened]
+        if not opened:
+            return whole
+        listed = self._files(version, [path for path in version.paths if _write_folder(path) in opened]).inputFiles()
+        return [*whole, *sorted(set(map(_relative, listed)) - files)]
 
     def _add(
         self, current: Version, kept_paths: Sequence[str], rows: DataFrame, schema: SchemaChange, properties: Properties
@@ -243,5 +268,9 @@ class Table:
         return files.selectExpr(*map(quote_name, version.schema.names)) if version.partition_by else files
 
 
+def _write_folder(path: str) -> str:
+    return path.partition("/")[0]
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex(_WRITE_FOLDER) :])

@@ -14,14 +14,18 @@ TAKES_OVER = f"{SURVIVES} AND NOT {WAS_STANDING}"
 IS_DISPLACED = f"{WAS_STANDING} AND NOT {SURVIVES}"
 
 
+def challenged(stored: DataFrame, arrivals: DataFrame, rule: SurvivorRule) -> DataFrame:
+    """The stored rows of whose keys another version has arrived."""
+    return with_keys(stored, arrivals.select(rule.key).distinct())
+
+
 def contest(standing: DataFrame, arrivals: DataFrame, rule: SurvivorRule) -> DataFrame:
     """All arrivals and the standing survivors that they displace, with the columns `SURVIVES` and `WAS_STANDING`.
 
-    An exact copy of a standing survivor does not displace it.
+    An exact copy of a standing survivor does not displace it. Only the `challenged` survivors need to be passed.
     """
-    challenged = with_keys(standing, arrivals.select(rule.key).distinct()).selectExpr("*", f"true AS {WAS_STANDING}")
-    entrants = challenged.unionByName(arrivals.selectExpr("*", f"false AS {WAS_STANDING}"))
-    marked = mark_survivors(
-        entrants, rule.with_term(len(rule.order), f"{WAS_STANDING} DESC"), find_hot_keys(arrivals, rule.key)
-    )
+    defenders = standing.selectExpr("*", f"true AS {WAS_STANDING}")
+    entrants = defenders.unionByName(arrivals.selectExpr("*", f"false AS {WAS_STANDING}"))
+    defenders_win_ties = rule.with_term(len(rule.order), f"{WAS_STANDING} DESC")
+    marked = mark_survivors(entrants, defenders_win_ties, find_hot_keys(arrivals, rule.key))
     return marked.where(f"NOT ({SURVIVES} AND {WAS_STANDING})")

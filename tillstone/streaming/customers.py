@@ -23,10 +23,11 @@ def keep_customers_current(lake: Lake, regions: DataFrame, customers: DataFrame)
     rules = customer_rules(regions)
     ties = [term for column in CUSTOMER_TIES for term in (f"{column} IS NULL", column)]
     precedence = ", ".join(["modified_date IS NULL", "-unix_micros(modified_date)", *ties, "modified_date"])
-    latest = standardize("customers", customers).groupBy("customer_id").agg(F.expr(f"min(struct({precedence})) AS best"))
+    versions = standardize("customers", customers)
+    latest = versions.groupBy("customer_id").agg(F.expr(f"min(struct({precedence})) AS best"))
 
     def publish(changed: DataFrame, batch: MicroBatch) -> None:
-        survivors = batch.materialize(changed.select("customer_id", "best.*").selectExpr(*SILVER["customers"].names))
+        survivors = batch.cache(changed.select("customer_id", "best.*").selectExpr(*SILVER["customers"].names))
         batch.merge(table, rules.passing(survivors), replacing=survivors.select("customer_id"))
 
     return into_lake(latest, lake, "silver_customers", publish, "update")

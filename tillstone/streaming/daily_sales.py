@@ -1,20 +1,28 @@
-"""Daily sales from separate streams of order headers and order lines."""
+"""Daily sales from separate streams of order headers and order lines.
+
+A stream-stream join cannot take back a row, which is needed whenever a version displaces a survivor. So each stream has
+a ledger, in which a version is entered with `sign` 1 when it takes over and with -1 when it is displaced. The ledgers
+are only ever appended to, and the entries of any key add up to its survivor.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillstone.concurrency import for_each
 from tillstone.operators.frames import union_all
 from tillstone.operators.joins import join_on_id
-from tillstone.plans.gold import star
+from tillstone.operators.survivors import SurvivorRule
+from tillstone.plans.gold.star import star_join
 from tillstone.plans.silver.layer import Silver
 from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SALES_DAILY, SILVER
-from tillstone.sources.lake import Lake, TableSource
-from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, contest
+from tillstone.sources.lake import Lake
+from tillstone.sources.table import Table
+from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, challenged, contest
 from tillstone.streaming.runtime import MicroBatch, into_lake
 
 _STREAMED = ("orders", "order_details")
@@ -25,38 +33,63 @@ def keep_daily_sales_current(
 ) -> DataStreamWriter:
     """Keep Gold daily sales equal to what the batch jobs would make of all raw orders and lines streamed so far.
 
-    A stream-stream join cannot take back a row, which is needed whenever a version displaces a survivor. So the
-    survivors are stored, and each micro-batch subtracts what its orders contributed before and adds what they
-    contribute now. An order has one date, so even the distinct order counts add up. Both streams run in one query,
-    which gives them one checkpoint. `master_data` supplies the static customers, products and regions.
+    Each micro-batch adds the difference between what its orders contribute now and what they contributed before. Both
+    streams run in one query, which gives them one checkpoint. `master_data` has the customers, products and regions.
     """
-    rules = {name: master_data.rules(name) for name in _STREAMED}
+    rules = {name: master_data.rules(name).without_lookups() for name in _STREAMED}
     dimensions = [master_data.current(name) for name in ("products", "customers", "regions")]
-    survivors = {name: lake.table("stream_state", f"surviving_{name}").create_if_missing(SILVER[name]) for name in _STREAMED}
+    ledgers = {name: _ledger(lake, name) for name in _STREAMED}
     daily = lake.table("gold", "sales_daily").create_if_missing(SALES_DAILY)
 
-    def contribution(state: TableSource, affected: DataFrame, sign: int) -> DataFrame:
-        valid = {name: rules[name].passing(join_on_id(state(name), affected, "order_id", "semi")) for name in _STREAMED}
-        facts = star.fact_sales(valid["order_details"], valid["orders"], *dimensions)
-        return star.sales_daily(facts).withColumn("sign", F.lit(sign))
-
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
-        def advance(name: str) -> DataFrame:
-            table, rule, columns = survivors[name], rules[name].survivor, SILVER[name].names
-            outcome = contest(batch.before(table), arrivals.where(f"source = '{name}'").selectExpr(*columns), rule)
-            changes = batch.materialize(outcome.where(f"({TAKES_OVER}) OR ({IS_DISPLACED})"))
-            batch.merge(table, changes.where(TAKES_OVER).selectExpr(*columns), changes.where(IS_DISPLACED).select(rule.key))
-            return changes.select("order_id")
-
-        affected = union_all(for_each(lake.spark, _STREAMED, advance).values()).distinct()
-        terms = (
-            batch.before(daily).withColumn("sign", F.lit(1)),
-            contribution(lambda name: batch.before(survivors[name]), affected, -1),
-            contribution(lambda name: survivors[name].read(), affected, 1),
-        )
-        totals = [F.expr(f"sum(sign * {total.name})").cast(total.dataType).alias(total.name) for total in SALES_DAILY[1:]]
-        batch.overwrite(daily, union_all(terms).groupBy("order_date").agg(*totals).where("total_orders > 0"))
+        arrivals = batch.cache(arrivals)
+
+        def enter(name: str) -> DataFrame:
+            versions = arrivals.where(F.col("source") == name).select(*SILVER[name].names)
+            new_entries = _takeovers(batch.before(ledgers[name]), versions, rules[name].survivor)
+            batch.append(ledgers[name], new_entries.selectExpr("*", f"{batch.number}L AS micro_batch"))
+            return rules[name].passing(ledgers[name].read()).selectExpr("*", f"micro_batch = {batch.number} AS is_new")
+
+        entries = for_each(lake.spark, _STREAMED, enter)
+        affected = union_all(rows.where("is_new").select("order_id") for rows in entries.values()).distinct()
+        states = batch.cache(_header_states(join_on_id(entries["orders"], affected, "order_id", "semi")))
+        changes = _order_changes(star_join(entries["order_details"], states, *dimensions))
+        totals = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in SALES_DAILY[1:]]
+        days = batch.before(daily).unionByName(changes).groupBy("order_date").agg(*totals)
+        batch.overwrite(daily, days.where("total_orders > 0"))
 
     headers = standardize("orders", orders).withColumn("source", F.lit("orders"))
     lines = standardize("order_details", order_details).withColumn("source", F.lit("order_details"))
     return into_lake(headers.unionByName(lines, allowMissingColumns=True), lake, "sales_daily", update)
+
+
+def _ledger(lake: Lake, name: str) -> Table:
+    layout = StructType([*SILVER[name], *StructType.fromDDL("sign int, micro_batch bigint")])
+    return lake.table("stream_state", f"{name}_ledger").create_if_missing(layout)
+
+
+def _takeovers(ledger: DataFrame, versions: DataFrame, rule: SurvivorRule) -> DataFrame:
+    """The entries for the versions that take over, and for the survivors that they displace."""
+    balances = challenged(ledger, versions, rule).groupBy(*versions.columns).agg(F.sum("sign").alias("balance"))
+    outcome = contest(balances.where("balance > 0").drop("balance"), versions, rule)
+    sign = f"CASE WHEN {TAKES_OVER} THEN 1 WHEN {IS_DISPLACED} THEN -1 END AS sign"
+    return outcome.selectExpr(*versions.columns, sign).where("sign IS NOT NULL")
+
+
+def _header_states(entries: DataFrame) -> DataFrame:
+    """The headers for which `stood` or `stands` is 1. An order has at most two, however often it has changed."""
+    states = entries.groupBy("order_id", "customer_id", "order_date").agg(
+        F.expr("sum(if(is_new, 0, sign)) AS stood"), F.expr("sum(sign) AS stands")
+    )
+    return states.where("stood + stands > 0")
+
+
+def _order_changes(sold: DataFrame) -> DataFrame:
+    """What each order adds to a day's totals, or takes from them. It has one date, so even the order counts add up."""
+    weighted = sold.selectExpr("*", "int(sign * stands) AS now", "int(if(is_new, 0, sign * stood)) AS before")
+    changes = weighted.groupBy("order_date", "order_id").agg(
+        F.expr("sum((now - before) * sales_amount) AS total_sales"),
+        F.expr("bigint(sum(now) > 0) - bigint(sum(before) > 0) AS total_orders"),
+        F.expr("sum((now - before) * quantity) AS total_quantity"),
+    )
+    return changes.drop("order_id")

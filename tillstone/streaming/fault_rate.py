@@ -26,23 +26,30 @@ def monitor_fault_rate(
     """Keep `metrics/order_line_faults` at the rows, faulty rows and fault share of each window of `modified_date`.
 
     Every raw line with a time counts, repeats too. It is faulty unless its quantity and price are positive and its
-    product was delivered. The state is two counts per window, so it can be kept for good and no late row is dropped.
+    product was delivered. A line is counted once, in its pane of length `slide`, and the windows are added up from the
+    panes, so `length` must be a multiple of `slide`. The state is two counts per pane. It can thus be kept for good,
+    and no late row is dropped.
     """
     lines = _flag_products(standardize("order_details", order_details), products, max_broadcast_rows)
-    counts = lines.groupBy(F.window("modified_date", length, slide)).agg(
+    panes = lines.groupBy(F.window("modified_date", slide).alias("pane")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if((quantity > 0 AND unit_price > 0 AND is_delivered) IS NOT TRUE) AS faulty_rows"),
     )
-    windows = counts.selectExpr(
-        "window.start AS window_start", "row_count", "faulty_rows", "faulty_rows / row_count AS fault_share"
-    )
-    metrics = lake.table("metrics", "order_line_faults").create_if_missing(windows.schema)
+    metrics = lake.table("metrics", "order_line_faults").create_if_missing(_windows(panes, length, slide).schema)
+
+    def publish(all_panes: DataFrame, batch: MicroBatch) -> None:
+        batch.overwrite(metrics, _windows(batch.cache(all_panes), length, slide))
+
+    return into_lake(panes, lake, "fault_rate", publish, "complete")
 
-    def publish(changed: DataFrame, batch: MicroBatch) -> None:
-        changed = batch.materialize(changed)
-        batch.merge(metrics, changed, replacing=changed.select("window_start"))
 
-    return into_lake(windows, lake, "fault_rate", publish, "update")
+def _windows(panes: DataFrame, length: str, slide: str) -> DataFrame:
+    counts = panes.groupBy(F.window("pane.start", length, slide)).agg(
+        F.sum("row_count").alias("row_count"), F.sum("faulty_rows").alias("faulty_rows")
+    )
+    return counts.selectExpr(
+        "window.start AS window_start", "row_count", "faulty_rows", "faulty_rows / row_count AS fault_share"
+    )
 
 
 def _flag_products(lines: DataFrame, products: DataFrame, max_broadcast_rows: int) -> DataFrame:

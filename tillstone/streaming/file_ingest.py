@@ -17,6 +17,7 @@ from tillstone.plans.ingest.control import Setting, by_target, chosen, sources_o
 from tillstone.plans.ingest.deliveries import Deliveries
 from tillstone.plans.ingest.readers import malformed_records
 from tillstone.sources.lake import Lake
+from tillstone.sources.scratch import scratch_folder
 from tillstone.streaming.runtime import MicroBatch, into_lake
 
 _CONTENT = ["source_object", "digest"]
@@ -38,21 +39,22 @@ def ingest_arriving_files(lake: Lake, settings: Sequence[Setting], files: DataFr
     malformed = lake.table(*_MALFORMED).create_if_missing(malformed_records(files).schema)
 
     def ingest(arrivals: DataFrame, batch: MicroBatch) -> None:
-        entries = batch.materialize(_ledger_entries(arrivals, batch.before(ledger)))
+        entries = batch.cache(_ledger_entries(arrivals, batch.before(ledger)))
         new_files = join_on_id(arrivals, entries.where("is_loaded").select("file_id"), "file_id", "semi")
-        deliveries = Deliveries.sort(new_files, sources, batch.work)
 
-        def load(target: str) -> None:
+        def load(deliveries: Deliveries, target: str) -> None:
             own = sources_of(targets[target])
             rows = deliveries.records(own).where("problem IS NULL").select(*deliveries.bronze_columns(own))
             batch.append(lake.table("bronze", target), rows, schema="grow")
 
-        side_by_side(
-            lake.spark,
-            *(partial(load, target) for target in targets),
-            lambda: batch.append(malformed, malformed_records(deliveries.files)),
-            lambda: batch.append(ledger, entries),
-        )
+        with scratch_folder(lake.spark, "deliveries") as work:
+            deliveries = Deliveries.sort(new_files, sources, work)
+            side_by_side(
+                lake.spark,
+                *(partial(load, deliveries, target) for target in targets),
+                lambda: batch.append(malformed, malformed_records(deliveries.files)),
+                lambda: batch.append(ledger, entries),
+            )
 
     return into_lake(files.where(F.col("source_object").isin(sources)), lake, "file_ingest", ingest)
 
@@ -72,7 +74,7 @@ def ingested_totals(lake: Lake, settings: Sequence[Setting]) -> DataFrame:
         counted.update(uncounted)
         if table.exists():
             rows = table.read().where(F.col("_source_object").isin(uncounted))
-            tallies.append(rows.selectExpr("_source_object AS source_object", "'loaded_rows' AS figure", "1L AS amount"))
+            tallies.append(rows.selectExpr("_source_object", "'loaded_rows'", "1L").toDF(*tallies[0].columns))
     figures = ("loaded_files", "resent_files", "loaded_rows", "malformed_rows")
     totals = [F.expr(f"sum(if(figure = '{figure}', amount, 0)) AS {figure}") for figure in figures]
     return union_all(tallies).groupBy("source_object").agg(*totals)
@@ -84,4 +86,5 @@ def _ledger_entries(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
         F.expr("min(file_id) AS file_id"), F.expr("count(*) AS copies")
     )
     earlier = with_keys(ledger.where("is_loaded"), contents.select(*_CONTENT)).selectExpr(*_CONTENT, "true AS is_known")
-    return join_null_safe(contents, earlier, _CONTENT, "left").selectExpr(*contents.columns, "is_known IS NULL AS is_loaded")
+    compared = join_null_safe(contents, earlier, _CONTENT, "left")
+    return compared.selectExpr(*contents.columns, "is_known IS NULL AS is_loaded")

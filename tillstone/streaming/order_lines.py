@@ -13,7 +13,7 @@ from tillstone.plans.silver.rules import order_detail_rules
 from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SILVER, TEXT
 from tillstone.sources.lake import Lake
-from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, WAS_STANDING, contest
+from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, WAS_STANDING, challenged, contest
 from tillstone.streaming.runtime import MicroBatch, into_lake
 
 
@@ -30,9 +30,11 @@ def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame)
     quarantine = lake.table("quarantine", "order_details")
     quarantine.create_if_missing(StructType([*layout, StructField(REASON, TEXT)]))
 
-    def route(arrivals: DataFrame, batch: MicroBatch) -> None:
-        standing = batch.before(silver).unionByName(batch.before(held))
-        assessed = batch.materialize(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
+    def route(raw: DataFrame, batch: MicroBatch) -> None:
+        # Typed here and not in the stream, the text is left unparsed by the passes that only need the ids.
+        arrivals = standardize("order_details", raw)
+        standing = challenged(batch.before(silver).unionByName(batch.before(held)), arrivals, rules.survivor)
+        assessed = batch.cache(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
         winners, displaced = assessed.where(TAKES_OVER), assessed.where(IS_DISPLACED).select(rules.key)
         former_reasons = displaced.withColumn(REASON, F.explode(F.lit([check.reason for check in rules.checks])))
         side_by_side(
@@ -42,4 +44,4 @@ def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame)
             lambda: batch.merge(quarantine, quarantined(assessed).drop(WAS_STANDING), former_reasons),
         )
 
-    return into_lake(standardize("order_details", order_details), lake, "order_details_routing", route)
+    return into_lake(order_details, lake, "order_details_routing", route)

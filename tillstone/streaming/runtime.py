@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillstone.sources.lake import Lake
-from tillstone.sources.location import Location
-from tillstone.sources.scratch import materialize, scratch_folder
 from tillstone.sources.table import SchemaChange, Table
 
+# What a table notes about the last micro-batch that changed it: its number, and the version that it started from.
 _MICRO_BATCH = "micro_batch"
+_VERSION_BEFORE = "version_before_micro_batch"
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Changes tables on behalf of one micro-batch.
+    """Changes tables on behalf of one micro-batch, each table at most once.
 
     After a stop, Spark runs the unfinished micro-batch again with the same number and rows. Each table notes the number
     with its change, so a change that was already published is skipped, and `before` still gives the state that the
@@ -27,27 +28,35 @@ class MicroBatch:
     """
 
     number: int
-    work: Location
+    _at_end: ExitStack
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for the length of this micro-batch."""
-        return materialize(rows, self.work)
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for the length of this micro-batch. Spark recomputes those that a lost executor held.
+
+        Counting them fills the cache at once, so later joins know their true size and can spare the state a shuffle.
+        """
+        self._at_end.callback(rows.unpersist)
+        rows.persist().count()
+        return rows
 
     def before(self, table: Table) -> DataFrame:
         """The table as it was before this micro-batch."""
-        return table.read(table.version().number - 1 if self._has_changed(table) else None)
+        return table.read(table.version().properties[_VERSION_BEFORE] if self._has_changed(table) else None)
 
     def append(self, table: Table, rows: DataFrame, schema: SchemaChange = "keep") -> None:
         if not self._has_changed(table):
-            table.append(rows, schema=schema, properties={_MICRO_BATCH: self.number})
+            table.append(rows, schema=schema, properties=self._notes(table))
 
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
         if not self._has_changed(table):
-            table.merge(rows, replacing=replacing, properties={_MICRO_BATCH: self.number})
+            table.merge(rows, replacing=replacing, properties=self._notes(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         if not self._has_changed(table):
-            table.overwrite(rows, properties={_MICRO_BATCH: self.number})
+            table.overwrite(rows, properties=self._notes(table))
+
+    def _notes(self, table: Table) -> dict[str, int]:
+        return {_MICRO_BATCH: self.number, _VERSION_BEFORE: table.version().number}
 
     def _has_changed(self, table: Table) -> bool:
         last = table.version().properties.get(_MICRO_BATCH, -1)
@@ -56,21 +65,22 @@ class MicroBatch:
         return last == self.number
 
 
+BatchHandler = Callable[[DataFrame, MicroBatch], None]
+
+
 def read_landing(spark: SparkSession, path: str, schema: StructType, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that appear under `path`, as a stream. A backlog is worked off `max_files` at a time."""
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).parquet(path)
 
 
-def into_lake(
-    stream: DataFrame, lake: Lake, job: str, handle: Callable[[DataFrame, MicroBatch], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def into_lake(stream: DataFrame, lake: Lake, job: str, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
     """A writer that passes each micro-batch to `handle`, and keeps its progress in the lake under the job's name."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        with scratch_folder(lake.spark, job) as work:
-            handle(rows, MicroBatch(number, work))
+        with ExitStack() as at_end:
+            handle(rows, MicroBatch(number, at_end))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
     return writer.option("checkpointLocation", lake.folder("checkpoints", job).uri)
 
 

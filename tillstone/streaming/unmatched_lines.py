@@ -4,49 +4,42 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillstone.concurrency import side_by_side
 from tillstone.functions.parsing import parse_timestamp
-from tillstone.operators.joins import JoinKind, join_null_safe, join_on_id
+from tillstone.operators.joins import join_null_safe, join_on_id
 from tillstone.sources.lake import Lake
 from tillstone.streaming.runtime import MicroBatch, into_lake
 
+# Lines and stretches meet within eras of this many tolerances. Few stretches reach into a second era.
+_TOLERANCES_PER_ERA = 16
+
 
 def alert_on_unmatched_lines(
     lake: Lake, orders: DataFrame, order_details: DataFrame, tolerance: timedelta = timedelta(days=7)
 ) -> DataStreamWriter:
-    """Keep `alerts/unmatched_lines` at the raw lines that have no header of their order within `tolerance` of their time.
+    """Keep `alerts/unmatched_lines` at the raw lines that no header of their order comes within `tolerance` of.
 
     Event time is `modified_date`, and rows without one are ignored. A line is listed as soon as it arrives unmatched,
     and its alert is withdrawn whenever a fitting header comes, however late.
 
-    Headers are remembered as their first and last time per order and period of length `tolerance`. A line is compared
-    with its own and the two adjacent periods, so an order's many headers never multiply with its many lines.
+    Headers are remembered only as the stretches of time that they cover, and a line is compared with the few stretches
+    around it. An order's many headers therefore never multiply with its many lines.
     """
     reach = tolerance // timedelta(microseconds=1)
-    periods = lake.table("stream_state", "order_header_periods")
-    periods.create_if_missing(StructType.fromDDL("order_id bigint, period bigint, earliest bigint, latest bigint"))
+    stretches = lake.table("stream_state", "order_header_stretches")
+    stretches.create_if_missing(StructType.fromDDL("order_id bigint, covers_from bigint, covers_to bigint"))
     alerts = lake.table("alerts", "unmatched_lines")
     alerts.create_if_missing(StructType.fromDDL("order_detail_id bigint, order_id bigint, line_time timestamp"))
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
-        events = batch.materialize(arrivals).where("time IS NOT NULL")
+        events = batch.cache(arrivals.where("time IS NOT NULL"))
+        batch.append(stretches, _covered_by(events.where("NOT is_line AND order_id IS NOT NULL"), reach))
         lines = events.where("is_line").selectExpr("order_detail_id", "order_id", "time AS line_time")
-        headers = events.where("NOT is_line AND order_id IS NOT NULL").select(
-            "order_id", _period("time", reach), *(F.unix_micros("time").alias(end) for end in ("earliest", "latest"))
-        )
-        remembered = join_on_id(batch.before(periods), lines.select("order_id").distinct(), "order_id", "semi")
-        unmatched = _match(lines, _summarize(remembered.unionByName(headers)), reach, "anti")
-        withdrawn = _match(batch.before(alerts), _summarize(headers), reach, "semi").select("order_id", "line_time")
-        side_by_side(
-            lake.spark,
-            lambda: batch.append(periods, _summarize(headers)),
-            lambda: batch.merge(alerts, unmatched, replacing=batch.materialize(withdrawn.distinct())),
-        )
+        batch.overwrite(alerts, _uncovered(batch.before(alerts).unionByName(lines), stretches.read(), reach))
 
     time = parse_timestamp("modified_date").alias("time")
     line_events = order_details.select("order_detail_id", "order_id", time, F.lit(True).alias("is_line"))
@@ -54,17 +47,22 @@ def alert_on_unmatched_lines(
     return into_lake(line_events.unionByName(header_events, allowMissingColumns=True), lake, "unmatched_lines", update)
 
 
-def _period(time: str, reach: int) -> Column:
-    return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {reach})) DIV {reach} AS period")
-
-
-def _summarize(headers: DataFrame) -> DataFrame:
-    return headers.groupBy("order_id", "period").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
-
-
-def _match(lines: DataFrame, periods: DataFrame, reach: int, how: JoinKind) -> DataFrame:
-    """Headers of one period are less than `reach` apart, so together they cover one unbroken stretch of time."""
-    adjacent = periods.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
-    covered = f"unix_micros(line_time) BETWEEN earliest - {reach} AND latest + {reach}"
-    placed = lines.select("*", _period("line_time", reach))
-    return join_null_safe(placed, adjacent, ["order_id", "period"], how, also=covered).drop("period")
+def _covered_by(headers: DataFrame, reach: int) -> DataFrame:
+    """Stretches in microseconds. Headers of one period are less than twice `reach` apart, so they leave no gap."""
+    periods = headers.groupBy("order_id", F.expr(f"unix_micros(time) DIV {reach} AS period"))
+    return periods.agg(
+        F.expr(f"unix_micros(min(time)) - {reach} AS covers_from"),
+        F.expr(f"unix_micros(max(time)) + {reach} AS covers_to"),
+    ).drop("period")
+
+
+def _uncovered(lines: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
+    era = _TOLERANCES_PER_ERA * reach
+    relevant = join_on_id(stretches, lines.select("order_id").distinct(), "order_id", "semi")
+    return join_null_safe(
+        lines.selectExpr("*", f"unix_micros(line_time) DIV {era} AS era"),
+        relevant.selectExpr("*", f"explode(sequence(covers_from DIV {era}, covers_to DIV {era})) AS era"),
+        ["order_id", "era"],
+        "anti",
+        also="unix_micros(line_time) BETWEEN covers_from AND covers_to",
+    ).drop("era")
