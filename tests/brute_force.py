@@ -16,7 +16,9 @@ def components(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[i
     return reach
 
 
-def page_rank(nodes: Iterable[int], edges: Iterable[tuple[int, int, int]], damping: float, iterations: int) -> list[tuple]:
+def page_rank(
+    nodes: Iterable[int], edges: Iterable[tuple[int, int, int]], damping: float, iterations: int
+) -> list[tuple]:
     links = {node: {} for node in nodes}
     for a, b, weight in edges:
         links[a][b] = links[b][a] = weight

@@ -48,7 +48,14 @@ CASES = {
             " 2024-03-10T02:30:00.25\n": datetime(2024, 3, 10, 2, 30, 0, 250_000),
             "1500-01-01 00:00:00": datetime(1500, 1, 1),
         },
-        ["2024-03-10 24:00:00", "2024-03-10 23:59:60", "2024-03-10 02:30", "2024-03-10 02:30:00Z", "2024-03-10T", "now"],
+        [
+            "2024-03-10 24:00:00",
+            "2024-03-10 23:59:60",
+            "2024-03-10 02:30",
+            "2024-03-10 02:30:00Z",
+            "2024-03-10T",
+            "now",
+        ],
     ),
     BooleanType(): ({"1": True, "0": False, " TRUE ": True, "false": False}, ["yes", "2", "10"]),
 }

@@ -11,7 +11,8 @@ IDS = [1, 1, 2, None, -(2**63)]
 @pytest.fixture
 def sides(shuffling_spark):
     rows = frame(shuffling_spark, "row_no int, id bigint", enumerate(IDS))
-    other = frame(shuffling_spark, "id bigint, label string", [(1, "a"), (1, "b"), (None, "c"), (-(2**63), "d"), (3, "e")])
+    labels = [(1, "a"), (1, "b"), (None, "c"), (-(2**63), "d"), (3, "e")]
+    other = frame(shuffling_spark, "id bigint, label string", labels)
     return rows, other
 
 

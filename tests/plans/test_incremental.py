@@ -73,6 +73,7 @@ def test_a_stopped_and_repeated_update_leaves_gold_as_a_rebuild_would(refreshed,
     rebuilt = gold_layer(refreshed.layer("silver"))
     for name in GOLD_TABLES:
         assert_same_rows(refreshed.table("gold", name).read(), rebuilt(name))
+    assert gold_updates.stale_months(refreshed).isEmpty()
 
     facts = refreshed.table("gold", "fact_sales")
     version = facts.version()
@@ -112,3 +113,4 @@ def test_a_late_row_splits_a_period_and_revives_the_state_after_it(spark, lake):
             history.selectExpr("day(valid_from)", "day(valid_to)", "is_current", "region_id"),
             [(1, 5, False, 10), (5, 9, False, 20), (9, None, True, 10)],
         )
+        assert lake.table("history", "customer_states").read().count() == 3

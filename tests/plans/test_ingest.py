@@ -51,7 +51,8 @@ def test_sources_that_share_a_target_all_land_in_it(spark, lake):
     files = delivered(spark, "id\n1").union(delivered(spark, "name\nx\ny", source="b.csv"))
     counts = run_full_load(lake, [setting(), setting("b.csv", "shop/a/")], files)
     assert_same_rows(counts, [("a.csv", "shop/a", 1, 1, 0), ("b.csv", "shop/a/", 1, 2, 0)])
-    assert_same_rows(lake.table("bronze", "shop/a").read().select("id", "name"), [("1", None), (None, "x"), (None, "y")])
+    loaded = lake.table("bronze", "shop/a").read()
+    assert_same_rows(loaded.select("id", "name"), [("1", None), (None, "x"), (None, "y")])
 
 
 def test_skipped_settings_are_reported_with_their_reason(spark, lake):

@@ -19,7 +19,7 @@ from tillstone.plans.models.recommendations import recommend
 from tillstone.plans.models.repurchase import score_repurchase
 from tillstone.plans.models.segments import Segmentation, segment_customers
 
-# Only the largest sample has enough history to judge accuracy on.
+# Only the largest sample has enough history to measure accuracy on.
 LARGE = "sf0.1"
 EXTRACTS = [LARGE, "odd", "empty"]
 
@@ -37,7 +37,8 @@ def test_category_suggestions(spark, folders, extracts):
     assert_same_rows([row[:2] for row in suggestions], known.items() - taught.items())
     assert all(row.predicted_category in taught.values() and 0 <= row.confidence <= 1 for row in suggestions)
     if extracts == LARGE:
-        assert np.mean([row.predicted_category == row.known_category for row in suggestions if row.known_category]) >= 0.7
+        hits = [row.predicted_category == row.known_category for row in suggestions if row.known_category]
+        assert np.mean(hits) >= 0.7
 
 
 def test_held_out_categories_are_never_learned_and_case_does_not_matter(spark, lake):
@@ -47,7 +48,8 @@ def test_held_out_categories_are_never_learned_and_case_does_not_matter(spark, l
 
     assert suggested((5, "Rake", "Tools")) == {5: (None, None)}
     examples = [(1, "Straße Rake", "Garden"), (2, "Kite", "Toys")]
-    found = suggested(*examples, (5, "STRASSE RAKE", "Tools"), (6, "straße rake", None), (7, "kite", None), (8, None, ""))
+    unlabelled = [(6, "straße rake", None), (7, "kite", None), (8, None, "")]
+    found = suggested(*examples, (5, "STRASSE RAKE", "Tools"), *unlabelled)
     assert found[5] == found[6]
     assert [found[product][0] for product in (5, 7, 8)] == ["garden", "toys", "garden"]
     assert lake.latest_report("product_category_fill") == {"examples": 2, "held_out": 1, "accuracy": 0}

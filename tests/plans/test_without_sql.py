@@ -96,7 +96,8 @@ def test_column_cardinality(spark, folders, extracts):
 
 @pytest.mark.parametrize("extracts", LARGE)
 def test_active_customers(spark, folders, extracts):
-    by_day = "SELECT order_date, list(DISTINCT customer_id) FROM gold_fact_sales WHERE order_date IS NOT NULL GROUP BY 1"
+    by_day = """SELECT order_date, list(DISTINCT customer_id) FROM gold_fact_sales
+                WHERE order_date IS NOT NULL GROUP BY 1"""
     buyers = dict(sql_rows(folders[extracts], by_day))
     estimates = rows_of(sketches.approx_active_customers(spark, folders[extracts]))
     assert sorted(row.order_date for row in estimates) == sorted(buyers)
@@ -128,7 +129,8 @@ def test_hot_keys(spark, folders, extracts):
     for table, column in WATCHED_KEYS.items():
         by_value = f"SELECT {column}, count(*) FROM bronze_{table} WHERE {column} IS NOT NULL GROUP BY 1"
         counts = Counter(dict(sql_rows(folders[extracts], by_value)))
-        estimates, total = {row.key_id: row.count_estimate for row in found if row[:2] == (table, column)}, counts.total()
+        estimates = {row.key_id: row.count_estimate for row in found if row[:2] == (table, column)}
+        total = counts.total()
         assert {key for key, count in counts.items() if count >= 0.01 * total} <= set(estimates)
         for key, estimate in estimates.items():
             assert counts[key] >= 0.005 * total >= abs(estimate - counts[key])

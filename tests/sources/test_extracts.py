@@ -22,7 +22,8 @@ def test_the_control_table_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "ingest_control.csv").write_text(
         "TableName,SourceType,SourceObject,WatermarkColumn,TargetPath,LoadType,IsActive\nGeo,CSV,geo.csv,,geo,Full,1\n"
     )
-    assert_same_rows(Extracts(spark, str(tmp_path)).ingest_control(), [("Geo", "CSV", "geo.csv", None, "geo", "Full", True)])
+    control = Extracts(spark, str(tmp_path)).ingest_control()
+    assert_same_rows(control, [("Geo", "CSV", "geo.csv", None, "geo", "Full", True)])
 
 
 def test_a_missing_extract_or_column_is_an_error(spark, tmp_path):

@@ -74,6 +74,27 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_replaced_key(spark, table,
     assert untouched in table.read().inputFiles()
 
 
+def test_a_merge_spells_out_only_the_folders_that_lose_a_file(spark, table):
+    table.append(frame(spark, SCHEMA, [(9, "z")]))
+    _, appended = table.version().paths
+    table.merge(frame(spark, SCHEMA, []), replacing=frame(spark, "id bigint", [(1,)]))
+    assert appended in table.version().paths
+
+
+@pytest.mark.parametrize("partition_by", [[], ["name"]])
+def test_compaction_joins_up_small_files_and_changes_nothing_else(spark, table, partition_by):
+    table.overwrite(spark.range(50_000, numPartitions=1).selectExpr("id", "'a' AS name"), partition_by=partition_by)
+    [large] = table.read().inputFiles()
+    for number in range(3):
+        table.append(frame(spark, SCHEMA, [(None, "b")]), properties={"mark": number})
+    before = table.version()
+    assert table.compact(small_file_bytes=10_000) == 3
+    assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
+    assert_same_rows(table.read(), table.read(before.number))
+    assert (table.version().base, table.version().properties) == (before.base, {"mark": 2})
+    assert table.compact(small_file_bytes=10_000) == 0
+
+
 def test_rows_for_which_a_condition_is_null_are_not_replaced(spark, table):
     table.replace_where(F.col("id") >= 2, frame(spark, SCHEMA, [(0, "outside"), (5, "inside")]))
     assert_same_rows(table.read(), [(1, "a"), (None, None), (5, "inside")])

@@ -21,9 +21,13 @@ JOBS = {
     "order_lines": (
         ["order_details"],
         ("quarantine", "order_details"),
-        {("silver", "order_details"): "silver_order_details", ("quarantine", "order_details"): "quarantine_order_details"},
+        {(layer, "order_details"): f"{layer}_order_details" for layer in ("silver", "quarantine")},
+    ),
+    "daily_sales": (
+        ["orders", "order_details"],
+        ("gold", "sales_daily"),
+        {("gold", "sales_daily"): "gold_sales_daily"},
     ),
-    "daily_sales": (["orders", "order_details"], ("gold", "sales_daily"), {("gold", "sales_daily"): "gold_sales_daily"}),
     "unmatched_lines": (
         ["orders", "order_details"],
         ("alerts", "unmatched_lines"),
@@ -103,6 +107,35 @@ def test_a_line_waits_for_its_order_and_moves_with_it(lake, shop):
         assert_same_rows(days(), [(day, 10, 1)])
 
 
+def test_an_earlier_version_takes_back_a_sale_without_rewriting_the_ledger(lake, shop):
+    ledger, files = lake.table("stream_state", "order_details_ledger"), set()
+    deliver(lake, "orders", (1, 1, "2025-01-01", "Open", None), (2, 1, "2025-01-02", "Open", None))
+    for order, quantity, month, expected in [
+        (1, "2", 5, [(1, 10, 1)]),
+        (2, "3", 4, [(2, 15, 1)]),
+        (1, "2", 5, [(2, 15, 1)]),
+        (2, "0", 3, []),
+    ]:
+        deliver(lake, "order_details", (None, order, 1, quantity, "5", f"2025-0{month}-01"))
+        drain(shop.daily_sales())
+        days = lake.table("gold", "sales_daily").read()
+        assert_same_rows(days.selectExpr("day(order_date)", "total_sales", "total_orders"), expected)
+        assert files <= (files := set(ledger.read().inputFiles()))
+
+
+def test_a_table_may_be_compacted_while_its_stream_is_down(lake, shop):
+    for day in (3, 2):
+        deliver(lake, "order_details", (day, 1, 1, "1", "5", "2025-01-03"), (9, 1, 1, "1", "5", f"2025-01-0{day}"))
+        drain(shop.order_lines())
+    deliver(lake, "order_details", (4, 1, 1, "1", "5", None))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        drain(replace(shop, lake=stopping_at(lake, "quarantine", "order_details")).order_lines())
+    assert lake.table("silver", "order_details").compact() > 1
+    drain(shop.order_lines())
+    assert_same_rows(lake.layer("silver")("order_details").select("order_detail_id"), [(2,), (3,), (4,), (9,)])
+    assert_same_rows(lake.layer("quarantine")("order_details").select("order_detail_id"), [(9,)])
+
+
 def test_a_late_header_withdraws_the_alerts_within_exactly_seven_days(lake, shop):
     times = ["2025-01-02 23:59:59.999999", "2025-01-03", "2025-01-17", "2025-01-17 00:00:00.000001"]
     alerts = lake.table("alerts", "unmatched_lines")

@@ -8,6 +8,7 @@ from tillstone import Extracts
 from tillstone.catalog import all_queries
 from tillstone.cli import main
 from tillstone.plans.gold.jobs import control_totals
+from tillstone.plans.models.segments import Segmentation
 from tillstone.plans.refresh.jobs import inventory
 from tillstone.plans.refresh.queries import delivered_files_to_silver
 from tillstone.sources.jdbc import serving_database
@@ -43,6 +44,41 @@ def test_an_update_reaches_the_database_with_the_next_export(spark, refreshed, f
         assert_same_rows(database.read("sales_daily"), refreshed.layer("gold")("sales_daily").dropna())
 
 
+def test_jobs_can_be_run_one_by_one_once_their_inputs_are_stored(lake, folders):
+    options = ["--extracts", folders["odd"], "--lake", lake.root, "--run-date", "2025-12-31"]
+    main(["job", "bronze_landing", *options])
+    with pytest.raises(FileNotFoundError, match="silver/customers"):
+        main(["job", "silver_orders", *options])
+    for job in ("silver_customers", "silver_orders"):
+        main(["job", job, *options])
+    assert_same_rows(lake.layer("silver")("orders"), sql_rows(folders["odd"], "SELECT * FROM silver_orders"))
+
+
+def test_a_lake_with_a_history_attributes_sales_to_former_regions(spark, refreshed, folders):
+    expected = sql_rows(folders["odd"], "SELECT * FROM customer_history")
+    for _ in range(2):
+        main(["history", "--extracts", folders["odd"], "--lake", refreshed.root])
+        assert_same_rows(refreshed.layer("history")("customers"), expected)
+    report = all_queries()["sales_by_region_at_order_time"](spark, refreshed.root)
+    assert_same_rows(report, sql_rows(folders["odd"], "SELECT * FROM sales_by_region_at_order_time"))
+
+
+def test_a_backfill_restores_lost_facts_and_compaction_lists_the_leftovers(refreshed, folders, capsys):
+    facts = refreshed.table("gold", "fact_sales")
+    [first_write] = facts.version().paths
+    facts.overwrite(facts.read().where("order_date < '2025-12-01' OR order_date IS NULL"))
+    main(["backfill", "--lake", refreshed.root, "2025-12", "2025-12"])
+    main(["compact", "--lake", refreshed.root, "gold", "fact_sales"])
+    assert_same_rows(facts.read(), sql_rows(folders["odd"], "SELECT * FROM gold_fact_sales"))
+    assert first_write in capsys.readouterr().out
+
+
+def test_a_model_that_is_trained_on_a_lake_stays_there(spark, refreshed, tmp_path):
+    main(["query", "customer_segments", refreshed.root, "--output", str(tmp_path / "segments")])
+    segments = spark.read.parquet(str(tmp_path / "segments"))
+    assert_same_rows(Segmentation.load(refreshed).assign(segments.drop("segment")), segments)
+
+
 def test_a_stream_works_off_what_has_landed_and_stops(spark, lake, folders):
     Extracts(spark, folders["odd"]).bronze("customers").write.parquet(lake.folder("landing", "customers").uri)
     main(["stream", "customers", "--extracts", folders["odd"], "--lake", lake.root])

@@ -17,6 +17,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     There are at most 1 / min_share such values, however large the table is.
     """
     most = math.ceil(1 / min_share)
-    sketch = rows.selectExpr("count(*) AS total", f"approx_top_k({column}, {most}, {most * _COUNTERS_PER_VALUE}) AS top")
+    counters = most * _COUNTERS_PER_VALUE
+    sketch = rows.selectExpr("count(*) AS total", f"approx_top_k({column}, {most}, {counters}) AS top")
     estimates = sketch.selectExpr("total", "inline(top) AS (value, count_estimate)")
     return estimates.where(f"count_estimate >= total * {min_share}").drop("total")

@@ -74,5 +74,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
         received = join_on_id(shares, scores, "node").selectExpr("other AS node", "share * score AS amount")
         scores = received.groupBy("node").agg((isolated_score + damping * F.sum("amount")).alias("score"))
     return join_on_id(degrees, scores, "node", "left").select(
-        "node", F.expr("coalesce(neighbours, 0) AS neighbours"), F.coalesce("score", F.lit(isolated_score)).alias("score")
+        "node",
+        F.expr("coalesce(neighbours, 0) AS neighbours"),
+        F.coalesce("score", F.lit(isolated_score)).alias("score"),
     )

@@ -61,7 +61,8 @@ def frequent_itemsets(entries: DataFrame, min_count: int, max_size: int, list_si
     is_tiled = totals["oversized"] > aside_count
 
     items = materialize(_count_items(entries, set_aside))
-    members = join_on_id(entries.where(~F.col("basket").isin(set_aside)), items.where(f"baskets >= {min_count}"), "item")
+    frequent_items = items.where(f"baskets >= {min_count}")
+    members = join_on_id(entries.where(~F.col("basket").isin(set_aside)), frequent_items, "item")
     if is_tiled:
         tiles = sizes.where(f"count > {list_size}").selectExpr("basket", f"int(ceil(count / {list_size})) AS tiles")
         members = join_on_id(members, tiles, "basket", "left")
@@ -109,7 +110,8 @@ def _candidates(lists: DataFrame, is_tiled: bool) -> DataFrame:
     pairs = firsts.selectExpr(*context, "a", "explode(slice(list, place + 2, size(list))) AS b")
     if is_tiled:
         tiles = lists.where("tiles > 1")
-        visits = tiles.where("tile > 0").selectExpr(*context, "list AS guests", "explode(sequence(0, tile - 1)) AS tile")
+        earlier_tiles = "explode(sequence(0, tile - 1)) AS tile"
+        visits = tiles.where("tile > 0").selectExpr(*context, "list AS guests", earlier_tiles)
         # A meeting is a small row that stands for much work, so the meetings are spread over all shuffle partitions
         # instead of being packed by their size in bytes.
         spread = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))

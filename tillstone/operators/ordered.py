@@ -40,7 +40,7 @@ class SortedSlices:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_sums(self, *columns: str) -> SortedSlices:
-        """Add `running_<column>`, the group's sum up to and including the row, and `overall_<column>`, its whole sum."""
+        """Add `running_<column>`, the group's sum up to and including the row, and `overall_<column>`, its total."""
         in_slice = Window.partitionBy(_SLICE, *self.groups)
         so_far = in_slice.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         all_slices = Window.partitionBy(*self.groups)
@@ -75,7 +75,8 @@ class SortedSlices:
     def _with_neighbour(self, column: str, name: str, rows_back: int) -> SortedSlices:
         group = F.struct(*self.groups)
         outermost = F.max_by if rows_back > 0 else F.min_by
-        edge = outermost(F.struct(group.alias("group"), F.col(column).alias("value")), F.struct(*self.groups, *self.order))
+        grouped_value = F.struct(group.alias("group"), F.col(column).alias("value"))
+        edge = outermost(grouped_value, F.struct(*self.groups, *self.order))
         one_row_per_slice = self._rows.groupBy(_SLICE).agg(edge.alias("_edge"))
         across_cut = one_row_per_slice.withColumn("_edge", F.lag("_edge", rows_back).over(Window.orderBy(_SLICE)))
         neighbour = F.coalesce(

@@ -28,7 +28,9 @@ def pairs_within_one_edit(rows: DataFrame, block: list[str], shard_rows: int = S
     rows = materialize(rows)
     groups = materialize(
         rows.groupBy(*block, "text").agg(
-            F.expr("min(id) AS group_id"), F.expr("count(*) AS size"), F.expr(f"ceil(count(*) / {shard_rows}) AS shards")
+            F.expr("min(id) AS group_id"),
+            F.expr("count(*) AS size"),
+            F.expr(f"ceil(count(*) / {shard_rows}) AS shards"),
         )
     )
     equal = groups.where("size > 1").selectExpr(
@@ -51,7 +53,7 @@ def pairs_within_one_edit(rows: DataFrame, block: list[str], shard_rows: int = S
 
 
 def _neighbouring_groups(groups: DataFrame, block: list[str]) -> DataFrame:
-    """Each two groups of a block whose texts are one edit apart, once. Only hashes and ids go through the large join."""
+    """Each two groups of a block whose texts are one edit apart, once. The large join sees only hashes and ids."""
     shorter = _signatures(groups, block, "0").selectExpr("signature", "group_id AS group_a")
     same_or_longer = _signatures(groups, block, "0, 1").selectExpr("signature", "group_id AS group_b", "extra")
     matches = join_on_id(same_or_longer, shorter, "signature").where("extra = 1 OR group_a < group_b")

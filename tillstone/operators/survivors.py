@@ -68,7 +68,7 @@ def keep_survivors(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The hot values of a column, at most 1 / HOT_SHARE of them. This reads that column alone and does not shuffle it."""
+    """The hot values of a column, at most 1 / HOT_SHARE of them. Only that column is read, and not shuffled."""
     return [row.value for row in frequent_values(rows, key, HOT_SHARE).where(f"count_estimate >= {HOT_ROWS}").collect()]
 
 

@@ -39,7 +39,7 @@ def product_bundles(facts: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFra
 def product_centrality(
     facts: DataFrame, min_baskets: int = MIN_BASKETS, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """The PageRank of every product sold, in the network whose links are the pairs, weighted by their shared baskets."""
+    """The PageRank of every product sold, in the network whose links are the pairs, weighted by shared baskets."""
     found = _mine(facts, min_baskets, 2)
     edges = found.by_size[2].selectExpr("items[0] AS node", "items[1] AS other", "baskets AS weight")
     ranks = page_rank(found.items.selectExpr("item AS node"), edges, damping, iterations)

@@ -10,6 +10,7 @@ WHERE a.customer_id < b.customer_id
     AND abs(len(a.name) - len(b.name)) <= 1
     AND list_bool_or([
         a.name[:head] = b.name[:head]
-            AND a.name[head + if(len(a.name) < len(b.name), 1, 2):] = b.name[head + if(len(b.name) < len(a.name), 1, 2):]
+            AND a.name[head + if(len(a.name) < len(b.name), 1, 2):]
+                = b.name[head + if(len(b.name) < len(a.name), 1, 2):]
         FOR head IN range(greatest(len(a.name), len(b.name)))
     ])

@@ -126,7 +126,7 @@ class _Batch:
         self.target.append(unseen, schema="grow", properties={LAST_BATCH: self.last})
 
     def _with_stored(self, rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-        """Add `is_stored` and `stored_time`. The table is first cut down to the batch's keys, sparing it the outer join."""
+        """Add `is_stored` and `stored_time`. Only the stored rows with the batch's keys enter the outer join."""
         stored = self.target.read().selectExpr(key, "true AS is_stored", "modified_date AS stored_time")
         return join_on_id(rows, join_on_id(stored, batch.select(key).distinct(), key, "semi"), key, "left")
 

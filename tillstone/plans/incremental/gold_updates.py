@@ -130,7 +130,9 @@ def restate_sales_daily(lake: Lake) -> DataFrame:
         days = star.sales_daily(with_keys(lake.table("gold", "fact_sales").read(), dates))
         table.merge(days, replacing=dates, properties={BUILT_FROM: changes.until})
     figures = ("sales", "orders", "quantity")
-    sides = [f"sum(if(side = '{side}', total_{name}, 0)) AS {side}_{name}" for name in figures for side in ("old", "new")]
+    sides = [
+        f"sum(if(side = '{side}', total_{name}, 0)) AS {side}_{name}" for name in figures for side in ("old", "new")
+    ]
     compared = stack({"old": old, "new": table.read()}, "side").groupBy("order_date").agg(*map(F.expr, sides))
     moved = compared.where(" OR ".join(f"old_{name} != new_{name}" for name in figures))
     return moved.withColumns({name: F.col(name).cast("decimal(31,2)") for name in ("old_sales", "new_sales")})

@@ -13,6 +13,8 @@ FROM (
         delivery_date,
         generate_subscripts(lines, 1)::INTEGER AS line_no,
         unnest(lines) AS raw_line
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines FROM source_files)
+    FROM (
+        SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines FROM source_files
+    )
 )
 WHERE raw_line <> ''

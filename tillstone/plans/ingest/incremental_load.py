@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -47,14 +48,16 @@ def run_incremental_load(lake: Lake, settings: Sequence[Setting], files: DataFra
         runs = []
         for source, watermark in sorted({(s.source_object, s.watermark_column) for s in targets[target]}):
             timed = _with_change_time(deliveries.records([source]).where("problem IS NULL"), watermark)
-            columns, mark_name = deliveries.bronze_columns([source]), f"high_water_mark {json.dumps([source, watermark])}"
+            columns = deliveries.bronze_columns([source])
+            mark_name = f"high_water_mark {json.dumps([source, watermark])}"
             for day in days.get(source, []):
                 delivered = timed.where(f"delivery_date = DATE '{day}'")
                 increment = append_after_mark(lake.table("bronze", target), mark_name, delivered, columns)
                 runs.append((source, watermark, day, *increment))
         return runs
 
-    runs = dict.fromkeys(run for target_runs in for_each(lake.spark, targets, load_target).values() for run in target_runs)
+    # A source that feeds several targets is logged once.
+    runs = dict.fromkeys(chain.from_iterable(for_each(lake.spark, targets, load_target).values()))
     log = lake.table("audit", "ingest_incremental_load")
     entries = literal_table(lake.spark, runs, _LOG_SCHEMA)
     log.append(entries.withColumn("high_water_mark", F.timestamp_micros("high_water_mark")))

@@ -40,7 +40,8 @@ def suggest_categories(lake: Lake, catalogue: DataFrame) -> DataFrame:
     evidence = learn_evidence(products.where("is_example"), totals["examples"])
     unseen = products.where("NOT is_example")
     table = lake.table("models", "category_suggestions")
-    table.overwrite(join_on_id(unseen.select("product_id", "known_category"), predict(unseen, evidence), "product_id", "left"))
+    predictions = predict(unseen, evidence)
+    table.overwrite(join_on_id(unseen.select("product_id", "known_category"), predictions, "product_id", "left"))
     suggestions = table.read()
     quality = suggestions.selectExpr(
         "count(known_category) AS held_out", "avg(double(predicted_category = known_category)) AS accuracy"
@@ -80,5 +81,6 @@ def predict(products: DataFrame, evidence: DataFrame) -> DataFrame:
                     + greatest(1 - sum(CAST(prior AS decimal(18,12))), 0) * exp(-max(best))"""
     compared = scores.selectExpr("*", "max(score) OVER (PARTITION BY product_id) AS best")
     return compared.groupBy("product_id").agg(
-        F.expr("min_by(category, (-score, category)) AS predicted_category"), F.expr(f"1 / ({total_odds}) AS confidence")
+        F.expr("min_by(category, (-score, category)) AS predicted_category"),
+        F.expr(f"1 / ({total_odds}) AS confidence"),
     )

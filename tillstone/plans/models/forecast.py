@@ -24,7 +24,7 @@ PRIOR_ORDERS = 20
 
 
 def forecast_orders(lake: Lake, facts: DataFrame, first_day: date, last_day: date, horizon_days: int = 28) -> DataFrame:
-    """Per region with orders from `first_day` to `last_day`, the `forecast_orders` and `actual_orders` of the days after.
+    """Per region with orders from `first_day` to `last_day`, `forecast_orders` and `actual_orders` of the days after.
 
     The report `region_orders_forecast` sets the absolute error against that of each region's mean over the history.
     """
@@ -40,8 +40,9 @@ def forecast_orders(lake: Lake, facts: DataFrame, first_day: date, last_day: dat
     for day, orders in history.groupBy("day").sum("orders").collect():
         overall[day] = orders
 
+    orders_last_year = max(float(overall[-YEAR:].sum()), 1)
     regions = history.groupBy("region_id").agg(
-        (F.expr(f"sum(if(day >= {history_days - YEAR}, orders, 0))") / max(float(overall[-YEAR:].sum()), 1)).alias("share"),
+        (F.expr(f"sum(if(day >= {history_days - YEAR}, orders, 0))") / orders_last_year).alias("share"),
         (F.sum("orders") / history_days).alias("history_mean"),
     )
     ahead = regions.select("*", F.posexplode(F.lit(extend_series(overall, horizon_days))).alias("step", "overall"))

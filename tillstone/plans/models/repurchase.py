@@ -29,7 +29,8 @@ def score_repurchase(lake: Lake, facts: DataFrame, cutoff: date, horizon: timede
     days = materialize(facts.groupBy("customer_id", "order_date").agg(F.count_distinct("order_id").alias("orders")))
     score = _learn(snapshot(days, cutoff - horizon, horizon))
     table = lake.table("models", "repurchase_scores")
-    table.overwrite(snapshot(days, cutoff, horizon).select("customer_id", "past_orders", "bought_again", score.alias("score")))
+    customers = snapshot(days, cutoff, horizon)
+    table.overwrite(customers.select("customer_id", "past_orders", "bought_again", score.alias("score")))
     scores = table.read()
     lake.report("customer_repurchase_scores", _quality(scores))
     return scores
@@ -51,11 +52,13 @@ def snapshot(days: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
 
 def _learn(examples: DataFrame) -> Column:
     """The fitted probability as an expression over the features."""
-    examples, counts = materialize_measured(examples, buyers="count_if(bought_again)", others="count_if(NOT bought_again)")
+    outcomes = {"buyers": "count_if(bought_again)", "others": "count_if(NOT bought_again)"}
+    examples, counts = materialize_measured(examples, **outcomes)
     if min(counts.values()) < MIN_EXAMPLES:
         return F.lit((counts["buyers"] + 1) / (sum(counts.values()) + 2))
     inputs = [F.log1p(feature) for feature in FEATURES]
-    training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), F.expr("double(bought_again) AS label"))
+    features = array_to_vector(F.array(*inputs)).alias("features")
+    training = examples.select(features, F.expr("double(bought_again) AS label"))
     model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
     # Six decimals hide the floating-point noise that depends on how the examples were partitioned.
     intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))

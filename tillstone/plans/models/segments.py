@@ -27,7 +27,7 @@ class Segmentation:
 
     @classmethod
     def fit(cls, customers: DataFrame, segments: int = 5, seed: int = 0) -> Segmentation:
-        """Learn from all customers. There are fewer centres than `segments` only if there are fewer different points."""
+        """Learn from all customers. There are fewer centres than `segments` only for lack of different points."""
         logs = [F.log1p(measure) for measure in MEASURES]
         spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]
         scaling = cls(*customers.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first())

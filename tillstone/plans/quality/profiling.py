@@ -55,11 +55,12 @@ def cast_failures(bronze: TableSource) -> DataFrame:
         return [is_blank(column).alias("is_missing"), unreadable.alias("unreadable")]
 
     outcomes = _cells(bronze, _TYPED_COLUMNS, outcome).groupBy("column_no", "is_missing", "unreadable").count()
+    commonest = "min_by(unreadable, (-count, unreadable)) FILTER (WHERE unreadable IS NOT NULL)"
     failures = outcomes.groupBy("column_no").agg(
         F.expr("sum(if(is_missing, count, 0)) AS missing_count"),
         F.expr("sum(if(NOT is_missing AND unreadable IS NULL, count, 0)) AS readable_count"),
         F.expr("sum(if(unreadable IS NOT NULL, count, 0)) AS unreadable_count"),
-        F.expr("min_by(unreadable, (-count, unreadable)) FILTER (WHERE unreadable IS NOT NULL) AS commonest_unreadable"),
+        F.expr(f"{commonest} AS commonest_unreadable"),
     )
     return _labelled(failures, _TYPED_COLUMNS)
 
@@ -84,7 +85,10 @@ def orphan_keys(bronze: TableSource) -> DataFrame:
         orphans = join_on_id(used, bronze(parent).select(column).distinct(), column, "anti")
         reports.append(
             orphans.selectExpr(
-                f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_id", "count AS row_count"
+                f"'{table}' AS table_name",
+                f"'{column}' AS column_name",
+                f"{column} AS missing_id",
+                "count AS row_count",
             )
         )
     return union_all(reports)

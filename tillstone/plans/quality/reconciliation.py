@@ -75,9 +75,9 @@ def dropped_rows(silver: Silver) -> DataFrame:
 
 def audit_silver(silver: Silver, stored: TableSource) -> DataFrame:
     """Per table and check, the violations among all typed Bronze rows and among the stored Silver rows."""
-    audits = {}
+    layers, audits = {"bronze": silver.typed, "silver": stored}, {}
     for table in SOURCE_TABLES:
         rules = silver.rules(table)
-        audits[table] = stack({"bronze": rules.audit(silver.typed(table)), "silver": rules.audit(stored(table))}, "layer")
-    totals = [F.expr(f"sum(if(layer = '{layer}', violations, 0)) AS {layer}_violations") for layer in ("bronze", "silver")]
+        audits[table] = stack({layer: rules.audit(rows(table)) for layer, rows in layers.items()}, "layer")
+    totals = [F.expr(f"sum(if(layer = '{layer}', violations, 0)) AS {layer}_violations") for layer in layers]
     return stack(audits).groupBy("table_name", "check_name").agg(*totals)

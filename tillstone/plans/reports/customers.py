@@ -37,14 +37,16 @@ def rfm_scores(facts: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     """
     customers = materialize(rfm_measures(facts, as_of))
     values = ", ".join(f"'{score}', CAST({measure} AS decimal(31,2))" for score, measure in _SCORED.items())
-    histogram = customers.selectExpr(f"stack({len(_SCORED)}, {values}) AS (score, value)").groupBy("score", "value").count()
+    measured = customers.selectExpr(f"stack({len(_SCORED)}, {values}) AS (score, value)")
+    histogram = measured.groupBy("score", "value").count()
     ranked = SortedSlices.of(histogram, ["score"], ["value"]).with_sums("count").rows
     level = F.expr(f"int(1 + {levels} * (running_count - count) DIV overall_count) AS level")
     limits = ranked.groupBy("score", level).agg(F.min("value").alias("start")).collect()
 
     scores = dict.fromkeys(_SCORED, F.lit(1))
     for limit in sorted(limits):
-        scores[limit.score] = F.when(F.expr(_SCORED[limit.score]) >= limit.start, limit.level).otherwise(scores[limit.score])
+        is_reached = F.expr(_SCORED[limit.score]) >= limit.start
+        scores[limit.score] = F.when(is_reached, limit.level).otherwise(scores[limit.score])
     return customers.withColumns(scores)
 
 

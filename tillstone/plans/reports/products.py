@@ -32,7 +32,7 @@ def abc_classes(products: DataFrame, facts: DataFrame, a_percent: int = 80, b_pe
 
 
 def price_variance(products: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per product sold, how the prices paid compare with its latest list price, and the discount that they add up to."""
+    """Per product sold, how the prices paid compare with its latest list price, and the discount they add up to."""
     latest = keep_survivors(products, SurvivorRule.latest("product_id", "modified_date", ("unit_price",)))
     priced = join_on_id(facts, latest.selectExpr("product_id", "unit_price AS list_price"), "product_id")
     totals = priced.groupBy("product_id", "list_price").agg(

@@ -52,7 +52,8 @@ def top_products(facts: DataFrame, count: int = 10) -> DataFrame:
     totals = dated.groupBy("region_id", "quarter_start", "product_id").agg(
         F.expr("sum(sales_amount) AS total_sales"), F.expr("sum(quantity) AS total_quantity")
     )
-    best = top_per_group(totals, ["region_id", "quarter_start"], ("total_sales DESC", "product_id"), count, "sales_rank")
+    best_first = ("total_sales DESC", "product_id")
+    best = top_per_group(totals, ["region_id", "quarter_start"], best_first, count, "sales_rank")
     return best.selectExpr("region_id", "quarter_start", "sales_rank", "product_id", "total_sales", "total_quantity")
 
 
@@ -91,7 +92,7 @@ def status_by_month(orders: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def by_region_at_order_time(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Orders and sales per region the customer lived in at the end of the order's day (UTC) and region they live in now.
+    """Orders and sales per region the customer lived in at the end of the order's day (UTC) and current region.
 
     `history` has `customer_id`, `valid_from` and `region_id`. An order from before a customer's first version counts
     under that version. Without any version, or without an order date, it counts under the current region.

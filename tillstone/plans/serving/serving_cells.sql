@@ -26,7 +26,8 @@ SELECT
     column_name = primary_key AS is_key,
     text IS NULL AND NOT list_contains(nullable, column_name) AS is_missing,
     text IS NOT NULL AND CASE
-        WHEN column_name IN ('customer_id', 'product_id', 'region_id', 'total_orders') THEN try_cast(text AS INT) IS NULL
+        WHEN column_name IN ('customer_id', 'product_id', 'region_id', 'total_orders')
+            THEN try_cast(text AS INT) IS NULL
         WHEN column_name IN ('sales_amount', 'total_sales') THEN try_cast(text AS DECIMAL(18, 2)) IS NULL
         WHEN column_name = 'status' THEN length(text) > 50
         WHEN column_name IN ('region_name', 'country', 'category') THEN length(text) > 100

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.frames import measures_as_rows, stack, union_all
+from tillstone.operators.frames import measures_as_rows, stack
 from tillstone.operators.frequent_values import frequent_values
 from tillstone.operators.joins import join_on_id
 from tillstone.schemas import BRONZE
@@ -49,7 +49,7 @@ def daily_customer_sketches(facts: DataFrame) -> DataFrame:
 
 
 def active_customers(sketches: DataFrame, days: int = 28) -> DataFrame:
-    """Per day with sales, the estimated distinct customers of that day and of the `days` calendar days ending with it."""
+    """Per day with sales, the estimated distinct customers of that day and of the `days` days ending with it."""
     reach = sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
     windows = reach.groupBy(F.expr("date_add(order_date, age) AS order_date")).agg(
         F.expr("max(if(age = 0, hll_sketch_estimate(customers), NULL)) AS customers_1d"),
@@ -74,15 +74,14 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         F.expr(f"min(if(double(order_value) = estimates[{place}], order_value, NULL)) AS {name}")
         for place, name in enumerate(QUANTILES)
     ]
-    return join_on_id(orders, estimates, "region_id").groupBy("region_id").agg(F.expr("count(*) AS order_count"), *looked_up)
+    regions = join_on_id(orders, estimates, "region_id").groupBy("region_id")
+    return regions.agg(F.expr("count(*) AS order_count"), *looked_up)
 
 
 def hot_keys(bronze: TableSource, min_share: float = 0.01) -> DataFrame:
     """Every value that fills `min_share` of a watched column's non-null rows, and none below half that share."""
-    reports = []
+    reports = {}
     for table, column in WATCHED_KEYS.items():
         frequent = frequent_values(bronze(table).dropna(subset=[column]), column, 0.75 * min_share)
-        reports.append(
-            frequent.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "value AS key_id", "count_estimate")
-        )
-    return union_all(reports)
+        reports[table] = frequent.selectExpr(f"'{column}' AS column_name", "value AS key_id", "count_estimate")
+    return stack(reports)

@@ -1,4 +1,8 @@
-SELECT window_start, count(*) AS row_count, count(*) FILTER (is_faulty) AS faulty_rows, faulty_rows / row_count AS fault_share
+SELECT
+    window_start,
+    count(*) AS row_count,
+    count(*) FILTER (is_faulty) AS faulty_rows,
+    faulty_rows / row_count AS fault_share
 FROM (
     SELECT
         time_bucket(INTERVAL 6 HOURS, modified_date) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
