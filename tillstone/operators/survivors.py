@@ -9,13 +9,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.frequent_values import frequent_values
-
 SURVIVES = "_survives"
 
-# A key is hot if it holds this share of the table and this many rows.
-HOT_SHARE = 0.001
+# A key is hot if it holds about this many rows and is among this many largest keys.
 HOT_ROWS = 10_000
+MAX_HOT_KEYS = 10_000
+
+# The share of rows whose keys are counted to find the hot ones.
+_PROBED_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,10 @@ def keep_survivors(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The hot values of a column, at most 1 / HOT_SHARE of them. Only that column is read, and not shuffled."""
-    return [row.value for row in frequent_values(rows, key, HOT_SHARE).where(f"count_estimate >= {HOT_ROWS}").collect()]
+    """The hot values of a column, estimated from a small share of it. A key that is missed costs time, never rows."""
+    counts = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * _PROBED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def mark_survivors(rows: DataFrame, rule: SurvivorRule, hot_keys: Sequence[Any] | None = None) -> DataFrame:

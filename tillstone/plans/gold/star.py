@@ -107,20 +107,17 @@ def order_month() -> Column:
     return F.trunc("order_date", "month")
 
 
-def gold_layer(silver: TableSource, transactions: TableSource | None = None) -> TableSource:
+def gold_layer(silver: TableSource) -> TableSource:
     """The Gold tables as lazy DataFrames over a Silver layer, stored or not.
 
-    `transactions` may supply the orders and lines instead. Their customers and products need not have been looked up,
-    since the star join drops the unknown ones anyway.
+    The ids that its rows point to need not have been looked up, since the joins drop the unknown ones anyway.
     """
-    transactions = transactions or silver
 
     @cache
     def table(name: str) -> DataFrame:
         match name:
             case "fact_sales":
-                master_data = map(silver, ("products", "customers", "regions"))
-                return fact_sales(transactions("order_details"), transactions("orders"), *master_data)
+                return fact_sales(*map(silver, ("order_details", "orders", "products", "customers", "regions")))
             case "dim_customer":
                 return dim_customer(silver("customers"), silver("regions"))
             case "dim_product":

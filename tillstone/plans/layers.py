@@ -43,4 +43,4 @@ class Layers:
     @classmethod
     def derived(cls, silver: Silver) -> Layers:
         """Lazy tables, of which Spark computes only the rows and columns that a query needs."""
-        return cls(silver.bronze, silver.table, silver.quarantine, gold_layer(silver.table, silver.without_lookups))
+        return cls(silver.bronze, silver.table, silver.quarantine, gold_layer(silver.without_lookups))

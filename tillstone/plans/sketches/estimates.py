@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.frames import measures_as_rows, stack
-from tillstone.operators.frequent_values import frequent_values
+from tillstone.operators.frames import stack
 from tillstone.operators.joins import join_on_id
-from tillstone.schemas import BRONZE
+from tillstone.operators.sketches import distinct_sketch, frequent_values
+from tillstone.schemas import SOURCE_TABLES
 from tillstone.sources.lake import TableSource
 
-# A HyperLogLog sketch of 2**14 buckets takes 16 kB and has a standard error of 0.8%.
-HLL_BITS = 14
-
 # The quantiles of order value, and the bound on their rank error.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ERROR = 0.001
@@ -22,30 +19,15 @@ RANK_ERROR = 0.001
 WATCHED_KEYS = {"customers": "region_id", "orders": "customer_id", "order_details": "product_id"}
 
 
-def _distinct_sketch(column: str) -> Column:
-    """Values are hashed first because the sketch would skip empty strings."""
-    return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {HLL_BITS})")
-
-
 def column_cardinality(bronze: TableSource) -> DataFrame:
     """The exact number of values and the estimated number of distinct values in every raw column, in one scan each."""
-    reports = {}
-    for table, layout in BRONZE.items():
-        measures = {
-            column: F.struct(
-                F.count(column).alias("value_count"),
-                F.hll_sketch_estimate(_distinct_sketch(column)).alias("distinct_estimate"),
-            )
-            for column in layout.names
-        }
-        reports[table] = measures_as_rows(bronze(table), measures, "column_name", "figures")
-    return stack(reports).select("table_name", "column_name", "figures.*")
+    return stack({table: distinct_estimates(bronze(table)) for table in SOURCE_TABLES})
 
 
 def daily_customer_sketches(facts: DataFrame) -> DataFrame:
     """One sketch of the buying `customers` per `order_date`. Any days' sketches combine without the facts."""
     dated = facts.where("order_date IS NOT NULL")
-    return dated.groupBy("order_date").agg(_distinct_sketch("customer_id").alias("customers"))
+    return dated.groupBy("order_date").agg(F.expr(distinct_sketch("customer_id")).alias("customers"))
 
 
 def active_customers(sketches: DataFrame, days: int = 28) -> DataFrame:
