@@ -4,14 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.made_up import write_extracts
 from tests.support import CHANGES_DATE, RUN_DATE, Stopped, assert_same_rows, frame, rows_of, sql_rows, stopping_at
-from tillstone import Extracts, schemas
+from tillstone import Extracts, Lake, schemas, settings
 from tillstone.plans.gold.jobs import write_gold
 from tillstone.plans.gold.star import GOLD_TABLES, gold_layer
 from tillstone.plans.incremental import gold_updates
 from tillstone.plans.incremental.batches import BatchLoader
 from tillstone.plans.incremental.history import merge_history, store_history
 from tillstone.plans.incremental.replay import replay_orders
+from tillstone.plans.refresh.jobs import refresh
 from tillstone.plans.refresh.update import update
 from tillstone.plans.silver.jobs import run_silver_job, silver_versions
 from tillstone.plans.silver.layer import Silver
@@ -81,8 +83,44 @@ def test_a_stopped_and_repeated_update_leaves_gold_as_a_rebuild_would(refreshed,
     assert facts.version() == version
 
 
-def test_gold_cannot_be_merged_once_silver_was_reloaded(refreshed, extracts):
-    run_silver_job(refreshed, Silver(extracts.incoming, RUN_DATE), "products")
+def test_an_update_with_a_new_catalogue_leaves_gold_as_a_rebuild_would(refreshed, extracts):
+    update(refreshed, extracts, CHANGES_DATE, new_catalogue=True)
+    assert_same_rows(refreshed.layer("silver")("products"), Silver(extracts.incoming, CHANGES_DATE).table("products"))
+    rebuilt = gold_layer(refreshed.layer("silver"))
+    for name in GOLD_TABLES:
+        assert_same_rows(refreshed.table("gold", name).read(), rebuilt(name))
+
+
+def test_a_lake_stored_by_month_takes_a_new_product_and_a_recent_change_without_touching_old_months(spark, tmp_path):
+    """A made-up shop with one order a month, of which December's is returned and gains a line."""
+    session = spark.newSession()
+    session.conf.set(settings.STORE_BY_MONTH, True)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    months = range(1, 13)
+    folder = write_extracts(
+        tmp_path / "extracts",
+        bronze_regions=[(1, "North", "Aland")],
+        bronze_customers=[(1, "Ann", "Lee", None, 1, None, None)],
+        bronze_products=[(1, "Kite", "Toys", "5", None)],
+        bronze_orders=[(month, 1, f"2025-{month:02}-01", "Open", None) for month in months],
+        bronze_order_details=[(month, month, 1, "1", "5", None) for month in months],
+        incoming_products=[(1, "Kite", "Toys", "6", None), (2, "Ball", "Toys", "2", None)],
+        incoming_orders=[(12, 1, "2025-12-01", "Returned", "2026-01-01", 1)],
+        incoming_order_details=[(13, 12, 2, "1", "2", None, 1)],
+    )
+    lake, extracts = Lake(session, str(tmp_path / "lake")), Extracts(session, folder)
+    refresh(lake, extracts.bronze, RUN_DATE)
+    update(lake, extracts, CHANGES_DATE, new_catalogue=True)
+    for table in (lake.table("silver", "orders"), lake.table("gold", "fact_sales")):
+        before, after = (set(rows.inputFiles()) for rows in (table.read(version=1), table.read()))
+        assert len(before) > 1 and len(before - after) == 1
+    served = lake.layer("serving")("fact_sales")
+    assert_same_rows(served.where("status = 'Returned'").select("order_detail_id", "product_id"), [(12, 1), (13, 2)])
+
+
+@pytest.mark.parametrize("table", ["regions", "customers"])
+def test_gold_cannot_be_merged_once_silver_was_reloaded(refreshed, extracts, table):
+    run_silver_job(refreshed, Silver(extracts.bronze, RUN_DATE), table)
     with pytest.raises(gold_updates.RebuildNeeded):
         gold_updates.merge_fact_sales(refreshed)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,18 @@ def test_tables_can_be_queried_in_sql(spark, lake, table):
 def test_a_table_name_cannot_lead_out_of_its_layer(name):
     with pytest.raises(ValueError):
         folder_name(name)
+
+
+@pytest.mark.parametrize("name", ["/rooted/x", "file:///x", "_a/.b", "*{a,b}=1"])
+def test_a_name_that_looks_like_a_path_or_pattern_gives_a_table_inside_its_layer(spark, lake, tmp_path, name):
+    table = lake.table("bronze", name)
+    table.overwrite(frame(spark, SCHEMA, ROWS))
+    table.merge(frame(spark, SCHEMA, []), replacing=frame(spark, "id bigint", [(1,)]))
+    assert_same_rows(table.read(), ROWS[1:])
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert files and all(file.is_relative_to(Path(lake.root, "bronze")) for file in files)
+
+
+def test_a_table_inside_the_folder_of_another_is_never_listed_as_expired(lake, table):
+    lake.table("silver", "things/data").overwrite(table.read())
+    assert table.expired_folders() == []

@@ -70,7 +70,7 @@ def _job(spark: SparkSession, options: Namespace) -> None:
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Carry the batches of changes that a refreshed lake has not seen through all its layers."""
     lake = Lake(spark, options.lake)
-    update(lake, Extracts(spark, options.extracts), options.run_date)
+    update(lake, Extracts(spark, options.extracts), options.run_date, new_catalogue=options.new_catalogue)
     _show(control_totals(lake.layer("gold")))
 
 
@@ -158,6 +158,8 @@ def _parser() -> ArgumentParser:
     single_job.add_argument("name", choices=JOB_NAMES)
 
     updating = command("update", _update, "extracts", "lake")
+    updating.add_argument("--new-catalogue", action="store_true", help="also reload the products, as now delivered")
+
     command("history", _history, "extracts", "lake")
 
     backfilling = command("backfill", _backfill, "lake")

@@ -11,6 +11,7 @@ from tillstone.operators.frames import row_counts, stack
 from tillstone.plans.gold import star
 from tillstone.plans.gold.star import GOLD_TABLES
 from tillstone.plans.silver.jobs import silver_at, silver_versions
+from tillstone.settings import stores_by_month
 from tillstone.sources.lake import Lake, TableSource
 
 ORDER_MONTH = "order_month"
@@ -33,8 +34,9 @@ def write_gold(
     """Replace one Gold table and return it as stored. Daily sales are written in date order.
 
     built_from: the versions of the stored Silver tables behind `rows`. Incremental updates start from them.
-    by_month: split the facts into one folder per order month. A table that was split once stays split.
+    by_month: split the facts into one folder per order month, whatever the session says. Once split, they stay so.
     """
+    by_month = name == "fact_sales" and (by_month or stores_by_month(lake.spark))
     table = lake.table("gold", name)
     partition_by = [ORDER_MONTH] if by_month else table.version().partition_by
     if partition_by:

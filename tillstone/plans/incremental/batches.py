@@ -47,12 +47,14 @@ class BatchLoader:
 
     A row without a key, or one that fails a check of its table, changes nothing. It is appended to the quarantine table
     `incoming_<table>` once, with its first reason. Orders are checked against the stored customers and `run_date`, so
-    load customers first.
+    load customers first. Lines are checked against the full extract of products, and with `new_catalogue` against the
+    incoming one too.
     """
 
     lake: Lake
     extracts: Extracts
     run_date: date
+    new_catalogue: bool = False
 
     def apply_each(self, table: str) -> DataFrame:
         """Apply the pending batches in order, each as a version of its own, and return the table."""
@@ -70,12 +72,16 @@ class BatchLoader:
 
         side_by_side(self.lake.spark, customers_then_orders, lambda: self.catch_up("order_details"))
 
+    def _delivered(self, table: str) -> DataFrame:
+        rows = self.extracts.bronze(table)
+        return rows.unionByName(self.extracts.incoming(table)) if self.new_catalogue and table == "products" else rows
+
     def _pending(self, table: str) -> DataFrame:
         return self.extracts.incoming(table).select(BATCH_NO).where(after(self.lake.table("silver", table).version()))
 
     def _apply(self, table: str, stops: Iterable[int]) -> DataFrame:
         target, quarantine = self.lake.table("silver", table), self.lake.table("quarantine", f"incoming_{table}")
-        rules = Silver(self.extracts.bronze, self.run_date, strict=True, stored=self.lake.layer("silver")).rules(table)
+        rules = Silver(self._delivered, self.run_date, strict=True, stored=self.lake.layer("silver")).rules(table)
         checks = (present(rules.key, missing_key_reason(table)), *rules.checks)
         row_rules = RuleSet(rules.key, checks, first_reason_only=True)
         assessed = row_rules.assess(standardize(table, self.extracts.incoming(table)))

@@ -1,4 +1,4 @@
-"""Bringing stored Gold tables up to date with the batches that Silver has taken since they were written.
+"""Bringing stored Gold tables up to date with the batches and catalogues that Silver has taken since.
 
 Every Gold table notes the Silver versions it reflects. The tables therefore catch up independently of each other, and
 an update that is repeated finds nothing to do.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstone.operators.frames import stack, union_all
 from tillstone.operators.joins import join_on_id, with_keys
 from tillstone.plans.gold import star
-from tillstone.plans.gold.jobs import BUILT_FROM, ORDER_MONTH, split_by_month
+from tillstone.plans.gold.jobs import BUILT_FROM, ORDER_MONTH, split_by_month, write_gold
 from tillstone.plans.incremental.batches import after, with_batch_no
 from tillstone.plans.incremental.replay import RELEASES
 from tillstone.plans.silver.jobs import silver_versions
@@ -39,15 +39,21 @@ class SilverChanges:
 
     @classmethod
     def unseen_by(cls, lake: Lake, gold_table: str, until: Mapping[str, int]) -> SilverChanges:
+        """The changes that a Gold table lacks. Of all Silver tables, only the catalogue may have been reloaded."""
         since = _built_from(lake, gold_table)
         for table, number in since.items():
-            if lake.table("silver", table).version(until[table]).base > number or until[table] < number:
+            was_reloaded = lake.table("silver", table).version(until[table]).base > number
+            if (was_reloaded and table != "products") or until[table] < number:
                 raise RebuildNeeded(f"Silver {table} was reloaded after Gold {gold_table} was written")
         return cls(lake, since, until)
 
     def __bool__(self) -> bool:
         return self.since != self.until
 
+    def touch(self, table: str) -> bool:
+        """Whether the changes include any to this table."""
+        return self.since[table] != self.until[table]
+
     def before(self, table: str) -> DataFrame:
         return self.lake.table("silver", table).read(self.since[table])
 
@@ -63,12 +69,20 @@ class SilverChanges:
             return rows.where(after(old))
         return rows.where(after(old)).unionByName(join_on_id(rows, self.before(table), KEYS[table], "anti"))
 
+    def relisted_products(self) -> DataFrame:
+        """`product_id` of the products that are listed more or less often than before. Nothing else reaches a fact."""
+        listings = stack({"before": self.before("products"), "now": self.now("products")}, "side")
+        gains = listings.groupBy("product_id").agg(F.expr("sum(if(side = 'now', 1, -1)) AS gain"))
+        return gains.where("gain != 0").select("product_id")
+
     def affected_orders(self) -> DataFrame:
-        """`order_id` of the orders that changed, gained lines, or belong to a customer who changed region."""
+        """`order_id` of the orders that changed, gained lines, hold a relisted product, or whose customer moved."""
         former_homes = self.before("customers").selectExpr("customer_id", "region_id AS former_region")
         moved = join_on_id(self.written("customers"), former_homes, "customer_id").where("region_id != former_region")
         of_moved = join_on_id(self.now("orders"), moved.select("customer_id"), "customer_id", "semi")
-        causes = (self.written("orders"), self.written("order_details"), of_moved)
+        causes = [self.written("orders"), self.written("order_details"), of_moved]
+        if self.touch("products"):
+            causes.append(join_on_id(self.now("order_details"), self.relisted_products(), "product_id", "semi"))
         return union_all(rows.select("order_id") for rows in causes).distinct()
 
     def affected_values(self, column: str) -> DataFrame:
@@ -96,12 +110,20 @@ def merge_dim_customer(lake: Lake) -> DataFrame:
     """Replace the dimension rows of the customers that changed, and return the table."""
     table = lake.table("gold", "dim_customer")
     if changes := SilverChanges.unseen_by(lake, "dim_customer", silver_versions(lake)):
-        changed = changes.written("customers")
+        changed = materialize(changes.written("customers"))
         rows = star.dim_customer(changed, changes.now("regions"))
         table.merge(rows, replacing=changed.select("customer_id"), properties={BUILT_FROM: changes.until})
     return table.read()
 
 
+def republish_dim_product(lake: Lake) -> DataFrame:
+    """Replace the product dimension if the catalogue was reloaded, and return the table."""
+    changes = SilverChanges.unseen_by(lake, "dim_product", silver_versions(lake))
+    if changes.touch("products"):
+        write_gold(lake, "dim_product", star.dim_product(changes.now("products")), changes.until)
+    return lake.table("gold", "dim_product").read()
+
+
 def merge_customer_360(lake: Lake) -> DataFrame:
     """Bring the profiles level with the stored facts, and return the table.
 

@@ -85,6 +85,15 @@ def fact_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_updates.merge_fact_sales(_lake_with_stale_gold(spark, source_dir))
 
 
+def fact_sales_catalogue_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored facts after a reload of the catalogue, recomputing just the orders whose products came or went."""
+    loader = _loader(spark, source_dir, *SOURCE_TABLES)
+    lake = loader.lake
+    write_gold(lake, "fact_sales", star.gold_layer(lake.layer("silver"))("fact_sales"), silver_versions(lake))
+    store_silver(lake, Silver(loader.extracts.incoming, loader.run_date), ["products"])
+    return gold_updates.merge_fact_sales(lake)
+
+
 def stale_fact_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order months in which the stored facts lag behind Silver, and by how many rows and how much money.
 

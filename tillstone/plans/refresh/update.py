@@ -10,16 +10,23 @@ from tillstone.plans.incremental import gold_updates
 from tillstone.plans.incremental.batches import BatchLoader
 from tillstone.plans.incremental.replay import replay_orders
 from tillstone.plans.serving.jobs import run_serving_job
+from tillstone.plans.silver.jobs import run_silver_job
+from tillstone.plans.silver.layer import Silver
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import Lake
 
 
-def update(lake: Lake, extracts: Extracts, run_date: date) -> None:
+def update(lake: Lake, extracts: Extracts, run_date: date, *, new_catalogue: bool = False) -> None:
     """Apply the pending batches to Silver, release the orders that now pass, update Gold and reload serving.
 
+    With `new_catalogue`, the incoming catalogue first replaces the Silver products. As in a refresh, a product that it
+    no longer lists takes its facts with it.
+
     Every table remembers what it has taken in, so a stopped update is finished by running it again.
     """
-    loader = BatchLoader(lake, extracts, run_date)
+    if new_catalogue:
+        run_silver_job(lake, Silver(extracts.incoming, run_date), "products")
+    loader = BatchLoader(lake, extracts, run_date, new_catalogue)
 
     def customers_then_orders() -> None:
         loader.catch_up("customers")
@@ -29,7 +36,7 @@ def update(lake: Lake, extracts: Extracts, run_date: date) -> None:
 
     side_by_side(lake.spark, customers_then_orders, partial(loader.catch_up, "order_details"))
     for step in (
-        (gold_updates.merge_fact_sales, gold_updates.merge_dim_customer),
+        (gold_updates.merge_fact_sales, gold_updates.merge_dim_customer, gold_updates.republish_dim_product),
         (gold_updates.restate_sales_daily, gold_updates.merge_customer_360),
     ):
         side_by_side(lake.spark, *(partial(job, lake) for job in step))

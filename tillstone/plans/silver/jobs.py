@@ -12,6 +12,7 @@ from tillstone.operators.rules import ACCEPTED, REASON, REASONS, RuleSet, accept
 from tillstone.operators.survivors import SURVIVES, repeated_keys
 from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import MASTER_DATA, SOURCE_TABLES
+from tillstone.settings import stores_by_month
 from tillstone.sources.lake import Lake, TableSource
 
 QUARANTINED_TABLES = ("customers", "products", "orders", "order_details")
@@ -45,7 +46,7 @@ def write_quarantine(lake: Lake, silver: Silver, table: str) -> DataFrame:
 
 def store_silver(lake: Lake, silver: Silver, tables: Iterable[str] = SOURCE_TABLES) -> TableSource:
     """Write just the valid rows of some tables, with no quarantine and no audit, and return the stored layer."""
-    valid = {table: silver.table(table) for table in tables}
+    valid = {table: _arranged(table, silver.table(table)) for table in tables}
     for_each(lake.spark, valid, lambda table: lake.table("silver", table).overwrite(valid[table]))
     return lake.layer("silver")
 
@@ -60,6 +61,13 @@ def silver_at(lake: Lake, versions: Mapping[str, int]) -> TableSource:
     return lambda table: lake.table("silver", table).read(versions[table])
 
 
+def _arranged(table: str, rows: DataFrame) -> DataFrame:
+    """Orders change in their first weeks, so it pays to keep each month's orders together in evenly sized files."""
+    if table != "orders" or not stores_by_month(rows.sparkSession):
+        return rows
+    return rows.withColumn("_month", F.trunc("order_date", "month")).hint("rebalance", "_month").drop("_month")
+
+
 def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str, int]:
     measures = [
         "count(*) AS bronze_rows",
@@ -68,7 +76,7 @@ def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str
         *([f"count_if({SURVIVES}) AS distinct_ids"] if rules.survivor else []),
     ]
     figures = Observation()
-    assessed = rules.assess(typed).observe(figures, *map(F.expr, measures))
+    assessed = _arranged(table, rules.assess(typed)).observe(figures, *map(F.expr, measures))
     target = lake.table("silver", table)
     if rules.has_quarantine:
         target.overwrite_routed(

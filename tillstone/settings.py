@@ -12,11 +12,19 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # The JDBC URL of the database that holds the serving tables.
 SERVING_URL = "spark.tillstone.serving.url"
 
+# Whether orders and facts are stored month by month. A refresh then costs one more shuffle of each, and in return an
+# upsert of recent orders or a backfill leaves the files of all other months alone.
+STORE_BY_MONTH = "spark.tillstone.storeByMonth"
+
 # The business dates of the one-off queries. They never follow the clock, so a rerun gives the same rows.
 RUN_DATE = "spark.tillstone.runDate"
 CHANGES_DATE = "spark.tillstone.changesDate"
 
 
+def stores_by_month(spark: SparkSession) -> bool:
+    return spark.conf.get(STORE_BY_MONTH, "false").lower() == "true"
+
+
 def run_date(spark: SparkSession) -> date:
     """The day on which the full extracts were taken."""
     return date.fromisoformat(spark.conf.get(RUN_DATE, "2025-12-31"))

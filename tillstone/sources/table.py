@@ -137,7 +137,8 @@ class Table:
     ) -> None:
         """Drop the stored rows that agree with a row of `replacing` in all of its columns, and add `rows`.
 
-        Null equals null. The table is created if need be.
+        Null equals null. The table is created if need be. Pass `replacing` stored or cached: Spark then knows its size,
+        and if it is small the table is not shuffled.
         """
         self._rewrite(
             lambda stored: with_keys(stored, replacing),
@@ -178,7 +179,8 @@ class Table:
         last = self._versions.last_number()
         kept = range(max(1, last - keep_versions + 1), last + 1)
         used = {_write_folder(path) for number in kept for path in self.version(number).paths}
-        return [(self._data / name).uri for name in self._data.names() if name not in used]
+        written = [name for name in self._data.names() if name.startswith(_WRITE_FOLDER)]
+        return [(self._data / name).uri for name in written if name not in used]
 
     def _rewrite(
         self, dropped: RowFilter, kept: RowFilter, rows: DataFrame, schema: SchemaChange, properties: Properties
