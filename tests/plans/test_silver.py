@@ -6,9 +6,9 @@ import pytest
 
 from tests.made_up import write_extracts
 from tests.support import RUN_DATE, assert_same_rows, rows_of, sql_rows
-from tillstone import Extracts, settings
+from tillstone import Extracts, Lake, settings
 from tillstone.plans.quality.reconciliation import dropped_rows, reconcile_layers
-from tillstone.plans.silver.jobs import QUARANTINED_TABLES
+from tillstone.plans.silver.jobs import QUARANTINED_TABLES, BrokenExtract, run_silver_job
 from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import SOURCE_TABLES
 
@@ -92,6 +92,22 @@ def test_the_run_date_comes_from_the_session(spark, tmp_path):
     assert (3, date(2026, 1, 1)) in rows_of(orders.select("order_id", "order_date"))
 
 
+@pytest.mark.parametrize(("broken", "quarantined"), [(ROWS["bronze_products"], 2), ([], 0)], ids=["faulty", "empty"])
+def test_an_extract_with_too_few_valid_rows_leaves_silver_as_it_was(spark, lake, tmp_path, broken, quarantined):
+    guarded = Lake(spark.newSession(), lake.root)
+    guarded.spark.conf.set(settings.MIN_VALID_SHARE, 0.5)
+
+    def load(folder: str, products: list[tuple]) -> None:
+        extracts = write_extracts(tmp_path / folder, bronze_products=products)
+        run_silver_job(guarded, Silver.from_extracts(guarded.spark, extracts), "products")
+
+    load("sound", [(7, "Ball", "Toys", "2", None), (8, "Bat", None, "2", None)])
+    with pytest.raises(BrokenExtract):
+        load("broken", broken)
+    assert_same_rows(lake.layer("silver")("products").select("product_id"), [(7,)])
+    assert lake.layer("quarantine")("products").count() == quarantined
+
+
 @pytest.mark.parametrize("table", QUARANTINED_TABLES)
 def test_a_job_stores_the_quarantine_together_with_silver(refreshed, folders, table):
     for layer in ("silver", "quarantine"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +23,15 @@ def fold(column: str) -> Column:
     return F.lower(trim_to_null(column))
 
 
-def labels_that_apply(cases: Iterable[tuple[str, str]]) -> Column:
+def labels_that_apply(cases: Sequence[tuple[str, str]]) -> Column:
     """Of (SQL condition, label) pairs, the labels whose condition is true, as an array in the given order.
 
-    `array_compact` would read better, but Spark interprets it and then compiles nothing else in the projection either.
+    No array is built for the usual row, to which nothing applies. `array_compact` would read better, but Spark
+    interprets it and then compiles nothing else in the projection either.
     """
-    labels = (F.when(F.expr(condition), label).otherwise("") for condition, label in cases)
-    return F.array_remove(F.array(*labels).cast("array<string>"), "")
+    any_applies = " OR ".join(f"({condition})" for condition, _ in cases) or "false"
+    labels = F.array(*(F.when(F.expr(condition), label).otherwise("") for condition, label in cases))
+    return F.when(F.expr(any_applies), F.array_remove(labels.cast("array<string>"), "")).otherwise(F.array())
 
 
 def bare_name(name: str) -> str:

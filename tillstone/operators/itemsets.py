@@ -30,7 +30,7 @@ LIST_SIZE = 256
 _BITS_PER_ITEM = 63
 
 # A candidate is a prefix with two more items; `shared` has the bits common to them all.
-_CANDIDATE = ["prefix", "first", "second"]
+_CANDIDATE = ["first", "second", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,8 @@ def _count_items(entries: DataFrame, set_aside: list[int]) -> DataFrame:
 def _gather_lists(members: DataFrame) -> DataFrame:
     """One sorted list per prefix, basket and tile. A lone item has no partner unless there are other tiles."""
     tiled = members.selectExpr("*", "pmod(hash(member.item), tiles) AS tile")
-    lists = tiled.groupBy("prefix", "basket", "tiles", "tile").agg(F.expr("sort_array(collect_list(member)) AS list"))
+    # Spark sorts by these columns, which is much faster when the first one is a number that tells most rows apart.
+    lists = tiled.groupBy("basket", "prefix", "tiles", "tile").agg(F.expr("sort_array(collect_list(member)) AS list"))
     return lists.where("size(list) > 1 OR tiles > 1")
 
 

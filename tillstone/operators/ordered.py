@@ -41,7 +41,7 @@ class SortedSlices:
 
     def with_sums(self, *columns: str) -> SortedSlices:
         """Add `running_<column>`, the group's sum up to and including the row, and `overall_<column>`, its total."""
-        in_slice = Window.partitionBy(_SLICE, *self.groups)
+        in_slice = Window.partitionBy(*self.groups, _SLICE)
         so_far = in_slice.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         all_slices = Window.partitionBy(*self.groups)
         earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,7 +80,7 @@ class SortedSlices:
         one_row_per_slice = self._rows.groupBy(_SLICE).agg(edge.alias("_edge"))
         across_cut = one_row_per_slice.withColumn("_edge", F.lag("_edge", rows_back).over(Window.orderBy(_SLICE)))
         neighbour = F.coalesce(
-            F.lag(column, rows_back).over(Window.partitionBy(_SLICE, *self.groups).orderBy(*self.order)),
+            F.lag(column, rows_back).over(Window.partitionBy(*self.groups, _SLICE).orderBy(*self.order)),
             F.when(F.col("_edge.group") == group, F.col("_edge.value")),
         )
         joined = join_null_safe(self._rows, F.broadcast(across_cut), [_SLICE], "left")

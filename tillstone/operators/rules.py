@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -21,19 +20,31 @@ ACCEPTED = "_accepted"
 REASONS = "_reasons"
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Finds the ids of `column` in the column of the same name in `parent`. Where it does, `flag` is not null."""
+
+    column: str
+    parent: DataFrame
+
+    @property
+    def flag(self) -> str:
+        return f"_known_{self.column}"
+
+
 @dataclass(frozen=True)
 class Check:
     """A rule for single rows.
 
     `broken` is a SQL condition. Where it is true the row is rejected with `reason`, and where it is false the row
     passes. Where it is null the rule cannot be decided, and the row is neither kept nor quarantined. `audit_name`
-    labels the rule in audits, which leave it out if it has none. `prepare` adds columns that the condition needs.
+    labels the rule in audits, which leave it out if it has none. The condition may use the flag of `lookup`.
     """
 
     broken: str
     reason: str
     audit_name: str | None = None
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    lookup: Lookup | None = None
 
 
 def present(column: str, reason: str, audit_name: str | None = None) -> Check:
@@ -58,8 +69,8 @@ def not_after(column: str, day: date, reason: str, audit_name: str | None = None
 
 def known_in(column: str, parent: DataFrame, reason: str, audit_name: str | None = None) -> Check:
     """The id must occur in the column of the same name in `parent`. A null occurs nowhere."""
-    flag = f"_known_{column}"
-    return Check(f"{flag} IS NULL", reason, audit_name, lambda rows: flag_known(rows, parent, column, flag))
+    lookup = Lookup(column, parent)
+    return Check(f"{lookup.flag} IS NULL", reason, audit_name, lookup)
 
 
 @dataclass(frozen=True)
@@ -95,7 +106,7 @@ class RuleSet:
 
     def without_lookups(self) -> RuleSet:
         """The rules that need no other table, for callers whose own joins enforce the rest."""
-        return replace(self, checks=tuple(check for check in self.checks if not check.prepare))
+        return replace(self, checks=tuple(check for check in self.checks if not check.lookup))
 
     def reasons(self) -> list[str]:
         """Every reason that can appear in the quarantine."""
@@ -109,7 +120,7 @@ class RuleSet:
 
     def passing(self, survivors: DataFrame) -> DataFrame:
         """The rows that pass the checks, duplicates being settled already."""
-        return self.prepare(survivors).where(self.passes()).selectExpr(*survivors.columns)
+        return self._looked_up(survivors).where(self._passes()).selectExpr(*survivors.columns)
 
     def assess(self, rows: DataFrame) -> DataFrame:
         """Every row with its verdict in the columns `SURVIVES`, `ACCEPTED` and `REASONS`."""
@@ -118,23 +129,35 @@ class RuleSet:
 
     def assess_marked(self, marked: DataFrame) -> DataFrame:
         """`assess` for rows that already have the column `SURVIVES`."""
-        verdict = {ACCEPTED: F.col(SURVIVES) & self.passes(), REASONS: self._reasons()}
-        return self.prepare(marked).withColumns(verdict).selectExpr(*marked.columns, *verdict)
+        verdict = {ACCEPTED: F.col(SURVIVES) & self._passes(), REASONS: self._reasons()}
+        return self._looked_up(marked).withColumns(verdict).selectExpr(*marked.columns, *verdict)
 
     def audit(self, rows: DataFrame) -> DataFrame:
-        """`check_name` and `violations`: the number of repeated keys, and of rows that break each named check."""
-        counts = {check.audit_name: F.expr(f"count_if({check.broken})") for check in self.checks if check.audit_name}
+        """`check_name` and `violations`: the number of repeated keys, and of rows that break each named check.
+
+        Rows are counted per id before the lookups, so an id is looked up once however many rows hold it.
+        """
+        named = {check.audit_name: check for check in self.checks if check.audit_name}
+        per_id = rows.groupBy(*(lookup.column for lookup in self._lookups)).agg(
+            F.expr("count(*) AS _rows"),
+            *(F.expr(f"count_if({check.broken}) AS {name}") for name, check in named.items() if not check.lookup),
+        )
+        counts = {name: f"if({check.broken}, _rows, 0)" if check.lookup else name for name, check in named.items()}
+        totals = {name: F.expr(f"coalesce(sum({count}), 0)") for name, count in counts.items()}
         repeats = repeated_keys(rows, self.key).selectExpr("'duplicate_key' AS check_name", "count(*) AS violations")
-        return repeats.unionByName(measures_as_rows(self.prepare(rows), counts, "check_name", "violations"))
+        return repeats.unionByName(measures_as_rows(self._looked_up(per_id), totals, "check_name", "violations"))
+
+    @property
+    def _lookups(self) -> list[Lookup]:
+        return [check.lookup for check in self.checks if check.lookup]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add the lookup columns that `passes` needs."""
-        for check in self.checks:
-            rows = check.prepare(rows) if check.prepare else rows
+    def _looked_up(self, rows: DataFrame) -> DataFrame:
+        for lookup in self._lookups:
+            rows = flag_known(rows, lookup.parent, lookup.column, lookup.flag)
         return rows
 
-    def passes(self) -> Column:
-        """Whether a prepared row passes the checks; never null."""
+    def _passes(self) -> Column:
+        """Whether a row with its lookups passes the checks; never null."""
         condition = " AND ".join(f"({check.broken}) IS FALSE" for check in self.checks) or "true"
         return F.expr(f"({condition}) OR {self.key} IS NULL" if self.keeps_null_key else condition)
 

@@ -16,6 +16,10 @@ from tillstone.sources.scratch import materialize
 
 MEASURES = ("recency_days", "total_orders", "total_sales")
 
+# Training sees the customers counted into the cells of a grid, this many standard deviations wide.
+GRID_STEP = 0.05
+_GRID_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -27,14 +31,18 @@ class Segmentation:
 
     @classmethod
     def fit(cls, customers: DataFrame, segments: int = 5, seed: int = 0) -> Segmentation:
-        """Learn from all customers. There are fewer centres than `segments` only for lack of different points."""
+        """Learn from all customers. There are fewer centres than `segments` only for lack of occupied cells.
+
+        The customers are read once for the scaling and once for the grid. The iterations then run on the cells, whose
+        number hardly grows with that of the customers.
+        """
         logs = [F.log1p(measure) for measure in MEASURES]
         spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]
         scaling = cls(*customers.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first())
         if not any(scaling.deviations):
             return cls(scaling.means, scaling.deviations, [[0.0] * len(MEASURES)])
-        points = customers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003).fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=GRID_STEP / 5, weightCol="count")
+        model = k_means.fit(scaling._grid(customers))
         # Numbering the segments by spending keeps their meaning from one training to the next.
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
         return cls(scaling.means, scaling.deviations, centres)
@@ -55,6 +63,12 @@ class Segmentation:
         ]
         return customers.withColumn("segment", F.array_min(F.array(*options))["segment"])
 
+    def _grid(self, customers: DataFrame) -> DataFrame:
+        """`features` and `count` of the occupied cells. Their order is fixed, so the seed alone decides the start."""
+        cell = F.array(*(F.rint(coordinate / GRID_STEP) * GRID_STEP for coordinate in self._point())).alias("cell")
+        cells = customers.groupBy(cell).count().repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
+        return cells.select(array_to_vector("cell").alias("features"), "count")
+
     def _point(self) -> list[Column]:
         return [
             (F.log1p(measure) - mean) / deviation if deviation else F.lit(0.0)

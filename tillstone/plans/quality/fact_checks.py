@@ -47,7 +47,7 @@ def repairs(silver: TableSource, orders: DataFrame) -> DataFrame:
     headers = join_on_id(orders, homes.select("customer_id", "region_id", "has_region"), "customer_id", "left")
     lines = flag_known(silver("order_details"), silver("products"), "product_id", "has_product")
     lines = join_on_id(lines, headers.select("order_id", "customer_id", "region_id", "has_region"), "order_id")
-    gaps = lines.withColumn("gaps", labels_that_apply((condition, table) for table, condition in _GAPS.items()))
+    gaps = lines.withColumn("gaps", labels_that_apply([(condition, table) for table, condition in _GAPS.items()]))
     blocked = gaps.selectExpr("*", "explode(gaps) AS table_name", "quantity * unit_price AS amount")
     keys = " ".join(f"WHEN '{table}' THEN {KEYS[table]}" for table in _GAPS)
     return blocked.groupBy("table_name", F.expr(f"CASE table_name {keys} END AS key_id")).agg(

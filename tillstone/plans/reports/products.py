@@ -52,8 +52,9 @@ def price_outliers(lines: DataFrame, factor: int = 5) -> DataFrame:
     lines = materialize(lines.select("order_detail_id", "product_id", "unit_price"))
     histogram = lines.groupBy("product_id", "unit_price").count()
     prices = SortedSlices.of(histogram, ["product_id"], ["unit_price"]).with_sums("count").rows
-    medians = prices.where("2 * (running_count - count) < overall_count AND 2 * running_count >= overall_count")
-    compared = join_on_id(lines, medians.selectExpr("product_id", "unit_price AS median_price"), "product_id")
+    middle = prices.where("2 * (running_count - count) < overall_count AND 2 * running_count >= overall_count")
+    medians = materialize(middle.selectExpr("product_id", "unit_price AS median_price"))
+    compared = join_on_id(lines, medians, "product_id")
     direction = f"""CASE WHEN unit_price > {factor} * median_price THEN 'high'
                          WHEN {factor} * unit_price < median_price THEN 'low' END AS direction"""
     return compared.selectExpr("*", direction).where("direction IS NOT NULL")

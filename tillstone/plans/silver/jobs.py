@@ -12,17 +12,21 @@ from tillstone.operators.rules import ACCEPTED, REASON, REASONS, RuleSet, accept
 from tillstone.operators.survivors import SURVIVES, repeated_keys
 from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import MASTER_DATA, SOURCE_TABLES
-from tillstone.settings import stores_by_month
+from tillstone.settings import min_valid_share, stores_by_month
 from tillstone.sources.lake import Lake, TableSource
 
 QUARANTINED_TABLES = ("customers", "products", "orders", "order_details")
 
 
+class BrokenExtract(RuntimeError):
+    """Too little of an extract is valid. Silver is left as it was, and the new quarantine shows what went wrong."""
+
+
 def run_silver_job(lake: Lake, silver: Silver, table: str) -> DataFrame:
     """Replace a Silver table and its quarantine, audit what was written, and return the stored Silver table.
 
     Both tables and the figures on the extract come from a single pass. The figures and the audit go to the lake's
-    report `silver_<table>`.
+    report `silver_<table>`. Raises `BrokenExtract` if the valid share is below the minimum that the session sets.
     """
     rules, typed = silver.rules(table), silver.typed(table)
     # Counting the repeated ids of an extract takes a shuffle of its own, which is only worth it for the master data.
@@ -78,6 +82,13 @@ def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str
     figures = Observation()
     assessed = _arranged(table, rules.assess(typed)).observe(figures, *map(F.expr, measures))
     target = lake.table("silver", table)
+
+    def checked_share() -> dict[str, float]:
+        share = figures.get["valid_rows"] / max(figures.get["bronze_rows"], 1)
+        if share < min_valid_share(lake.spark):
+            raise BrokenExtract(f"only {share:.1%} of the {table} extract is valid: {figures.get}")
+        return {"valid_share": share}
+
     if rules.has_quarantine:
         target.overwrite_routed(
             routed(assessed),
@@ -85,7 +96,8 @@ def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str
             REASON,
             columns=typed.columns,
             reject_columns=[*typed.columns, REASON],
+            properties=checked_share,
         )
     else:
-        target.overwrite(accepted(assessed))
+        target.overwrite(accepted(assessed), properties=checked_share)
     return figures.get

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.frames import stack
 from tillstone.operators.joins import join_on_id
-from tillstone.operators.sketches import distinct_sketch, frequent_values
+from tillstone.operators.sketches import distinct_estimates, distinct_sketch, frequent_values
 from tillstone.schemas import SOURCE_TABLES
 from tillstone.sources.lake import TableSource
 

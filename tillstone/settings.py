@@ -16,6 +16,9 @@ SERVING_URL = "spark.tillstone.serving.url"
 # upsert of recent orders or a backfill leaves the files of all other months alone.
 STORE_BY_MONTH = "spark.tillstone.storeByMonth"
 
+# The share of an extract's rows that must be valid for it to replace its Silver table. Unset, any extract does.
+MIN_VALID_SHARE = "spark.tillstone.minValidShare"
+
 # The business dates of the one-off queries. They never follow the clock, so a rerun gives the same rows.
 RUN_DATE = "spark.tillstone.runDate"
 CHANGES_DATE = "spark.tillstone.changesDate"
@@ -25,6 +28,10 @@ def stores_by_month(spark: SparkSession) -> bool:
     return spark.conf.get(STORE_BY_MONTH, "false").lower() == "true"
 
 
+def min_valid_share(spark: SparkSession) -> float:
+    return float(spark.conf.get(MIN_VALID_SHARE, "0"))
+
+
 def run_date(spark: SparkSession) -> date:
     """The day on which the full extracts were taken."""
     return date.fromisoformat(spark.conf.get(RUN_DATE, "2025-12-31"))

@@ -25,7 +25,8 @@ from tillstone.sources.location import Journal, Location
 # What a write may do to the stored columns: nothing, add to them, or start afresh.
 SchemaChange = Literal["keep", "grow", "replace"]
 
-# Notes that are published together with the rows. A function is called once the rows are written.
+# Notes that are published together with the rows. A function is called once the rows are written, and can still keep
+# them from being published by raising.
 Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -109,6 +110,7 @@ class Table:
         columns: Sequence[str],
         reject_columns: Sequence[str],
         schema: SchemaChange = "keep",
+        properties: Properties = None,
     ) -> None:
         """Replace this table and its table of rejects in one pass over `rows`.
 
@@ -125,7 +127,7 @@ class Table:
             (self._data / part).create_folder()
         (self._data / leaving).move_to(rejects._data / path)
         rejects._publish(rejected, [path], None)
-        self._publish(accepted, [staying], None)
+        self._publish(accepted, [staying], properties)
 
     def append(self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None) -> None:
         """Add rows, creating the table if need be. No stored file is read or rewritten."""
