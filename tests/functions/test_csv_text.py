@@ -1,3 +1,5 @@
+"""All the CSV text here, sound or damaged, is made up for the tests."""
+
 from __future__ import annotations
 
 from itertools import product

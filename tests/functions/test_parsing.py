@@ -1,3 +1,5 @@
+"""The unreadable values here are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date, datetime

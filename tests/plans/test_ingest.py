@@ -1,3 +1,5 @@
+"""The delivered files here, with their damaged lines, are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date, datetime

@@ -136,6 +136,14 @@ def test_a_table_may_be_compacted_while_its_stream_is_down(lake, shop):
     assert_same_rows(lake.layer("quarantine")("order_details").select("order_detail_id"), [(9,)])
 
 
+def test_a_small_micro_batch_adds_few_files_however_many_shuffle_partitions_there_are(spark, lake, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    lake, extracts = Lake(session, lake.root), Extracts(session, folders["odd"])
+    replay(lake, Streams(lake, extracts, RUN_DATE).order_lines, 1, order_details=extracts.bronze("order_details"))
+    assert len(lake.layer("silver")("order_details").inputFiles()) == 1
+
+
 def test_a_late_header_withdraws_the_alerts_within_exactly_seven_days(lake, shop):
     times = ["2025-01-02 23:59:59.999999", "2025-01-03", "2025-01-17", "2025-01-17 00:00:00.000001"]
     alerts = lake.table("alerts", "unmatched_lines")

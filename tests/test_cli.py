@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, frame, sql_rows
 from tillstone import Extracts
 from tillstone.catalog import all_queries
 from tillstone.cli import main
@@ -35,6 +35,18 @@ def test_a_refresh_can_start_from_ingested_files(spark, lake, folders, tmp_path)
     assert_same_rows(inventory(lake, ["silver", "quarantine"]), delivered_files_to_silver(spark, folders["sf0.001"]))
 
 
+def test_files_in_a_drop_folder_are_ingested_as_a_control_table_in_the_database_says(spark, lake, tmp_path):
+    (tmp_path / "source_files").mkdir()
+    (tmp_path / "source_files" / "Shops.csv").write_text("ShopID,Town\n1,Aby\n")
+    texts = ("TableName", "SourceType", "SourceObject", "WatermarkColumn", "TargetPath", "LoadType")
+    layout = ", ".join([*(f"{name} string" for name in texts), "IsActive boolean"])
+    control = frame(spark, layout, [("Shops", "CSV", "Shops.csv", None, "shops", "Full", True)])
+    with serving_database(spark) as database:
+        control.write.jdbc(database.url, "loads")
+        main(["ingest", "--extracts", str(tmp_path), "--lake", lake.root, "--control", database.url, "loads"])
+    assert_same_rows(lake.table("bronze", "shops").read().select("shopid", "town"), [("1", "Aby")])
+
+
 def test_an_update_reaches_the_database_with_the_next_export(spark, refreshed, folders):
     main(["update", "--extracts", folders["odd"], "--lake", refreshed.root, "--run-date", "2026-01-03"])
     expected = sql_rows(folders["odd"], "SELECT * FROM incremental_refresh")

@@ -15,7 +15,7 @@ from tillstone.plans.gold.jobs import control_totals
 from tillstone.plans.incremental.gold_updates import backfill_fact_sales
 from tillstone.plans.incremental.history import run_history_job
 from tillstone.plans.ingest.bronze import ingested_bronze
-from tillstone.plans.ingest.control import read_settings
+from tillstone.plans.ingest.control import Setting, read_settings
 from tillstone.plans.ingest.full_load import run_full_load
 from tillstone.plans.ingest.incremental_load import run_incremental_load
 from tillstone.plans.refresh.jobs import JOB_NAMES, inventory, refresh, run_alone
@@ -28,7 +28,7 @@ from tillstone.sources.lake import Lake
 from tillstone.streaming.jobs import STREAM_NAMES, Streams
 from tillstone.streaming.runtime import drain
 
-# The connection properties of the serving database, and the environment variables that hold them.
+# The connection properties for logging in to a database, and the environment variables that hold them.
 _CREDENTIALS = {"user": "TILLSTONE_DB_USER", "password": "TILLSTONE_DB_PASSWORD"}
 
 _FOLDERS = {"extracts": "the folder that holds the source extracts", "lake": "the root folder of the lake"}
@@ -46,17 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered CSV files into Bronze, as the control table says."""
-    extracts = Extracts(spark, options.extracts)
     load = run_incremental_load if options.incremental else run_full_load
-    _show(load(Lake(spark, options.lake), read_settings(extracts.ingest_control()), extracts.source_files()))
+    _show(load(Lake(spark, options.lake), _control(spark, options), Extracts(spark, options.extracts).source_files()))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild Bronze, Silver, quarantine, Gold and serving from the full extracts."""
-    lake, extracts = Lake(spark, options.lake), Extracts(spark, options.extracts)
-    source = extracts.bronze
+    lake, source = Lake(spark, options.lake), Extracts(spark, options.extracts).bronze
     if options.ingested:
-        source = ingested_bronze(Lake(spark, options.ingested), read_settings(extracts.ingest_control()))
+        source = ingested_bronze(Lake(spark, options.ingested), _control(spark, options))
     refresh(lake, source, options.run_date, resume=options.resume, strict=options.strict)
     _show(inventory(lake))
 
@@ -96,8 +94,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Replace the serving tables in a SQL database, logging in with TILLSTONE_DB_USER and TILLSTONE_DB_PASSWORD."""
-    login = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    export_serving(Lake(spark, options.lake), Database(spark, options.url, login, options.connections))
+    export_serving(Lake(spark, options.lake), Database(spark, options.url, _login(), options.connections))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +125,17 @@ def _list_queries() -> None:
             print(f"  {name:<31}{query.__doc__.splitlines()[0]}")
 
 
+def _control(spark: SparkSession, options: Namespace) -> list[Setting]:
+    if not options.control:
+        return read_settings(Extracts(spark, options.extracts).ingest_control())
+    url, table = options.control
+    return read_settings(Database(spark, url, _login()).read(table))
+
+
+def _login() -> dict[str, str]:
+    return {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)
 
@@ -178,6 +186,8 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("job", choices=STREAM_NAMES)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, at an interval such as '5 minutes'")
 
+    for controlled in (ingesting, refreshing):
+        controlled.add_argument("--control", nargs=2, metavar=("URL", "TABLE"), help="read the control table over JDBC")
     for cleaning in (refreshing, single_job):
         cleaning.add_argument("--strict", action="store_true", help="quarantine every row that Silver does not take")
     for dated in (refreshing, single_job, updating, streaming):

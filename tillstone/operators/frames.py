@@ -1,4 +1,4 @@
-"""Small helpers for assembling reports."""
+"""Small helpers for shaping and combining DataFrames."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillstone.functions.text import bare_name, quote_name
+
+
+def select_any_spelling(rows: DataFrame, names: Sequence[str], origin: str) -> DataFrame:
+    """The named columns, whatever case and punctuation `rows` uses. Of two that match, the first is taken."""
+    spellings = {bare_name(column): column for column in reversed(rows.columns)}
+    missing = [name for name in names if bare_name(name) not in spellings]
+    if missing:
+        raise ValueError(f"{origin} lacks the columns {missing}")
+    return rows.select(*(quote_name(spellings[bare_name(name)]) for name in names)).toDF(*names)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

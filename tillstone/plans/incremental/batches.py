@@ -6,7 +6,7 @@ as that batch's rows. A repeated or restarted batch therefore has no further eff
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -58,7 +58,7 @@ class BatchLoader:
 
     def apply_each(self, table: str) -> DataFrame:
         """Apply the pending batches in order, each as a version of its own, and return the table."""
-        return self._apply(table, sorted(row[0] for row in self._pending(table).distinct().collect()))
+        return self._apply(table, sorted(row[0] for row in self._pending(table).select(BATCH_NO).distinct().collect()))
 
     def catch_up(self, table: str) -> DataFrame:
         """Apply all pending batches at once. The rows are those of `apply_each`, but files are rewritten only once."""
@@ -77,17 +77,20 @@ class BatchLoader:
         return rows.unionByName(self.extracts.incoming(table)) if self.new_catalogue and table == "products" else rows
 
     def _pending(self, table: str) -> DataFrame:
-        return self.extracts.incoming(table).select(BATCH_NO).where(after(self.lake.table("silver", table).version()))
+        return self.extracts.incoming(table).where(after(self.lake.table("silver", table).version()))
 
-    def _apply(self, table: str, stops: Iterable[int]) -> DataFrame:
+    def _apply(self, table: str, stops: Sequence[int]) -> DataFrame:
+        """Publish one version for each batch number in `stops`. All pending rows are checked in a single pass."""
         target, quarantine = self.lake.table("silver", table), self.lake.table("quarantine", f"incoming_{table}")
+        if not stops:
+            return with_batch_no(target.read())
         rules = Silver(self._delivered, self.run_date, strict=True, stored=self.lake.layer("silver")).rules(table)
         checks = (present(rules.key, missing_key_reason(table)), *rules.checks)
         row_rules = RuleSet(rules.key, checks, first_reason_only=True)
-        assessed = row_rules.assess(standardize(table, self.extracts.incoming(table)))
-        for last in stops:
-            rows = assessed.where(after(target.version())).where(f"{BATCH_NO} <= {last}")
-            with scratch_folder(self.lake.spark, "batch") as work:
+        with scratch_folder(self.lake.spark, "batches") as work:
+            assessed = materialize(row_rules.assess(standardize(table, self._pending(table))), work)
+            for last in stops:
+                rows = assessed.where(after(target.version())).where(f"{BATCH_NO} <= {last}")
                 batch = _Batch(target, quarantine, last, work)
                 if table == "order_details":
                     batch.insert_unseen(rows, rules.survivor, duplicate_reason(table))

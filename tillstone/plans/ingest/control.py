@@ -8,6 +8,7 @@ from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 
+from tillstone.operators.frames import select_any_spelling
 from tillstone.schemas import INGEST_CONTROL
 from tillstone.sources.lake import folder_name
 
@@ -43,8 +44,9 @@ class Setting:
 
 
 def read_settings(control: DataFrame) -> list[Setting]:
-    """The distinct settings, in a fixed order."""
-    rows = control.select(*INGEST_CONTROL.names).distinct().limit(MAX_SETTINGS + 1).collect()
+    """The distinct settings, in a fixed order. `control` may come from the extracts or from a database."""
+    declared = select_any_spelling(control, INGEST_CONTROL.names, "the control table")
+    rows = declared.distinct().limit(MAX_SETTINGS + 1).collect()
     if len(rows) > MAX_SETTINGS:
         raise ValueError(f"the control table has more than {MAX_SETTINGS} different settings")
     return sorted((Setting(*row) for row in rows), key=repr)

@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.csv_text import csv_fields, csv_header, csv_lines
+from tillstone.functions.times import utc_day
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under `path` as rows. A file's name is its source, and the day it was written its delivery."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS source_object",
-        "to_date(modificationTime) AS delivery_date",
-        "CAST(content AS string) AS csv_text",
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("source_object"),
+        utc_day("modificationTime").alias("delivery_date"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 

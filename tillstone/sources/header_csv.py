@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstone.functions.parsing import parse
-from tillstone.functions.text import bare_name, quote_name
+from tillstone.operators.frames import select_any_spelling
 
 # Under these options any text survives a write and a read: padding, quotes, line breaks and empty strings.
 _LOSSLESS = {
@@ -40,9 +40,5 @@ def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     ignored and a missing one is an error. No pass is spent on inferring types, and large files are split.
     """
     text = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    delivered = {bare_name(name): name for name in reversed(text.columns)}
-    missing = [name for name in schema.names if bare_name(name) not in delivered]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    found = {name: quote_name(delivered[bare_name(name)]) for name in schema.names}
-    return text.select(*(parse(found[column.name], column.dataType).alias(column.name) for column in schema))
+    declared = select_any_spelling(text, schema.names, path)
+    return declared.select(*(parse(column.name, column.dataType).alias(column.name) for column in schema))

@@ -42,7 +42,7 @@ def keep_daily_sales_current(
     daily = lake.table("gold", "sales_daily").create_if_missing(SALES_DAILY)
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
-        arrivals = batch.cache(arrivals)
+        arrivals = batch.materialize(arrivals)
 
         def enter(name: str) -> DataFrame:
             versions = arrivals.where(F.col("source") == name).select(*SILVER[name].names)
@@ -52,7 +52,7 @@ def keep_daily_sales_current(
 
         entries = for_each(lake.spark, _STREAMED, enter)
         affected = union_all(rows.where("is_new").select("order_id") for rows in entries.values()).distinct()
-        states = batch.cache(_header_states(join_on_id(entries["orders"], affected, "order_id", "semi")))
+        states = batch.materialize(_header_states(join_on_id(entries["orders"], affected, "order_id", "semi")))
         changes = _order_changes(star_join(entries["order_details"], states, *dimensions))
         totals = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in SALES_DAILY[1:]]
         days = batch.before(daily).unionByName(changes).groupBy("order_date").agg(*totals)

@@ -38,7 +38,9 @@ def monitor_fault_rate(
     metrics = lake.table("metrics", "order_line_faults").create_if_missing(_windows(panes, length, slide).schema)
 
     def publish(all_panes: DataFrame, batch: MicroBatch) -> None:
-        batch.overwrite(metrics, _windows(batch.cache(all_panes), length, slide))
+        # Reading the panes is what saves the state, so it must happen even if the table has this micro-batch already.
+        # There are a few windows a day however many lines arrive, and one file holds them all.
+        batch.overwrite(metrics, batch.materialize(_windows(all_panes, length, slide).coalesce(1)))
 
     return into_lake(panes, lake, "fault_rate", publish, "complete")
 

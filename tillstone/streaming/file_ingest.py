@@ -17,7 +17,6 @@ from tillstone.plans.ingest.control import Setting, by_target, chosen, sources_o
 from tillstone.plans.ingest.deliveries import Deliveries
 from tillstone.plans.ingest.readers import malformed_records
 from tillstone.sources.lake import Lake
-from tillstone.sources.scratch import scratch_folder
 from tillstone.streaming.runtime import MicroBatch, into_lake
 
 _CONTENT = ["source_object", "digest"]
@@ -39,22 +38,21 @@ def ingest_arriving_files(lake: Lake, settings: Sequence[Setting], files: DataFr
     malformed = lake.table(*_MALFORMED).create_if_missing(malformed_records(files).schema)
 
     def ingest(arrivals: DataFrame, batch: MicroBatch) -> None:
-        entries = batch.cache(_ledger_entries(arrivals, batch.before(ledger)))
+        entries = batch.materialize(_ledger_entries(arrivals, batch.before(ledger)))
         new_files = join_on_id(arrivals, entries.where("is_loaded").select("file_id"), "file_id", "semi")
+        deliveries = Deliveries.sort(new_files, sources, batch.work)
 
-        def load(deliveries: Deliveries, target: str) -> None:
+        def load(target: str) -> None:
             own = sources_of(targets[target])
             rows = deliveries.records(own).where("problem IS NULL").select(*deliveries.bronze_columns(own))
             batch.append(lake.table("bronze", target), rows, schema="grow")
 
-        with scratch_folder(lake.spark, "deliveries") as work:
-            deliveries = Deliveries.sort(new_files, sources, work)
-            side_by_side(
-                lake.spark,
-                *(partial(load, deliveries, target) for target in targets),
-                lambda: batch.append(malformed, malformed_records(deliveries.files)),
-                lambda: batch.append(ledger, entries),
-            )
+        side_by_side(
+            lake.spark,
+            *(partial(load, target) for target in targets),
+            lambda: batch.append(malformed, malformed_records(deliveries.files)),
+            lambda: batch.append(ledger, entries),
+        )
 
     return into_lake(files.where(F.col("source_object").isin(sources)), lake, "file_ingest", ingest)
 

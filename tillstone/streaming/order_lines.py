@@ -34,8 +34,9 @@ def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame)
         # Typed here and not in the stream, the text is left unparsed by the passes that only need the ids.
         arrivals = standardize("order_details", raw)
         standing = challenged(batch.before(silver).unionByName(batch.before(held)), arrivals, rules.survivor)
-        assessed = batch.cache(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
-        winners, displaced = assessed.where(TAKES_OVER), batch.cache(assessed.where(IS_DISPLACED).select(rules.key))
+        assessed = batch.materialize(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
+        winners = assessed.where(TAKES_OVER)
+        displaced = batch.materialize(assessed.where(IS_DISPLACED).select(rules.key))
         former_reasons = displaced.withColumn(REASON, F.explode(F.lit([check.reason for check in rules.checks])))
         side_by_side(
             lake.spark,

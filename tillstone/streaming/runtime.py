@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillstone.sources.lake import Lake
+from tillstone.sources.location import Location
+from tillstone.sources.scratch import materialize, scratch_folder
 from tillstone.sources.table import SchemaChange, Table
 
 # What a table notes about the last micro-batch that changed it: its number, and the version that it started from.
@@ -28,16 +29,14 @@ class MicroBatch:
     """
 
     number: int
-    _at_end: ExitStack
+    work: Location
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for the length of this micro-batch. Spark recomputes those that a lost executor held.
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for the length of this micro-batch.
 
-        Counting them fills the cache at once, so later joins know their true size and can spare the state a shuffle.
+        They are written and not cached: a cache keeps all shuffle partitions, and each would become a tiny table file.
         """
-        self._at_end.callback(rows.unpersist)
-        rows.persist().count()
-        return rows
+        return materialize(rows, self.work)
 
     def before(self, table: Table) -> DataFrame:
         """The table as it was before this micro-batch."""
@@ -77,8 +76,8 @@ def into_lake(stream: DataFrame, lake: Lake, job: str, handle: BatchHandler, mod
     """A writer that passes each micro-batch to `handle`, and keeps its progress in the lake under the job's name."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        with ExitStack() as at_end:
-            handle(rows, MicroBatch(number, at_end))
+        with scratch_folder(lake.spark, job) as work:
+            handle(rows, MicroBatch(number, work))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
     return writer.option("checkpointLocation", lake.folder("checkpoints", job).uri)

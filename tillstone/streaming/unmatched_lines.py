@@ -36,7 +36,7 @@ def alert_on_unmatched_lines(
     alerts.create_if_missing(StructType.fromDDL("order_detail_id bigint, order_id bigint, line_time timestamp"))
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
-        events = batch.cache(arrivals.where("time IS NOT NULL"))
+        events = batch.materialize(arrivals.where("time IS NOT NULL"))
         batch.append(stretches, _covered_by(events.where("NOT is_line AND order_id IS NOT NULL"), reach))
         lines = events.where("is_line").selectExpr("order_detail_id", "order_id", "time AS line_time")
         batch.overwrite(alerts, _uncovered(batch.before(alerts).unionByName(lines), stretches.read(), reach))
