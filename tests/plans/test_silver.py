@@ -95,7 +95,7 @@ def test_the_run_date_comes_from_the_session(spark, tmp_path):
 @pytest.mark.parametrize(("broken", "quarantined"), [(ROWS["bronze_products"], 2), ([], 0)], ids=["faulty", "empty"])
 def test_an_extract_with_too_few_valid_rows_leaves_silver_as_it_was(spark, lake, tmp_path, broken, quarantined):
     guarded = Lake(spark.newSession(), lake.root)
-    guarded.spark.conf.set(settings.MIN_VALID_SHARE, 0.5)
+    guarded.spark.conf.set(settings.MIN_VALID_SHARE, "0.5")
 
     def load(folder: str, products: list[tuple]) -> None:
         extracts = write_extracts(tmp_path / folder, bronze_products=products)
