@@ -33,6 +33,11 @@ class Location:
             return self._parent._system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full_uri(self) -> str:
+        """The URI with its scheme and absolute path, which means the same in every process."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
