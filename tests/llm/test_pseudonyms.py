@@ -84,6 +84,7 @@ def test_the_key_restores_a_long_text_full_of_values(spark):
 
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
     invalid = "2023-02-29 31.04.2020 256.1.1.1 1.2.3.4.5 666-12-3456 GB83 WEST 1234 5698 7654 32 x4111111111111111 v2.0"
+    invalid += " 3.1415926535897932 1700000000001"
     texts = [*ODD_TEXTS, invalid, "1" * 50_000, "a." * 20_000 + "@"]
     docs = with_clashing_columns(with_ids(spark, [*enumerate(texts), (None, "a"), (4, "a")]), "pii_kinds", "kinds")
     replaced = pseudonymize(docs, KEY)

@@ -5,14 +5,14 @@ mention the same person stay linked. No table of values is built, and nothing is
 
 | kind | what is found | what stays as it is |
 | --- | --- | --- |
-| email | addresses | punctuation, case, the places of letters and digits, the top-level domain |
+| email | addresses | case, the places of letters and digits, all other characters, the top-level domain |
 | secret | 32 to 128 hexadecimal digits | the length and the places of letters and digits |
 | iban | account numbers whose check digits hold | the country, the layout, and that the check holds |
 | date | real days of 1900 to 2099, as 2024-03-31, 31.03.2024 or 03/31/2024 | the layout, and that the day is real |
 | ip | IPv4 addresses | that it is one |
 | ssn | issuable social security numbers, as 123-45-6789 | the layout, and that it is issuable |
 | phone | international and North American numbers | the layout, and a country code that is set apart |
-| card | 13 to 19 digits, also in the usual groups | the layout and the Luhn sum: valid stays valid |
+| card | 16 digits, or 13 to 19 that pass the Luhn check | the layout and the Luhn sum: valid stays valid |
 
 The key shows, hashed, in query plans, and those hashes suffice to undo the pseudonyms. Guard event logs like the key.
 """
@@ -143,7 +143,7 @@ def _phone(cipher: Feistel, value: Column) -> Column:
 
 
 def _card(cipher: Feistel, value: Column) -> Column:
-    """A mistyped card number still identifies someone, so it is replaced too, by one that fails the check alike."""
+    """Sixteen digits that fail the check may be a mistyped card, so they are replaced too, by some that fail alike."""
 
     def luhn_sum(number: Column) -> Column:
         from_right = F.reverse(F.regexp_extract_all(number, F.lit(r"\d"), 0)).cast("array<int>")
@@ -153,7 +153,9 @@ def _card(cipher: Feistel, value: Column) -> Column:
     def with_last_digit(body: Column) -> Column:
         return F.concat_ws("", body, F.pmod(luhn_sum(value) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)))
 
-    return let(_permute_characters(cipher, F.left(value, F.length(value) - 1), "card"), with_last_digit)
+    is_card = (luhn_sum(value) % 10 == 0) | (F.regexp_count(value, F.lit(r"\d")) == 16)
+    body = _permute_characters(cipher, F.left(value, F.length(value) - 1), "card")
+    return F.when(is_card, let(body, with_last_digit))
 
 
 class _Kind(NamedTuple):
@@ -174,7 +176,7 @@ _KINDS = {
     "phone": _Kind(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}", _phone
     ),
-    "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "card": _Kind(r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
 }
 
 # A value is no part of a longer word or number, but a date may be followed by the T that starts a time.
