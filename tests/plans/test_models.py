@@ -94,6 +94,14 @@ def test_repurchase_scores(spark, folders, extracts):
         assert abs(np.mean([row.score - row.bought_again for row in scored])) <= 0.1
 
 
+def test_the_repurchase_model_is_fitted_on_a_handful_of_customers(spark, lake):
+    regulars = [(customer, CUTOFF - timedelta(30 * months)) for customer in (1, 2) for months in range(9 + customer)]
+    lapsed = [(customer, CUTOFF - timedelta(100 * customer)) for customer in (3, 4, 5)]
+    facts = frame(spark, "customer_id bigint, order_date date", regulars + lapsed).withColumn("order_id", F.lit(1))
+    scores = {row.customer_id: row.score for row in rows_of(score_repurchase(lake, facts, CUTOFF))}
+    assert min(scores[1], scores[2]) > 0.5 > max(scores[3], scores[4], scores[5])
+
+
 @pytest.mark.parametrize("extracts", EXTRACTS)
 def test_order_forecast(spark, folders, extracts):
     by_day = "SELECT region_id, order_date, count(DISTINCT order_id) FROM gold_fact_sales GROUP BY ALL"
@@ -138,13 +146,10 @@ def test_recommendations(spark, folders, extracts):
 
 
 def test_facts_after_the_cutoff_change_no_prediction(spark, lake, folders):
-    facts, products = (
-        spark.createDataFrame(sql_result(folders["sf0.001"], f"SELECT * FROM {name}"))
-        for name in ("gold_fact_sales", "gold_dim_product")
-    )
+    facts = spark.createDataFrame(sql_result(folders["sf0.001"], "SELECT * FROM gold_fact_sales"))
     for predict in (
         lambda known: score_repurchase(lake, known, CUTOFF).drop("bought_again"),
         lambda known: forecast_orders(lake, known, FIRST_DAY, CUTOFF).drop("actual_orders"),
-        lambda known: recommend(lake, known, products, CUTOFF).drop("is_hit"),
+        lambda known: recommend(lake, known, CUTOFF).drop("is_hit"),
     ):
         assert_same_rows(predict(facts), predict(facts.where(F.col("order_date") <= CUTOFF)))

@@ -47,5 +47,5 @@ def region_orders_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five new products for each customer, tested on the orders of the latest 90 days."""
-    lake, gold = lake_for_results(spark, source_dir), Layers.open(spark, source_dir).gold
-    return recommend(lake, gold("fact_sales"), gold("dim_product"), run_date(spark) - PURCHASE_TEST)
+    facts = Layers.open(spark, source_dir).gold("fact_sales")
+    return recommend(lake_for_results(spark, source_dir), facts, run_date(spark) - PURCHASE_TEST)

@@ -16,9 +16,6 @@ from tillstone.sources.scratch import materialize, materialize_measured
 
 FEATURES = ("past_orders", "orders_last_year", "orders_last_quarter", "days_since_first", "days_since_last")
 
-# With fewer examples of either outcome than this, everyone gets the overall rate.
-MIN_EXAMPLES = 20
-
 
 def score_repurchase(lake: Lake, facts: DataFrame, cutoff: date, horizon: timedelta = timedelta(days=90)) -> DataFrame:
     """For each customer who had ordered by `cutoff`, the probability `score` of an order within `horizon` after it.
@@ -51,10 +48,10 @@ def snapshot(days: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
 
 
 def _learn(examples: DataFrame) -> Column:
-    """The fitted probability as an expression over the features."""
+    """The fitted probability as an expression over the features, or the smoothed rate if an outcome never occurs."""
     outcomes = {"buyers": "count_if(bought_again)", "others": "count_if(NOT bought_again)"}
     examples, counts = materialize_measured(examples, **outcomes)
-    if min(counts.values()) < MIN_EXAMPLES:
+    if not all(counts.values()):
         return F.lit((counts["buyers"] + 1) / (sum(counts.values()) + 2))
     inputs = [F.log1p(feature) for feature in FEATURES]
     features = array_to_vector(F.array(*inputs)).alias("features")
