@@ -35,21 +35,30 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory):
-    """Folders of extracts by name: the samples at three sizes, made-up rows full of faults, and empty tables."""
-    samples = {size: str(Path(os.environ["TEST_DATA_DIR"]) / size) for size in ("sf0.001", "sf0.01", "sf0.1")}
+def made_up(tmp_path_factory):
+    """Folders of extracts that need no sample data: made-up rows full of faults, and empty tables."""
     return {
-        **samples,
         "odd": write_extracts(tmp_path_factory.mktemp("odd"), **odd_extracts(seed=1)),
         "empty": write_extracts(tmp_path_factory.mktemp("empty")),
     }
 
 
+class _WithSamples(dict):
+    def __missing__(self, size: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
+@pytest.fixture(scope="session")
+def folders(made_up):
+    """The made-up folders, and the samples by their size. Only a test that asks for a sample needs TEST_DATA_DIR."""
+    return _WithSamples(made_up)
+
+
 @pytest.fixture(scope="session")
-def refreshed_root(spark, folders, tmp_path_factory):
+def refreshed_root(spark, made_up, tmp_path_factory):
     """The root of a lake that holds every layer of the odd extracts. Tests only read it."""
     root = str(tmp_path_factory.mktemp("refreshed"))
-    refresh(Lake(spark, root), Extracts(spark, folders["odd"]).bronze, RUN_DATE)
+    refresh(Lake(spark, root), Extracts(spark, made_up["odd"]).bronze, RUN_DATE)
     return root
 
 
