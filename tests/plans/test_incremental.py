@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -77,10 +79,55 @@ def test_a_stopped_and_repeated_update_leaves_gold_as_a_rebuild_would(refreshed,
         assert_same_rows(refreshed.table("gold", name).read(), rebuilt(name))
     assert gold_updates.stale_months(refreshed).isEmpty()
 
-    facts = refreshed.table("gold", "fact_sales")
-    version = facts.version()
-    gold_updates.merge_fact_sales(refreshed)
-    assert facts.version() == version
+    def stored_files() -> set[Path]:
+        return {*Path(refreshed.root).rglob("part-*"), *Path(refreshed.root).rglob("versions/*.json")}
+
+    before = stored_files()
+    update(refreshed, extracts, CHANGES_DATE)
+    assert stored_files() == before
+
+
+def small_shop(spark, folder: Path, **changes: list[tuple]) -> Extracts:
+    """Made-up extracts with two customers, who have one order each. Region 3 is listed twice."""
+    return Extracts(
+        spark,
+        write_extracts(
+            folder,
+            bronze_regions=[(region, "Name", "Aland") for region in (1, 2, 3, 3)],
+            bronze_customers=[(number, "Ann", "Lee", None, 1, None, None) for number in (1, 2)],
+            bronze_products=[(1, "Kite", "Toys", "5", None)],
+            bronze_orders=[(number, number, f"2025-01-0{number}", "Open", None) for number in (1, 2)],
+            bronze_order_details=[(number, number, 1, "1", "5", None) for number in (1, 2)],
+            **changes,
+        ),
+    )
+
+
+def test_batches_that_start_again_after_a_reload_have_each_reject_quarantined_once(spark, lake, tmp_path):
+    for valid, invalid in [(3, 4), (5, 6), (5, 6)]:
+        batch = [(number, "Bo", "Ray", None, region, None, None, 1) for number, region in [(valid, 1), (invalid, 99)]]
+        extracts = small_shop(spark, tmp_path / str(valid), incoming_customers=batch)
+        run_silver_job(lake, Silver(extracts.bronze, RUN_DATE), "customers")
+        customers = BatchLoader(lake, extracts, CHANGES_DATE).catch_up("customers")
+        assert_same_rows(customers.select("customer_id"), [(1,), (2,), (valid,)])
+    assert_same_rows(lake.table("quarantine", "incoming_customers").read().select("customer_id"), [(4,), (6,)])
+
+
+def test_a_plain_update_knows_the_last_catalogue_and_restates_no_day_for_a_harmless_move(spark, lake, tmp_path):
+    lake = replace(lake, shared_layers=())
+    catalogue = [(number, "Kite", "Toys", "5", None) for number in (1, 2)]
+    first_day = small_shop(spark, tmp_path / "first", incoming_products=catalogue)
+    refresh(lake, first_day.bronze, RUN_DATE)
+    update(lake, first_day, CHANGES_DATE, new_catalogue=True)
+    changes = {
+        "incoming_order_details": [(3, 1, 2, "1", "5", None, 1)],
+        "incoming_customers": [(2, "Ann", "Lee", None, 2, None, "2026-01-01", 1)],
+    }
+    update(lake, small_shop(spark, tmp_path / "second", **changes), CHANGES_DATE)
+    facts = lake.layer("serving")("fact_sales")
+    assert_same_rows(facts.select("order_detail_id", "product_id", "region_id"), [(1, 1, 1), (2, 1, 2), (3, 2, 1)])
+    assert lake.latest_report("sales_daily_restatement") == {"recomputed_dates": 1}
+    assert lake.table("serving", "dim_region").version().number == 1
 
 
 def test_an_update_with_a_new_catalogue_leaves_gold_as_a_rebuild_would(refreshed, extracts):

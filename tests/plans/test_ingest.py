@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stopping_at
-from tillstone.plans.ingest.control import Setting
-from tillstone.plans.ingest.deliveries import MAX_COLUMNS, OTHER_COLUMNS
-from tillstone.plans.ingest.full_load import run_full_load
+from tests.support import RUN_DATE, Stopped, assert_same_rows, frame, rows_of, stopping_at
+from tillstone import Extracts
+from tillstone.plans.ingest.bronze import ingested_bronze
+from tillstone.plans.ingest.control import Setting, read_settings
+from tillstone.plans.ingest.full_load import load_extracts, run_full_load
 from tillstone.plans.ingest.incremental_load import run_incremental_load
-from tillstone.schemas import SOURCE_FILES
+from tillstone.plans.silver.layer import Silver
+from tillstone.schemas import INGEST_CONTROL, SOURCE_FILES
+from tillstone.streaming.file_ingest import ingest_arriving_files
+from tillstone.streaming.runtime import drain, read_landing
 
 
 def setting(source="a.csv", target="shop/a", source_type="CSV", load_type="Full", is_active=True) -> Setting:
@@ -27,19 +32,62 @@ def test_a_full_load_keeps_every_column_and_sets_malformed_lines_aside(spark, la
     run_full_load(lake, [setting()], delivered(spark, "id,name\n1, a\n2", "Size (cm),NAME,id,colour\n9,b,3,red"))
     bronze = lake.table("bronze", "shop/a").read()
     assert_same_rows(
-        bronze.select("_file_id", "_line_no", "id", "name", "colour", OTHER_COLUMNS),
-        [(1, 2, "1", " a", None, None), (2, 2, "3", "b", "red", [("size (cm)", "9")])],
+        bronze.select("_file_id", "_line_no", "id", "name", "colour", "size (cm)"),
+        [(1, 2, "1", " a", None, None), (2, 2, "3", "b", "red", "9")],
     )
     malformed = lake.table("malformed", "shop/a").read()
     assert_same_rows(malformed.select("_file_id", "_line_no", "_raw_line", "_problem"), [(1, 3, "2", "too_few_fields")])
 
 
-def test_no_value_is_lost_from_a_very_wide_file(spark, lake):
-    names = [f"c{number}" for number in range(MAX_COLUMNS + 20)]
-    run_full_load(lake, [setting()], delivered(spark, ",".join(names) + "\n" + ",".join(names)))
+def streamed(lake, settings, files) -> None:
+    landing = lake.folder("landing", "files").uri
+    files.write.parquet(landing)
+    drain(ingest_arriving_files(lake, settings, read_landing(lake.spark, landing, SOURCE_FILES)))
+
+
+@pytest.mark.parametrize("load", [run_full_load, run_incremental_load, streamed])
+def test_a_very_wide_file_keeps_all_columns_and_gives_the_rows_of_its_narrow_twin(spark, lake, load):
+    extra = [*(f"a{number}" for number in range(250)), "dotted.name", "größe [`cm`]", "x" * 200, "_file_id"]
+    values = {"region_id": "1", "region_name": "North", "country": "Aland", "changed": "2025-01-01"}
+    values |= {name: name for name in extra}
+    settings = [replace(setting(), table_name="regions")]
+    load(lake, settings, delivered(spark, ",".join(values) + "\n" + ",".join(values.values())))
     [row] = lake.table("bronze", "shop/a").read().collect()
-    values = {**row.asDict(), **row[OTHER_COLUMNS]}
-    assert all(values[name] == name for name in names)
+    values["_file_id_"] = values.pop("_file_id")
+    assert values.items() <= row.asDict().items()
+    assert_same_rows(Silver(ingested_bronze(lake, settings), RUN_DATE).table("regions"), [(1, "North", "Aland")])
+
+
+def test_one_large_file_that_the_control_table_names_is_loaded_by_several_tasks(spark, lake, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    (tmp_path / "a.csv").write_text("ID,Name\n" + "".join(f'{n},"name, {n}"\n' for n in range(5000)) + "cut off")
+    lake = replace(lake, spark=session)
+    counts = load_extracts(lake, [setting()], Extracts(session, str(tmp_path)))
+    assert_same_rows(counts, [("a.csv", "shop/a", 1, 5000, 1)])
+    loaded = lake.table("bronze", "shop/a").read()
+    assert len(loaded.inputFiles()) > 3
+    assert_same_rows(loaded.select("id", "name"), [(str(n), f"name, {n}") for n in range(5000)])
+
+
+def test_the_control_table_may_be_of_any_length(spark):
+    control = spark.range(10_001).selectExpr("string(id)", "'CSV'", "'a'", "string(NULL)", "'b'", "'Full'", "false")
+    assert len(read_settings(control.toDF(*INGEST_CONTROL.names))) == 10_001
+
+
+def test_incremental_loads_carry_on_from_a_full_load_and_write_nothing_without_news(spark, lake):
+    first, second = "id,changed\n1,2025-01-01\n2,2025-01-02", "id,changed\n3,2025-01-02\n4,2025-01-03"
+    bronze = lake.table("bronze", "shop/a")
+    run_full_load(lake, [setting()], delivered(spark, first))
+    for _ in range(2):
+        log = run_incremental_load(lake, [setting()], delivered(spark, first, second))
+        assert_same_rows(log.selectExpr("day(delivery_date)", "appended_rows", "skipped_rows"), [(1, 0, 2), (2, 1, 1)])
+        assert_same_rows(bronze.read().select("id"), [("1",), ("2",), ("4",)])
+        assert bronze.version().number == 2
+
+    late = frame(spark, SOURCE_FILES, [(9, "a.csv", date(2025, 1, 2), "id,changed\n5,2025-01-04")])
+    log = run_incremental_load(lake, [setting()], delivered(spark, first, second).union(late))
+    assert_same_rows(log.select("appended_rows", "skipped_rows"), [(0, 2), (2, 1)])
 
 
 def test_a_second_full_load_replaces_the_first(spark, lake):
@@ -75,7 +123,7 @@ def test_an_incremental_load_loses_and_doubles_nothing_when_stopped_or_repeated(
     second = "id,changed,note\n3,2025-01-01 10:00:00,\n4,2025-01-01 10:00:00.000001,new\n"
     run_incremental_load(lake, [setting()], delivered(spark, first))
     with pytest.raises(Stopped):
-        run_incremental_load(stopping_at(lake, "bronze", "shop/a"), [setting()], delivered(spark, second))
+        run_incremental_load(stopping_at(lake, "bronze", "shop/a"), [setting()], delivered(spark, first, second))
     for _ in range(2):
         log = rows_of(run_incremental_load(lake, [setting()], delivered(spark, first, second)))
         assert_same_rows(lake.table("bronze", "shop/a").read().select("id", "note"), [("1", None), ("4", "new")])

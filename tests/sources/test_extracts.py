@@ -18,6 +18,22 @@ def test_a_csv_extract_is_read_by_header_name_against_the_declared_schema(spark,
     assert_same_rows(lines, [(1, 7, None, " 2", "1,50", None)])
 
 
+def test_damaged_records_of_an_extract_are_stored_and_counted_and_never_reach_a_job(spark, lake, tmp_path):
+    # The damage in these files is made up for the test.
+    (tmp_path / "regions").mkdir()
+    (tmp_path / "regions/a.csv").write_text('RegionID,RegionName,Country\n1,"North\nCoast",Aland\n2,South,East,Bland\n')
+    (tmp_path / "regions/b.csv").write_text("\N{BOM}\r\n\ncountry,region_id,region_name\r\nCeland,3,West", "utf-8")
+    (tmp_path / "regions/c.csv").write_text("Country,RegionName,RegionID\nDeland,Inland,4\n")
+    (tmp_path / "regions/empty.csv").touch()
+    regions = Extracts(spark, str(tmp_path), lake).bronze("regions")
+    assert_same_rows(regions, [(3, "West", "Celand"), (4, "Inland", "Deland")])
+    assert_same_rows(
+        lake.table("malformed", "extracts/bronze_regions").read().where("file LIKE '%/regions/a.csv'").drop("file"),
+        [('1,"North', "bad_quoting"), ('Coast",Aland', "bad_quoting"), ("2,South,East,Bland", "too_many_fields")],
+    )
+    assert lake.latest_report("extract_bronze_regions") == {"malformed_rows": 3}
+
+
 def test_the_control_table_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "ingest_control.csv").write_text(
         "TableName,SourceType,SourceObject,WatermarkColumn,TargetPath,LoadType,IsActive\nGeo,CSV,geo.csv,,geo,Full,1\n"
@@ -37,11 +53,11 @@ def test_a_missing_extract_or_column_is_an_error(spark, tmp_path):
 def test_delivered_files_can_come_from_a_drop_folder(spark, tmp_path):
     for shop in ("north", "south"):
         (tmp_path / "source_files" / shop).mkdir(parents=True)
-        (tmp_path / "source_files" / shop / "sales.csv").write_text(f"shop\n{shop} café\n", encoding="utf-8")
+        (tmp_path / "source_files" / shop / "a+b %.csv").write_text(f"shop\n{shop} café\n", encoding="utf-8")
     files = Extracts(spark, str(tmp_path)).source_files()
     assert files.select("file_id").distinct().count() == 2
     found = records(files).select("source_object", field("shop"))
-    assert_same_rows(found, [("sales.csv", "north café"), ("sales.csv", "south café")])
+    assert_same_rows(found, [("a+b %.csv", "north café"), ("a+b %.csv", "south café")])
 
 
 def test_a_damaged_line_is_located_and_leaves_its_neighbours_alone(spark):

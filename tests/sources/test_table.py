@@ -2,14 +2,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import ODD_TEXTS
 from tests.support import Stopped, assert_same_rows, frame, stopping_at
 from tillstone.sources.lake import folder_name
-from tillstone.sources.table import SchemaMismatch
+from tillstone.sources.table import SchemaMismatch, Split
 
 SCHEMA = "id bigint, name string"
 ROWS = [(1, "a"), (2, "b/ü %20"), (None, None)]
@@ -65,35 +67,56 @@ def test_new_columns_need_permission_and_old_ones_stay(spark, table):
         assert_same_rows(table.read(), [(3, 30, None)])
 
 
-@pytest.mark.parametrize("partition_by", [[], ["name"]])
-def test_a_merge_rewrites_only_the_files_that_hold_a_replaced_key(spark, table, partition_by):
-    table.overwrite(table.read(), partition_by=partition_by)
+@pytest.mark.parametrize("split", [None, Split.by_range("id", 5), Split("letters", "name", "length(name)")])
+def test_a_merge_rewrites_only_the_folders_that_hold_a_replaced_key(spark, table, split):
+    table.overwrite(table.read(), split=split)
     table.append(frame(spark, SCHEMA, [(9, "z")]))
     [untouched] = set(table.read().inputFiles()) - set(table.read(version=2).inputFiles())
     table.merge(frame(spark, SCHEMA, [(2, "c"), (4, "d")]), replacing=frame(spark, "id bigint", [(2,), (None,)]))
     assert_same_rows(table.read(), [(1, "a"), (2, "c"), (4, "d"), (9, "z")])
     assert untouched in table.read().inputFiles()
+    assert all(Path(table.folder.uri, "data", folder).is_dir() for folder in table.version().folders)
 
 
-def test_a_merge_spells_out_only_the_folders_that_lose_a_file(spark, table):
-    table.append(frame(spark, SCHEMA, [(9, "z")]))
-    _, appended = table.version().paths
+def test_only_the_replaced_parts_of_a_write_expire(spark, lake):
+    table = lake.table("models", "things")
+    table.overwrite(frame(spark, SCHEMA, ROWS), split=Split.by_range("id", 2))
+    assert_same_rows(table.read(parts=["id_range=1"]), ROWS[1:2])
     table.merge(frame(spark, SCHEMA, []), replacing=frame(spark, "id bigint", [(1,)]))
-    assert appended in table.version().paths
+    assert [Path(folder).name for folder in table.expired_folders(1) if "id_range" in folder] == ["id_range=0"]
 
 
-@pytest.mark.parametrize("partition_by", [[], ["name"]])
-def test_compaction_joins_up_small_files_and_changes_nothing_else(spark, table, partition_by):
-    table.overwrite(spark.range(50_000, numPartitions=1).selectExpr("id", "'a' AS name"), partition_by=partition_by)
+@pytest.mark.parametrize("split", [None, Split.by_range("id", 10**6)])
+def test_compaction_joins_up_small_folders_and_changes_nothing_else(spark, table, split):
+    table.overwrite(spark.range(50_000, numPartitions=1).selectExpr("id", "'a' AS name"), split=split)
     [large] = table.read().inputFiles()
     for number in range(3):
         table.append(frame(spark, SCHEMA, [(None, "b")]), properties={"mark": number})
     before = table.version()
-    assert table.compact(small_file_bytes=10_000) == 3
+    assert table.compact(small_folder_bytes=10_000) == 3
     assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
     assert_same_rows(table.read(), table.read(before.number))
     assert (table.version().base, table.version().properties) == (before.base, {"mark": 2})
-    assert table.compact(small_file_bytes=10_000) == 0
+    assert table.compact(small_folder_bytes=10_000) == 0
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_plain_folder_always_shows_exactly_the_current_rows_and_columns(spark, lake, file_format):
+    table, rows = lake.table("gold", "things", file_format), frame(spark, SCHEMA, ROWS)
+    for change in (
+        lambda: table.create_if_missing(rows.schema),
+        lambda: table.overwrite(rows, split=Split.by_range("id", 2)),
+        lambda: table.append(rows),
+        lambda: table.append(rows.withColumn("size", F.lit(1)), schema="grow"),
+        lambda: table.merge(rows.limit(1), replacing=rows.select("id")),
+        lambda: table.overwrite_routed(
+            rows, lake.table("quarantine", "things"), "name", columns=["id"], reject_columns=["name"], schema="replace"
+        ),
+    ):
+        change()
+        plain = spark.read.load(f"{lake.root}/gold/things/current", file_format)
+        assert plain.dtypes == table.read().dtypes
+        assert_same_rows(plain, table.read())
 
 
 def test_rows_for_which_a_condition_is_null_are_not_replaced(spark, table):
@@ -107,6 +130,7 @@ def test_one_pass_fills_a_table_and_its_rejects_even_if_either_is_empty(spark, l
     table.overwrite_routed(frame(spark, SCHEMA, rows), rejects, "name", columns=["id"], reject_columns=["id", "name"])
     assert_same_rows(table.read(), [(key,) for key, name in rows if name is None])
     assert_same_rows(rejects.read(), [row for row in rows if row[1] is not None])
+    assert all(pq.read_schema(unquote(urlsplit(file).path)).names == ["id"] for file in table.read().inputFiles())
     table.merge(spark.range(7, 8), replacing=frame(spark, "id bigint", [(None,)]))
     assert_same_rows(table.read(), [(7,)])
 

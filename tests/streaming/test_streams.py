@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.made_up import write_extracts
 from tests.support import RUN_DATE, assert_same_rows, frame, sql_rows, stopping_at
-from tillstone import Extracts, Lake, schemas
+from tillstone import Extracts, Lake, schemas, settings
 from tillstone.plans.ingest.control import read_settings
 from tillstone.streaming.fault_rate import monitor_fault_rate
 from tillstone.streaming.file_ingest import ingested_totals
@@ -141,7 +142,38 @@ def test_a_small_micro_batch_adds_few_files_however_many_shuffle_partitions_ther
     session.conf.set("spark.sql.shuffle.partitions", 200)
     lake, extracts = Lake(session, lake.root), Extracts(session, folders["odd"])
     replay(lake, Streams(lake, extracts, RUN_DATE).order_lines, 1, order_details=extracts.bronze("order_details"))
-    assert len(lake.layer("silver")("order_details").inputFiles()) == 1
+    silver = lake.table("silver", "order_details")
+    assert len(silver.read().inputFiles()) == len(silver.version().split.parts_of(silver.read()))
+
+
+@pytest.mark.parametrize("job", ["customers", "order_lines", "daily_sales", "unmatched_lines"])
+def test_a_batch_of_recent_ids_opens_none_of_the_older_history(spark, lake, shop, job):
+    """The files of nine of ten ranges are made unreadable, so the second micro-batch would fail if it opened one."""
+    session = spark.newSession()
+    session.conf.set(settings.IDS_PER_RANGE, 10)
+    shop = replace(shop, lake=replace(lake, spark=session), extracts=replace(shop.extracts, spark=session))
+    inputs, result, _ = JOBS[job]
+
+    def run(ids: range, day: str) -> None:
+        rows = {
+            "customers": [(n, "Ann", "Lee", None, 1, None, day) for n in ids],
+            "orders": [(n, 1, day, "Open", day) for n in ids],
+            "order_details": [(n, n, 1, "1", "5", time) for n in ids for time in (day, "2025-12-01")],
+        }
+        for table in inputs:
+            deliver(shop.lake, table, *rows[table])
+        drain(getattr(shop, job)())
+
+    run(range(100), "2025-02-01")
+    older = {file: file.read_bytes() for file in Path(lake.root).rglob("*_range=[0-8]/part-*")}
+    for file in older:
+        file.write_bytes(b"")
+    run(range(95, 105), "2025-01-01")
+    for file, content in older.items():
+        file.write_bytes(content)
+    assert len(older) >= 9
+    expected_rows = {"customers": 105, "order_lines": 115, "daily_sales": 2, "unmatched_lines": 110}
+    assert lake.table(*result).read().count() == expected_rows[job]
 
 
 def test_a_late_header_withdraws_the_alerts_within_exactly_seven_days(lake, shop):

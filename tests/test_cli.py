@@ -77,7 +77,7 @@ def test_a_lake_with_a_history_attributes_sales_to_former_regions(spark, refresh
 
 def test_a_backfill_restores_lost_facts_and_compaction_lists_the_leftovers(refreshed, folders, capsys):
     facts = refreshed.table("gold", "fact_sales")
-    [first_write] = facts.version().paths
+    [first_write] = facts.version().folders
     facts.overwrite(facts.read().where("order_date < '2025-12-01' OR order_date IS NULL"))
     main(["backfill", "--lake", refreshed.root, "2025-12", "2025-12"])
     main(["compact", "--lake", refreshed.root, "gold", "fact_sales"])

@@ -11,16 +11,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone import catalog, settings
-from tillstone.plans.gold.jobs import control_totals
+from tillstone.plans.gold.jobs import control_totals, run_gold_job
 from tillstone.plans.incremental.gold_updates import backfill_fact_sales
 from tillstone.plans.incremental.history import run_history_job
 from tillstone.plans.ingest.bronze import ingested_bronze
 from tillstone.plans.ingest.control import Setting, read_settings
-from tillstone.plans.ingest.full_load import run_full_load
+from tillstone.plans.ingest.full_load import load_extracts
 from tillstone.plans.ingest.incremental_load import run_incremental_load
-from tillstone.plans.refresh.jobs import JOB_NAMES, inventory, refresh, run_alone
+from tillstone.plans.refresh.deletions import delete_records
+from tillstone.plans.refresh.jobs import JOB_NAMES, inventory, refresh, run_alone, share_tables
 from tillstone.plans.refresh.update import update
 from tillstone.plans.serving.jobs import export_serving
+from tillstone.schemas import KEYS, SOURCE_TABLES, VERSIONED_TABLES
 from tillstone.session import build_session
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.jdbc import Database
@@ -46,13 +48,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered CSV files into Bronze, as the control table says."""
-    load = run_incremental_load if options.incremental else run_full_load
-    _show(load(Lake(spark, options.lake), _control(spark, options), Extracts(spark, options.extracts).source_files()))
+    lake, control, extracts = Lake(spark, options.lake), _control(spark, options), _extracts(spark, options)
+    if options.incremental:
+        _show(run_incremental_load(lake, control, extracts.source_files()))
+    else:
+        _show(load_extracts(lake, control, extracts))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild Bronze, Silver, quarantine, Gold and serving from the full extracts."""
-    lake, source = Lake(spark, options.lake), Extracts(spark, options.extracts).bronze
+    lake, source = Lake(spark, options.lake), _extracts(spark, options).bronze
     if options.ingested:
         source = ingested_bronze(Lake(spark, options.ingested), _control(spark, options))
     refresh(lake, source, options.run_date, resume=options.resume, strict=options.strict)
@@ -61,20 +66,38 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a single job of the refresh, on what the jobs before it have stored."""
-    extracts = Extracts(spark, options.extracts).bronze
+    extracts = _extracts(spark, options).bronze
     run_alone(options.name, Lake(spark, options.lake), extracts, options.run_date, strict=options.strict)
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Carry the batches of changes that a refreshed lake has not seen through all its layers."""
     lake = Lake(spark, options.lake)
-    update(lake, Extracts(spark, options.extracts), options.run_date, new_catalogue=options.new_catalogue)
+    update(lake, _extracts(spark, options), options.run_date, new_catalogue=options.new_catalogue)
     _show(control_totals(lake.layer("gold")))
 
 
+def _gold(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild Gold, taking some or all Silver tables from folders that another tool keeps."""
+    paths = {table: getattr(options, table) for table in SOURCE_TABLES if getattr(options, table)}
+    _show(control_totals(run_gold_job(Lake(spark, options.lake, options.format), paths)))
+
+
+def _delete(spark: SparkSession, options: Namespace) -> None:
+    """Take records out of every layer, and list the folders of earlier versions, in which they remain until removed."""
+    paths = {table: getattr(options, table) for table in VERSIONED_TABLES if getattr(options, table)}
+    ids = {table: spark.read.parquet(path) for table, path in paths.items()}
+    print(*delete_records(Lake(spark, options.lake), ids), sep="\n")
+
+
+def _share(spark: SparkSession, options: Namespace) -> None:
+    """Bring the plain folders <layer>/<table>/current up to date with what the streams have written."""
+    share_tables(Lake(spark, options.lake))
+
+
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Fit every delivered version of the customers into the lake's customer history."""
-    history = run_history_job(Lake(spark, options.lake), Extracts(spark, options.extracts))
+    history = run_history_job(Lake(spark, options.lake), _extracts(spark, options))
     _show(history.selectExpr("count_if(is_current) AS customers", "count(*) AS versions"))
 
 
@@ -85,7 +108,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Join up the small files of a table that no job is writing, and list the folders that it no longer needs."""
+    """Join up the small folders of a table that no job is writing, and list the folders that it no longer needs."""
     table = Lake(spark, options.lake).table(options.layer, options.table)
     table.compact()
     for folder in table.expired_folders():
@@ -94,12 +117,13 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Replace the serving tables in a SQL database, logging in with TILLSTONE_DB_USER and TILLSTONE_DB_PASSWORD."""
-    export_serving(Lake(spark, options.lake), Database(spark, options.url, _login(), options.connections))
+    database = Database(spark, options.url, _login(), options.connections)
+    export_serving(Lake(spark, options.lake), database, in_place=options.in_place)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in the lake's folders landing/<input>."""
-    streams = Streams(Lake(spark, options.lake), Extracts(spark, options.extracts), options.run_date)
+    streams = Streams(Lake(spark, options.lake), _extracts(spark, options), options.run_date)
     writer = getattr(streams, options.job)()
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -125,9 +149,13 @@ def _list_queries() -> None:
             print(f"  {name:<31}{query.__doc__.splitlines()[0]}")
 
 
+def _extracts(spark: SparkSession, options: Namespace) -> Extracts:
+    return Extracts(spark, options.extracts, Lake(spark, options.lake))
+
+
 def _control(spark: SparkSession, options: Namespace) -> list[Setting]:
     if not options.control:
-        return read_settings(Extracts(spark, options.extracts).ingest_control())
+        return read_settings(_extracts(spark, options).ingest_control())
     url, table = options.control
     return read_settings(Database(spark, url, _login()).read(table))
 
@@ -168,6 +196,16 @@ def _parser() -> ArgumentParser:
     updating = command("update", _update, "extracts", "lake")
     updating.add_argument("--new-catalogue", action="store_true", help="also reload the products, as now delivered")
 
+    building = command("gold", _gold, "lake")
+    building.add_argument("--format", default=Lake.file_format, help="of those folders and of Gold")
+    for table in SOURCE_TABLES:
+        building.add_argument(f"--{table.replace('_', '-')}", metavar="FOLDER", help="in place of the lake's own table")
+
+    deleting = command("delete", _delete, "lake")
+    for table in VERSIONED_TABLES:
+        deleting.add_argument(f"--{table.replace('_', '-')}", metavar="PARQUET", help=f"has the column {KEYS[table]}")
+
+    command("share", _share, "lake")
     command("history", _history, "extracts", "lake")
 
     backfilling = command("backfill", _backfill, "lake")
@@ -181,6 +219,7 @@ def _parser() -> ArgumentParser:
     exporting = command("export", _export, "lake")
     exporting.add_argument("--url", required=True, help="the JDBC URL of the database")
     exporting.add_argument("--connections", type=int, default=Database.max_connections, help="writers per table")
+    exporting.add_argument("--in-place", action="store_true", help="keep the existing tables, and replace their rows")
 
     streaming = command("stream", _stream, "extracts", "lake")
     streaming.add_argument("job", choices=STREAM_NAMES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.concurrency import side_by_side
 from tillstone.operators.joins import join_on_id
-from tillstone.sources.scratch import materialize, materialize_measured
+from tillstone.sources.scratch import materialize, materialize_measured, scratch_folder
 
 # Planning time grows with the length of a lineage, and so does the work that is redone when an executor is lost.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -20,9 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al. (2014) alternate until every component is a star; a chain of n nodes takes about log n iterations.
     """
     links = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    links = materialize(links.distinct())
+    folder = scratch_folder(edges.sparkSession, "links")
+    links = materialize(links.distinct(), folder)
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, folder = folder, scratch_folder(edges.sparkSession, "links")
+        links = materialize(_small_star(_large_star(links)), folder)
+        previous.remove()
     return links.withColumnRenamed("other", "component")
 
 

@@ -53,6 +53,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "anti")
 
 
-def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add `flag`: true where `parent` has the row's id, null elsewhere. Repeated ids in `parent` add no rows."""
-    return join_on_id(rows, parent.select(key).distinct().selectExpr(key, f"true AS {flag}"), key, "left")
+def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, spread_by: str | None = None) -> DataFrame:
+    """Add `flag`: true where `parent` has the row's id, null elsewhere. Repeated ids in `parent` add no rows.
+
+    Rows without an id match nothing, but would all be shuffled to one task. They go by a hash of `spread_by` instead.
+    """
+    known = parent.select(key).distinct().selectExpr(f"{key} AS _probe", f"true AS {flag}")
+    probing = rows.withColumn("_probe", F.coalesce(key, F.xxhash64(spread_by or key)))
+    flagged = join_on_id(probing, known, "_probe", "left")
+    return flagged.withColumn(flag, F.when(F.col(key).isNotNull(), F.col(flag))).drop("_probe")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,10 +124,14 @@ class RuleSet:
         """The rows that pass the checks, duplicates being settled already."""
         return self._looked_up(survivors).where(self._passes()).selectExpr(*survivors.columns)
 
-    def assess(self, rows: DataFrame) -> DataFrame:
-        """Every row with its verdict in the columns `SURVIVES`, `ACCEPTED` and `REASONS`."""
-        marked = mark_survivors(rows, self.survivor) if self.survivor else rows.withColumn(SURVIVES, F.lit(True))
-        return self.assess_marked(marked)
+    def assess(self, rows: DataFrame, hot_keys: Sequence[Any] | None = None) -> DataFrame:
+        """Every row with its verdict in the columns `SURVIVES`, `ACCEPTED` and `REASONS`.
+
+        Passing the `hot_keys`, if they are known, spares a scan.
+        """
+        if self.survivor:
+            return self.assess_marked(mark_survivors(rows, self.survivor, hot_keys))
+        return self.assess_marked(rows.withColumn(SURVIVES, F.lit(True)))
 
     def assess_marked(self, marked: DataFrame) -> DataFrame:
         """`assess` for rows that already have the column `SURVIVES`."""
@@ -152,8 +158,9 @@ class RuleSet:
         return [check.lookup for check in self.checks if check.lookup]
 
     def _looked_up(self, rows: DataFrame) -> DataFrame:
+        own_id = self.key if self.key in rows.columns else None
         for lookup in self._lookups:
-            rows = flag_known(rows, lookup.parent, lookup.column, lookup.flag)
+            rows = flag_known(rows, lookup.parent, lookup.column, lookup.flag, own_id)
         return rows
 
     def _passes(self) -> Column:

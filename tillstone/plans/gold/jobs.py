@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillstone.concurrency import for_each
-from tillstone.operators.frames import row_counts, stack
+from tillstone.operators.frames import row_counts, select_any_spelling, stack
 from tillstone.plans.gold import star
 from tillstone.plans.gold.star import GOLD_TABLES
-from tillstone.plans.silver.jobs import silver_at, silver_versions
+from tillstone.plans.silver.jobs import BY_ORDER_MONTH, silver_at, silver_versions
+from tillstone.schemas import SILVER
 from tillstone.settings import stores_by_month
 from tillstone.sources.lake import Lake, TableSource
 
@@ -38,21 +39,15 @@ def write_gold(
     """
     by_month = name == "fact_sales" and (by_month or stores_by_month(lake.spark))
     table = lake.table("gold", name)
-    partition_by = [ORDER_MONTH] if by_month else table.version().partition_by
-    if partition_by:
-        rows = split_by_month(rows)
-    elif name == "sales_daily":
-        rows = rows.orderBy("order_date")
-    schema = "grow" if name in GROWING_TABLES or by_month else "keep"
-    table.overwrite(rows, partition_by=partition_by, schema=schema, properties={BUILT_FROM: built_from})
+    table.overwrite(
+        rows.orderBy("order_date") if name == "sales_daily" else rows,
+        split=BY_ORDER_MONTH if by_month else table.version().split,
+        schema="grow" if name in GROWING_TABLES else "keep",
+        properties={BUILT_FROM: built_from},
+    )
     return table.read()
 
 
-def split_by_month(facts: DataFrame) -> DataFrame:
-    """Add the order month and gather the rows into evenly sized files: small months join up, and large ones split."""
-    return facts.withColumn(ORDER_MONTH, star.order_month()).hint("rebalance", ORDER_MONTH)
-
-
 def store_gold(lake: Lake, gold: TableSource, built_from: Mapping[str, int] | None = None) -> TableSource:
     """Replace all six tables and return the stored layer. The star join runs once: the summaries read its output."""
 
@@ -67,10 +62,21 @@ def store_gold(lake: Lake, gold: TableSource, built_from: Mapping[str, int] | No
     return stored.__getitem__
 
 
-def run_gold_job(lake: Lake) -> TableSource:
-    """Rebuild Gold from the lake's stored Silver tables, and report the stored row counts as `gold_build`."""
-    versions = silver_versions(lake)
-    gold = store_gold(lake, star.gold_layer(silver_at(lake, versions)), versions)
+def run_gold_job(lake: Lake, silver_paths: Mapping[str, str] | None = None) -> TableSource:
+    """Rebuild Gold from stored Silver, and report the stored row counts as `gold_build`.
+
+    silver_paths: Silver tables that another tool keeps, by name. They are plain folders in the lake's format, whose
+        columns are found by name, and are only read. Gold that rests on them is rebuilt, not updated from batches.
+    """
+    versions, silver_paths = silver_versions(lake), silver_paths or {}
+
+    def silver(table: str) -> DataFrame:
+        if table not in silver_paths:
+            return silver_at(lake, versions)(table)
+        rows = lake.spark.read.load(silver_paths[table], lake.file_format)
+        return select_any_spelling(rows, SILVER[table].names, silver_paths[table]).to(SILVER[table])
+
+    gold = store_gold(lake, star.gold_layer(silver), None if silver_paths else versions)
     lake.report("gold_build", dict(row_counts({name: gold(name) for name in GOLD_TABLES}).collect()))
     return gold
 

@@ -89,7 +89,8 @@ def sales_daily(facts: DataFrame) -> DataFrame:
 
 def customer_360(customer_dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """Every row of the customer dimension with lifetime totals, which are zero for customers who never bought."""
-    profiles = join_on_id(customer_dimension, sales_totals(facts, "customer_id"), "customer_id", "left")
+    # Neither side has a hot key, so a plain join may reuse the partitioning that they come with.
+    profiles = customer_dimension.join(sales_totals(facts, "customer_id"), "customer_id", "left")
     return profiles.selectExpr(
         "customer_id",
         "customer_name",

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import side_by_side
-from tillstone.operators.joins import join_on_id
+from tillstone.operators.frames import union_all
+from tillstone.operators.joins import join_on_id, without_keys
 from tillstone.operators.rules import REASON, RuleSet, accepted, present, quarantined
 from tillstone.operators.survivors import SURVIVES, SurvivorRule, keep_survivors, mark_survivors
 from tillstone.plans.silver.layer import Silver
@@ -29,6 +30,10 @@ from tillstone.sources.table import Table, Version
 BATCH_NO = "batch_no"
 LAST_BATCH = "last_batch_no"
 
+# Batches are numbered anew after each full load, so whatever is noted about them names the load that it followed.
+_SILVER_BASE = "silver_base"
+_LATER_PRODUCTS = ("progress", "later_product_ids")
+
 
 def after(version: Version) -> Column:
     """Whether a row's batch came after all the batches that the given version of a table has seen."""
@@ -47,14 +52,13 @@ class BatchLoader:
 
     A row without a key, or one that fails a check of its table, changes nothing. It is appended to the quarantine table
     `incoming_<table>` once, with its first reason. Orders are checked against the stored customers and `run_date`, so
-    load customers first. Lines are checked against the full extract of products, and with `new_catalogue` against the
-    incoming one too.
+    load customers first. Lines are checked against the full extract of products, and against the catalogues that
+    `note_catalogue` was given since the lines were last loaded in full.
     """
 
     lake: Lake
     extracts: Extracts
     run_date: date
-    new_catalogue: bool = False
 
     def apply_each(self, table: str) -> DataFrame:
         """Apply the pending batches in order, each as a version of its own, and return the table."""
@@ -72,9 +76,22 @@ class BatchLoader:
 
         side_by_side(self.lake.spark, customers_then_orders, lambda: self.catch_up("order_details"))
 
+    def note_catalogue(self, products: DataFrame) -> None:
+        """Keep the ids of a later catalogue in the lake, so that this and all further runs accept lines for them."""
+        ids = union_all([products.select("product_id"), *self._later_product_ids()]).distinct()
+        self.lake.table(*_LATER_PRODUCTS).overwrite(ids, properties={_SILVER_BASE: self._base_of_lines()})
+
+    def _later_product_ids(self) -> list[DataFrame]:
+        noted = self.lake.table(*_LATER_PRODUCTS)
+        return [noted.read()] if noted.version().properties.get(_SILVER_BASE) == self._base_of_lines() else []
+
+    def _base_of_lines(self) -> int:
+        return self.lake.table("silver", "order_details").version().base
+
     def _delivered(self, table: str) -> DataFrame:
+        """What the lookups need of a full extract."""
         rows = self.extracts.bronze(table)
-        return rows.unionByName(self.extracts.incoming(table)) if self.new_catalogue and table == "products" else rows
+        return union_all([rows.select("product_id"), *self._later_product_ids()]) if table == "products" else rows
 
     def _pending(self, table: str) -> DataFrame:
         return self.extracts.incoming(table).where(after(self.lake.table("silver", table).version()))
@@ -140,6 +157,12 @@ class _Batch:
         return join_on_id(rows, join_on_id(stored, batch.select(key).distinct(), key, "semi"), key, "left")
 
     def _set_aside(self, rejects: DataFrame) -> None:
-        current = self.quarantine.version()
-        if current.properties.get(LAST_BATCH, self.last - 1) < self.last:
-            self.quarantine.append(rejects.where(after(current)), properties={LAST_BATCH: self.last})
+        current, base = self.quarantine.version(), self.target.version().base
+        if current.properties.get(_SILVER_BASE) == base:
+            if current.properties[LAST_BATCH] >= self.last:
+                return
+            rejects = rejects.where(after(current))
+        elif current.number:
+            # Batches that are applied again after a full load bring rejects that are stored already.
+            rejects = without_keys(rejects, self.quarantine.read().distinct())
+        self.quarantine.append(rejects, properties={LAST_BATCH: self.last, _SILVER_BASE: base})

@@ -6,23 +6,27 @@ an update that is repeated finds nothing to do.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.concurrency import side_by_side
 from tillstone.operators.frames import stack, union_all
-from tillstone.operators.joins import join_on_id, with_keys
+from tillstone.operators.joins import join_on_id, with_keys, without_keys
 from tillstone.plans.gold import star
-from tillstone.plans.gold.jobs import BUILT_FROM, ORDER_MONTH, split_by_month, write_gold
+from tillstone.plans.gold.jobs import BUILT_FROM, ORDER_MONTH, write_gold
 from tillstone.plans.incremental.batches import after, with_batch_no
 from tillstone.plans.incremental.replay import RELEASES
-from tillstone.plans.silver.jobs import silver_versions
+from tillstone.plans.silver.jobs import BY_ORDER_MONTH, silver_versions
 from tillstone.schemas import KEYS
 from tillstone.sources.lake import Lake
-from tillstone.sources.scratch import materialize
+from tillstone.sources.location import Location
+from tillstone.sources.scratch import materialize, scratch_folder
 
 
 class RebuildNeeded(RuntimeError):
@@ -76,43 +80,89 @@ class SilverChanges:
         return gains.where("gain != 0").select("product_id")
 
     def affected_orders(self) -> DataFrame:
-        """`order_id` of the orders that changed, gained lines, hold a relisted product, or whose customer moved."""
-        former_homes = self.before("customers").selectExpr("customer_id", "region_id AS former_region")
-        moved = join_on_id(self.written("customers"), former_homes, "customer_id").where("region_id != former_region")
-        of_moved = join_on_id(self.now("orders"), moved.select("customer_id"), "customer_id", "semi")
-        causes = [self.written("orders"), self.written("order_details"), of_moved]
+        """`order_id` of the orders that changed, gained lines, hold a relisted product, or whose customer moved.
+
+        `moves_totals` is false where the only cause is a move between two regions that are listed equally often.
+        """
+        of_moved = join_on_id(self.now("orders"), self._moved_customers(), "customer_id")
+        causes = [self.written("orders"), self.written("order_details")]
         if self.touch("products"):
             causes.append(join_on_id(self.now("order_details"), self.relisted_products(), "product_id", "semi"))
-        return union_all(rows.select("order_id") for rows in causes).distinct()
+        certain = union_all(rows.selectExpr("order_id", "true AS moves_totals") for rows in causes)
+        affected = certain.unionByName(of_moved.select(*certain.columns))
+        return affected.groupBy("order_id").agg(F.expr("any(moves_totals) AS moves_totals"))
 
-    def affected_values(self, column: str) -> DataFrame:
-        """The values that a column of the affected orders had before or has now, with repeats."""
+    def values_of(self, orders: DataFrame, column: str) -> DataFrame:
+        """The values that a column of some orders had before or has now, with repeats."""
         headers = union_all(state("orders").select("order_id", column) for state in (self.before, self.now))
-        return join_on_id(headers, self.affected_orders(), "order_id", "semi").select(column)
+        return join_on_id(headers, orders, "order_id", "semi").select(column)
 
+    def _moved_customers(self) -> DataFrame:
+        former_homes = self.before("customers").selectExpr("customer_id", "region_id AS former_region")
+        moved = join_on_id(self.written("customers"), former_homes, "customer_id").where("region_id != former_region")
+        homes = moved.selectExpr("customer_id", "stack(2, region_id, 1, former_region, -1) AS (region_id, sign)")
+        listed = join_on_id(homes, self.now("regions").selectExpr("region_id", "1 AS listings"), "region_id", "left")
+        return listed.groupBy("customer_id").agg(F.expr("sum(sign * nvl(listings, 0)) != 0 AS moves_totals"))
 
-def merge_fact_sales(lake: Lake) -> DataFrame:
+
+class UpdateSpace:
+    """The scratch folder of one update. Tables that lack the same changes share one list of the affected orders."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self._known: list[tuple[SilverChanges, DataFrame]] = []
+
+    @classmethod
+    @contextmanager
+    def open(cls, lake: Lake, shared: UpdateSpace | None = None) -> Iterator[UpdateSpace]:
+        """The `shared` space if there is one, or else one that is released at the end of the block."""
+        if shared:
+            yield shared
+        else:
+            with scratch_folder(lake.spark, "update") as folder:
+                yield cls(folder)
+
+    def affected_orders(self, changes: SilverChanges) -> DataFrame:
+        for known, orders in self._known:
+            if known == changes:
+                return orders
+        orders = materialize(changes.affected_orders(), self.folder)
+        self._known.append((changes, orders))
+        return orders
+
+
+def update_gold(lake: Lake) -> None:
+    """Bring all Gold tables level with Silver. The summaries follow the facts."""
+    with UpdateSpace.open(lake) as space:
+        dimensions = (partial(merge_dim_customer, lake, space), partial(republish_dim_product, lake))
+        side_by_side(lake.spark, partial(merge_fact_sales, lake, space), *dimensions)
+        side_by_side(lake.spark, partial(restate_sales_daily, lake, space), partial(merge_customer_360, lake, space))
+
+
+def merge_fact_sales(lake: Lake, space: UpdateSpace | None = None) -> DataFrame:
     """Recompute the facts of the affected orders, replace them in the stored table, and return it."""
     table = lake.table("gold", "fact_sales")
     if changes := SilverChanges.unseen_by(lake, "fact_sales", silver_versions(lake)):
-        affected = materialize(changes.affected_orders())
-        facts = star.fact_sales(
-            join_on_id(changes.now("order_details"), affected, "order_id", "semi"),
-            join_on_id(changes.now("orders"), affected, "order_id", "semi"),
-            *map(changes.now, ("products", "customers", "regions")),
-        )
-        arranged = split_by_month(facts) if table.version().partition_by else facts
-        table.merge(arranged, replacing=affected, properties={BUILT_FROM: changes.until})
+        with UpdateSpace.open(lake, space) as space:
+            affected = space.affected_orders(changes).select("order_id")
+            facts = star.fact_sales(
+                join_on_id(changes.now("order_details"), affected, "order_id", "semi"),
+                join_on_id(changes.now("orders"), affected, "order_id", "semi"),
+                *map(changes.now, ("products", "customers", "regions")),
+            )
+            table.merge(facts, replacing=affected, properties={BUILT_FROM: changes.until})
     return table.read()
 
 
-def merge_dim_customer(lake: Lake) -> DataFrame:
+def merge_dim_customer(lake: Lake, space: UpdateSpace | None = None) -> DataFrame:
     """Replace the dimension rows of the customers that changed, and return the table."""
     table = lake.table("gold", "dim_customer")
-    if changes := SilverChanges.unseen_by(lake, "dim_customer", silver_versions(lake)):
-        changed = materialize(changes.written("customers"))
-        rows = star.dim_customer(changed, changes.now("regions"))
-        table.merge(rows, replacing=changed.select("customer_id"), properties={BUILT_FROM: changes.until})
+    changes = SilverChanges.unseen_by(lake, "dim_customer", silver_versions(lake))
+    if changes.touch("customers"):
+        with UpdateSpace.open(lake, space) as space:
+            changed = materialize(changes.written("customers"), space.folder)
+            rows = star.dim_customer(changed, changes.now("regions"))
+            table.merge(rows, replacing=changed.select("customer_id"), properties={BUILT_FROM: changes.until})
     return table.read()
 
 
@@ -124,33 +174,39 @@ def republish_dim_product(lake: Lake) -> DataFrame:
     return lake.table("gold", "dim_product").read()
 
 
-def merge_customer_360(lake: Lake) -> DataFrame:
+def merge_customer_360(lake: Lake, space: UpdateSpace | None = None) -> DataFrame:
     """Bring the profiles level with the stored facts, and return the table.
 
     Only changed customers and the owners of affected orders, former owners included, are recomputed.
     """
     table = lake.table("gold", "customer_360")
     if changes := SilverChanges.unseen_by(lake, "customer_360", _built_from(lake, "fact_sales")):
-        changed = changes.written("customers").select("customer_id")
-        affected = materialize(changed.unionByName(changes.affected_values("customer_id")).dropna().distinct())
-        customers = join_on_id(changes.now("customers"), affected, "customer_id", "semi")
-        facts = join_on_id(lake.table("gold", "fact_sales").read(), affected, "customer_id", "semi")
-        profiles = star.customer_360(star.dim_customer(customers, changes.now("regions")), facts)
-        table.merge(profiles, replacing=affected, properties={BUILT_FROM: changes.until})
+        with UpdateSpace.open(lake, space) as space:
+            owners = changes.values_of(space.affected_orders(changes), "customer_id")
+            changed = changes.written("customers").select("customer_id")
+            affected = materialize(changed.unionByName(owners).dropna().distinct(), space.folder)
+            customers = join_on_id(changes.now("customers"), affected, "customer_id", "semi")
+            facts = join_on_id(lake.table("gold", "fact_sales").read(), affected, "customer_id", "semi")
+            profiles = star.customer_360(star.dim_customer(customers, changes.now("regions")), facts)
+            table.merge(profiles, replacing=affected, properties={BUILT_FROM: changes.until})
     return table.read()
 
 
-def restate_sales_daily(lake: Lake) -> DataFrame:
-    """Bring daily sales level with the stored facts, recomputing only the dates of affected orders.
+def restate_sales_daily(lake: Lake, space: UpdateSpace | None = None) -> DataFrame:
+    """Bring daily sales level with the stored facts, recomputing only the dates whose totals can have moved.
 
-    Returns the old and new figures of the dates that moved. A date left without facts is deleted, and shows zeros.
+    Returns the old and new figures of the dates that did. A date left without facts is deleted, and shows zeros. The
+    table stays in date order, and the report `sales_daily_restatement` counts the dates recomputed.
     """
     table = lake.table("gold", "sales_daily")
     old = table.read()
     if changes := SilverChanges.unseen_by(lake, "sales_daily", _built_from(lake, "fact_sales")):
-        dates = materialize(changes.affected_values("order_date").distinct())
-        days = star.sales_daily(with_keys(lake.table("gold", "fact_sales").read(), dates))
-        table.merge(days, replacing=dates, properties={BUILT_FROM: changes.until})
+        with UpdateSpace.open(lake, space) as space:
+            orders = space.affected_orders(changes).where("moves_totals")
+            dates = materialize(changes.values_of(orders, "order_date").distinct(), space.folder)
+            days = star.sales_daily(with_keys(lake.table("gold", "fact_sales").read(), dates))
+            write_gold(lake, "sales_daily", without_keys(old, dates).unionByName(days), changes.until)
+            lake.report("sales_daily_restatement", {"recomputed_dates": dates.count()})
     figures = ("sales", "orders", "quantity")
     sides = [
         f"sum(if(side = '{side}', total_{name}, 0)) AS {side}_{name}" for name in figures for side in ("old", "new")
@@ -188,10 +244,9 @@ def backfill_fact_sales(lake: Lake, first_month: date, last_month: date) -> Data
     facts = star.fact_sales(
         silver("order_details"), silver("orders").where(in_range), *map(silver, ("products", "customers", "regions"))
     )
-    if table.version().partition_by:
-        table.replace_where(F.col(ORDER_MONTH).between(first_month.replace(day=1), last_month), split_by_month(facts))
-    else:
-        table.replace_where(in_range, facts)
+    numbers = range(first_month.year * 12 + first_month.month - 1, last_month.year * 12 + last_month.month)
+    parts = {BY_ORDER_MONTH.part(date(number // 12, number % 12 + 1, 1)) for number in numbers}
+    table.replace_where(in_range, facts, parts=parts)
     months = table.read().groupBy(star.order_month().alias(ORDER_MONTH), in_range.eqNullSafe(True).alias("replaced"))
     return months.agg(F.expr("count(*) AS row_count"), F.expr("sum(sales_amount) AS total_sales"))
 

@@ -13,7 +13,7 @@ from tillstone.operators.rules import REASON, REASONS
 from tillstone.plans.silver.rules import order_rules
 from tillstone.schemas import SILVER
 from tillstone.sources.lake import Lake
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize_measured
 
 RELEASED = "Released"
 
@@ -32,17 +32,21 @@ def replay_orders(lake: Lake, run_date: date) -> DataFrame:
     columns, has_id = SILVER["orders"].names, F.col("order_id").isNotNull()
     rules = replace(order_rules(lake.table("silver", "customers").read(), run_date), survivor=None)
     is_replayed = has_id & F.col(REASON).isin(rules.reasons())
-    rechecked = materialize(
+    rechecked, found = materialize_measured(
         rules.assess(quarantine.read().where(is_replayed)).selectExpr(
             *columns, f"{REASON} AS old_reason", f"coalesce(get({REASONS}, 0), '{RELEASED}') AS outcome"
-        )
-    )
-    released = rechecked.where(f"outcome = '{RELEASED}'").selectExpr(*columns)
-    already_stored = join_on_id(orders.read().select("order_id"), released, "order_id", "semi")
-    orders.append(
-        join_on_id(released, already_stored, "order_id", "anti"),
-        properties={RELEASES: orders.version().properties.get(RELEASES, 0) + 1},
+        ),
+        released=f"count_if(outcome = '{RELEASED}')",
+        changed="count_if(outcome != old_reason)",
     )
-    remaining = rechecked.where(f"outcome != '{RELEASED}'").selectExpr(*columns, f"outcome AS {REASON}")
-    quarantine.replace_where(is_replayed, remaining)
+    if found["released"]:
+        released = rechecked.where(f"outcome = '{RELEASED}'").selectExpr(*columns)
+        already_stored = join_on_id(orders.read().select("order_id"), released, "order_id", "semi")
+        orders.append(
+            join_on_id(released, already_stored, "order_id", "anti"),
+            properties={RELEASES: orders.version().properties.get(RELEASES, 0) + 1},
+        )
+    if found["changed"]:
+        remaining = rechecked.where(f"outcome != '{RELEASED}'").selectExpr(*columns, f"outcome AS {REASON}")
+        quarantine.replace_where(is_replayed, remaining)
     return rechecked.selectExpr("order_id", "customer_id", "order_date", "old_reason", "outcome")

@@ -14,9 +14,6 @@ from tillstone.sources.lake import folder_name
 
 LoadKind = Literal["full", "incremental", "stream"]
 
-# The control table is configuration that people maintain. One this long is a wrong input, and fails the job.
-MAX_SETTINGS = 10_000
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -46,10 +43,7 @@ class Setting:
 def read_settings(control: DataFrame) -> list[Setting]:
     """The distinct settings, in a fixed order. `control` may come from the extracts or from a database."""
     declared = select_any_spelling(control, INGEST_CONTROL.names, "the control table")
-    rows = declared.distinct().limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"the control table has more than {MAX_SETTINGS} different settings")
-    return sorted((Setting(*row) for row in rows), key=repr)
+    return sorted((Setting(*row) for row in declared.distinct().collect()), key=repr)
 
 
 def chosen(settings: Iterable[Setting], kind: LoadKind) -> list[Setting]:

@@ -8,69 +8,65 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.concurrency import side_by_side
-from tillstone.operators.survivors import top_per_group
-from tillstone.sources.delivered_files import distinct_names, field, layouts, records
-from tillstone.sources.location import Location
-from tillstone.sources.scratch import materialize
+from tillstone.functions.parsing import parse_timestamp
+from tillstone.sources import delivered_files
+from tillstone.sources.delivered_files import field
+from tillstone.sources.large_csv import LargeCsv
 
-# Every Bronze row says where it came from, in these columns with a leading underscore.
-LINEAGE = ("source_object", "delivery_date", "file_id", "line_no")
-
-# A source's commonest plain names become columns. Damaged headers can bring any number of other names, whose values
-# are kept in one map column, so that the table's schema stays bounded and nothing is lost.
-MAX_COLUMNS = 200
-OTHER_COLUMNS = "_other_columns"
-_PLAIN_NAME = r"\A[a-z][a-z0-9_ -]{0,127}\z"
+# Every Bronze row says where it came from, and a malformed one what is wrong, in these columns with a leading
+# underscore. Small files have line numbers, and large ones a path.
+LINEAGE = ("source_object", "delivery_date", "file_id", "line_no", "file")
+DAMAGE = ("raw_line", "problem")
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The files of some sources, sorted once into folders by source and day, so that each load reads only its own."""
+    """The files of some sources: the `layouts` of all, and their records."""
 
-    files: DataFrame
+    layouts: DataFrame
     _records: DataFrame
-    _sources: Sequence[str]
-    _names: dict[str, list[str | None]]
+    _names: dict[str, list[str]]
 
     @classmethod
-    def sort(cls, files: DataFrame, sources: Sequence[str], within: Location | None = None) -> Deliveries:
-        source_no = F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source_object"))
-        wanted = files.where(F.col("source_object").isin(*sources))
-        stored, names = side_by_side(
-            files.sparkSession,
-            lambda: materialize(wanted.withColumn("source_no", source_no), within, ["source_no", "delivery_date"]),
-            lambda: _column_names(wanted),
-        )
-        return cls(stored, records(stored), sources, names)
+    def of(cls, sources: Sequence[str], small: DataFrame, large: LargeCsv | None = None) -> Deliveries:
+        """From `small` files that are held one per row, and `large` ones in storage."""
+        small = small.where(F.col("source_object").isin(*sources))
+        layouts = delivered_files.layouts(small)
+        records = delivered_files.records(small).withColumn("file", F.lit(None).cast("string"))
+        if large:
+            layouts, records = layouts.unionByName(large.layouts()), records.unionByName(large.records())
+        return cls(layouts, records, _column_names(layouts))
 
     def records(self, sources: Sequence[str]) -> DataFrame:
         """The records of these sources, well-formed or not."""
-        return self._records.where(F.col("source_no").isin([self._sources.index(source) + 1 for source in sources]))
+        return self._records.where(F.col("source_object").isin(*sources))
 
     def bronze_columns(self, sources: Sequence[str]) -> list[Column]:
-        """The columns of a Bronze table that holds these sources, to be selected from their records."""
-        names = list(dict.fromkeys(name for source in sources for name in self._names.get(source, [])))
-        own = [name for name in names if name is not None]
-        others = F.lit(None)
-        if None in names:
-            rest = F.array_except(distinct_names(), F.lit(own).cast("array<string>"))
-            others = F.when(F.size(rest) > 0, F.map_from_arrays(rest, F.transform(rest, field)))
-        return [
-            *(field(name).alias(name) for name in own),
-            others.cast("map<string,string>").alias(OTHER_COLUMNS),
-            *(F.expr(f"{column} AS _{column}") for column in LINEAGE),
-        ]
-
-
-def _column_names(files: DataFrame) -> dict[str, list[str | None]]:
-    """Each source's names that become columns, in header order. A None says that it has further names."""
-    named = layouts(files).selectExpr("source_object", "posexplode(layout) AS (place, name)")
-    usage = named.groupBy("source_object", F.when(F.col("name").rlike(_PLAIN_NAME), F.col("name")).alias("name")).agg(
-        F.expr("count(*) AS files"), F.expr("avg(place) AS place")
-    )
-    commonest = top_per_group(usage, ["source_object"], ("files DESC", "name"), MAX_COLUMNS + 1, "rank")
-    names: dict[str, list[str | None]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: (row.place, row.rank)):
-        names.setdefault(row.source_object, []).append(row.name if row.rank <= MAX_COLUMNS else None)
+        """The columns of a Bronze table that holds these sources, to be selected from their records.
+
+        A delivered name that Spark could mistake for another column gains underscores at its end.
+        """
+        taken, columns = {f"_{column}".upper() for column in (*LINEAGE, *DAMAGE)}, []
+        for name in dict.fromkeys(name for source in sources for name in self._names.get(source, [])):
+            stored = name
+            while stored.upper() in taken:
+                stored += "_"
+            taken.add(stored.upper())
+            columns.append(field(name).alias(stored))
+        return [*columns, *(F.expr(f"{column} AS _{column}") for column in LINEAGE)]
+
+
+def with_change_time(records: DataFrame, watermark_column: str, name: str) -> DataFrame:
+    """Add the time in a record's watermark column, in microseconds since 1970; null if it is missing or unreadable."""
+    as_text = records.withColumn(name, field(F.lit(watermark_column.strip(" ").lower() or None).cast("string")))
+    return as_text.withColumn(name, F.unix_micros(parse_timestamp(name)))
+
+
+def _column_names(layouts: DataFrame) -> dict[str, list[str]]:
+    """All names in each source's headers, in header order. They are the table's schema, however many files use them."""
+    named = layouts.selectExpr("source_object", "posexplode(layout) AS (place, name)")
+    usage = named.groupBy("source_object", "name").agg(F.expr("avg(place) AS place"))
+    names: dict[str, list[str]] = {}
+    for row in sorted(usage.collect(), key=lambda row: (row.place, row.name)):
+        names.setdefault(row.source_object, []).append(row.name)
     return names

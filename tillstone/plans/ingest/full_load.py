@@ -4,43 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import for_each
 from tillstone.operators.frames import literal_table, union_all
 from tillstone.plans.ingest.control import Setting, by_target, chosen, skipped, sources_of
-from tillstone.plans.ingest.deliveries import LINEAGE, Deliveries
+from tillstone.plans.ingest.deliveries import DAMAGE, LINEAGE, Deliveries, with_change_time
+from tillstone.plans.ingest.incremental_load import Feed, feeds_of
+from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import Lake
+from tillstone.sources.large_csv import LargeCsv
 
 _FIGURES = ("file_count", "loaded_rows", "malformed_rows")
 
 
-def run_full_load(lake: Lake, settings: Sequence[Setting], files: DataFrame) -> DataFrame:
+def run_full_load(
+    lake: Lake, settings: Sequence[Setting], files: DataFrame, large: LargeCsv | None = None
+) -> DataFrame:
     """Overwrite the target of every active CSV source whose load type is 'Full'. Values stay text.
 
-    Malformed records go to the same path in the layer `malformed`, and the settings that were passed over to the
-    report `ingest_full_load`. Returns, per `source_object` and `target_path`, its `file_count` and the `loaded_rows`
-    and `malformed_rows` found in the stored tables.
+    A source may come as small `files`, as `large` ones that many tasks read, or both. Malformed records go to the same
+    path in the layer `malformed`, and the settings that were passed over to the report `ingest_full_load`. Returns,
+    per `source_object` and `target_path`, its `file_count` and the `loaded_rows` and `malformed_rows` found in the
+    stored tables.
     """
     loaded = chosen(settings, "full")
-    targets = by_target(loaded)
-    deliveries = Deliveries.sort(files, sources_of(loaded))
-    for_each(lake.spark, targets, lambda target: _load_target(lake, target, sources_of(targets[target]), deliveries))
+    targets, feeds = by_target(loaded), feeds_of(settings)
+    deliveries = Deliveries.of(sources_of(loaded), files, large)
+    for_each(lake.spark, targets, lambda path: _load_target(lake, path, sources_of(targets[path]), deliveries, feeds))
     lake.report("ingest_full_load", {"targets": list(targets), "skipped": skipped(settings, "full")})
-    return _stored_counts(lake, targets, deliveries.files)
+    return _stored_counts(lake, targets, deliveries.layouts)
 
 
-def _load_target(lake: Lake, target: str, sources: Sequence[str], deliveries: Deliveries) -> None:
+def load_extracts(lake: Lake, settings: Sequence[Setting], extracts: Extracts) -> DataFrame:
+    """`run_full_load` on all that a folder of extracts holds for the sources."""
+    large = extracts.large_files(sources_of(chosen(settings, "full")))
+    return run_full_load(lake, settings, extracts.source_files(), large)
+
+
+def _load_target(lake: Lake, target: str, sources: Sequence[str], deliveries: Deliveries, feeds: list[Feed]) -> None:
+    """The high-water marks are published with the rows, so that an incremental load carries on from here."""
+    times = {f"changed_at_{number}": feed for number, feed in enumerate(feeds) if feed.source in sources}
+    records, latest, measures = deliveries.records(sources), Observation(), [F.expr("count(*) AS records")]
+    for name, feed in times.items():
+        records = with_change_time(records, feed.watermark, name)
+        counts = F.col("problem").isNull() & (F.col("source_object") == feed.source)
+        measures.append(F.max(F.when(counts, F.col(name))).alias(name))
     damage = [F.expr("if(problem IS NULL, NULL, raw_line) AS _raw_line"), F.expr("problem AS _problem")]
-    rows = deliveries.records(sources).select(*deliveries.bronze_columns(sources), *damage)
+    rows = records.observe(latest, *measures).select(*deliveries.bronze_columns(sources), *damage)
     lake.table("bronze", target).overwrite_routed(
         rows,
         lake.table("malformed", target),
         "_problem",
         columns=rows.columns[: -len(damage)],
-        reject_columns=[f"_{column}" for column in (*LINEAGE, "raw_line", "problem")],
+        reject_columns=[f"_{column}" for column in (*LINEAGE, *DAMAGE)],
         schema="replace",
+        properties=lambda: {feed.mark: latest.get[name] for name, feed in times.items()},
     )
 
 

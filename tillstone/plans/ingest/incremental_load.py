@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import for_each
-from tillstone.functions.parsing import parse_timestamp
 from tillstone.operators.frames import literal_table
 from tillstone.plans.ingest.control import Setting, by_target, chosen, skipped, sources_of
-from tillstone.plans.ingest.deliveries import Deliveries
-from tillstone.sources.delivered_files import field
+from tillstone.plans.ingest.deliveries import Deliveries, with_change_time
 from tillstone.sources.lake import Lake
+from tillstone.sources.scratch import materialize, scratch_folder
 from tillstone.sources.table import Table
 
 _LOG_SCHEMA = """
@@ -26,71 +24,94 @@ _LOG_SCHEMA = """
 """
 
 
-class Increment(NamedTuple):
-    """What one run did. The mark is in microseconds since 1970, and None until a record has been appended."""
+class Feed(NamedTuple):
+    """A source and its watermark column. A Bronze table keeps the mark and the log of each of its feeds."""
 
-    appended_rows: int
-    skipped_rows: int
-    high_water_mark: int | None
+    source: str
+    watermark: str
+
+    @property
+    def mark(self) -> str:
+        return f"high_water_mark {json.dumps(self)}"
+
+    @property
+    def log(self) -> str:
+        return f"days {json.dumps(self)}"
+
+
+class Day(NamedTuple):
+    """What became of one day's records. The mark is in microseconds since 1970, and `files` a checksum of their ids."""
+
+    appended_rows: int = 0
+    skipped_rows: int = 0
+    high_water_mark: int | None = None
+    files: int | None = None
+
+
+def feeds_of(settings: Sequence[Setting]) -> list[Feed]:
+    return sorted({Feed(one.source_object, one.watermark_column) for one in chosen(settings, "incremental")})
 
 
 def run_incremental_load(lake: Lake, settings: Sequence[Setting], files: DataFrame) -> DataFrame:
     """Load each delivery day of every active CSV source that has a watermark column, oldest day first.
 
-    Returns the lake's log of all such runs, with one row per source, watermark column and day.
+    Only the texts of days with new files are read, and with no such day nothing is written. Returns the lake's log,
+    with one row per source, watermark column and day. A source that feeds several targets is logged for the first.
     """
     loaded = chosen(settings, "incremental")
     targets = by_target(loaded)
-    deliveries = Deliveries.sort(files, sources_of(loaded))
-    days = _delivery_days(deliveries.files)
-
-    def load_target(target: str) -> list[tuple]:
-        runs = []
-        for source, watermark in sorted({(s.source_object, s.watermark_column) for s in targets[target]}):
-            timed = _with_change_time(deliveries.records([source]).where("problem IS NULL"), watermark)
-            columns = deliveries.bronze_columns([source])
-            mark_name = f"high_water_mark {json.dumps([source, watermark])}"
-            for day in days.get(source, []):
-                delivered = timed.where(f"delivery_date = DATE '{day}'")
-                increment = append_after_mark(lake.table("bronze", target), mark_name, delivered, columns)
-                runs.append((source, watermark, day, *increment))
-        return runs
-
-    # A source that feeds several targets is logged once.
-    runs = dict.fromkeys(chain.from_iterable(for_each(lake.spark, targets, load_target).values()))
-    log = lake.table("audit", "ingest_incremental_load")
-    entries = literal_table(lake.spark, runs, _LOG_SCHEMA)
-    log.append(entries.withColumn("high_water_mark", F.timestamp_micros("high_water_mark")))
-    lake.report("ingest_incremental_load", {"runs": len(runs), "skipped": skipped(settings, "incremental")})
-    return log.read()
+    delivered = _files_by_day(files.where(F.col("source_object").isin(*sources_of(loaded))))
 
+    def load_target(target: str) -> dict[Feed, dict[str, Day]]:
+        table, feeds = lake.table("bronze", target), feeds_of(targets[target])
+        return {feed: _catch_up(table, feed, files, delivered.get(feed.source, {})) for feed in feeds}
 
-def append_after_mark(target: Table, mark_name: str, records: DataFrame, columns: Sequence[Column]) -> Increment:
-    """Append the records whose `changed_at` is after the mark stored with `target`, and raise the mark.
-
-    The rows and the new mark are published as one version of the table. A stopped run therefore leaves neither, and a
-    repeated run finds nothing to append.
-    """
-    mark = target.version().properties.get(mark_name)
-    is_new = "changed_at IS NOT NULL" if mark is None else f"changed_at > {mark}"
-    measures = ("count(*) AS delivered", f"count_if({is_new}) AS appended", "max(changed_at) AS latest")
-    seen = Observation()
-
-    def new_mark() -> int | None:
-        return seen.get["latest"] if seen.get["appended"] else mark
-
-    new_rows = records.observe(seen, *map(F.expr, measures)).where(is_new).select(*columns)
-    target.append(new_rows, schema="grow", properties=lambda: {mark_name: new_mark()})
-    return Increment(seen.get["appended"], seen.get["delivered"] - seen.get["appended"], new_mark())
-
+    logs = {}
+    for by_feed in for_each(lake.spark, targets, load_target).values():
+        logs = by_feed | logs
+    runs = [(*feed, day, *entry) for feed, log in logs.items() for day, entry in log.items()]
+    lake.report("ingest_incremental_load", {"runs": len(runs), "skipped": skipped(settings, "incremental")})
+    log = literal_table(lake.spark, runs, _LOG_SCHEMA)
+    return log.withColumn("high_water_mark", F.timestamp_micros("high_water_mark"))
 
-def _with_change_time(records: DataFrame, watermark_column: str) -> DataFrame:
-    name = F.lit(watermark_column.strip(" ").lower() or None).cast("string")
-    as_text = records.withColumn("changed_at", field(name))
-    return as_text.withColumn("changed_at", F.unix_micros(parse_timestamp("changed_at")))
 
+def _catch_up(table: Table, feed: Feed, files: DataFrame, delivered: Mapping[str, int]) -> dict[str, Day]:
+    """Append the days whose files are not those in the log, each past the mark of the days before, and return the log.
 
-def _delivery_days(files: DataFrame) -> dict[str, list[date]]:
-    """One entry per configured source and calendar day, however many files there are."""
-    days = files.groupBy("source_object").agg(F.sort_array(F.collect_set("delivery_date")))
-    return dict(days.collect())
+    The rows, the mark and the log are published as one version of the table. A stopped run therefore leaves none of
+    them, and a repeated run finds nothing to append.
+    """
+    notes = table.version().properties
+    mark, log = notes.get(feed.mark), {day: Day(*entry) for day, entry in notes.get(feed.log, {}).items()}
+    pending = sorted(day for day in delivered if log.get(day, Day()).files != delivered[day])
+    if not pending:
+        return log
+    is_pending = F.col("delivery_date").isin(*map(date.fromisoformat, pending))
+    deliveries = Deliveries.of([feed.source], files.where(is_pending))
+    timed = with_change_time(deliveries.records([feed.source]).where("problem IS NULL"), feed.watermark, "changed_at")
+    bronze_row = F.struct(*deliveries.bronze_columns([feed.source])).alias("row")
+    with scratch_folder(files.sparkSession, "increment") as work:
+        records = materialize(timed.select(F.expr("string(delivery_date) AS day"), "changed_at", bronze_row), work)
+        totals = records.groupBy("day").agg(F.struct(F.count("*"), F.max("changed_at")))
+        totals, marks = {day: (0, None) for day in pending} | dict(totals.collect()), [mark]
+        for day in pending:
+            marks.append(max((time for time in (marks[-1], totals[day][1]) if time is not None), default=None))
+
+        # This table has one row per calendar day.
+        marks_before = literal_table(files.sparkSession, zip(pending, marks), "day string, mark bigint")
+        new = records.join(F.broadcast(marks_before), "day").where("changed_at > coalesce(mark, changed_at - 1)")
+        appended = dict(new.groupBy("day").count().collect())
+        for day, mark in zip(pending, marks[1:]):
+            rows = log.get(day, Day()).appended_rows + appended.get(day, 0)
+            log[day] = Day(rows, max(totals[day][0] - rows, 0), mark, delivered[day])
+        table.append(new.select("row.*"), schema="grow", properties={feed.mark: marks[-1], feed.log: log})
+    return log
+
+
+def _files_by_day(files: DataFrame) -> dict[str, dict[str, int]]:
+    """A checksum of the file ids for each configured source and calendar day. No text is read for it."""
+    days = files.groupBy("source_object", "delivery_date").agg(F.bit_xor(F.xxhash64("file_id")))
+    checksums: dict[str, dict[str, int]] = {}
+    for source, day, checksum in days.collect():
+        checksums.setdefault(source, {})[day.isoformat()] = checksum
+    return checksums

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.plans.ingest.control import read_settings
-from tillstone.plans.ingest.full_load import run_full_load
+from tillstone.plans.ingest.full_load import load_extracts
 from tillstone.plans.ingest.incremental_load import run_incremental_load
 from tillstone.plans.ingest.inspection import header_drift, infer_column_types
 from tillstone.plans.ingest.readers import malformed_records, store_typed_records
@@ -17,7 +17,7 @@ from tillstone.sources.scratch import scratch_lake
 def ingest_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every active source of the control table into its Bronze folder, and count files and records."""
     extracts = Extracts(spark, source_dir)
-    return run_full_load(scratch_lake(spark), read_settings(extracts.ingest_control()), extracts.source_files())
+    return load_extracts(scratch_lake(spark), read_settings(extracts.ingest_control()), extracts)
 
 
 def ingest_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:

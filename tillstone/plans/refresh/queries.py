@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import side_by_side
-from tillstone.operators.frames import literal_table
+from tillstone.operators.frames import literal_table, stack
 from tillstone.plans.gold.jobs import control_totals, run_gold_job
 from tillstone.plans.ingest.bronze import ingested_bronze
 from tillstone.plans.ingest.control import read_settings
-from tillstone.plans.ingest.full_load import run_full_load
+from tillstone.plans.ingest.full_load import load_extracts
+from tillstone.plans.refresh.deletions import delete_records
 from tillstone.plans.refresh.jobs import inventory, refresh, run_steps, silver_steps, transform_steps
 from tillstone.plans.refresh.progress import Progress
 from tillstone.plans.refresh.update import update
 from tillstone.plans.silver.jobs import store_silver, write_quarantine
 from tillstone.plans.silver.layer import Silver
+from tillstone.schemas import VERSIONED_TABLES
 from tillstone.settings import changes_date, run_date
 from tillstone.sources.extracts import Extracts
-from tillstone.sources.scratch import scratch_lake
+from tillstone.sources.lake import Lake
+from tillstone.sources.scratch import scratch_folder, scratch_lake
 
 
 class RunStopped(Exception):
@@ -44,11 +47,28 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return control_totals(lake.layer("gold"))
 
 
+def delete_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An erasure drill: delete every record that the later batches name, and count each table before and after.
+
+    This run made the lake itself, so it also removes the earlier versions, and no copy of a deleted row is left.
+    """
+    folder, extracts = scratch_folder(spark, "lake"), Extracts(spark, source_dir)
+    lake = Lake(spark, folder.uri, shared_layers=())
+    refresh(lake, extracts.bronze, run_date(spark))
+    before = literal_table(spark, inventory(lake).collect(), "layer string, table_name string, rows_before bigint")
+    for outdated in delete_records(lake, {table: extracts.incoming(table) for table in VERSIONED_TABLES}):
+        folder.remove_inside(outdated)
+    keys = ["layer", "table_name"]
+    sales = stack({layer: control_totals(lake.layer(layer)) for layer in ("gold", "serving")}, "layer")
+    after = inventory(lake).join(sales.drop("row_count"), keys, "left")
+    return before.join(after.selectExpr(*keys, "row_count AS rows_after", "total_sales AS sales_after"), keys)
+
+
 def delivered_files_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the delivered files as the control table says, clean them, and count the Silver and quarantine rows."""
     lake, extracts, day = scratch_lake(spark), Extracts(spark, source_dir), run_date(spark)
     settings = read_settings(extracts.ingest_control())
-    run_full_load(lake, settings, extracts.source_files())
+    load_extracts(lake, settings, extracts)
     run_steps(silver_steps(lake, ingested_bronze(lake, settings), day), Progress.begin(lake, day, resume=False))
     return inventory(lake, ["silver", "quarantine"])
 

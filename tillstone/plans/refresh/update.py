@@ -6,9 +6,10 @@ from datetime import date
 from functools import partial
 
 from tillstone.concurrency import side_by_side
-from tillstone.plans.incremental import gold_updates
 from tillstone.plans.incremental.batches import BatchLoader
+from tillstone.plans.incremental.gold_updates import update_gold
 from tillstone.plans.incremental.replay import replay_orders
+from tillstone.plans.refresh.jobs import share_tables
 from tillstone.plans.serving.jobs import run_serving_job
 from tillstone.plans.silver.jobs import run_silver_job
 from tillstone.plans.silver.layer import Silver
@@ -22,11 +23,13 @@ def update(lake: Lake, extracts: Extracts, run_date: date, *, new_catalogue: boo
     With `new_catalogue`, the incoming catalogue first replaces the Silver products. As in a refresh, a product that it
     no longer lists takes its facts with it.
 
-    Every table remembers what it has taken in, so a stopped update is finished by running it again.
+    Every table remembers what it has taken in, so a stopped update is finished by running it again, and one that finds
+    nothing new writes no table.
     """
+    loader = BatchLoader(lake, extracts, run_date)
     if new_catalogue:
+        loader.note_catalogue(extracts.incoming("products"))
         run_silver_job(lake, Silver(extracts.incoming, run_date), "products")
-    loader = BatchLoader(lake, extracts, run_date, new_catalogue)
 
     def customers_then_orders() -> None:
         loader.catch_up("customers")
@@ -35,9 +38,6 @@ def update(lake: Lake, extracts: Extracts, run_date: date, *, new_catalogue: boo
         loader.catch_up("orders")
 
     side_by_side(lake.spark, customers_then_orders, partial(loader.catch_up, "order_details"))
-    for step in (
-        (gold_updates.merge_fact_sales, gold_updates.merge_dim_customer, gold_updates.republish_dim_product),
-        (gold_updates.restate_sales_daily, gold_updates.merge_customer_360),
-    ):
-        side_by_side(lake.spark, *(partial(job, lake) for job in step))
+    update_gold(lake)
     run_serving_job(lake)
+    share_tables(lake)

@@ -15,7 +15,7 @@ def abc_classes(products: DataFrame, facts: DataFrame, a_percent: int = 80, b_pe
     """Rank the whole catalogue by sales, and class each product by the share of sales that those before it hold."""
     catalogue = products.select("product_id").dropna().distinct()
     sales = facts.groupBy("product_id").agg(F.sum("sales_amount").alias("sales"))
-    ranking = join_on_id(catalogue, sales, "product_id", "left").selectExpr(
+    ranking = catalogue.join(sales, "product_id", "left").selectExpr(
         "product_id", "coalesce(sales, 0) AS sales", "-coalesce(sales, 0) AS shortfall", "1L AS products"
     )
     ranked = SortedSlices.of(ranking, [], ["shortfall", "product_id"]).with_sums("products", "sales").rows

@@ -81,7 +81,7 @@ def regional_trend(facts: DataFrame) -> DataFrame:
 def status_by_month(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Orders, orders without facts, sales and share of the month's orders, per month and normalised status."""
     values = facts.groupBy("order_id").agg(F.expr("sum(sales_amount) AS order_value"))
-    valued = join_on_id(orders.dropna(subset=["order_id", "order_date"]), values, "order_id", "left")
+    valued = orders.dropna(subset=["order_id", "order_date"]).join(values, "order_id", "left")
     status = F.coalesce(fold("status"), F.lit("unknown"))
     totals = valued.groupBy(order_month().alias("order_month"), status.alias("status")).agg(
         F.expr("count(*) AS order_count"),

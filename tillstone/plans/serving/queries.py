@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.operators.frames import literal_table
 from tillstone.plans.gold.jobs import store_gold
 from tillstone.plans.layers import Layers, refreshed_lake
 from tillstone.plans.serving import checks
-from tillstone.plans.serving.jobs import export_serving, record_counts, run_serving_job, store_serving
+from tillstone.plans.serving.jobs import export_balance, run_serving_job, store_serving
 from tillstone.plans.silver.layer import Silver
 from tillstone.sources.jdbc import serving_database
 from tillstone.sources.lake import Lake, TableSource
@@ -47,10 +46,7 @@ def serving_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def serving_database_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the six tables in the session's serving database, and set its record counts against the lake's."""
     with serving_database(spark) as database:
-        lake = _lake_with_serving(spark, source_dir)
-        counts = export_serving(lake, database)
-    in_lake = record_counts(lake.layer("serving")).withColumnRenamed("record_count", "exported_rows")
-    return in_lake.join(literal_table(spark, counts.items(), "table_name string, record_count bigint"), "table_name")
+        return export_balance(_lake_with_serving(spark, source_dir), database)
 
 
 def _stored_gold(spark: SparkSession, source_dir: str) -> TableSource:
@@ -65,5 +61,5 @@ def _lake_with_gold(spark: SparkSession, source_dir: str) -> Lake:
 
 def _lake_with_serving(spark: SparkSession, source_dir: str) -> Lake:
     lake = _lake_with_gold(spark, source_dir)
-    store_serving(lake, lake.layer("gold"))
+    store_serving(lake)
     return lake

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import MASTER_DATA, SOURCE_TABLES
 from tillstone.settings import min_valid_share, stores_by_month
 from tillstone.sources.lake import Lake, TableSource
+from tillstone.sources.table import Split
 
+BY_ORDER_MONTH = Split.by_month("order_month", "order_date")
 QUARANTINED_TABLES = ("customers", "products", "orders", "order_details")
 
 
@@ -22,22 +25,22 @@ class BrokenExtract(RuntimeError):
     """Too little of an extract is valid. Silver is left as it was, and the new quarantine shows what went wrong."""
 
 
-def run_silver_job(lake: Lake, silver: Silver, table: str) -> DataFrame:
+def run_silver_job(lake: Lake, silver: Silver, table: str, hot_keys: Sequence[Any] | None = None) -> DataFrame:
     """Replace a Silver table and its quarantine, audit what was written, and return the stored Silver table.
 
     Both tables and the figures on the extract come from a single pass. The figures and the audit go to the lake's
     report `silver_<table>`. Raises `BrokenExtract` if the valid share is below the minimum that the session sets.
     """
     rules, typed = silver.rules(table), silver.typed(table)
-    # Counting the repeated ids of an extract takes a shuffle of its own, which is only worth it for the master data.
-    figures, repeats = side_by_side(
-        lake.spark,
-        lambda: _write(lake, table, typed, rules),
-        lambda: {"repeated_ids": repeated_keys(typed, rules.key).count()} if table in MASTER_DATA else {},
-    )
+    figures = _write(lake, table, typed.columns, rules, rules.assess(typed, hot_keys))
     stored = lake.table("silver", table).read()
     audit = stored.selectExpr("'rows' AS check_name", "count(*) AS violations").unionByName(rules.audit(stored))
-    lake.report(f"silver_{table}", {**figures, **repeats, "stored": dict(audit.collect())})
+    violations, repeats = side_by_side(
+        lake.spark,
+        audit.collect,
+        lambda: {"repeated_ids": _repeated_ids(lake, table, typed, rules)} if table in MASTER_DATA else {},
+    )
+    lake.report(f"silver_{table}", {**figures, **repeats, "stored": dict(violations)})
     return stored
 
 
@@ -50,8 +53,12 @@ def write_quarantine(lake: Lake, silver: Silver, table: str) -> DataFrame:
 
 def store_silver(lake: Lake, silver: Silver, tables: Iterable[str] = SOURCE_TABLES) -> TableSource:
     """Write just the valid rows of some tables, with no quarantine and no audit, and return the stored layer."""
-    valid = {table: _arranged(table, silver.table(table)) for table in tables}
-    for_each(lake.spark, valid, lambda table: lake.table("silver", table).overwrite(valid[table]))
+    valid = {table: silver.table(table) for table in tables}
+
+    def store(table: str) -> None:
+        lake.table("silver", table).overwrite(valid[table], split=_split(lake, table), schema="replace")
+
+    for_each(lake.spark, valid, store)
     return lake.layer("silver")
 
 
@@ -65,14 +72,20 @@ def silver_at(lake: Lake, versions: Mapping[str, int]) -> TableSource:
     return lambda table: lake.table("silver", table).read(versions[table])
 
 
-def _arranged(table: str, rows: DataFrame) -> DataFrame:
-    """Orders change in their first weeks, so it pays to keep each month's orders together in evenly sized files."""
-    if table != "orders" or not stores_by_month(rows.sparkSession):
-        return rows
-    return rows.withColumn("_month", F.trunc("order_date", "month")).hint("rebalance", "_month").drop("_month")
+def _split(lake: Lake, table: str) -> Split | None:
+    """Orders change in their first weeks, so it pays to keep each month's orders together."""
+    return BY_ORDER_MONTH if table == "orders" and stores_by_month(lake.spark) else None
+
+
+def _repeated_ids(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> int:
+    """Where duplicates are quarantined, the quarantine tells, and the extract is not read again."""
+    if not rules.duplicate_reason:
+        return repeated_keys(typed, rules.key).count()
+    duplicates = lake.table("quarantine", table).read().where(F.col(REASON) == rules.duplicate_reason)
+    return duplicates.select(rules.key).distinct().count()
 
 
-def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str, int]:
+def _write(lake: Lake, table: str, columns: list[str], rules: RuleSet, assessed: DataFrame) -> dict[str, int]:
     measures = [
         "count(*) AS bronze_rows",
         f"count_if({ACCEPTED}) AS valid_rows",
@@ -80,7 +93,7 @@ def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str
         *([f"count_if({SURVIVES}) AS distinct_ids"] if rules.survivor else []),
     ]
     figures = Observation()
-    assessed = _arranged(table, rules.assess(typed)).observe(figures, *map(F.expr, measures))
+    assessed = assessed.observe(figures, *map(F.expr, measures))
     target = lake.table("silver", table)
 
     def checked_share() -> dict[str, float]:
@@ -94,8 +107,10 @@ def _write(lake: Lake, table: str, typed: DataFrame, rules: RuleSet) -> dict[str
             routed(assessed),
             lake.table("quarantine", table),
             REASON,
-            columns=typed.columns,
-            reject_columns=[*typed.columns, REASON],
+            columns=columns,
+            reject_columns=[*columns, REASON],
+            split=_split(lake, table),
+            schema="replace",
             properties=checked_share,
         )
     else:

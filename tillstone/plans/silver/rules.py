@@ -18,6 +18,8 @@ KEY_LABELS = {
     "order_details": "OrderDetailID",
 }
 
+INVALID_CUSTOMER = "Invalid CustomerID"
+
 CUSTOMER_TIES = ("first_name", "last_name", "email", "region_id", "signup_date")
 
 LATEST_CUSTOMER = SurvivorRule.latest("customer_id", "modified_date", CUSTOMER_TIES)
@@ -79,7 +81,7 @@ def order_rules(valid_customers: DataFrame, run_date: date) -> RuleSet:
         key="order_id",
         survivor=LATEST_ORDER,
         checks=(
-            known_in("customer_id", valid_customers, "Invalid CustomerID", "invalid_customer"),
+            known_in("customer_id", valid_customers, INVALID_CUSTOMER, "invalid_customer"),
             not_after("order_date", run_date, "Future OrderDate", "future_date"),
         ),
         first_reason_only=True,

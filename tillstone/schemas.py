@@ -42,6 +42,9 @@ SILVER = {
 SOURCE_TABLES = tuple(SILVER)
 MASTER_DATA = ("regions", "customers", "products")
 
+# The tables whose extracts hold several versions of a record.
+VERSIONED_TABLES = ("customers", "orders", "order_details")
+
 # The business key of a source table is its first column.
 KEYS = {name: layout.names[0] for name, layout in SILVER.items()}
 
@@ -54,10 +57,7 @@ BRONZE = {
 # Later changes arrive in numbered batches, except for the catalogue, which is always sent in full.
 INCOMING = {
     "products": BRONZE["products"],
-    **{
-        name: StructType([*BRONZE[name], StructField("batch_no", IntegerType())])
-        for name in ("customers", "orders", "order_details")
-    },
+    **{name: StructType([*BRONZE[name], StructField("batch_no", IntegerType())]) for name in VERSIONED_TABLES},
 }
 
 SALES_DAILY = _layout(order_date=DAY, total_sales=TOTAL, total_orders=LongType(), total_quantity=LongType())

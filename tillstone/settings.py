@@ -19,6 +19,9 @@ STORE_BY_MONTH = "spark.tillstone.storeByMonth"
 # The share of an extract's rows that must be valid for it to replace its Silver table. Unset, any extract does.
 MIN_VALID_SHARE = "spark.tillstone.minValidShare"
 
+# How many consecutive ids share a folder in the tables of the streams. It is fixed when a stream first starts.
+IDS_PER_RANGE = "spark.tillstone.idsPerRange"
+
 # The business dates of the one-off queries. They never follow the clock, so a rerun gives the same rows.
 RUN_DATE = "spark.tillstone.runDate"
 CHANGES_DATE = "spark.tillstone.changesDate"
@@ -28,6 +31,10 @@ def stores_by_month(spark: SparkSession) -> bool:
     return spark.conf.get(STORE_BY_MONTH, "false").lower() == "true"
 
 
+def ids_per_range(spark: SparkSession) -> int:
+    return int(spark.conf.get(IDS_PER_RANGE, "1000000"))
+
+
 def min_valid_share(spark: SparkSession) -> float:
     return float(spark.conf.get(MIN_VALID_SHARE, "0"))
 

@@ -17,9 +17,11 @@ from tillstone.functions.times import utc_day
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under `path` as rows. A file's name is its source, and the day it was written its delivery."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Taken from the metadata, the name lets Spark skip the files of other sources unopened.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("source_object"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        name.alias("source_object"),
         utc_day("modificationTime").alias("delivery_date"),
         F.col("content").cast("string").alias("csv_text"),
     )
@@ -27,7 +29,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def layouts(files: DataFrame) -> DataFrame:
     """`file_id`, `source_object` and `layout`: the file's column names in order, each once. It may be empty."""
-    names = _header_names(csv_header("csv_text"))
+    names = header_names(csv_header("csv_text"))
     return files.select("file_id", "source_object", distinct_names(F.coalesce(names, F.array())).alias("layout"))
 
 
@@ -40,18 +42,19 @@ def records(files: DataFrame) -> DataFrame:
     about_file = [column for column in files.columns if column != "csv_text"]
     split = files.select(*about_file, csv_lines("csv_text").alias("lines"), csv_header("csv_text").alias("header"))
     headed = split.withColumns(
-        {"names": _header_names(F.col("header")), "header_no": F.expr("array_position(lines, header)")}
+        {"names": header_names(F.col("header")), "header_no": F.expr("array_position(lines, header)")}
     )
     lines = headed.selectExpr(*about_file, "names", "header_no", "posexplode_outer(lines) AS (line_index, raw_line)")
     body = lines.where("line_index >= header_no AND raw_line != ''")
+    return split_records(body.selectExpr(*about_file, "line_index + 1 AS line_no", "raw_line", "names"))
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Add the `fields` and the `problem` of each `raw_line`, given the `names` in its header."""
     # Coming out of a generator, the fields are split once per line instead of once per filter that mentions them.
-    parsed = body.withColumn("fields", F.explode(F.array(csv_fields(F.col("raw_line")))))
+    parsed = lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("raw_line")))))
     return parsed.selectExpr(
-        *about_file,
-        "line_index + 1 AS line_no",
-        "raw_line",
-        "names",
-        "fields",
+        "*",
         """CASE WHEN names IS NULL OR fields IS NULL THEN 'bad_quoting'
                 WHEN size(fields) < size(names) THEN 'too_few_fields'
                 WHEN size(fields) > size(names) THEN 'too_many_fields' END AS problem""",
@@ -68,5 +71,5 @@ def distinct_names(names: Column | str = "names") -> Column:
     return F.array_distinct(F.array_remove(names, ""))
 
 
-def _header_names(header: Column) -> Column:
+def header_names(header: Column) -> Column:
     return F.transform(csv_fields(header), lambda name: F.lower(F.trim(name)))

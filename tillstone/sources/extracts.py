@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,8 +13,12 @@ from pyspark.sql.types import StructType
 from tillstone import schemas
 from tillstone.functions.text import bare_name
 from tillstone.sources.delivered_files import read_drop_folder
-from tillstone.sources.header_csv import read_header_csv
+from tillstone.sources.lake import Lake
+from tillstone.sources.large_csv import LargeCsv
 from tillstone.sources.location import Location
+from tillstone.sources.scratch import scratch_lake
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -20,10 +27,16 @@ class Extracts:
 
     Either may be a single file or a folder of files. A CSV extract is also found under the table's own name in any
     spelling, so the order lines may come as `bronze_order_details.csv`, `OrderDetails.csv` or `orderdetails/`.
+
+    Damaged CSV records never reach a job. They go to the table `malformed/extracts/<name>` of `lake`, or else of a
+    scratch lake, and their number to the report `extract_<name>`.
     """
 
     spark: SparkSession
     source_dir: str
+    lake: Lake | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _locks: dict[str, Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def bronze(self, table: str) -> DataFrame:
         """The full raw extract of regions, customers, products, orders or order_details."""
@@ -38,11 +51,18 @@ class Extracts:
         return self._read("ingest_control", schemas.INGEST_CONTROL)
 
     def source_files(self) -> DataFrame:
-        """The small CSV files that the shops dropped, one row per file: a table, or the folder `source_files`."""
+        """The small CSV files that the shops dropped, one row per file: a table, the folder `source_files`, or none."""
         drop_folder = self._folder / "source_files"
         if drop_folder.exists():
             return read_drop_folder(self.spark, drop_folder.uri)
-        return self._read("source_files", schemas.SOURCE_FILES)
+        if (self._folder / "source_files.parquet").exists():
+            return self._read("source_files", schemas.SOURCE_FILES)
+        return self.spark.read.schema(schemas.SOURCE_FILES).parquet()
+
+    def large_files(self, sources: Iterable[str]) -> LargeCsv | None:
+        """The sources that lie in the folder under their own name, as a CSV file of any size or a folder of such."""
+        present = set(sources) & set(self._folder.names())
+        return LargeCsv.open(self.spark, {name: (self._folder / name).uri for name in present}) if present else None
 
     @property
     def _folder(self) -> Location:
@@ -52,8 +72,23 @@ class Extracts:
         as_parquet = self._folder / f"{name}.parquet"
         if as_parquet.exists():
             return self.spark.read.schema(schema).parquet(as_parquet.uri)
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = self._read_csv(name, schema)
+        return self._opened[name]
+
+    def _read_csv(self, name: str, schema: StructType) -> DataFrame:
         entries = {bare_name(entry.lower().removesuffix(".csv")): entry for entry in self._folder.names()}
-        as_csv = entries.get(bare_name(name)) or entries.get(bare_name(name.removeprefix("bronze_")))
-        if as_csv is None:
+        entry = entries.get(bare_name(name)) or entries.get(bare_name(name.removeprefix("bronze_")))
+        if entry is None:
             raise FileNotFoundError(f"{self.source_dir} has no extract called {name}")
-        return read_header_csv(self.spark, (self._folder / as_csv).uri, schema)
+        extract = self.large_files([entry])
+        rows = extract.typed(schema)
+        lake = self.lake or scratch_lake(self.spark)
+        damaged = lake.table("malformed", f"extracts/{name}")
+        damaged.overwrite(extract.damaged())
+        count = damaged.read().count()
+        lake.report(f"extract_{name}", {"malformed_rows": count})
+        if count:
+            log.warning("%d damaged records of %s were set aside in %s", count, entry, damaged.folder.uri)
+        return rows

@@ -34,19 +34,23 @@ class Lake:
 
     `before_publish` is called with the layer and name of a table just before a change to it becomes visible. It can
     raise to stop a run at a point where every table is whole.
+
+    The tables of `shared_layers` are also kept as plain folders at `<root>/<layer>/<name>/current`, which costs a
+    second write of their changes.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
     before_publish: Callable[[str, str], None] | None = None
+    shared_layers: tuple[str, ...] = ("silver", "quarantine", "gold")
 
     def folder(self, layer: str, name: str) -> Location:
         return Location(self.spark, self.root) / layer / folder_name(name)
 
     def table(self, layer: str, name: str, file_format: str | None = None) -> Table:
         hook = partial(self.before_publish, layer, name) if self.before_publish else None
-        return Table(self.folder(layer, name), file_format or self.file_format, hook)
+        return Table(self.folder(layer, name), file_format or self.file_format, hook, layer in self.shared_layers)
 
     def layer(self, layer: str) -> TableSource:
         """Read the current tables of a layer by name."""

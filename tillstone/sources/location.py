@@ -48,6 +48,10 @@ class Location:
         statuses = self._system.listStatus(self._path)
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -88,12 +92,21 @@ class OwnFolder(Location):
         folder._system.deleteOnExit(folder._path)
         return folder
 
+    def remove_inside(self, uri: str) -> None:
+        """Remove something that this run put into the folder."""
+        if not uri.startswith(f"{self.uri}/") or ".." in uri.removeprefix(self.uri).split("/"):
+            raise ValueError(f"{uri} is not inside {self.uri}")
+        self._system.delete(Location(self.spark, uri)._path, True)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
     def __enter__(self) -> OwnFolder:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+        self.remove()
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -31,17 +30,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake for a one-off run."""
-    return Lake(spark, scratch_folder(spark, "lake").uri)
+    """An empty lake for a one-off run. No other tool knows its path, so it shares nothing."""
+    return Lake(spark, scratch_folder(spark, "lake").uri, shared_layers=())
 
 
-def materialize(rows: DataFrame, within: Location | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """Compute `rows` once and read them back: this cuts the lineage and gives later joins the true size.
 
     Long-running jobs pass a scratch folder of their own as `within`, so that the files go away with it.
     """
     folder = (within or scratch_folder(rows.sparkSession, "rows")) / uuid4().hex
-    rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 

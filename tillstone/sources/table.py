@@ -2,24 +2,27 @@
 
 Spark's own overwrite empties the target first, so a stopped job leaves half a table and a job cannot read the table
 it replaces. Here each write goes to a new folder under `data/`, and then one small file under `versions/` says which
-paths make up the table. Nothing is deleted, so earlier versions stay readable. A table has one writer at a time.
+folders make up the table. Folders are kept or replaced whole, and none is deleted, so earlier versions stay readable.
+A table has one writer at a time.
+
+A shared table also keeps its rows in the plain folder `current/`, for tools that know nothing but that path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any, Literal
-from urllib.parse import unquote
+from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.functions.text import quote_name
 from tillstone.operators.joins import with_keys, without_keys
-from tillstone.sources.header_csv import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
+from tillstone.sources.lossless_csv import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
 from tillstone.sources.location import Journal, Location
 
 # What a write may do to the stored columns: nothing, add to them, or start afresh.
@@ -29,19 +32,40 @@ SchemaChange = Literal["keep", "grow", "replace"]
 # them from being published by raising.
 Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 _WRITE_FOLDER = "write_id="
-_REJECTED = "_rejected"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Compaction joins up the files that are smaller than this.
-SMALL_FILE_BYTES = 16 * 2**20
+# Compaction joins up the folders that are smaller than this.
+SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 class SchemaMismatch(ValueError):
     """The rows do not fit the stored table, which is left as it was."""
 
 
+class Split(NamedTuple):
+    """Divides a table into parts, the folders `<name>=<value>`. `value` is SQL for a date or number from `column`."""
+
+    name: str
+    column: str
+    value: str
+
+    @classmethod
+    def by_month(cls, name: str, column: str) -> Split:
+        return cls(name, column, f"trunc({column}, 'month')")
+
+    @classmethod
+    def by_range(cls, column: str, width: int) -> Split:
+        """Runs of `width` ids, dealt in turn to 1,024 parts, so that even scattered ids need no more folders."""
+        return cls(f"{column}_range", column, f"pmod({column} div {width}, 1024)")
+
+    def part(self, value: Any) -> str:
+        return f"{self.name}={_NULL_FOLDER if value is None else value}"
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {self.part(value) for (value,) in rows.selectExpr(self.value).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 is the state before the first write; `base` is the last overwrite."""
@@ -50,18 +74,29 @@ class Version:
     base: int
     file_format: str
     schema: StructType = field(default_factory=StructType)
-    partition_by: Sequence[str] = ()
-    paths: Sequence[str] = ()
+    split: Split | None = None
+    folders: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    def folders_in(self, parts: Collection[str] | None) -> list[str]:
+        """The folders of some parts, or all of them if the table is not split or no parts are named."""
+        return [folder for folder in self.folders if parts is None or not self.split or self.part_of(folder) in parts]
+
+    def part_of(self, folder: str) -> str | None:
+        return folder.rpartition("/")[2] if self.split else None
+
 
 class Table:
     """A stored table whose every change appears whole or not at all. `file_format` applies from its next overwrite."""
 
-    def __init__(self, folder: Location, file_format: str, before_publish: Callable[[], None] | None = None):
+    def __init__(
+        self, folder: Location, file_format: str, before_publish: Callable[[], None] | None = None, shared: bool = False
+    ):
         self.folder = folder
+        self.plain_folder = folder / "current"
         self._format = file_format
         self._before_publish = before_publish
+        self._is_shared = shared
         self._data = folder / "data"
         self._versions = Journal(folder / "versions")
 
@@ -71,35 +106,34 @@ class Table:
         if number == 0:
             return Version(0, 0, self._format)
         stored = self._versions.read(number)
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        split = stored["split"] and Split(*stored["split"])
+        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"]), "split": split})
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect the DataFrame."""
+    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, or of some `parts` of it. Later writes do not show."""
         chosen = self._published(version)
-        rows = self._rows(chosen, chosen.paths)
-        # The optimizer does not see that a scan of no files is empty. With the limit, it drops the joins that use it.
-        return rows if chosen.paths else rows.limit(0)
+        return self._rows(chosen, chosen.folders_in(parts))
 
-    def create_if_missing(self, schema: StructType) -> Table:
+    def create_if_missing(self, schema: StructType, split: Split | None = None) -> Table:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._fresh_version(schema, "replace", ()), [], None)
+            self._publish(self._fresh_version(schema, "replace", split), [], None)
         return self
 
     def overwrite(
         self,
         rows: DataFrame,
         *,
-        partition_by: Sequence[str] = (),
+        split: Split | None = None,
         schema: SchemaChange = "keep",
         properties: Properties = None,
     ) -> None:
         """Replace all rows and properties. Stored columns that the rows lack stay, filled with null."""
-        fresh = self._fresh_version(rows.schema, schema, partition_by)
-        self._publish(fresh, [self._write(rows, fresh)], properties)
+        fresh = self._fresh_version(rows.schema, schema, split)
+        self._publish(fresh, self._folders_under(self._write(rows, fresh), fresh), properties)
 
     def overwrite_routed(
         self,
@@ -109,30 +143,26 @@ class Table:
         *,
         columns: Sequence[str],
         reject_columns: Sequence[str],
+        split: Split | None = None,
         schema: SchemaChange = "keep",
         properties: Properties = None,
     ) -> None:
         """Replace this table and its table of rejects in one pass over `rows`.
 
-        Rows whose `reason` is null stay here, and the folder with the few others moves to `rejects`. The rejects are
-        published first, so that accepted rows are never visible without them.
+        Rows are written to a folder per `reason`, a text that thus stands in no file. Those without one stay here, and
+        the few others are copied to `rejects`. The rejects are published first, so that accepted rows are never
+        visible without them.
         """
-        layout = rows.schema
-        accepted = self._fresh_version(StructType([layout[name] for name in columns]), schema, ())
-        rejected = rejects._fresh_version(StructType([layout[name] for name in reject_columns]), "replace", ())
-        flagged = rows.withColumn(_REJECTED, F.col(reason).isNotNull())
-        path = self._write(flagged, replace(accepted, partition_by=[_REJECTED]))
-        staying, leaving = f"{path}/{_REJECTED}=false", f"{path}/{_REJECTED}=true"
-        for part in (staying, leaving):
-            (self._data / part).create_folder()
-        (self._data / leaving).move_to(rejects._data / path)
-        rejects._publish(rejected, [path], None)
-        self._publish(accepted, [staying], properties)
+        accepted = self._fresh_version(StructType([rows.schema[name] for name in columns]), schema, split)
+        written = self._write(rows, accepted, reason)
+        routed = self._rows(replace(accepted, schema=rows.schema), [written])
+        rejected = routed.where(F.col(reason).isNotNull()).select(*map(quote_name, reject_columns))
+        rejects.overwrite(rejected, schema="replace")
+        self._publish(accepted, self._folders_under(f"{written}/{reason}={_NULL_FOLDER}", accepted), properties)
 
     def append(self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None) -> None:
         """Add rows, creating the table if need be. No stored file is read or rewritten."""
-        current = self.version()
-        self._add(current, current.paths, rows, schema, properties)
+        self._replace_folders(self.version(), [], rows, schema, properties)
 
     def merge(
         self, rows: DataFrame, *, replacing: DataFrame, schema: SchemaChange = "keep", properties: Properties = None
@@ -142,36 +172,32 @@ class Table:
         Null equals null. The table is created if need be. Pass `replacing` stored or cached: Spark then knows its size,
         and if it is small the table is not shuffled.
         """
-        self._rewrite(
-            lambda stored: with_keys(stored, replacing),
-            lambda stored: without_keys(stored, replacing),
-            rows,
-            schema,
-            properties,
-        )
-
-    def replace_where(self, condition: Column, rows: DataFrame, *, properties: Properties = None) -> None:
-        """Replace the stored rows that meet `condition` with those of `rows` that meet it."""
-        self._rewrite(
-            lambda stored: stored.where(condition),
-            lambda stored: stored.where(~condition.eqNullSafe(True)),
-            rows.where(condition),
-            "keep",
-            properties,
-        )
-
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
-        """Join up the small files that appends and merges leave behind, and return how many there were.
+        current = self.version()
+        if touched := self._folders_with(current, replacing):
+            rows = rows.unionByName(without_keys(self._rows(current, touched), replacing), allowMissingColumns=True)
+        self._replace_folders(current, touched, rows, schema, properties)
+
+    def replace_where(
+        self, condition: Column, rows: DataFrame, *, parts: Collection[str] | None = None, properties: Properties = None
+    ) -> None:
+        """Replace the stored rows that meet `condition` with those of `rows` that meet it, rewriting only `parts`."""
+        current = self._published(None)
+        touched = current.folders_in(parts)
+        kept = self._rows(current, touched).where(~condition.eqNullSafe(True))
+        rows = rows.where(condition).unionByName(kept, allowMissingColumns=True)
+        self._replace_folders(current, touched, rows, "keep", properties)
+
+    def compact(self, small_folder_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Join up the small folders that appends and merges leave behind, and return how many there were.
 
         Rows and properties stay as they are, so streams and updates carry on from where they stood.
         """
         current = self._published(None)
-        small = self._files_holding(current, lambda stored: stored.where(f"_metadata.file_size < {small_file_bytes}"))
-        if len(small) < 2:
-            return 0
-        rows = self._rows(current, sorted(small)).hint("rebalance", *current.partition_by)
-        self._add(current, self._paths_without(current, small), rows, "keep", None)
-        return len(small)
+        small = [folder for folder in current.folders if (self._data / folder).size() < small_folder_bytes]
+        per_part = Counter(map(current.part_of, small))
+        if joined := [folder for folder in small if per_part[current.part_of(folder)] > 1]:
+            self._replace_folders(current, joined, self._rows(current, joined).hint("rebalance"), "keep", None)
+        return len(joined)
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the newest versions uses, for the storage's retention policy to remove.
@@ -179,49 +205,64 @@ class Table:
         They include the leftovers of stopped jobs, so ask only while no job is writing the table.
         """
         last = self._versions.last_number()
-        kept = range(max(1, last - keep_versions + 1), last + 1)
-        used = {_write_folder(path) for number in kept for path in self.version(number).paths}
-        written = [name for name in self._data.names() if name.startswith(_WRITE_FOLDER)]
-        return [(self._data / name).uri for name in written if name not in used]
+        newest = [self.version(last - back) for back in range(min(keep_versions, last))]
+        used = {f"/{folder}" for version in newest for folder in version.folders}
 
-    def _rewrite(
-        self, dropped: RowFilter, kept: RowFilter, rows: DataFrame, schema: SchemaChange, properties: Properties
-    ) -> None:
-        """Rewrite only the files that hold a dropped row. Finding them reads the key columns alone."""
-        current = self.version()
-        touched = self._files_holding(current, dropped)
-        if touched:
-            rows = rows.unionByName(kept(self._rows(current, sorted(touched))), allowMissingColumns=True)
-        self._add(current, self._paths_without(current, touched), rows, schema, properties)
-
-    def _files_holding(self, version: Version, chosen: RowFilter) -> set[str]:
-        if not version.paths:
-            return set()
-        located = self._files(version, version.paths).withColumn("_file", F.col("_metadata.file_path"))
-        return {_relative(uri) for (uri,) in chosen(located).select("_file").distinct().collect()}
-
-    def _paths_without(self, version: Version, files: set[str]) -> list[str]:
-        """The rest of a version. Only the folders that lose a file are spelled out file by file."""
-        opened = {_write_folder(file) for file in files}
-        whole = [path for path in version.paths if _write_folder(path) not in opened]
-        if not opened:
-            return whole
-        listed = self._files(version, [path for path in version.paths if _write_folder(path) in opened]).inputFiles()
-        return [*whole, *sorted(set(map(_relative, listed)) - files)]
-
-    def _add(
-        self, current: Version, kept_paths: Sequence[str], rows: DataFrame, schema: SchemaChange, properties: Properties
+        def unused_under(path: str, marker: str) -> list[str]:
+            unused = []
+            for child in (f"{path}/{name}" for name in (self._data / path[1:]).names() if marker in name):
+                if child not in used:
+                    is_partly_used = any(folder.startswith(f"{child}/") for folder in used)
+                    unused += unused_under(child, "=") if is_partly_used else [self._data.uri + child]
+            return unused
+
+        return unused_under("", _WRITE_FOLDER)
+
+    def share(self) -> None:
+        """Bring `plain_folder` level with the current version. After an append, only the new rows are copied.
+
+        Otherwise a new copy takes its place, and the old one joins the expired folders.
+        """
+        current, copies = self._published(None), Journal(self.folder / "copies")
+        copied = self.version(copies.latest() or 0)
+        if copied.number == current.number:
+            return
+        copies.add(0)  # If the job stops from here on, the next call starts afresh.
+        is_alike = (copied.base, copied.schema) == (current.base, current.schema)
+        if is_alike and set(copied.folders) <= set(current.folders):
+            added = self._rows(current, [folder for folder in current.folders if folder not in copied.folders])
+            _writer(added, current).save(self.plain_folder.uri, mode="append")
+        else:
+            fresh = self._data / self._write(self._rows(current, current.folders), replace(current, split=None))
+            if self.plain_folder.exists():
+                self.plain_folder.move_to(self._data / _new_folder())
+            fresh.move_to(self.plain_folder)
+        copies.add(current.number)
+
+    def _folders_with(self, version: Version, keys: DataFrame) -> list[str]:
+        """The folders that may hold some of the keys. Only where nothing else tells are their key columns searched."""
+        if version.folders and version.split and version.split.column in keys.columns:
+            return version.folders_in(version.split.parts_of(keys))
+        if len(version.folders) <= 1:
+            return [folder for folder in version.folders if not keys.isEmpty()]
+        folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE_FOLDER}.*)/", 1)
+        found = with_keys(self._rows(version, version.folders).withColumn("_folder", folder), keys)
+        return [name for (name,) in found.select("_folder").distinct().collect()]
+
+    def _replace_folders(
+        self, current: Version, dropped: Collection[str], rows: DataFrame, schema: SchemaChange, properties: Properties
     ) -> None:
         added = self._new_columns(current, rows.schema, schema)
         following = replace(current, number=current.number + 1, schema=StructType([*current.schema, *added]))
-        self._publish(following, [*kept_paths, self._write(rows, following)], properties)
+        kept = [folder for folder in current.folders if folder not in dropped]
+        self._publish(following, kept + self._folders_under(self._write(rows, following), following), properties)
 
-    def _fresh_version(self, layout: StructType, change: SchemaChange, partition_by: Sequence[str]) -> Version:
+    def _fresh_version(self, layout: StructType, change: SchemaChange, split: Split | None) -> Version:
         current = self.version()
         if change != "replace":
             self._new_columns(current, layout, change)
             layout = StructType([*layout, *(column for column in current.schema if column.name not in layout.names)])
-        return Version(current.number + 1, current.number + 1, self._format, layout, list(partition_by))
+        return Version(current.number + 1, current.number + 1, self._format, layout, split)
 
     def _new_columns(self, current: Version, layout: StructType, change: SchemaChange) -> StructType:
         """The columns of `layout` that the table lacks. Raises unless the write is allowed."""
@@ -235,23 +276,33 @@ class Table:
             raise SchemaMismatch(f"{self.folder.uri} does not have the columns {added.names}")
         return added
 
-    def _write(self, rows: DataFrame, version: Version) -> str:
-        path = _WRITE_FOLDER + uuid4().hex
-        writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS) if version.file_format == "csv" else rows.write
-        writer.save((self._data / path).uri, version.file_format, partitionBy=list(version.partition_by) or None)
-        return path
-
-    def _publish(self, version: Version, paths: Sequence[str], properties: Properties) -> None:
+    def _write(self, rows: DataFrame, version: Version, *folder_columns: str) -> str:
+        """Write a new folder. The rows of a split table are gathered into evenly sized files first."""
+        if split := version.split:
+            rows = rows.withColumn(split.name, F.expr(split.value)).hint("rebalance", split.name)
+            folder_columns += (split.name,)
+        folder = _new_folder()
+        _writer(rows, version).save((self._data / folder).uri, partitionBy=list(folder_columns) or None)
+        return folder
+
+    def _folders_under(self, written: str, version: Version) -> list[str]:
+        if version.split:
+            return [f"{written}/{name}" for name in (self._data / written).names() if "=" in name]
+        return [written] if (self._data / written).exists() else []
+
+    def _publish(self, version: Version, folders: Sequence[str], properties: Properties) -> None:
         notes = properties() if callable(properties) else properties or {}
         if self._before_publish:
             self._before_publish()
         document = {
             **vars(version),
             "schema": version.schema.jsonValue(),
-            "paths": paths,
+            "folders": folders,
             "properties": {**version.properties, **notes},
         }
         self._versions.add(document, version.number)
+        if self._is_shared:
+            self.share()
 
     def _published(self, number: int | None) -> Version:
         version = self.version(number)
@@ -259,22 +310,19 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
         return version
 
-    def _files(self, version: Version, paths: Sequence[str]) -> DataFrame:
+    def _rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(version.schema)
         if version.file_format == "csv":
             reader = reader.options(**LOSSLESS_READ_OPTIONS)
-        if version.partition_by:
-            reader = reader.option("basePath", self._data.uri)
-        return reader.load([(self._data / path).uri for path in paths], version.file_format)
-
-    def _rows(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        files = self._files(version, paths)
-        return files.selectExpr(*map(quote_name, version.schema.names)) if version.partition_by else files
+        rows = reader.load([(self._data / folder).uri for folder in folders], version.file_format)
+        # The optimizer does not see that a scan of no files is empty. With the limit, it drops the joins that use it.
+        return rows if folders else rows.limit(0)
 
 
-def _write_folder(path: str) -> str:
-    return path.partition("/")[0]
+def _new_folder() -> str:
+    return _WRITE_FOLDER + uuid4().hex
 
 
-def _relative(file_uri: str) -> str:
-    return unquote(file_uri[file_uri.rindex(_WRITE_FOLDER) :])
+def _writer(rows: DataFrame, version: Version) -> DataFrameWriter:
+    writer = rows.write.format(version.file_format)
+    return writer.options(**LOSSLESS_WRITE_OPTIONS) if version.file_format == "csv" else writer

@@ -6,28 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstone.plans.silver.rules import CUSTOMER_TIES, customer_rules
+from tillstone.concurrency import side_by_side
+from tillstone.operators.rules import ACCEPTED
+from tillstone.operators.survivors import SURVIVES, keep_survivors
+from tillstone.plans.silver.rules import customer_rules
 from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SILVER
 from tillstone.sources.lake import Lake
-from tillstone.streaming.runtime import MicroBatch, into_lake
+from tillstone.streaming.contest import challenged
+from tillstone.streaming.runtime import KeyRanges, MicroBatch, into_lake
 
 
 def keep_customers_current(lake: Lake, regions: DataFrame, customers: DataFrame) -> DataStreamWriter:
     """Keep Silver customers equal to what the batch job would make of all raw `customers` streamed so far.
 
-    The state store holds each customer's latest version, valid or not, so that an older version cannot bring back a
-    customer whose latest one is rejected. Choosing it is an aggregate, so versions are combined before the shuffle.
+    A latest version that is rejected is held in a table of its own, so that an older version cannot bring the customer
+    back. A micro-batch reads and rewrites only the ranges of ids that it touches.
     """
-    table = lake.table("silver", "customers").create_if_missing(SILVER["customers"])
-    rules = customer_rules(regions)
-    ties = [term for column in CUSTOMER_TIES for term in (f"{column} IS NULL", column)]
-    precedence = ", ".join(["modified_date IS NULL", "-unix_micros(modified_date)", *ties, "modified_date"])
-    versions = standardize("customers", customers)
-    latest = versions.groupBy("customer_id").agg(F.expr(f"min(struct({precedence})) AS best"))
-
-    def publish(changed: DataFrame, batch: MicroBatch) -> None:
-        survivors = batch.materialize(changed.select("customer_id", "best.*").selectExpr(*SILVER["customers"].names))
-        batch.merge(table, rules.passing(survivors), replacing=survivors.select("customer_id"))
-
-    return into_lake(latest, lake, "silver_customers", publish, "update")
+    layout, rules = SILVER["customers"], customer_rules(regions)
+    ranges = KeyRanges(lake, rules.key)
+    silver, held = ranges.table("silver", "customers", layout), ranges.table("stream_state", "failed_customers", layout)
+
+    def publish(raw: DataFrame, batch: MicroBatch) -> None:
+        arrivals, parts = standardize("customers", raw), ranges.touched_by(raw)
+        stored = batch.before(silver, parts).unionByName(batch.before(held, parts))
+        latest = keep_survivors(challenged(stored, arrivals, rules.survivor).unionByName(arrivals), rules.survivor)
+        assessed = batch.materialize(rules.assess_marked(latest.withColumn(SURVIVES, F.lit(True))))
+        ids = assessed.select(rules.key)
+        side_by_side(
+            lake.spark,
+            lambda: batch.merge(silver, assessed.where(ACCEPTED).select(*layout.names), ids),
+            lambda: batch.merge(held, assessed.where(f"NOT {ACCEPTED}").select(*layout.names), ids),
+        )
+
+    return into_lake(customers, lake, "silver_customers", publish)

@@ -3,6 +3,9 @@
 A stream-stream join cannot take back a row, which is needed whenever a version displaces a survivor. So each stream has
 a ledger, in which a version is entered with `sign` 1 when it takes over and with -1 when it is displaced. The ledgers
 are only ever appended to, and the entries of any key add up to its survivor.
+
+Each ledger is split by ranges of its key, and the valid lines are kept once more by ranges of their order. A
+micro-batch thus opens only the history near its own ids.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillstone.concurrency import for_each
-from tillstone.operators.frames import union_all
+from tillstone.concurrency import for_each, side_by_side
+from tillstone.operators.frames import stack, union_all
 from tillstone.operators.joins import join_on_id
 from tillstone.operators.survivors import SurvivorRule
 from tillstone.plans.gold.star import star_join
@@ -23,7 +26,7 @@ from tillstone.schemas import SALES_DAILY, SILVER
 from tillstone.sources.lake import Lake
 from tillstone.sources.table import Table
 from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, challenged, contest
-from tillstone.streaming.runtime import MicroBatch, into_lake
+from tillstone.streaming.runtime import KeyRanges, MicroBatch, into_lake
 
 _STREAMED = ("orders", "order_details")
 
@@ -38,7 +41,9 @@ def keep_daily_sales_current(
     """
     rules = {name: master_data.rules(name).without_lookups() for name in _STREAMED}
     dimensions = [master_data.current(name) for name in ("products", "customers", "regions")]
-    ledgers = {name: _ledger(lake, name) for name in _STREAMED}
+    ranges = {name: KeyRanges(lake, rules[name].key) for name in _STREAMED}
+    ledgers = {name: ranges[name].table("stream_state", f"{name}_ledger", _entry(name)) for name in _STREAMED}
+    lines_by_order = ranges["orders"].table("stream_state", "lines_by_order", _entry("order_details"))
     daily = lake.table("gold", "sales_daily").create_if_missing(SALES_DAILY)
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
@@ -46,14 +51,25 @@ def keep_daily_sales_current(
 
         def enter(name: str) -> DataFrame:
             versions = arrivals.where(F.col("source") == name).select(*SILVER[name].names)
-            new_entries = _takeovers(batch.before(ledgers[name]), versions, rules[name].survivor)
-            batch.append(ledgers[name], new_entries.selectExpr("*", f"{batch.number}L AS micro_batch"))
-            return rules[name].passing(ledgers[name].read()).selectExpr("*", f"micro_batch = {batch.number} AS is_new")
-
-        entries = for_each(lake.spark, _STREAMED, enter)
-        affected = union_all(rows.where("is_new").select("order_id") for rows in entries.values()).distinct()
-        states = batch.materialize(_header_states(join_on_id(entries["orders"], affected, "order_id", "semi")))
-        changes = _order_changes(star_join(entries["order_details"], states, *dimensions))
+            earlier = batch.before(ledgers[name], ranges[name].touched_by(versions))
+            entries = batch.materialize(_takeovers(earlier, versions, rules[name].survivor))
+            batch.append(ledgers[name], entries)
+            return rules[name].passing(entries)
+
+        new = for_each(lake.spark, _STREAMED, enter)
+        affected, _ = side_by_side(
+            lake.spark,
+            lambda: batch.materialize(union_all(rows.select("order_id") for rows in new.values()).dropna().distinct()),
+            lambda: batch.append(lines_by_order, new["order_details"].where("order_id IS NOT NULL")),
+        )
+        parts = ranges["orders"].touched_by(affected)
+
+        def of_affected_orders(name: str, by_order: Table) -> DataFrame:
+            earlier = join_on_id(rules[name].passing(batch.before(by_order, parts)), affected, "order_id", "semi")
+            return stack({False: earlier, True: new[name]}, "is_new")
+
+        states = _header_states(of_affected_orders("orders", ledgers["orders"]))
+        changes = _order_changes(star_join(of_affected_orders("order_details", lines_by_order), states, *dimensions))
         totals = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in SALES_DAILY[1:]]
         days = batch.before(daily).unionByName(changes).groupBy("order_date").agg(*totals)
         batch.overwrite(daily, days.where("total_orders > 0"))
@@ -63,9 +79,8 @@ def keep_daily_sales_current(
     return into_lake(headers.unionByName(lines, allowMissingColumns=True), lake, "sales_daily", update)
 
 
-def _ledger(lake: Lake, name: str) -> Table:
-    layout = StructType([*SILVER[name], *StructType.fromDDL("sign int, micro_batch bigint")])
-    return lake.table("stream_state", f"{name}_ledger").create_if_missing(layout)
+def _entry(name: str) -> StructType:
+    return StructType([*SILVER[name], *StructType.fromDDL("sign int")])
 
 
 def _takeovers(ledger: DataFrame, versions: DataFrame, rule: SurvivorRule) -> DataFrame:

@@ -40,7 +40,8 @@ def ingest_arriving_files(lake: Lake, settings: Sequence[Setting], files: DataFr
     def ingest(arrivals: DataFrame, batch: MicroBatch) -> None:
         entries = batch.materialize(_ledger_entries(arrivals, batch.before(ledger)))
         new_files = join_on_id(arrivals, entries.where("is_loaded").select("file_id"), "file_id", "semi")
-        deliveries = Deliveries.sort(new_files, sources, batch.work)
+        new_files = batch.materialize(new_files)
+        deliveries = Deliveries.of(sources, new_files)
 
         def load(target: str) -> None:
             own = sources_of(targets[target])
@@ -50,7 +51,7 @@ def ingest_arriving_files(lake: Lake, settings: Sequence[Setting], files: DataFr
         side_by_side(
             lake.spark,
             *(partial(load, target) for target in targets),
-            lambda: batch.append(malformed, malformed_records(deliveries.files)),
+            lambda: batch.append(malformed, malformed_records(new_files)),
             lambda: batch.append(ledger, entries),
         )
 

@@ -14,7 +14,7 @@ from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SILVER, TEXT
 from tillstone.sources.lake import Lake
 from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, WAS_STANDING, challenged, contest
-from tillstone.streaming.runtime import MicroBatch, into_lake
+from tillstone.streaming.runtime import KeyRanges, MicroBatch, into_lake
 
 
 def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame) -> DataStreamWriter:
@@ -22,18 +22,20 @@ def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame)
 
     A line's earliest version takes over even if it arrives last. The version it displaces then ends as a duplicate
     only, wherever it was before. Survivors that fail a check are held in a table of their own, because they still keep
-    later versions out. New lines are appended; only files that hold a displaced line are rewritten.
+    later versions out. A micro-batch reads the ranges of ids that it touches, appends its new lines, and rewrites only
+    the ranges that hold a displaced line.
     """
     layout, rules = SILVER["order_details"], order_detail_rules(products)
-    silver = lake.table("silver", "order_details").create_if_missing(layout)
-    held = lake.table("stream_state", "failed_order_details").create_if_missing(layout)
-    quarantine = lake.table("quarantine", "order_details")
-    quarantine.create_if_missing(StructType([*layout, StructField(REASON, TEXT)]))
+    ranges = KeyRanges(lake, rules.key)
+    silver = ranges.table("silver", "order_details", layout)
+    held = ranges.table("stream_state", "failed_order_details", layout)
+    quarantine = ranges.table("quarantine", "order_details", StructType([*layout, StructField(REASON, TEXT)]))
 
     def route(raw: DataFrame, batch: MicroBatch) -> None:
         # Typed here and not in the stream, the text is left unparsed by the passes that only need the ids.
-        arrivals = standardize("order_details", raw)
-        standing = challenged(batch.before(silver).unionByName(batch.before(held)), arrivals, rules.survivor)
+        arrivals, parts = standardize("order_details", raw), ranges.touched_by(raw)
+        stored = batch.before(silver, parts).unionByName(batch.before(held, parts))
+        standing = challenged(stored, arrivals, rules.survivor)
         assessed = batch.materialize(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
         winners = assessed.where(TAKES_OVER)
         displaced = batch.materialize(assessed.where(IS_DISPLACED).select(rules.key))

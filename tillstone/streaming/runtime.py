@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstone.settings import ids_per_range
 from tillstone.sources.lake import Lake
 from tillstone.sources.location import Location
 from tillstone.sources.scratch import materialize, scratch_folder
-from tillstone.sources.table import SchemaChange, Table
+from tillstone.sources.table import SchemaChange, Split, Table
 
 # What a table notes about the last micro-batch that changed it: its number, and the version that it started from.
 _MICRO_BATCH = "micro_batch"
 _VERSION_BEFORE = "version_before_micro_batch"
 
 
+class KeyRanges:
+    """Tables that are split alike by ranges of an id, so that a micro-batch opens only the ranges that it touches.
+
+    Ids grow with time, so the recent ones share a few ranges however long the history is.
+    """
+
+    def __init__(self, lake: Lake, column: str) -> None:
+        # Copying a whole table to its plain folder would undo the saving, so that is left to the command `share`.
+        self._lake = replace(lake, shared_layers=())
+        self._split = Split.by_range(column, ids_per_range(lake.spark))
+
+    def table(self, layer: str, name: str, layout: StructType) -> Table:
+        """The table, created if need be. Once there is one, its split holds, whatever the session says."""
+        table = self._lake.table(layer, name).create_if_missing(layout, self._split)
+        self._split = table.version().split or self._split
+        return table
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        return self._split.parts_of(rows)
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """Changes tables on behalf of one micro-batch, each table at most once.
@@ -38,9 +61,9 @@ class MicroBatch:
         """
         return materialize(rows, self.work)
 
-    def before(self, table: Table) -> DataFrame:
-        """The table as it was before this micro-batch."""
-        return table.read(table.version().properties[_VERSION_BEFORE] if self._has_changed(table) else None)
+    def before(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some parts of it, as it was before this micro-batch."""
+        return table.read(table.version().properties[_VERSION_BEFORE] if self._has_changed(table) else None, parts)
 
     def append(self, table: Table, rows: DataFrame, schema: SchemaChange = "keep") -> None:
         if not self._has_changed(table):
@@ -54,6 +77,10 @@ class MicroBatch:
         if not self._has_changed(table):
             table.overwrite(rows, properties=self._notes(table))
 
+    def replace_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> None:
+        if not self._has_changed(table):
+            table.replace_where(F.lit(True), rows, parts=parts, properties=self._notes(table))
+
     def _notes(self, table: Table) -> dict[str, int]:
         return {_MICRO_BATCH: self.number, _VERSION_BEFORE: table.version().number}
 

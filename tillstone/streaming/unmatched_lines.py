@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 from tillstone.functions.parsing import parse_timestamp
 from tillstone.operators.joins import join_null_safe, join_on_id
 from tillstone.sources.lake import Lake
-from tillstone.streaming.runtime import MicroBatch, into_lake
+from tillstone.streaming.runtime import KeyRanges, MicroBatch, into_lake
 
 # Lines and stretches meet within eras of this many tolerances. Few stretches reach into a second era.
 _TOLERANCES_PER_ERA = 16
 
+_STRETCH = "order_id bigint, covers_from bigint, covers_to bigint"
+_ALERT = "order_detail_id bigint, order_id bigint, line_time timestamp"
+
 
 def alert_on_unmatched_lines(
     lake: Lake, orders: DataFrame, order_details: DataFrame, tolerance: timedelta = timedelta(days=7)
@@ -27,19 +30,22 @@ def alert_on_unmatched_lines(
     and its alert is withdrawn whenever a fitting header comes, however late.
 
     Headers are remembered only as the stretches of time that they cover, and a line is compared with the few stretches
-    around it. An order's many headers therefore never multiply with its many lines.
+    around it. An order's many headers therefore never multiply with its many lines. A micro-batch opens only the
+    stretches and alerts in the ranges of order ids that it touches.
     """
     reach = tolerance // timedelta(microseconds=1)
-    stretches = lake.table("stream_state", "order_header_stretches")
-    stretches.create_if_missing(StructType.fromDDL("order_id bigint, covers_from bigint, covers_to bigint"))
-    alerts = lake.table("alerts", "unmatched_lines")
-    alerts.create_if_missing(StructType.fromDDL("order_detail_id bigint, order_id bigint, line_time timestamp"))
+    ranges = KeyRanges(lake, "order_id")
+    stretches = ranges.table("stream_state", "order_header_stretches", StructType.fromDDL(_STRETCH))
+    alerts = ranges.table("alerts", "unmatched_lines", StructType.fromDDL(_ALERT))
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
         events = batch.materialize(arrivals.where("time IS NOT NULL"))
-        batch.append(stretches, _covered_by(events.where("NOT is_line AND order_id IS NOT NULL"), reach))
+        identified = events.where("order_id IS NOT NULL")
+        parts = ranges.touched_by(identified)
+        batch.append(stretches, _covered_by(identified.where("NOT is_line"), reach))
         lines = events.where("is_line").selectExpr("order_detail_id", "order_id", "time AS line_time")
-        batch.overwrite(alerts, _uncovered(batch.before(alerts).unionByName(lines), stretches.read(), reach))
+        waiting = batch.before(alerts, parts).unionByName(lines)
+        batch.replace_parts(alerts, parts, _uncovered(waiting, stretches.read(parts=parts), reach))
 
     time = parse_timestamp("modified_date").alias("time")
     line_events = order_details.select("order_detail_id", "order_id", time, F.lit(True).alias("is_line"))
