@@ -8,11 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import RUN_DATE, final_plan
-from tillstone import Extracts
 from tillstone.plans.gold import star
-from tillstone.plans.layers import Layers
 from tillstone.plans.serving.tables import SERVING_TABLES
-from tillstone.plans.silver.layer import Silver
 from tillstone.plans.silver.rules import order_rules
 
 ROWS = 150_000
@@ -72,7 +69,9 @@ def test_serving_shuffles_only_the_keys_of_the_facts_when_few_repeat(session, tm
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_customer_profiles_reuse_the_partitioning_of_their_totals(spark, made_up):
-    profiles = Layers.derived(Silver(Extracts(spark, made_up["odd"]).bronze, RUN_DATE)).gold("customer_360")
-    session_plan = profiles._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Join LeftOuter, \(customer_id#\d+L = customer_id#\d+L\)", session_plan)
+def test_customer_profiles_reuse_the_partitioning_of_their_totals(session):
+    """The dimension is shuffled once, and the facts twice: by customer and order, and then by customer."""
+    texts = dict.fromkeys(("customer_name", "email", "region_id", "region_name", "country", "signup_date"), "''")
+    sold = table(session, customer_id="id % 9", order_id="id % 99", quantity="1", sales_amount="2.50")
+    profiles = star.customer_360(table(session, customer_id="id + 1", **texts), sold)
+    assert final_plan(profiles.where("total_orders > 0")).count("Exchange hashpartitioning") == 3

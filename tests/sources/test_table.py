@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.made_up import ODD_TEXTS
 from tests.support import Stopped, assert_same_rows, frame, stopping_at
 from tillstone.sources.lake import folder_name
-from tillstone.sources.table import SchemaMismatch, Split
+from tillstone.sources.splits import Split
+from tillstone.sources.table import SchemaMismatch
 
 SCHEMA = "id bigint, name string"
 ROWS = [(1, "a"), (2, "b/ü %20"), (None, None)]

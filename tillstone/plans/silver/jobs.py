@@ -15,7 +15,7 @@ from tillstone.plans.silver.layer import Silver
 from tillstone.schemas import MASTER_DATA, SOURCE_TABLES
 from tillstone.settings import min_valid_share, stores_by_month
 from tillstone.sources.lake import Lake, TableSource
-from tillstone.sources.table import Split
+from tillstone.sources.splits import Split
 
 BY_ORDER_MONTH = Split.by_month("order_month", "order_date")
 QUARANTINED_TABLES = ("customers", "products", "orders", "order_details")

@@ -55,7 +55,7 @@ class Extracts:
         drop_folder = self._folder / "source_files"
         if drop_folder.exists():
             return read_drop_folder(self.spark, drop_folder.uri)
-        if (self._folder / "source_files.parquet").exists():
+        if (self._folder / "source_files.parquet").exists() or not self._folder.exists():
             return self._read("source_files", schemas.SOURCE_FILES)
         return self.spark.read.schema(schemas.SOURCE_FILES).parquet()
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any, Literal, NamedTuple
+from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -24,6 +24,7 @@ from tillstone.functions.text import quote_name
 from tillstone.operators.joins import with_keys, without_keys
 from tillstone.sources.lossless_csv import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
 from tillstone.sources.location import Journal, Location
+from tillstone.sources.splits import NULL_FOLDER, Split
 
 # What a write may do to the stored columns: nothing, add to them, or start afresh.
 SchemaChange = Literal["keep", "grow", "replace"]
@@ -33,7 +34,6 @@ SchemaChange = Literal["keep", "grow", "replace"]
 Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 _WRITE_FOLDER = "write_id="
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Compaction joins up the folders that are smaller than this.
 SMALL_FOLDER_BYTES = 128 * 2**20
@@ -43,29 +43,6 @@ class SchemaMismatch(ValueError):
     """The rows do not fit the stored table, which is left as it was."""
 
 
-class Split(NamedTuple):
-    """Divides a table into parts, the folders `<name>=<value>`. `value` is SQL for a date or number from `column`."""
-
-    name: str
-    column: str
-    value: str
-
-    @classmethod
-    def by_month(cls, name: str, column: str) -> Split:
-        return cls(name, column, f"trunc({column}, 'month')")
-
-    @classmethod
-    def by_range(cls, column: str, width: int) -> Split:
-        """Runs of `width` ids, dealt in turn to 1,024 parts, so that even scattered ids need no more folders."""
-        return cls(f"{column}_range", column, f"pmod({column} div {width}, 1024)")
-
-    def part(self, value: Any) -> str:
-        return f"{self.name}={_NULL_FOLDER if value is None else value}"
-
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        return {self.part(value) for (value,) in rows.selectExpr(self.value).distinct().collect()}
-
-
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 is the state before the first write; `base` is the last overwrite."""
@@ -158,7 +135,7 @@ class Table:
         routed = self._rows(replace(accepted, schema=rows.schema), [written])
         rejected = routed.where(F.col(reason).isNotNull()).select(*map(quote_name, reject_columns))
         rejects.overwrite(rejected, schema="replace")
-        self._publish(accepted, self._folders_under(f"{written}/{reason}={_NULL_FOLDER}", accepted), properties)
+        self._publish(accepted, self._folders_under(f"{written}/{reason}={NULL_FOLDER}", accepted), properties)
 
     def append(self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None) -> None:
         """Add rows, creating the table if need be. No stored file is read or rewritten."""
@@ -245,9 +222,9 @@ class Table:
             return version.folders_in(version.split.parts_of(keys))
         if len(version.folders) <= 1:
             return [folder for folder in version.folders if not keys.isEmpty()]
-        folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE_FOLDER}.*)/", 1)
-        found = with_keys(self._rows(version, version.folders).withColumn("_folder", folder), keys)
-        return [name for (name,) in found.select("_folder").distinct().collect()]
+        located = self._rows(version, version.folders).withColumn("_file", F.col("_metadata.file_path"))
+        folder = F.regexp_extract("_file", f".*/({_WRITE_FOLDER}.*)/", 1)
+        return [name for (name,) in with_keys(located, keys).select(folder).distinct().collect()]
 
     def _replace_folders(
         self, current: Version, dropped: Collection[str], rows: DataFrame, schema: SchemaChange, properties: Properties

@@ -14,7 +14,8 @@ from tillstone.settings import ids_per_range
 from tillstone.sources.lake import Lake
 from tillstone.sources.location import Location
 from tillstone.sources.scratch import materialize, scratch_folder
-from tillstone.sources.table import SchemaChange, Split, Table
+from tillstone.sources.splits import Split
+from tillstone.sources.table import SchemaChange, Table
 
 # What a table notes about the last micro-batch that changed it: its number, and the version that it started from.
 _MICRO_BATCH = "micro_batch"
