@@ -84,6 +84,14 @@ def test_the_index_finds_a_url_across_blocks_and_shards(shuffling_spark, tmp_pat
     assert sorted(map(tuple, found.collect())) == sorted(captures[n] for n in (1, 10, 98, *range(0, 300, 3)))
 
 
+def test_a_site_is_found_with_its_subdomains_and_without_its_namesakes(spark, tmp_path):
+    hosts = ["example.org", "www.example.org", "blog.example.org", "examples.org", "example-shop.org", "example.com"]
+    pages = spark.createDataFrame([(n, f"http://{host}/{n}", host) for n, host in enumerate(hosts)], PAGES).coalesce(1)
+    write_archive(pages, str(tmp_path), NOON)
+    records = read_records(pages.where("page_id IN (0, 2)"), str(tmp_path), whole_sites=True)
+    assert sorted(record.page_id for record in records.collect()) == [0, 1, 2]
+
+
 def test_an_empty_archive_finds_nothing(spark, tmp_path):
     write_archive(spark.createDataFrame([], PAGES), str(tmp_path), NOON)
     assert read_records(spark.createDataFrame(ODD_PAGES[:2], PAGES), str(tmp_path)).collect() == []

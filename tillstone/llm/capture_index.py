@@ -23,7 +23,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm.batches import map_rows
@@ -70,10 +70,11 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 3000) -> No
     shards.repartition(1).write.parquet(f"{folder}/shards")
 
 
-def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
+def find_captures(wanted: DataFrame, folder: str, whole_sites: bool = False) -> DataFrame:
     """The captures of the distinct `url` keys of `wanted`; if it has a `page_id` too, only those with that id.
 
-    A URL that was never captured gives no row. What is broadcast is one line for each task that wrote the index.
+    With `whole_sites`, all captures of the URLs' hosts and of their subdomains. A URL that was never captured gives no
+    row. What is broadcast is one line for each task that wrote the index.
     """
     spark = wanted.sparkSession
     folder = Location(spark, folder).full_uri
@@ -81,10 +82,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
 
     def route(rows: Iterable[dict[str, Any]]) -> Iterator[tuple]:
         first_lines = [first_line for first_line, _ in shards.value]
-        for row in rows:
-            prefix = url_key(row["url"]) + " "
-            if "page_id" in row:
-                prefix += f"{_NO_ID if row['page_id'] is None else row['page_id']} "
+        for prefix in (prefix for row in rows for prefix in _line_prefixes(row, whole_sites)):
             yield from ((shards.value[number][1], prefix) for number in _parts_holding(first_lines, prefix))
 
     def search(probes: Iterable[dict[str, Any]]) -> Iterator[tuple]:
@@ -100,7 +98,23 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
 
     keys = wanted.select(*(name for name in ("url", "page_id") if name in wanted.columns))
     probes = map_rows(keys, route, "shard string, prefix string").distinct()
-    return map_rows(probes.orderBy("shard", "prefix"), search, CAPTURE)
+    ranges = probes.repartitionByRange(reading_tasks(spark), "shard", "prefix")
+    captures = map_rows(ranges.sortWithinPartitions("shard", "prefix"), search, CAPTURE)
+    return captures.distinct() if whole_sites else captures
+
+
+def reading_tasks(spark: SparkSession) -> int:
+    """How many tasks share the reads. Left to itself, Spark would go by the size of the tiny rows that ask for them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _line_prefixes(row: dict[str, Any], whole_site: bool) -> list[str]:
+    key = url_key(row["url"])
+    if whole_site:
+        return [key.partition(")")[0] + separator for separator in "),"]
+    if "page_id" in row:
+        return [f"{key} {_NO_ID if row['page_id'] is None else row['page_id']} "]
+    return [f"{key} "]
 
 
 def _span(lines: Sequence[str], prefix: str) -> tuple[int, int]:

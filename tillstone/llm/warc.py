@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm.batches import map_rows, utf8
-from tillstone.llm.capture_index import CAPTURE, find_captures, url_key, write_index
+from tillstone.llm.capture_index import CAPTURE, find_captures, reading_tasks, url_key, write_index
 from tillstone.llm.files import RollingWriter, empty_folder, open_input
 from tillstone.llm.lookups import lookup_table
 from tillstone.sources.location import Location
@@ -74,7 +74,7 @@ def write_archive(
         write_index(materialize(captures, scratch), folder)
 
 
-def read_records(wanted: DataFrame, folder: str) -> DataFrame:
+def read_records(wanted: DataFrame, folder: str, whole_sites: bool = False) -> DataFrame:
     """The records of the captures that `find_captures` finds for `wanted`, with the columns of `RECORD`.
 
     `payload_digest` and `payload_bytes` describe the full payload, also for a revisit, whose own `payload` is null and
@@ -87,11 +87,9 @@ def read_records(wanted: DataFrame, folder: str) -> DataFrame:
             with open_input(f"{folder}/{name}") as file:
                 yield from (_parse_record(_read_member(file, capture)) for capture in in_file)
 
-    captures = find_captures(wanted, folder).select("file", "offset", "length")
-    # The rows are tiny beside the records they stand for, so Spark must not join up their partitions.
-    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nearby = captures.repartition(tasks, "file", F.shiftright("offset", 14)).sortWithinPartitions("file", "offset")
-    return map_rows(nearby, read, RECORD)
+    captures = find_captures(wanted, folder, whole_sites).select("file", "offset", "length")
+    nearby = captures.repartition(reading_tasks(wanted.sparkSession), "file", F.shiftright("offset", 14))
+    return map_rows(nearby.sortWithinPartitions("file", "offset"), read, RECORD)
 
 
 def _read_member(file: pa.NativeFile, capture: dict[str, Any]) -> bytes:
