@@ -1,33 +1,15 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
-from fractions import Fraction
-from itertools import combinations
 
 import pytest
 
+from tests.llm.brute_force import linked_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids, words
 from tillstone.llm.jaccard_join import JaccardJoin
 
 
-def brute_force(texts: dict[int, str | None], length: int, threshold: str) -> list[tuple[int, int, int, int]]:
-    sets = {}
-    for doc_id, text in texts.items():
-        parts = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets[doc_id] = {tuple(parts[at : at + length]) for at in range(max(len(parts) - length + 1, bool(parts)))}
-    least, links, component = Fraction(threshold), Counter(), {doc_id: doc_id for doc_id in sets}
-    for x, y in combinations(sets, 2):
-        common = len(sets[x] & sets[y])
-        if common and common >= least * (len(sets[x]) + len(sets[y]) - common):
-            links.update([x, y])
-            low, high = sorted((component[x], component[y]))
-            if low != high:
-                component = {doc_id: low if now == high else now for doc_id, now in component.items()}
-    return sorted((doc_id, len(sets[doc_id]), component[doc_id], links[doc_id]) for doc_id in sets)
-
-
 def tangled_texts(seed: int) -> list[str]:
     """Chains and stars of made-up edits around the threshold, from so few words that strangers share shingles too."""
     draw, texts = random.Random(seed), []
@@ -50,7 +32,7 @@ def test_components_and_link_counts_are_those_of_brute_force(shuffling_spark, le
     texts = [*ODD_TEXTS, "Twice THE\x0bsame", "É", "é", *on_the_threshold, *tangled_texts(length)]
     join = JaccardJoin(length, float(threshold), block_documents=block_documents)
     found = join.components(documents(shuffling_spark, texts)).collect()
-    assert sorted(map(tuple, found)) == brute_force(dict(enumerate(texts)), length, threshold)
+    assert sorted(map(tuple, found)) == linked_documents(dict(enumerate(texts)), length, threshold)
 
 
 def test_one_row_of_each_component_stays_despite_odd_ids_and_clashing_columns(spark):

@@ -4,20 +4,13 @@ import random
 
 import pytest
 
+from tests.llm.brute_force import best_candidates
 from tests.llm.corpus import with_clashing_columns
 from tillstone.llm.top_k import TopK, quantize
 
 VECTORS = "vec_id long, vector array<long>"
 
 
-def brute_force(queries, candidates, k):
-    found = []
-    for query_id, query in dict(sorted(queries, reverse=True)).items():
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), n) for n, vector in candidates if n != query_id)
-        found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
-    return sorted(found)
-
-
 def search(spark, settings, queries, candidates):
     tables = (spark.createDataFrame(rows, VECTORS) for rows in (queries, candidates))
     return sorted(map(tuple, settings.search(*(with_clashing_columns(one, "low", "row") for one in tables)).collect()))
@@ -30,13 +23,13 @@ def test_results_are_those_of_brute_force_when_a_third_of_the_vectors_tie(shuffl
     vectors += [vectors[5], (10, [1, 1]), (500, []), (510, [0, 0, 0, 0, largest])]
     queries = [row for row in vectors if row[0] % 10 == 0]
     settings = TopK(5, bin_bits, block_queries=12, stripe_candidates=70)
-    assert search(shuffling_spark, settings, queries, vectors) == brute_force(queries, vectors, 5)
+    assert search(shuffling_spark, settings, queries, vectors) == best_candidates(queries, vectors, 5)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_k_are_all_returned(spark, count):
     vectors = [(n, [1 - n, 2]) for n in range(count)]
-    assert search(spark, TopK(5), vectors, vectors) == brute_force(vectors, vectors, 5)
+    assert search(spark, TopK(5), vectors, vectors) == best_candidates(vectors, vectors, 5)
 
 
 def test_scores_that_would_overflow_are_refused(spark):

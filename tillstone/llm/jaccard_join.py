@@ -33,7 +33,8 @@ from tillstone.llm.lookups import lookup_table
 from tillstone.llm.shingles import HASH_BITS, shingle_sets
 from tillstone.operators.graphs import connected_components
 from tillstone.operators.joins import join_null_safe, join_on_id
-from tillstone.sources.scratch import materialize
+from tillstone.sources.location import Location
+from tillstone.sources.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,12 @@ class JaccardJoin:
     def _linked_members(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), self._text_hash(docs), utf8(self.text_column))
         texts = texts.toDF("doc_id", "text_hash", "text")
-        members = materialize(self._classes_of_equal_sets(texts))
-        sets = materialize(self._rare_first_sets(texts, self._contenders(texts, members)))
         ratio = self._ratio
-        tiles = join_on_id(self._visits(sets), sets, "doc_id").groupBy("first_block", "second_block")
-        linked = materialize(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), LINKED))
+        with scratch_folder(docs.sparkSession, "shingles") as work:
+            members = materialize(self._classes_of_equal_sets(texts, work))
+            sets = materialize(self._rare_first_sets(texts, self._contenders(texts, members)), work)
+            tiles = join_on_id(self._visits(sets), sets, "doc_id").groupBy("first_block", "second_block")
+            linked = materialize(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), LINKED))
 
         components = connected_components(linked.selectExpr("doc_id AS node", "reaches AS other"))
         classes = (
@@ -106,7 +108,7 @@ class JaccardJoin:
             {"component_id": F.coalesce("component", "class_id"), "n_links": F.expr("nvl(links, 0) + copies - 1")}
         )
 
-    def _classes_of_equal_sets(self, texts: DataFrame) -> DataFrame:
+    def _classes_of_equal_sets(self, texts: DataFrame, work: Location) -> DataFrame:
         """Per document: `text_hash`, `n_shingles`, `n_rows`, `class_id` and the class's `copies`."""
         words = self.words
 
@@ -116,7 +118,7 @@ class JaccardJoin:
             return [np.diff(offsets), pa.array(digests, pa.binary())]
 
         fields = "n_shingles long, digest binary"
-        rows = materialize(map_values(texts, F.col("text"), measure, fields, ["doc_id", "text_hash"]))
+        rows = materialize(map_values(texts, F.col("text"), measure, fields, ["doc_id", "text_hash"]), work)
         documents = (
             rows.where("doc_id IS NOT NULL")
             .groupBy("doc_id")
