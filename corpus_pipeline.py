@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone import build_session
 from tillstone.llm import queries
 from tillstone.llm.jaccard_join import JaccardJoin
 from tillstone.llm.packing import pack
 from tillstone.llm.pseudonyms import pseudonymize
 from tillstone.llm.quality import keep_good
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, scratch_folder
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +48,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each one's result is written as Parquet and read by the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_folder(spark, "pipeline") as work:
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir), work)
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
