@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,9 @@ from tillstone.llm.tokenizing import BatchTokenizer
 # The pattern that goes with the rank files. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
+
 
 def encode(
     docs: DataFrame, vocabulary_path: str, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
@@ -31,17 +34,7 @@ def encode(
     Spans count code points from 0 and exclude their end; tokens that share a character each cover all of it. The names
     of special tokens are ordinary text. Every row gives one row, and a null or empty text gives empty lists.
     """
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = _encoder(vocabulary_path).encode(texts)
-        tokens = _token_table(vocabulary_path)
-        begun = offsets_of(tokens.characters_begun[ids])
-        before_text = np.repeat(begun[offsets[:-1]], np.diff(offsets))
-        starts, ends = begun[:-1] - before_text - tokens.starts_mid_character[ids], begun[1:] - before_text
-        return [as_lists(items.astype(np.int32), offsets) for items in (ids, starts, ends)]
-
-    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return map_values(docs, utf8(text_column), compute, fields, keep)
+    return map_values(docs, utf8(text_column), partial(_encode_batch, vocabulary_path), _ENCODED, keep)
 
 
 def decode(
@@ -53,18 +46,39 @@ def decode(
     starts or ends inside one, the bytes stay exact and the text has U+FFFD. A null or unknown id decodes to U+FFFD,
     and a null list to the empty text.
     """
-
-    def compute(lists: pa.ListArray) -> list[pa.Array]:
-        contents = _token_table(vocabulary_path).contents
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(contents) - 1
-        content, offsets = flatten(contents.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return [unflatten(content, offsets[offsets_of(lists.value_lengths().to_numpy())])]
-
     lists = F.coalesce(F.col(quote_name(ids_column)), F.array())
-    decoded = map_values(rows, lists, compute, "decoded_bytes binary", keep)
+    decoded = map_values(rows, lists, partial(_decode_batch, vocabulary_path), _DECODED, keep)
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary_path: str, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns of `encode` and the `decoded_bytes` of the ids. Two steps would take two Python workers."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids, *spans = _encode_batch(vocabulary_path, texts)
+        return [ids, *spans, *_decode_batch(vocabulary_path, ids)]
+
+    return map_values(docs, utf8(text_column), compute, f"{_ENCODED}, {_DECODED}", keep)
+
+
+def _encode_batch(vocabulary_path: str, texts: pa.Array) -> list[pa.Array]:
+    ids, offsets = _encoder(vocabulary_path).encode(texts)
+    tokens = _token_table(vocabulary_path)
+    begun = offsets_of(tokens.characters_begun[ids])
+    before_text = np.repeat(begun[offsets[:-1]], np.diff(offsets))
+    starts, ends = begun[:-1] - before_text - tokens.starts_mid_character[ids], begun[1:] - before_text
+    return [as_lists(items.astype(np.int32), offsets) for items in (ids, starts, ends)]
+
+
+def _decode_batch(vocabulary_path: str, lists: pa.ListArray) -> list[pa.Array]:
+    contents = _token_table(vocabulary_path).contents
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(contents) - 1
+    content, offsets = flatten(contents.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return [unflatten(content, offsets[offsets_of(lists.value_lengths().to_numpy())])]
+
+
 def byte_characters() -> dict[int, str]:
     """The character that stands for each byte: itself if it is visible in Latin-1, else the next one from U+0100."""
     invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.batches import Batches, enumerate_items, map_batches, offsets_of, small_slices, unflatten, utf8
 from tillstone.llm.cutting_stock import plan_bins
-from tillstone.llm.lookups import lookup_table
 from tillstone.llm.tokenizing import TOKEN, batch_tokenizer
 from tillstone.operators.frames import literal_table
 from tillstone.operators.ordered import SortedSlices
@@ -75,7 +74,7 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512) -> DataFrame
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "running_rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     places = assigned.select("_piece", "sequence_id", offset.alias("offset"))
-    return stored.join(lookup_table(places), "_piece").drop("_piece")
+    return stored.join(places, "_piece").drop("_piece")
 
 
 def sequences(packed: DataFrame, capacity: int, padding_id: int) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.llm import byte_bpe
+from tillstone.llm.byte_bpe import round_trip
 from tillstone.llm.byte_network import ByteNetwork
 from tillstone.llm.jaccard_join import JaccardJoin
 from tillstone.llm.licenses import scan_licenses
@@ -68,16 +68,12 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of both results."""
-    ranks = tokenizer_file(_BYTE_RANKS)
-    encoded = byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks).selectExpr(
+    return round_trip(read_table(spark, sf_dir, "documents"), tokenizer_file(_BYTE_RANKS)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256) AS ids_sha256",
-        "token_ids",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
     )
-    digests = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = byte_bpe.decode(encoded, ranks, keep=digests)
-    return decoded.selectExpr(*digests, "sha2(decoded_bytes, 256) AS decoded_sha256")
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
