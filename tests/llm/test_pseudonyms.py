@@ -11,10 +11,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, with_i
 from tillstone.llm.feistel import Feistel
 from tillstone.llm.pseudonyms import pseudonymize, restore
 
-# The key and all personal data here are made up for the tests.
+# The key and all personal data and credentials here are made up for the tests.
 KEY = "not a real key"
 VALUES = {
     "email": ["Jo.Doe+7@mail3.example.com", "çré.ß1@example.org"],
+    "password": ["password=0a1b2c3d4e5f6a7b8c", "DB_PASSWORD=Not!Real", '"api_key": "made-up-for-this-test"'],
+    "access_key": ["AKIA" + "MADEUP27" * 2, "ASIA" + "NOTAREAL" * 2, "ghp_" + "madeUp" * 6],
     "secret": ["0123456789abcdef0123456789abcdef01234567", "FEDCBA98" * 4],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900-01-01", "2099-12-31"],
@@ -75,6 +77,14 @@ def test_a_value_stays_linked_across_documents_and_layouts(pseudonym_of):
     assert len({digits_of(pseudonym_of[phone])[-10:] for phone in VALUES["phone"][:2]}) == 1
 
 
+def test_a_credential_keeps_its_label_and_alphabet_and_stays_linked_without_the_label(spark, pseudonym_of):
+    assert re.fullmatch("password=[0-9a-f]{18}", pseudonym_of[VALUES["password"][0]])
+    assert re.fullmatch("AKIA[A-Z2-7]{16}", pseudonym_of[VALUES["access_key"][0]])
+    keys = VALUES["access_key"] + VALUES["secret"]
+    labelled = pseudonymize(documents(spark, [f'token = "{key}"' for key in keys]), KEY)
+    assert [row.text for row in labelled.collect()] == [f'token = "{pseudonym_of[key]}"' for key in keys]
+
+
 def test_the_key_restores_a_long_text_full_of_values(spark):
     texts = [" and ".join(ALL_VALUES), "\n".join([ODD_TEXTS[-1], *ALL_VALUES, "at 2024-05-06T07:08"])]
     replaced = pseudonymize(documents(spark, texts), KEY)
@@ -84,7 +94,7 @@ def test_the_key_restores_a_long_text_full_of_values(spark):
 
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
     invalid = "2023-02-29 31.04.2020 256.1.1.1 1.2.3.4.5 666-12-3456 GB83 WEST 1234 5698 7654 32 x4111111111111111 v2.0"
-    invalid += " 3.1415926535897932 1700000000001"
+    invalid += " 3.1415926535897932 1700000000001 token = reader.next() The secret: nobody knows ASIA"
     texts = [*ODD_TEXTS, invalid, "1" * 50_000, "a." * 20_000 + "@"]
     docs = with_clashing_columns(with_ids(spark, [*enumerate(texts), (None, "a"), (4, "a")]), "pii_kinds", "kinds")
     replaced = pseudonymize(docs, KEY)

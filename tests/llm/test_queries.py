@@ -92,7 +92,8 @@ def test_licence_lines_are_found_and_nothing_else(spark, sample, texts):
 
 
 def test_no_personal_data_is_left_and_other_texts_are_unchanged(spark, sample, texts):
-    personal = re.compile(r"\S+@\S+|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-fA-F]{40}")
+    credentials = r"(?<=password=)\w+|AKIA\w{16}|[0-9a-fA-F]{40}"
+    personal = re.compile(credentials + r"|\S+@\S+|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}")
     with pytest.warns(UserWarning, match="anyone can undo"):
         rows = queries.pseudonymized_documents(spark, sample).collect()
     assert len(rows) == len(texts)

@@ -6,6 +6,8 @@ mention the same person stay linked. No table of values is built, and nothing is
 | kind | what is found | what stays as it is |
 | --- | --- | --- |
 | email | addresses | case, the places of letters and digits, all other characters, the top-level domain |
+| password | the value in password=..., token = "..." and the like | the label, punctuation, and that hex stays hex |
+| access_key | cloud key ids and repository tokens, by their prefixes | the prefix, the length and the alphabet |
 | secret | 32 to 128 hexadecimal digits | the length and the places of letters and digits |
 | iban | account numbers whose check digits hold | the country, the layout, and that the check holds |
 | date | real days of 1900 to 2099, as 2024-03-31, 31.03.2024 or 03/31/2024 | the layout, and that the day is real |
@@ -31,10 +33,23 @@ from tillstone.functions.text import quote_name
 from tillstone.llm.expressions import let, unused_name
 from tillstone.llm.feistel import Feistel
 
+# A value is no part of a longer word or number, but a date may be followed by the T that starts a time.
+_START, _END = r"(?<![A-Za-z\d])", r"(?:(?![A-Za-z\d])|(?=T\d\d:))"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
+# What announces a credential: a name that is assigned to, or the prefix that its issuer gives it. After a spaced sign
+# or a colon only quoted values count, which leaves program code and prose alone.
+_ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)(?:["']? ?[=:] ?["']|=)"""
+_CLOUD_PREFIX, _REPOSITORY_PREFIX = "A[KS]IA", "gh[oprsu]_"
+_ACCESS_KEY = rf"{_CLOUD_PREFIX}[A-Z\d]{{16}}|{_REPOSITORY_PREFIX}[A-Za-z\d]{{36}}"
+_HEX_SECRET = "[0-9a-fA-F]{32,128}+"
+
+# A character stays within its part, so that hexadecimal and base-32 credentials stay what they are.
+_CREDENTIAL_ALPHABETS = ("234567", "0189", "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
+
 # The 73,049 days of the years 1900 to 2099, as two digits.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADIXES = (17, 4297)
@@ -82,6 +97,12 @@ def _email(cipher: Feistel, value: Column) -> Column:
     return F.concat_ws(".", permuted, F.substring_index(value, ".", -1))
 
 
+def _credential(cipher: Feistel, value: Column) -> Column:
+    label = f"^(?:{_ASSIGNMENT}|{_CLOUD_PREFIX}|{_REPOSITORY_PREFIX})"
+    permuted = _permute_characters(cipher, F.regexp_replace(value, label, ""), "credential", _CREDENTIAL_ALPHABETS)
+    return F.concat(F.regexp_extract(value, label, 0), permuted)
+
+
 def _secret(cipher: Feistel, value: Column) -> Column:
     return _permute_characters(cipher, value, "secret", (digits, "abcdef", "ABCDEF"))
 
@@ -166,9 +187,12 @@ class _Kind(NamedTuple):
 
 
 # Where two patterns match at the same place, the earlier wins. No repetition is unbounded, so a scan takes linear time.
+# A key that is known by its own shape is no `password`, so that it gets the same pseudonym with and without a label.
 _KINDS = {
     "email": _Kind(r"[\p{L}\d_.%+-]{1,128}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "secret": _Kind(r"[0-9a-fA-F]{32,128}+", _secret),
+    "password": _Kind(rf"""{_ASSIGNMENT}(?!(?:{_ACCESS_KEY}|{_HEX_SECRET}){_END})[!#-&(-~]{{6,256}}+""", _credential),
+    "access_key": _Kind(_ACCESS_KEY, _credential),
+    "secret": _Kind(_HEX_SECRET, _secret),
     "iban": _Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     "date": _Kind(rf"{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR}", _date),
     "ip": _Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip),
@@ -179,8 +203,10 @@ _KINDS = {
     "card": _Kind(r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
 }
 
-# A value is no part of a longer word or number, but a date may be followed by the T that starts a time.
-_ANY_VALUE = rf"(?<![A-Za-z\d])(?:{'|'.join(kind.pattern for kind in _KINDS.values())})(?:(?![A-Za-z\d])|(?=T\d\d:))"
+_ANY_VALUE = f"{_START}(?:{'|'.join(kind.pattern for kind in _KINDS.values())}){_END}"
+
+# Every value holds one of these and no line break, so most lines need no closer look.
+_ANY_SIGN = rf"[\d@=:_]|{_CLOUD_PREFIX}"
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, text_column: str, kinds_column: str | None) -> DataFrame:
@@ -200,9 +226,8 @@ def _rewrite(docs: DataFrame, cipher: Feistel, text_column: str, kinds_column: s
 
             return let(F.transform(values, replacement), with_replacements)
 
-        # Every value holds a digit or an @ and no line break, so most lines need no closer look.
         values = F.regexp_extract_all(line, F.lit(_ANY_VALUE), 0)
-        return F.when(line.rlike(r"[\d@]"), let(values, with_values)).otherwise(_outcome(line, F.array()))
+        return F.when(line.rlike(_ANY_SIGN), let(values, with_values)).otherwise(_outcome(line, F.array()))
 
     lines = F.transform(F.split(F.col(quote_name(text_column)), "\n"), rewritten_line)
     outcome = let(lines, lambda all_: _outcome(F.array_join(all_["text"], "\n"), F.flatten(all_["kinds"])))
