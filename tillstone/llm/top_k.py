@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
-Queries are dealt into blocks and candidates into stripes, and a task scores one block against one stripe. No score is
-stored. Each pass sums a histogram of every query's scores over all stripes, and narrows the query's range to the bin
-that holds its kth score. Once bins are one score wide, a last pass returns what lies above that score, and as many
-ties as are needed.
+The queries are written to the shared folder in blocks. Each task holds a stripe of the candidates and reads the blocks
+past it, so candidates stay where they are, and no score is stored. Each pass sums a histogram of every query's scores
+over all stripes, and narrows the query's range to the bin that holds its kth score. Once bins are one score wide, a
+last pass returns what lies above that score, and as many ties as are needed.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.text import quote_name
-from tillstone.llm.batches import enumerate_items, ship_package
+from tillstone.llm.batches import Batches, enumerate_items, map_batches
+from tillstone.llm.files import open_input
 from tillstone.operators.joins import join_on_id
 from tillstone.operators.survivors import top_per_group
-from tillstone.sources.scratch import materialize, materialize_measured
+from tillstone.sources.location import Location
+from tillstone.sources.scratch import materialize, scratch_folder
 
 _SCORES_PER_STEP = 1 << 20
+_STRIPE_BYTES = 16 << 20
 _NO_SCORE = -(1 << 62)
 
 # Turns a few queries, their scores and the candidates' ids into result rows.
@@ -49,8 +53,8 @@ class TopK:
 
     k: int
     bin_bits: int = 10
-    block_queries: int = 8192
-    stripe_candidates: int = 8192
+    block_queries: int = 4096
+    stripe_candidates: int = 65536
 
     def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score`, for two tables with the columns that `quantize` gives.
@@ -60,46 +64,39 @@ class TopK:
         Short vectors count as padded with zeros. Vectors so large that a score could pass 2^60 are refused.
         """
         spark = queries.sparkSession
-        ship_package(spark)
-        queries, n_queries, query_norm = _stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-        candidates, n_candidates, candidate_norm = _stored(candidates.select("vec_id", "vector"))
+        with scratch_folder(spark, "vectors") as work:
+            distinct = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+            spread = candidates.select("vec_id", "vector").repartition(spark.sparkContext.defaultParallelism)
+            best = self._select(materialize(distinct, work), materialize(spread, work), work)
+            ranked = top_per_group(best, ["query_id"], ("score DESC", "vec_id"), self.k, "rank")
+            return materialize(ranked.select("query_id", "rank", "vec_id", "score"))
+
+    def _select(self, queries: DataFrame, candidates: DataFrame, work: Location) -> DataFrame:
+        """Every score above a query's kth, and from each stripe as many of those that equal it as may be needed."""
+        (n_queries, query_norm), (_, candidate_norm) = _measure(queries), _measure(candidates)
         bits = int(query_norm * candidate_norm * 1.001 + 1).bit_length() + 1
         if bits > 61:
             raise ValueError("the vectors are too large for 64-bit scores")
 
-        blocks = n_queries // self.block_queries + 1
-        stripes = max(n_candidates // self.stripe_candidates + 1, spark.sparkContext.defaultParallelism // blocks)
-        striped = _in_tiles(candidates, "stripe", stripes, "block", blocks)
-        queries = queries.withColumnRenamed("vec_id", "query_id")
-
         def scored(asking: DataFrame, select: Selection, schema: str) -> DataFrame:
-            tiles = _in_tiles(asking, "block", blocks, "stripe", stripes).cogroup(striped)
-            return tiles.applyInArrow(lambda left, right: pa.concat_tables(_score_tile(left, right, select)), schema)
+            folder = work / f"ranges-of-{bits}-bits"
+            asking.repartition(n_queries // self.block_queries + 1).write.parquet(folder.uri)
+            blocks = [f"{folder.full_uri}/{name}" for name in folder.names() if name.endswith(".parquet")]
+            return map_batches(candidates, partial(_score_stripes, blocks, select, self.stripe_candidates), schema)
 
         # A query's range starts at `low` and is 2^bits wide, and its kth score is the `wanted`th largest in there.
         asking = queries.selectExpr("*", f"{-(2 ** (bits - 1))}L AS low", f"{self.k}L AS wanted")
         while bits:
             shift = max(bits - self.bin_bits, 0)
             counts = scored(asking, partial(_top_bins, bits, shift), "query_id long, wanted long, low long, n long")
-            asking, bits = join_on_id(queries, materialize(_bins_of_kth(counts)), "query_id"), shift
-        best = scored(asking, _winners, "query_id long, vec_id long, score long")
-        ranked = top_per_group(best, ["query_id"], ("score DESC", "vec_id"), self.k, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
+            asking, bits = join_on_id(queries, _bins_of_kth(counts), "query_id"), shift
+        return scored(asking, _winners, "query_id long, vec_id long, score long")
 
 
-def _stored(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The vectors with a fixed `row` number each, how many they are, and their greatest length."""
+def _measure(vectors: DataFrame) -> tuple[int, float]:
+    """How many the vectors are, and their greatest length."""
     norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"
-    numbered = vectors.withColumn("row", F.monotonically_increasing_id())
-    stored, measured = materialize_measured(numbered, count="count(*)", norm=f"nvl(max({norm}), 0D)")
-    return stored, measured["count"], measured["norm"]
-
-
-def _in_tiles(vectors: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int) -> GroupedData:
-    """Deal the rows over one axis of the grid of tiles, and repeat them along the other."""
-    dealt = vectors.withColumn(own_axis, F.pmod(F.xxhash64("row"), F.lit(own_parts)).cast("int"))
-    repeated = dealt.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-    return repeated.drop("row").groupBy("block", "stripe")
+    return vectors.selectExpr("count(*)", f"nvl(max({norm}), 0D)").first()
 
 
 def _bins_of_kth(counts: DataFrame) -> DataFrame:
@@ -115,16 +112,37 @@ def _bins_of_kth(counts: DataFrame) -> DataFrame:
     )
 
 
-def _score_tile(queries: pa.Table, candidates: pa.Table, select: Selection) -> Iterator[pa.Table]:
-    candidates = candidates.sort_by("vec_id")
-    ids = candidates["vec_id"].to_numpy()
-    left, right = _matrix(queries), _matrix(candidates)
+def _score_stripes(blocks: list[str], select: Selection, stripe_candidates: int, batches: Batches) -> Batches:
+    for stripe in _stripes(batches, stripe_candidates):
+        stripe = stripe.sort_by("vec_id")
+        ids, vectors = stripe["vec_id"].to_numpy(), _matrix(stripe)
+        for block in blocks:
+            with open_input(block) as file:
+                queries = pq.ParquetFile(file).read(use_threads=False)
+            if len(queries):
+                yield from pa.concat_tables(_score_block(queries, ids, vectors, select)).combine_chunks().to_batches()
+
+
+def _stripes(batches: Batches, most_rows: int) -> Iterator[pa.Table]:
+    """Gather a task's candidates into tables of about `most_rows` rows or `_STRIPE_BYTES`, whichever is less."""
+    parts, step = [], min(most_rows, 1024)
+    for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        parts.append(part)
+        if sum(map(len, parts)) >= most_rows or sum(one.nbytes for one in parts) >= _STRIPE_BYTES:
+            yield pa.Table.from_batches(parts)
+            parts = []
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _score_block(queries: pa.Table, ids: np.ndarray, right: np.ndarray, select: Selection) -> Iterator[pa.Table]:
+    left = _matrix(queries)
     width = min(left.shape[1], right.shape[1])
     # Floating-point products are much faster, and exact as long as no sum can pass 2^53.
     is_small = width * int(abs(left).max(initial=0)) * int(abs(right).max(initial=0)) < 2**53
     left, right = (matrix[:, :width].astype(np.float64 if is_small else np.int64) for matrix in (left, right))
     step = _SCORES_PER_STEP // max(len(ids), 1024) + 1
-    for start in range(0, max(len(left), 1), step):
+    for start in range(0, len(left), step):
         some = queries.slice(start, step)
         scores = (left[start : start + step] @ right.T).astype(np.int64)
         scores[some["query_id"].to_numpy()[:, None] == ids] = _NO_SCORE
