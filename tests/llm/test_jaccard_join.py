@@ -31,8 +31,25 @@ def test_components_and_link_counts_are_those_of_brute_force(shuffling_spark, le
     on_the_threshold = [prose(5, 23), prose(5, 20), prose(6, 23), prose(6, 19)]
     texts = [*ODD_TEXTS, "Twice THE\x0bsame", "É", "é", *on_the_threshold, *tangled_texts(length)]
     join = JaccardJoin(length, float(threshold), block_documents=block_documents)
-    found = join.components(documents(shuffling_spark, texts)).collect()
-    assert sorted(map(tuple, found)) == linked_documents(dict(enumerate(texts)), length, threshold)
+    docs, expected = documents(shuffling_spark, texts), linked_documents(dict(enumerate(texts)), length, threshold)
+    assert sorted(join.link_counts(docs).collect()) == expected
+    assert sorted(join.components(docs).collect()) == [row[:3] for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_meeting_block_by_block(spark, monkeypatch):
+    visits, compare = [], JaccardJoin._compare
+
+    def counting(join, rows, sets):
+        visits.append(rows.count())
+        return compare(join, rows, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    base = words(1, 150)
+    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(3000)]
+    found = JaccardJoin(block_documents=32).components(documents(spark, texts)).collect()
+    assert Counter(row.component_id for row in found) == {0: len(texts)}
+    # Meeting every other block would take about a hundred visits for each document.
+    assert sum(visits) < 3 * len(texts)
 
 
 def test_one_row_of_each_component_stays_despite_odd_ids_and_clashing_columns(spark):
@@ -43,10 +60,11 @@ def test_one_row_of_each_component_stays_despite_odd_ids_and_clashing_columns(sp
     kept = JaccardJoin().keep_one_per_component(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([None, 3, 4, 5, 6])
-    assert Counter(map(tuple, JaccardJoin().components(docs).collect())) == Counter(
+    assert Counter(map(tuple, JaccardJoin().link_counts(docs).collect())) == Counter(
         [(None, 96, None, 0), (3, 97, 3, 1), (4, 0, 4, 0), (5, 0, 5, 0), (6, 96, 6, 0), (7, 96, 3, 1)]
     )
 
 
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
+    assert JaccardJoin().link_counts(documents(spark, [])).collect() == []

@@ -11,11 +11,15 @@ n - ceil(t * n) + 1 n-grams of each. The steps are:
    pair belongs to one tile only. Tiles return a row per document, never the pairs, so a huge group of near copies is
    spread over many tasks and leaves little behind.
 
+Counting the links of n near copies takes n² comparisons. Connecting them does not, so where only components are asked
+for, such crowds are found first and their members are not compared any further.
+
 N-grams are compared by 56-bit hashes. Two texts of 100,000 words confuse one of them once in seven million times.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -36,6 +40,9 @@ from tillstone.operators.joins import join_null_safe, join_on_id
 from tillstone.sources.location import Location
 from tillstone.sources.scratch import materialize, scratch_folder
 
+# This many sets that are connected within one block are a crowd. The number affects speed but no result.
+_CROWD = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -57,15 +64,20 @@ class JaccardJoin:
             raise ValueError("needs at least one word per shingle, and a threshold above 0 and at most 1")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `n_links`.
+        """Per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
 
-        Each row without an id is returned with a null component and no links.
+        Each row without an id is returned with a null component.
         """
-        return self._linked_members(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+        return self._linked_members(docs, self._connecting_links).select("doc_id", "n_shingles", "component_id")
+
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The rows of `components` with `n_links`, the number of documents that each one links with."""
+        members = self._linked_members(docs, lambda sets, _: self._all_links(sets))
+        return members.selectExpr("doc_id", "n_shingles", "component_id", "nvl(links, 0) + copies - 1 AS n_links")
 
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
         """One row for the smallest id of each component, and the rows without an id, with all their columns."""
-        members = self._linked_members(docs).where("doc_id != component_id OR n_rows > 1")
+        members = self._linked_members(docs, self._connecting_links).where("doc_id != component_id OR n_rows > 1")
         exceptions = lookup_table(members.selectExpr("doc_id", "text_hash", "doc_id = component_id AS stays"))
         kept = docs.join(exceptions, docs["doc_id"] == exceptions["doc_id"], "anti")
         repeated = exceptions.where("stays")
@@ -87,26 +99,52 @@ class JaccardJoin:
     def _text_hash(self, docs: DataFrame) -> Column:
         return F.xxhash64(F.coalesce(docs[quote_name(self.text_column)], F.lit("")))
 
-    def _linked_members(self, docs: DataFrame) -> DataFrame:
+    def _linked_members(self, docs: DataFrame, find_links: Callable[[DataFrame, Location], DataFrame]) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), self._text_hash(docs), utf8(self.text_column))
         texts = texts.toDF("doc_id", "text_hash", "text")
-        ratio = self._ratio
         with scratch_folder(docs.sparkSession, "shingles") as work:
             members = materialize(self._classes_of_equal_sets(texts, work))
             sets = materialize(self._rare_first_sets(texts, self._contenders(texts, members)), work)
-            tiles = join_on_id(self._visits(sets), sets, "doc_id").groupBy("first_block", "second_block")
-            linked = materialize(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), LINKED))
+            linked = materialize(find_links(sets, work))
 
-        components = connected_components(linked.selectExpr("doc_id AS node", "reaches AS other"))
         classes = (
             linked.selectExpr("doc_id AS class_id", "links", "doc_id AS component")
-            .union(components.selectExpr("node", "0", "component"))
+            .union(_components_of(linked).selectExpr("node", "0", "component"))
             .groupBy("class_id")
             .agg(F.sum("links").alias("links"), F.min("component").alias("component"))
         )
-        return join_on_id(members, classes, "class_id", "left").withColumns(
-            {"component_id": F.coalesce("component", "class_id"), "n_links": F.expr("nvl(links, 0) + copies - 1")}
-        )
+        joined = join_on_id(members, classes, "class_id", "left")
+        return joined.withColumn("component_id", F.coalesce("component", "class_id"))
+
+    def _all_links(self, sets: DataFrame) -> DataFrame:
+        return self._compare(self._visits(_without_crowds(self._in_blocks(sets))), sets)
+
+    def _connecting_links(self, sets: DataFrame, work: Location) -> DataFrame:
+        """Links that give the same components as all links do. Only pairs that are connected already are passed over.
+
+        Full blocks are compared on their own first. The smallest id of each crowd in them is its leader, and the
+        leaders, being far fewer, are joined in the same way to unite their crowds. All other pairs follow.
+        """
+        heads = materialize(self._in_blocks(sets), work)
+        at_home = heads.where("is_full").selectExpr("doc_id", "block", "block AS first_block", "block AS second_block")
+        found = materialize(self._compare(_without_crowds(at_home), sets), work)
+        leaders = found.groupBy("reaches").count().where(f"count >= {_CROWD}").select("reaches")
+        if leaders.isEmpty():
+            heads = _without_crowds(heads)
+        else:
+            leading_sets = materialize(join_on_id(sets, leaders.toDF("doc_id"), "doc_id", "semi"), work)
+            among_leaders = materialize(self._connecting_links(leading_sets, work), work)
+            united = join_on_id(leaders, _components_of(among_leaders).toDF("reaches", "crowd"), "reaches", "left")
+            crowds = join_on_id(found, united, "reaches").selectExpr(
+                "doc_id", "nvl(crowd, reaches) AS crowd", "doc_id = reaches AS is_leader"
+            )
+            heads, found = join_on_id(heads, materialize(crowds, work), "doc_id", "left"), found.union(among_leaders)
+        return found.union(self._compare(self._visits(heads).where("first_block != second_block OR NOT is_full"), sets))
+
+    def _compare(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
+        ratio = self._ratio
+        tiles = join_on_id(visits, sets, "doc_id").groupBy("first_block", "second_block")
+        return tiles.applyInArrow(lambda tile: link_tile(tile, ratio), LINKED)
 
     def _classes_of_equal_sets(self, texts: DataFrame, work: Location) -> DataFrame:
         """Per document: `text_hash`, `n_shingles`, `n_rows`, `class_id` and the class's `copies`."""
@@ -190,36 +228,42 @@ class JaccardJoin:
         lists = map_values(texts.where("doc_id IS NOT NULL"), F.col("text"), hashes, "grams array<long>", ["doc_id"])
         return lists.select("doc_id", F.explode("grams").alias("gram"))
 
-    def _visits(self, sets: DataFrame) -> DataFrame:
+    def _visits(self, heads: DataFrame) -> DataFrame:
         """Each set with its `block`, once for every tile of `first_block` and `second_block` where it may find a link.
 
         The length and positional filters are applied here already, against the most favourable member of a block.
+        A member of a `crowd` first asks which other crowds hold an n-gram, and so never meets the blocks of its own.
         """
-        postings = (
-            self._in_blocks(sets)
-            .selectExpr("doc_id", "block", "size", "n_shared", "posexplode(prefix_grams) AS (position, gram)")
-            .selectExpr("gram", "doc_id", "block", "size", "n_shared - position AS remaining")
+        visitor = ["doc_id", "block", "is_full", "crowd", "is_leader"]
+        postings = heads.selectExpr("*", "posexplode(prefix_grams) AS (position, gram)").selectExpr(
+            *visitor, "gram", "size", "n_shared - position AS remaining"
         )
-        index = postings.groupBy("gram", F.col("block").alias("other_block")).agg(
+        index = postings.groupBy("gram", F.col("crowd").alias("other_crowd"), F.col("block").alias("other_block")).agg(
             F.expr("count(*) AS holders"),
             F.expr("min(size) AS least_size"),
             F.expr("max(size) AS most_size"),
             F.expr("max(remaining) AS most_remaining"),
         )
+        crowds = index.select("gram", "other_crowd").distinct()
+        outward = join_on_id(postings.where("crowd IS NOT NULL"), crowds, "gram").where("NOT crowd <=> other_crowd")
         above, below = self._ratio.as_integer_ratio()
         return (
-            join_on_id(postings, index, "gram")
+            join_on_id(postings.where("crowd IS NULL"), index, "gram")
+            .unionByName(join_null_safe(outward, index, crowds.columns))
             .where("block != other_block OR holders > 1")
             .where(f"{above} * size <= {below} * most_size AND {above} * least_size <= {below} * size")
             .where(f"{above + below}L * least(remaining, most_remaining) >= {above} * (size + least_size)")
             .withColumn("first_block", F.least("block", "other_block"))
             .withColumn("second_block", F.greatest("block", "other_block"))
-            .select("doc_id", "block", "first_block", "second_block")
+            .select(*visitor, "first_block", "second_block")
             .distinct()
         )
 
     def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """Near copies mostly agree on their smallest hash past the prefix. Large groups of one anchor are salted."""
+        """Each set's `prefix_grams` and `block`, and as `is_full` whether that block may hold a crowd.
+
+        Near copies mostly agree on their smallest hash past the prefix. Large groups of one anchor are salted.
+        """
         past_prefix = "slice(shared, prefix, size(shared))"
         heads = sets.selectExpr(
             "doc_id",
@@ -229,6 +273,19 @@ class JaccardJoin:
             f"array_min(transform({past_prefix}, key -> key & {2**HASH_BITS - 1})) AS anchor",
         )
         share_of_block = f"least(1D, greatest(n_shared / {self.block_shingles}, 1 / {self.block_documents}))"
-        large = heads.groupBy("anchor").agg(F.expr(f"ceil(sum({share_of_block})) AS blocks")).where("blocks > 1")
+        large = (
+            heads.groupBy("anchor")
+            .agg(F.expr(f"ceil(sum({share_of_block})) AS blocks"), F.expr("count(*) AS sets"))
+            .where(f"blocks > 1 OR sets >= {_CROWD}")
+        )
         block = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id), nvl(blocks, 1)))")
-        return join_on_id(heads, large, "anchor", "left").withColumn("block", block)
+        dealt = join_on_id(heads, large, "anchor", "left")
+        return dealt.withColumns({"block": block, "is_full": F.col("blocks").isNotNull()}).drop(*large.columns)
+
+
+def _without_crowds(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "bigint(NULL) AS crowd", "false AS is_leader")
+
+
+def _components_of(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.selectExpr("doc_id AS node", "reaches AS other"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstone.llm.batches import enumerate_items, offsets_of
 
@@ -18,24 +19,31 @@ _WORDS_PER_STEP = 1 << 20
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked document of the tile: the smallest id that it reaches here, and its partners' total `copies`.
 
-    A document has `doc_id`, `block`, `copies`, its set's `size`, the n-grams that others have too as `shared`, rarest
-    first, and as `prefix` how many of those lie in its prefix. Of two blocks, only pairs across them are compared.
+    A document has `doc_id`, `copies`, its set's `size`, the n-grams that others have too as `shared`, rarest first,
+    and as `prefix` how many of those lie in its prefix. Its `block`, `crowd` and `is_leader` say whom it has to meet.
     """
     tile = tile.sort_by("doc_id")
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    x, y = _SortedSets(tile).similar_pairs(tile["block"].to_numpy(), threshold)
+    x, y = _SortedSets(tile).similar_pairs(_open_pairs(tile), threshold)
     links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
     found = pa.table({"doc_id": ids, "reaches": ids[_smallest_reachable(len(ids), x, y)], "links": links.astype(int)})
     return found.filter(links > 0)
 
 
+def _open_pairs(tile: pa.Table) -> np.ndarray:
+    """Which pairs belong to this tile, apart from those of one crowd and those of two leaders, who have met before."""
+    blocks, is_leader = tile["block"].to_numpy(), tile["is_leader"].fill_null(False).to_numpy()
+    crowds = pc.coalesce(tile["crowd"], tile["doc_id"]).to_numpy()
+    belongs = (tile["first_block"][0] == tile["second_block"][0]) | (blocks[:, None] != blocks)
+    return np.triu(belongs & (crowds[:, None] != crowds) & ~(is_leader[:, None] & is_leader), 1)
+
+
 class _SortedSets:
     """The tile's sets as one sorted list of (document, n-gram) entries, with n-grams renumbered in rare-first order."""
 
     def __init__(self, tile: pa.Table) -> None:
         shared = tile["shared"].combine_chunks()
         lengths = shared.value_lengths().to_numpy()
-        self.is_within_block = tile["first_block"][0] == tile["second_block"][0]
         self.sizes, self.offsets = tile["size"].to_numpy(), offsets_of(lengths)
         _, self.grams, self.uses = np.unique(shared.flatten().to_numpy(), return_inverse=True, return_counts=True)
         self.docs, positions = enumerate_items(lengths)
@@ -43,10 +51,10 @@ class _SortedSets:
         self.in_prefix = positions < tile["prefix"].to_numpy()[self.docs]
         self.last_of_prefix = self.grams[self.offsets[:-1] + tile["prefix"].to_numpy() - 1]
 
-    def similar_pairs(self, blocks: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    def similar_pairs(self, is_open: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         above, below = threshold.as_integer_ratio()
         overlaps = self._join_on_prefixes()
-        x, y = np.nonzero(np.triu((overlaps > 0) & (self.is_within_block | (blocks[:, None] != blocks)), 1))
+        x, y = np.nonzero((overlaps > 0) & is_open)
         needed = -(-above * (self.sizes[x] + self.sizes[y]) // (above + below))
         pairs = np.stack([x, y, needed, overlaps[x, y].astype(int)])
         for overlap_bound in (self._length_bound, self._positional_bound, self._suffix_bound, self._exact_overlap):

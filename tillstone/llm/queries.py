@@ -108,8 +108,8 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that share at least 85% of their four-word shingles."""
-    return JaccardJoin(words=4, threshold=0.85).components(read_table(spark, sf_dir, "documents"))
+    """Group the documents that share at least 85% of their four-word shingles, and count the links of each."""
+    return JaccardJoin(words=4, threshold=0.85).link_counts(read_table(spark, sf_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
