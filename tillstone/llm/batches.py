@@ -5,10 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial, wraps
 from itertools import pairwise
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
 import numpy as np
@@ -25,10 +25,18 @@ from tillstone.llm.files import write_bytes
 from tillstone.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
+Loaded = TypeVar("Loaded")
 
 # Temporary arrays are some tens of times as large as the text they describe, so batches are cut to this length.
 SLICE_LENGTH = 2 << 20
 
+# Spark holds each batch several times over, outside its heap. Its default of 64 MB thus costs every task hundreds.
+BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_LENGTH
+
+# What this Python worker has loaded, and which of it the current task has asked for.
+_loaded: dict[tuple, Any] = {}
+_in_use: set[tuple] = set()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable by the Python workers, whether or not it is installed on their machines."""
@@ -55,8 +63,34 @@ def utf8(column: str) -> Column:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """`mapInArrow` in little memory. A session that names no size for Arrow batches is given a small one."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(partial(run_task, function), schema)
+
+
+def kept_while_used(load: Callable[[str], Loaded]) -> Callable[[str], Loaded]:
+    """Keep what `load` makes of a file from one task to the next, until the worker runs a task that does without it."""
+
+    @wraps(load)
+    def kept(path: str) -> Loaded:
+        _in_use.add((load, path))
+        if (load, path) not in _loaded:
+            _loaded[load, path] = load(path)
+        return _loaded[load, path]
+
+    return kept
+
+
+def run_task(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Apply `function`, and then free what it had no use for, since the worker lives on through later stages."""
+    _in_use.clear()
+    yield from function(batches)
+    for unused in _loaded.keys() - _in_use:
+        del _loaded[unused]
+    pa.default_memory_pool().release_unused()
 
 
 def map_values(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tillstone.functions.text import quote_name
-from tillstone.llm.batches import as_lists, flatten, map_values, offsets_of, unflatten, utf8
+from tillstone.llm.batches import as_lists, flatten, kept_while_used, map_values, offsets_of, unflatten, utf8
 from tillstone.llm.files import read_bytes
 from tillstone.llm.tokenizing import BatchTokenizer
 
@@ -116,7 +116,7 @@ class _TokenTable(NamedTuple):
     starts_mid_character: np.ndarray
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _token_table(path: str) -> _TokenTable:
     byte_of = {ord(character): byte for byte, character in byte_characters().items()}
     known = {n: token.translate(byte_of).encode("latin-1") for token, n in load_tokenizer(path).get_vocab().items()}
@@ -129,6 +129,6 @@ def _token_table(path: str) -> _TokenTable:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _encoder(path: str) -> BatchTokenizer:
     return BatchTokenizer(load_tokenizer(path))

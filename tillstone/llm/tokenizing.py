@@ -6,7 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import cache, lru_cache, reduce
+from functools import cache, reduce
 from string import punctuation
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from tillstone.llm.batches import flatten, mix, offsets_of, unflatten
+from tillstone.llm.batches import flatten, kept_while_used, mix, offsets_of, unflatten
 from tillstone.llm.files import read_bytes
 
 # How token ids are laid out wherever they are held as bytes.
@@ -128,7 +128,7 @@ def _fixed_width(values: pa.Array, dtype: np.typing.DTypeLike, width: int, fille
     return rows, np.diff(offsets)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def batch_tokenizer(path: str) -> BatchTokenizer:
     """The tokenizer in a JSON file. A Python worker keeps it, with the words it knows, from one task to the next."""
     return BatchTokenizer(Tokenizer.from_buffer(read_bytes(path)))
