@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tillstone.llm import lookups
 from tillstone.llm.capture_index import CAPTURE, find_captures, url_key, write_index
 from tillstone.llm.warc import read_records, write_archive
 
@@ -61,6 +62,17 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(shuffling_spark,
     assert Counter(map(tuple, read)) == Counter(record(*page) for page in ODD_PAGES)
 
 
+def test_a_common_payload_is_spread_over_the_files_when_originals_are_shuffled(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(lookups, "_HOT_KEYS", 10)
+    html = "if(id % 3 = 0, 'common', string(id div 3)) AS html"
+    pages = shuffling_spark.range(3000).selectExpr("id AS page_id", "'http://example.org/' || id AS url", html)
+    write_archive(pages, str(tmp_path), NOON)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")]
+    revisits = [content.count(b"Refers-To-Page-ID: 2997\r\n") for content in files]
+    assert sum(revisits) == 999 and max(revisits) < 300
+
+
 def test_an_archive_is_plain_gzip_whose_revisits_name_their_response(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.example/", "same"), (2, "http://b.example/", "same")], PAGES)
     write_archive(pages.coalesce(1), str(tmp_path), NOON)

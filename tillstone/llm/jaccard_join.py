@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 from tillstone.functions.text import quote_name
 from tillstone.llm.batches import as_lists, map_values, offsets_of, utf8
 from tillstone.llm.jaccard_tiles import LINKED, link_tile
-from tillstone.llm.lookups import lookup_table
+from tillstone.llm.lookups import lookup_table, with_facts
 from tillstone.llm.shingles import HASH_BITS, shingle_sets
 from tillstone.operators.graphs import connected_components
 from tillstone.operators.joins import join_null_safe, join_on_id
@@ -108,12 +108,13 @@ class JaccardJoin:
             linked = materialize(find_links(sets, work))
 
         classes = (
-            linked.selectExpr("doc_id AS class_id", "links", "doc_id AS component")
-            .union(_components_of(linked).selectExpr("node", "0", "component"))
+            linked.selectExpr("doc_id AS class_id", "links", "doc_id AS component", "1L AS uses")
+            .union(_components_of(linked).selectExpr("node", "0", "component", "1"))
+            .union(members.where("doc_id = class_id AND copies > 1").selectExpr("class_id", "0", "doc_id", "copies"))
             .groupBy("class_id")
-            .agg(F.sum("links").alias("links"), F.min("component").alias("component"))
+            .agg(F.expr("sum(links) AS links"), F.expr("min(component) AS component"), F.expr("max(uses) AS uses"))
         )
-        joined = join_on_id(members, classes, "class_id", "left")
+        joined = with_facts(members, classes, "class_id", uses="uses", spread_by=["doc_id"])
         return joined.withColumn("component_id", F.coalesce("component", "class_id"))
 
     def _all_links(self, sets: DataFrame) -> DataFrame:
@@ -164,15 +165,17 @@ class JaccardJoin:
             .select("doc_id", "chosen.*", "n_rows")
         )
         copied = (
-            documents.where("n_shingles > 0")
-            .groupBy("digest")
+            documents.groupBy("digest")
             .agg(F.expr("min(doc_id) AS class_id"), F.expr("count(*) AS copies"))
             .where("copies > 1")
         )
+        # Empty sets are counted too, since their digest can be the hottest of all. They form no class, though.
+        has_copies = F.expr("copies > 1 AND n_shingles > 0")
         return (
-            join_null_safe(documents, copied, ["digest"], "left")
+            with_facts(documents, copied, "digest", uses="copies", spread_by=["doc_id"])
             .unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
-            .withColumns({"class_id": F.coalesce("class_id", "doc_id"), "copies": F.expr("nvl(copies, 1)")})
+            .withColumn("class_id", F.when(has_copies, F.col("class_id")).otherwise(F.col("doc_id")))
+            .withColumn("copies", F.when(has_copies, F.col("copies")).otherwise(1))
             .drop("digest")
         )
 

@@ -1,21 +1,47 @@
-"""Bring narrow facts to wide rows without shuffling the texts, where the facts are few enough."""
+"""Bring narrow facts to many rows: without a shuffle where the facts are few, and never with a hot key in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.joins import join_null_safe
 from tillstone.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 32 << 20
 
+# A key is hot if it has at least so many rows, and is among so many keys with the most. Neither affects a result.
+_HOT_ROWS, _HOT_KEYS = 500, 10_000
+
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store flat `rows` for a join, and mark them for broadcast if they measure at most `BROADCAST_BYTES`.
 
     Beyond that size the join shuffles both sides. Its result is the same either way.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([str(8 + 8 * len(rows.columns)), *texts])
-    stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
+    stored, measured = materialize_measured(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
     return F.broadcast(stored) if measured["size"] <= BROADCAST_BYTES else stored
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, uses: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add the columns of `facts` to the rows with the same `key`, a long, text or binary value. Others get nulls.
+
+    `facts` is flat, has one row per key and none for null, and says in `uses` how many rows have that key. The facts of
+    the hot keys are broadcast, within `BROADCAST_BYTES`. Their rows, being served, pass the join with all facts under a
+    hash of `spread_by` instead of their key, which deals them over all tasks.
+    """
+    fact = F.struct(*(name for name in facts.columns if name != key))
+    frequent = facts.where(f"{uses} >= {_HOT_ROWS} AND {_row_bytes(facts)} <= {BROADCAST_BYTES // _HOT_KEYS}")
+    hot = frequent.orderBy(F.desc(uses), key).limit(_HOT_KEYS).select(key, fact.alias("_hot_fact"))
+    salt = F.xxhash64(*spread_by).cast("string").cast(rows.schema[key].dataType)
+    probe = F.when(F.col("_hot_fact").isNull(), F.col(key)).otherwise(salt)
+    probing = rows.join(F.broadcast(hot), key, "left").withColumn("_probe", probe)
+    joined = join_null_safe(probing, facts.select(F.col(key).alias("_probe"), fact.alias("_fact")), ["_probe"], "left")
+    return joined.withColumn("_fact", F.coalesce("_hot_fact", "_fact")).select(*rows.columns, "_fact.*")
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return " + ".join([str(8 + 8 * len(rows.columns)), *texts])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillstone.llm.batches import map_rows, utf8
 from tillstone.llm.capture_index import CAPTURE, find_captures, reading_tasks, url_key, write_index
 from tillstone.llm.files import RollingWriter, empty_folder, open_input
-from tillstone.llm.lookups import lookup_table
+from tillstone.llm.lookups import lookup_table, with_facts
 from tillstone.sources.location import Location
 from tillstone.sources.scratch import materialize, scratch_folder
 
@@ -45,7 +45,7 @@ def write_archive(
     """Write a record for every row of `page_id`, `url` and `html` to an empty folder, and index the records.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is the response and the
-    others revisit it. Only digests are grouped, so a payload that most pages share burdens no single task.
+    others revisit it. Only digests are grouped, and the pages of a common payload are spread over all tasks.
 
     A null html is the empty payload and a null URL the empty one. White space and control characters in URLs are
     percent-encoded. A null id is smaller than any other, and rows that tie for the largest id are all responses.
@@ -60,7 +60,7 @@ def write_archive(
         .groupBy("sha1")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .selectExpr("sha1", "original.page_id AS original_id", "original.url AS original_url")
+        .selectExpr("sha1", "copies", "original.page_id AS original_id", "original.url AS original_url")
     )
 
     def write(rows: Iterable[dict[str, Any]]) -> Iterator[tuple]:
@@ -69,7 +69,8 @@ def write_archive(
                 member = zlib.compress(_format_record(date=date, **row), 4, _GZIP)
                 yield url_key(row["url"]), row["page_id"], *writer.append(member), len(member)
 
-    captures = map_rows(payloads.join(lookup_table(originals), "sha1", "left"), write, CAPTURE)
+    records = with_facts(payloads, lookup_table(originals), "sha1", uses="copies", spread_by=["page_id", "url"])
+    captures = map_rows(records.drop("copies"), write, CAPTURE)
     with scratch_folder(pages.sparkSession, "captures") as scratch:
         write_index(materialize(captures, scratch), folder)
 
