@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, prose
 from tillstone.llm.tokenizing import BatchTokenizer, tokenizer_file
@@ -46,6 +46,15 @@ def test_every_european_character_is_spelled_as_the_library_spells_it(both):
     assert_same_ids(both, [f"{c}{c} a{c}, {c}a{c} \n{c}" for c in map(chr, range(0x520))])
 
 
+@pytest.mark.parametrize("largest_id", [254, 255, 65_534, 65_535, 200_000])
+def test_the_largest_id_of_a_vocabulary_is_remembered_whole(largest_id):
+    library = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": largest_id}, [("a", "b")]))
+    library.pre_tokenizer = pre_tokenizers.Whitespace()
+    batched = BatchTokenizer(library)
+    for _ in range(2):
+        assert batched.encode(pa.array(["ab ba"]))[0].tolist() == [largest_id, 1, 0]
+
+
 def test_the_end_id_follows_every_text(both):
     ids, offsets = both[1].encode(pa.array(["", "a", ""]), end_id=7)
     assert offsets.tolist() == [0, 1, 3, 4]

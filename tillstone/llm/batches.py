@@ -28,10 +28,10 @@ Batches = Iterable[pa.RecordBatch]
 Loaded = TypeVar("Loaded")
 
 # Temporary arrays are some tens of times as large as the text they describe, so batches are cut to this length.
-SLICE_LENGTH = 2 << 20
+SLICE_LENGTH = 1 << 20
 
 # Spark holds each batch several times over, outside its heap. Its default of 64 MB thus costs every task hundreds.
-BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_LENGTH
+BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # What this Python worker has loaded, and which of it the current task has asked for.
 _loaded: dict[tuple, Any] = {}
@@ -90,7 +90,9 @@ def run_task(function: Callable[[Batches], Batches], batches: Batches) -> Batche
     yield from function(batches)
     for unused in _loaded.keys() - _in_use:
         del _loaded[unused]
-    pa.default_memory_pool().release_unused()
+    # The system pool is the C allocator, which also holds on to what NumPy and the tokenizers have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_values(

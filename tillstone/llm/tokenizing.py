@@ -51,7 +51,7 @@ class BatchTokenizer:
         self._cut_before = np.zeros(256, np.uint8)
         self._cut_before[list(b" \t\r\n")] = _AFTER_NO_SPACE
         self._cut_before[[ord(mark) for mark in punctuation if mark not in added + "'"]] = _AFTER_LETTER
-        self._ids_of = _WordMemory(self._tokenize).ids_of
+        self._ids_of = _WordMemory(self._tokenize, self.vocabulary_size).ids_of
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, each followed by `end_id` if given, and the offsets of the texts."""
@@ -89,14 +89,17 @@ class BatchTokenizer:
 
 
 class _WordMemory:
-    """Remembers the ids of short words in 96 MB. Each word has one slot, which it takes over from any other."""
+    """Remembers the ids of short words. Each word has one slot, which it takes over from any other.
 
-    _SLOTS, _KEY_BYTES, _IDS = 1_500_000, 24, 10
-    _NO_ID = np.iinfo(TOKEN).max
+    That takes 72 MB if the vocabulary has fewer than 65,536 ids, and 108 MB otherwise.
+    """
+
+    _SLOTS, _KEY_BYTES, _IDS = 1_500_000, 24, 12
 
-    def __init__(self, tokenize: Callable[[bytes], bytes]) -> None:
-        self._tokenize = tokenize
-        self._entries = np.zeros(self._SLOTS, [("key", np.uint64, self._KEY_BYTES // 8), ("ids", TOKEN, self._IDS)])
+    def __init__(self, tokenize: Callable[[bytes], bytes], vocabulary_size: int) -> None:
+        self._tokenize, self._no_id = tokenize, vocabulary_size
+        id_type = np.min_scalar_type(self._no_id)
+        self._entries = np.zeros(self._SLOTS, [("key", np.uint64, self._KEY_BYTES // 8), ("ids", id_type, self._IDS)])
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes."""
@@ -109,12 +112,12 @@ class _WordMemory:
         learned = pa.array(map(self._tokenize, words.take(missing).to_numpy(zero_copy_only=False)), pa.binary())
 
         entries["key"] = keys
-        entries["ids"][missing], id_counts = _fixed_width(learned, TOKEN, self._IDS, self._NO_ID)
+        entries["ids"][missing], id_counts = _fixed_width(learned, TOKEN, self._IDS, self._no_id)
         fitting = missing[(word_lengths[missing] < self._KEY_BYTES) & (id_counts <= self._IDS)]
         self._entries[slots[fitting]] = entries[fitting]
 
-        is_id = entries["ids"] != self._NO_ID
-        recalled = unflatten(entries["ids"][is_id], offsets_of(is_id.sum(axis=1)))
+        is_id = entries["ids"] != self._no_id
+        recalled = unflatten(entries["ids"][is_id].astype(TOKEN), offsets_of(is_id.sum(axis=1)))
         sources = np.arange(len(words))
         sources[missing] = len(words) + np.arange(len(missing))
         return pa.concat_arrays([recalled, learned]).take(sources)
