@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -30,6 +32,46 @@ def test_notices_are_named_and_mere_mentions_are_not(spark):
     assert {row.text: row.licenses for row in rows} == CASES
 
 
+# The opening paragraphs of public licences and of their standard file headers.
+HEADERS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+    ' associated documentation files (the "Software"), to deal in the Software without restriction.',
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+    " that the following conditions are met:",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+    " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at"
+    " your option) any later version.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+    " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+}
+
+
+def test_wrapped_headers_are_read_as_one_paragraph(spark):
+    expected = {
+        line_end.join(textwrap.wrap(header, width, initial_indent=sign, subsequent_indent=sign)): [family]
+        for family, header in HEADERS.items()
+        for width in (56, 64, 72, 80, 100)
+        for sign, line_end in (("", "\n"), ("# ", "\n"), (" * ", "\r\n"))
+    }
+    rows = scan_licenses(documents(spark, list(expected))).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+    assert {notice.paragraph for row in rows for notice in row.notices} == {0}
+
+
+def test_sentences_labels_and_empty_comment_lines_still_end_a_paragraph(spark):
+    first = "The code in this folder is released under the MIT License"
+    rests = (".\nLicensed under CC BY-SA 4.0", "\n# License: CC BY-SA 4.0", "\n#\n# Licensed under CC BY-SA 4.0")
+    rows = scan_licenses(documents(spark, [first + rest for rest in rests])).collect()
+    assert [row.licenses for row in rows] == [["CC-BY-SA", "MIT"]] * len(rests)
+
+
+def test_the_reservation_that_opens_a_bsd_licence_does_not_make_a_text_proprietary(spark):
+    gaps = ("\n", "\n\n", "\n" + f"{prose(1, 9)}.\n" * 5)
+    texts = [f"Copyright 2020 Acme.\nAll rights reserved.{gap}{HEADERS['BSD']}" for gap in gaps]
+    rows = scan_licenses(documents(spark, texts)).collect()
+    assert [row.licenses for row in rows] == [["BSD"], ["BSD"], ["BSD", "proprietary"]]
+
+
 def probabilities(text: str) -> np.ndarray:
     model, words = standard_model(), words_of(text)
     held = [model.weights[gram] for n in (1, 2, 3) for gram in grams_of(words, n) if gram in model.weights]

@@ -66,10 +66,10 @@ def standard_model() -> LicenseModel:
 
 def varied_notices(per_family: int, seed: int) -> Iterator[tuple[str, str]]:
     """Labelled paragraphs: the templates of each family amid other prose, and half as many that are no known notice."""
-    draw = random.Random(seed)
+    draw, neutral = random.Random(seed), notices.OTHER_PROSE + notices.COMMON_CLAUSES
 
     def prose() -> str:
-        words = draw.choice(notices.OTHER_PROSE).split()
+        words = draw.choice(neutral).split()
         return " ".join(words[draw.randrange(len(words)) :]) if draw.random() < 0.4 else ""
 
     names = [name for family in notices.FAMILIES.values() for name in family.names]
@@ -82,7 +82,7 @@ def varied_notices(per_family: int, seed: int) -> Iterator[tuple[str, str]]:
             if number % 2:
                 mention = draw.choice(notices.MENTIONS).format(draw.choice(names))
                 other_grant = draw.choice(notices.GRANTS).format(draw.choice(notices.OTHER_LICENSES))
-                yield f"{prose()} {draw.choice([mention, other_grant, draw.choice(notices.OTHER_PROSE), ''])}", UNKNOWN
+                yield f"{prose()} {draw.choice([mention, other_grant, draw.choice(neutral), ''])}", UNKNOWN
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -104,9 +104,12 @@ def _group_lasso(features: np.ndarray, targets: np.ndarray, sparsity: float, ste
 
 
 def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The scale and the shift of the unknown class with the least cross-entropy, on targets softened after Platt."""
-    classes = np.eye(logits.shape[1])
-    doubt = 1 / (np.bincount(labels)[labels, None] + 2)
+    """The scale and the shift of the unknown class with the least cross-entropy, on targets softened after Platt.
+
+    All families share the scale, so their examples count together as evidence for it.
+    """
+    classes, is_known = np.eye(logits.shape[1]), np.sign(labels)
+    doubt = 1 / (np.bincount(is_known)[is_known, None] + 2)
     targets = classes[labels] * (1 - doubt) + doubt / len(classes)
 
     def loss(choice: tuple[float, float]) -> float:

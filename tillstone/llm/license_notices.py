@@ -29,8 +29,12 @@ FAMILIES = {
     "AGPL": _gnu("AGPL", "Affero General Public License"),
     "Apache": Family(
         ("Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"),
-        ("Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",),
+        (
+            "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+            "The ASF licenses this file to you under the Apache License, Version 2.0.",
+        ),
     ),
+    "Boost": Family(("Boost Software License", "Boost Software License, Version 1.0", "BSL-1.0")),
     "BSD": Family(
         ("BSD License", "BSD-3-Clause", "BSD 2-Clause License", "BSD-style license"),
         (
@@ -54,11 +58,18 @@ FAMILIES = {
     "LGPL": _gnu("LGPL", "Lesser General Public License"),
     "MIT": Family(
         ("MIT License", "MIT"),
-        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",),
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+            " associated documentation files, to deal in the Software without restriction.",
+        ),
     ),
     "MPL": Family(
         ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-        ("If a copy of the MPL was not distributed with this file, you can obtain one.",),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "If a copy of the MPL was not distributed with this file, you can obtain one.",
+        ),
     ),
     "proprietary": Family(
         (),
@@ -93,6 +104,19 @@ GRANTS = (
     "SPDX-License-Identifier: {}",
 )
 
+# Standard clauses that stand beside the notices of many families, and so speak for none of them.
+COMMON_CLAUSES = (
+    "You may not use this file except in compliance with the License.",
+    "See the License for the specific language governing permissions and limitations under the License.",
+    "See the NOTICE file distributed with this work for additional information regarding copyright ownership.",
+    "The software is provided as is, without warranty of any kind, express or implied.",
+    "This program is distributed in the hope that it will be useful, but without any warranty.",
+    "Either version 2 of the License, or (at your option) any later version.",
+    "Including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
+    " copies of the Software.",
+    "Provided that the above copyright notice and this permission notice appear in all copies.",
+)
+
 # Made-up sentences that mention a name without granting anything.
 MENTIONS = ("We talked about the {} over lunch.", "What is the {}?", "A short history of {}.")
 

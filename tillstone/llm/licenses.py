@@ -16,6 +16,12 @@ from tillstone.llm import license_notices
 from tillstone.llm.expressions import constant, let
 from tillstone.llm.license_model import LONGEST_GRAM, UNKNOWN, LicenseModel, grams_of, standard_model, words_of
 
+# A line break ends a paragraph unless the text is wrapped there: a line of 40 to 120 characters stops in mid-sentence,
+# and the next one, past any comment signs, goes on with a word that is no label such as "License:".
+_AFTER_WRAPPED_LINE = r"(?<=(?:^|\n)[^\n]{39,119}[^.!?\s][ \t\r]{0,3}\n)"
+_BEFORE_MORE_WORDS = r"[^\n\p{L}\p{N}]*+(?![\w-]++:)[\p{L}\p{N}]"
+PARAGRAPH_BREAK = rf"\n(?!{_AFTER_WRAPPED_LINE}{_BEFORE_MORE_WORDS})"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -24,13 +30,14 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] | None = None,
     min_probability: float = 0.5,
     min_template_share: float = 0.7,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Add `notices`, the paragraphs that the model assigns to a family, and `licenses`, the sorted families confirmed.
 
     A notice has its `paragraph` number from 0, the `family`, its `probability`, and the `template_share`: the largest
     share of one template's word pairs that the paragraph holds. It is `confirmed` from `min_template_share` on.
     Paragraphs end at the regular expression `paragraph_break`. Of equally likely families the first in the model wins.
+    The BSD licences open with "All rights reserved", which there is a notice but does not make the text proprietary.
 
     Every row gives one row. A null or empty text has empty lists. The two columns replace any of the same names.
     """
@@ -60,11 +67,22 @@ def scan_licenses(
         return let(_words(paragraph), of_words)
 
     paragraphs = F.split(F.coalesce(F.col(quote_name(text_column)), F.lit("")), paragraph_break)
-    confirmed = F.filter("notices", lambda found: found["confirmed"])["family"]
+    confirmed = let(F.filter("notices", lambda found: found["confirmed"]), _without_bsd_openings)["family"]
     noticed = docs.withColumn("notices", F.array_compact(F.transform(paragraphs, notice)))
     return noticed.withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
 
+def _without_bsd_openings(notices: Column) -> Column:
+    """The notices without the reservations that a BSD grant follows within four paragraphs, empty ones included."""
+
+    def stands_alone(notice: Column, place: Column) -> Column:
+        following = F.get(notices, place + 1)
+        is_granted = (following["family"] == "BSD") & (following["paragraph"] - notice["paragraph"] <= 4)
+        return (notice["family"] != "proprietary") | following.isNull() | ~is_granted
+
+    return F.filter(notices, stands_alone)
+
+
 def _words(paragraph: Column) -> Column:
     """The words that `words_of` gives."""
     folded = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
