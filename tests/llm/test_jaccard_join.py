@@ -36,14 +36,44 @@ def test_components_and_link_counts_are_those_of_brute_force(shuffling_spark, le
     assert sorted(join.components(docs).collect()) == [row[:3] for row in expected]
 
 
-def test_a_crowd_of_near_copies_is_connected_without_meeting_block_by_block(spark, monkeypatch):
-    visits, compare = [], JaccardJoin._compare
+@pytest.fixture
+def visits(monkeypatch):
+    """How many sets each round of comparisons sends to tiles."""
+    counts, compare = [], JaccardJoin._compare
 
     def counting(join, rows, sets):
-        visits.append(rows.count())
+        counts.append(rows.count())
         return compare(join, rows, sets)
 
     monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    return counts
+
+
+def near_copy(draw: random.Random, base: list[str], edits: int) -> str:
+    """`base` with made-up words in some places, from so few that copies share them."""
+    places = set(draw.sample(range(len(base)), edits))
+    return " ".join(f"edit{draw.randrange(40)}" if at in places else word for at, word in enumerate(base))
+
+
+def test_link_counts_are_those_of_brute_force_inside_and_around_cliques(shuffling_spark):
+    draw, first = random.Random(1), words(1, 203)
+    bases = [first, first[:-14] + words(2, 14), words(3, 103)]
+    texts = [near_copy(draw, draw.choice(bases), draw.choice([0, 1, 1, 1, 2, 2, 3, 4])) for _ in range(400)]
+    found = JaccardJoin(4, 0.85, block_documents=16).link_counts(documents(shuffling_spark, texts))
+    assert sorted(found.collect()) == linked_documents(dict(enumerate(texts)), 4, "0.85")
+
+
+def test_the_links_of_close_copies_are_counted_without_meeting_block_by_block(spark, visits):
+    draw, base = random.Random(2), words(1, 200)
+    texts = [near_copy(draw, base, edits=3 if n < 4 else 1) for n in range(3000)]
+    found = JaccardJoin(block_documents=32).link_counts(documents(spark, texts)).collect()
+    # Four edits between two copies leave at least 176 of 216 shingles in common, and six edits about 166 of 226.
+    assert Counter((row.component_id, row.n_links) for row in found) == {(0, 2999): 2996, (0, 2996): 4}
+    # Only the four looser copies meet the others. Meeting every block would take some eighty visits for each document.
+    assert sum(visits) < 5 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_connected_without_meeting_block_by_block(spark, visits):
     base = words(1, 150)
     texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(3000)]
     found = JaccardJoin(block_documents=32).components(documents(spark, texts)).collect()

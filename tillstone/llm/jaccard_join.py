@@ -11,8 +11,9 @@ n - ceil(t * n) + 1 n-grams of each. The steps are:
    pair belongs to one tile only. Tiles return a row per document, never the pairs, so a huge group of near copies is
    spread over many tasks and leaves little behind.
 
-Counting the links of n near copies takes n² comparisons. Connecting them does not, so where only components are asked
-for, such crowds are found first and their members are not compared any further.
+Crowds of near copies are found first, and their members are not compared any further. For components, a crowd is any
+sets that are connected already. For link counts, it is a clique that `jaccard_cliques` proves; only copies too loose
+for that are compared with every other.
 
 N-grams are compared by 56-bit hashes. Two texts of 100,000 words confuse one of them once in seven million times.
 """
@@ -32,9 +33,10 @@ from xxhash import xxh3_128_digest
 
 from tillstone.functions.text import quote_name
 from tillstone.llm.batches import as_lists, map_values, offsets_of, utf8
+from tillstone.llm.jaccard_cliques import clique_links
 from tillstone.llm.jaccard_tiles import LINKED, link_tile
 from tillstone.llm.lookups import lookup_table, with_facts
-from tillstone.llm.shingles import HASH_BITS, shingle_sets
+from tillstone.llm.shingles import HASH_BITS, HASH_MASK, shingle_sets
 from tillstone.operators.graphs import connected_components
 from tillstone.operators.joins import join_null_safe, join_on_id
 from tillstone.sources.location import Location
@@ -72,7 +74,7 @@ class JaccardJoin:
 
     def link_counts(self, docs: DataFrame) -> DataFrame:
         """The rows of `components` with `n_links`, the number of documents that each one links with."""
-        members = self._linked_members(docs, lambda sets, _: self._all_links(sets))
+        members = self._linked_members(docs, self._all_links)
         return members.selectExpr("doc_id", "n_shingles", "component_id", "nvl(links, 0) + copies - 1 AS n_links")
 
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
@@ -117,8 +119,14 @@ class JaccardJoin:
         joined = with_facts(members, classes, "class_id", uses="uses", spread_by=["doc_id"])
         return joined.withColumn("component_id", F.coalesce("component", "class_id"))
 
-    def _all_links(self, sets: DataFrame) -> DataFrame:
-        return self._compare(self._visits(_without_crowds(self._in_blocks(sets))), sets)
+    def _all_links(self, sets: DataFrame, work: Location) -> DataFrame:
+        """Every link, counted once. Groups that outgrow a block are searched for cliques, whose members never meet."""
+        large = materialize(self._groups(sets).where("blocks > 1").drop("blocks"), work)
+        if large.isEmpty():
+            return self._compare(self._visits(_without_crowds(materialize(self._in_blocks(sets), work))), sets)
+        proved = materialize(clique_links(sets, large, self._ratio, work), work)
+        cliques = proved.selectExpr("doc_id", "reaches AS crowd", "false AS is_leader")
+        return proved.union(self._compare(self._visits(materialize(self._in_blocks(sets, cliques), work)), sets))
 
     def _connecting_links(self, sets: DataFrame, work: Location) -> DataFrame:
         """Links that give the same components as all links do. Only pairs that are connected already are passed over.
@@ -144,7 +152,7 @@ class JaccardJoin:
 
     def _compare(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
         ratio = self._ratio
-        tiles = join_on_id(visits, sets, "doc_id").groupBy("first_block", "second_block")
+        tiles = join_on_id(visits, sets.drop("anchor", "n_shared"), "doc_id").groupBy("first_block", "second_block")
         return tiles.applyInArrow(lambda tile: link_tile(tile, ratio), LINKED)
 
     def _classes_of_equal_sets(self, texts: DataFrame, work: Location) -> DataFrame:
@@ -202,6 +210,7 @@ class JaccardJoin:
         """Each set's `shared` n-grams in rare-first order, and as `prefix` how many of them its prefix holds, if any.
 
         An n-gram's sort key is the logarithm of its frequency followed by its hash. Own n-grams would come first.
+        The `anchor` is the smallest hash past the prefix, on which near copies mostly agree.
         """
         contenders = lookup_table(contenders)
         grams = self._grams(texts.join(contenders, ["doc_id", "text_hash"], "semi"), 1)
@@ -216,8 +225,10 @@ class JaccardJoin:
         )
         return (
             shared.join(contenders.drop("text_hash"), "doc_id")
-            .withColumn("prefix", F.expr(f"int({self._prefix_length} - size + size(shared))"))
+            .withColumn("n_shared", F.size("shared"))
+            .withColumn("prefix", F.expr(f"int({self._prefix_length} - size + n_shared)"))
             .where("prefix > 0")
+            .selectExpr("*", f"array_min(transform(slice(shared, prefix, n_shared), x -> x & {HASH_MASK})) AS anchor")
         )
 
     def _grams(self, texts: DataFrame, share_of_hashes: Fraction | int) -> DataFrame:
@@ -253,7 +264,7 @@ class JaccardJoin:
         return (
             join_on_id(postings.where("crowd IS NULL"), index, "gram")
             .unionByName(join_null_safe(outward, index, crowds.columns))
-            .where("block != other_block OR holders > 1")
+            .where("block != other_block OR holders > 1 OR NOT crowd <=> other_crowd")
             .where(f"{above} * size <= {below} * most_size AND {above} * least_size <= {below} * size")
             .where(f"{above + below}L * least(remaining, most_remaining) >= {above} * (size + least_size)")
             .withColumn("first_block", F.least("block", "other_block"))
@@ -262,29 +273,29 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _in_blocks(self, sets: DataFrame) -> DataFrame:
+    def _in_blocks(self, sets: DataFrame, crowds: DataFrame | None = None) -> DataFrame:
         """Each set's `prefix_grams` and `block`, and as `is_full` whether that block may hold a crowd.
 
-        Near copies mostly agree on their smallest hash past the prefix. Large groups of one anchor are salted.
+        Sets are grouped by anchor, and large groups are salted. Known `crowds` get blocks of their own.
         """
-        past_prefix = "slice(shared, prefix, size(shared))"
-        heads = sets.selectExpr(
-            "doc_id",
-            "size",
-            "size(shared) AS n_shared",
-            "slice(shared, 1, prefix) AS prefix_grams",
-            f"array_min(transform({past_prefix}, key -> key & {2**HASH_BITS - 1})) AS anchor",
-        )
-        share_of_block = f"least(1D, greatest(n_shared / {self.block_shingles}, 1 / {self.block_documents}))"
-        large = (
-            heads.groupBy("anchor")
-            .agg(F.expr(f"ceil(sum({share_of_block})) AS blocks"), F.expr("count(*) AS sets"))
-            .where(f"blocks > 1 OR sets >= {_CROWD}")
-        )
+        heads = _heads(sets)
+        if crowds is not None:
+            heads = join_on_id(heads, crowds, "doc_id", "left")
+            heads = heads.withColumn("anchor", F.expr("nvl2(crowd, xxhash64(crowd), anchor)"))
+        large = self._groups(heads).where(f"blocks > 1 OR sets >= {_CROWD}")
         block = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id), nvl(blocks, 1)))")
-        dealt = join_on_id(heads, large, "anchor", "left")
+        dealt = with_facts(heads, large, "anchor", uses="sets", spread_by=["doc_id"])
         return dealt.withColumns({"block": block, "is_full": F.col("blocks").isNotNull()}).drop(*large.columns)
 
+    def _groups(self, sets: DataFrame) -> DataFrame:
+        """Each `anchor` with the number of its `sets`, and of the `blocks` that they fill."""
+        share = f"least(1D, greatest(n_shared / {self.block_shingles}, 1 / {self.block_documents}))"
+        return sets.groupBy("anchor").agg(F.expr(f"ceil(sum({share})) AS blocks"), F.expr("count(*) AS sets"))
+
+
+def _heads(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("doc_id", "size", "n_shared", "slice(shared, 1, prefix) AS prefix_grams", "anchor")
+
 
 def _without_crowds(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "bigint(NULL) AS crowd", "false AS is_leader")

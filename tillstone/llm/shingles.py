@@ -13,6 +13,7 @@ from tillstone.llm.batches import enumerate_items, mix, offsets_of
 
 # Hashes leave the top byte of a long free, for the frequency class by which they are ordered.
 HASH_BITS = 56
+HASH_MASK = 2**HASH_BITS - 1
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
