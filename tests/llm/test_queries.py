@@ -1,4 +1,4 @@
-"""The queries on the sample corpus, against plain Python."""
+"""The queries on the sample corpus, against plain Python and plain SQL."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.brute_force import best_candidates, filled_sequences, linked_documents
+from tests.support import assert_same_rows, sql_result
 from tillstone.llm import queries
 from tillstone.llm.tokenizing import TOKEN, tokenizer_file
 
@@ -114,3 +115,10 @@ def test_nearest_vectors(spark, sample):
     found = queries.nearest_vectors(spark, sample)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert sorted(found.collect()) == best_candidates([row for row in vectors if row[0] % 50 == 0], vectors, 5)
+
+
+@pytest.mark.parametrize("query", [queries.jaccard_components, queries.nearest_vectors])
+def test_query_agrees_with_its_sql(spark, sample, query):
+    actual, expected = query(spark, sample).toArrow(), sql_result(sample, f"SELECT * FROM {query.__name__}")
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(actual, expected)
