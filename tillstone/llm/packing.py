@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.batches import Batches, enumerate_items, map_batches, offsets_of, small_slices, unflatten, utf8
 from tillstone.llm.cutting_stock import plan_bins
+from tillstone.llm.expressions import unused_name
 from tillstone.llm.tokenizing import TOKEN, batch_tokenizer
 from tillstone.operators.frames import literal_table
 from tillstone.operators.ordered import SortedSlices
@@ -51,8 +52,9 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512) -> DataFrame
     Other columns are carried along, except that the two new ones replace their namesakes. No pieces give no rows.
     """
     unit = next(unit for unit in range(-(-capacity // size_classes), capacity + 1) if capacity % unit == 0)
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()))
-    sized = stored.selectExpr("_piece", "doc_id", "start", "length", f"(length + {unit - 1}) div {unit} AS size")
+    piece = unused_name(pieces)
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(piece, F.monotonically_increasing_id()))
+    sized = stored.selectExpr(piece, "doc_id", "start", "length", f"(length + {unit - 1}) div {unit} AS size")
     histogram = np.array(sorted(sized.groupBy("size").count().collect()), np.int64).reshape(-1, 2)
     sizes, demand = histogram.T
     if not ((sizes >= 1) & (sizes <= capacity // unit)).all():
@@ -63,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512) -> DataFrame
         _slot_ranges(sizes, plan_bins(sizes, demand, capacity // unit)),
         "size long, first_rank long, last_rank long, per_sequence long, first_sequence long",
     )
-    ranked = SortedSlices.of(sized.withColumn("rank", F.lit(1)), ["size"], ["doc_id", "start", "length", "_piece"])
+    ranked = SortedSlices.of(sized.withColumn("rank", F.lit(1)), ["size"], ["doc_id", "start", "length", piece])
     # The plan has at most three patterns per size class, so the slots are bounded whatever the number of pieces.
     assigned = (
         ranked.with_sums("rank")
@@ -73,8 +75,8 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512) -> DataFrame
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "running_rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
-    places = assigned.select("_piece", "sequence_id", offset.alias("offset"))
-    return stored.join(places, "_piece").drop("_piece")
+    places = assigned.select(piece, "sequence_id", offset.alias("offset"))
+    return stored.join(places, piece).drop(piece)
 
 
 def sequences(packed: DataFrame, capacity: int, padding_id: int) -> DataFrame:
