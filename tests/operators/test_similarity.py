@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from tillstone.operators.similarity import MAX_SEGMENTS, pairs_within_one_edit
 
 SCHEMA = "id bigint, block int, text string"
@@ -34,3 +34,8 @@ def test_a_huge_block_is_not_compared_pair_by_pair(spark):
     strangers = spark.range(60_000).selectExpr("id", "0 AS block", "left(md5(string(id)), 12) AS text")
     twins = frame(spark, SCHEMA, [(-1, 0, "ann lee"), (-2, 0, "anne lee")])
     assert_same_rows(pairs_within_one_edit(strangers.union(twins), ["block"]), [(-2, -1, 1)])
+
+
+def test_neither_texts_nor_signatures_are_gathered_on_the_driver(spark):
+    twins = spark.range(2000).selectExpr("id", "0 AS block", "md5(string(id DIV 2)) || id % 2 AS text")
+    assert "BroadcastExchange" not in final_plan(pairs_within_one_edit(twins, ["block"]))

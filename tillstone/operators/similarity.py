@@ -3,6 +3,9 @@
 If two texts differ by one inserted, deleted or replaced character, then blanking out the right segment of the shorter
 one leaves a head and a tail that the other text has too. Texts are joined on these head-and-tail signatures, so the
 work follows the number of matches, not the square of the block's size. Equal texts are handled once, as a group.
+
+Every join is a sort-merge join. Spark would judge the signatures by the size of the compressed texts that they come
+from, which is many times smaller, and gather them all on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -37,16 +40,14 @@ def pairs_within_one_edit(rows: DataFrame, block: list[str], shard_rows: int = S
         "group_id AS group_a", "shards AS shards_a", "group_id AS group_b", "shards AS shards_b", "0 AS edit_distance"
     )
     pairs = equal.unionByName(_neighbouring_groups(groups, block))
-    members = join_null_safe(rows, groups, [*block, "text"])
+    members = join_null_safe(rows, groups.hint("merge"), [*block, "text"])
     for side in "ab":
         pairs = pairs.selectExpr("*", f"explode(sequence(0, shards_{side} - 1)) AS shard_{side}")
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.repartition(spread, "group_a", "shard_a", "shard_b")
     for side in "ab":
         of_side = members.selectExpr(
             f"id AS id_{side}", f"group_id AS group_{side}", f"pmod(xxhash64(id), shards) AS shard_{side}"
         )
-        pairs = join_null_safe(pairs, of_side, [f"group_{side}", f"shard_{side}"])
+        pairs = join_null_safe(pairs, of_side.hint("merge"), [f"group_{side}", f"shard_{side}"])
     return pairs.where("edit_distance = 1 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "edit_distance"
     )
@@ -56,7 +57,7 @@ def _neighbouring_groups(groups: DataFrame, block: list[str]) -> DataFrame:
     """Each two groups of a block whose texts are one edit apart, once. The large join sees only hashes and ids."""
     shorter = _signatures(groups, block, "0").selectExpr("signature", "group_id AS group_a")
     same_or_longer = _signatures(groups, block, "0, 1").selectExpr("signature", "group_id AS group_b", "extra")
-    matches = join_on_id(same_or_longer, shorter, "signature").where("extra = 1 OR group_a < group_b")
+    matches = join_on_id(same_or_longer, shorter.hint("merge"), "signature").where("extra = 1 OR group_a < group_b")
     pairs = matches.select("group_a", "group_b").distinct()
     for side in "ab":
         texts = groups.selectExpr(
@@ -65,7 +66,7 @@ def _neighbouring_groups(groups: DataFrame, block: list[str]) -> DataFrame:
             f"struct({', '.join(block)}) AS block_{side}",
             f"text AS text_{side}",
         )
-        pairs = join_on_id(pairs, texts, f"group_{side}")
+        pairs = join_on_id(pairs, texts.hint("merge"), f"group_{side}")
     confirmed = pairs.where("block_a = block_b AND levenshtein(text_a, text_b, 1) = 1")
     return confirmed.selectExpr("group_a", "shards_a", "group_b", "shards_b", "1 AS edit_distance")
 
