@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.made_up import odd_extracts, write_extracts
 from tests.support import RUN_DATE
@@ -34,6 +35,23 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "the lake"))
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and the physical plan of everything that Spark writes during the test."""
+    seen = []
+
+    def noting(write):
+        def noted(writer, path, *arguments, **options):
+            seen.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+            return write(writer, path, *arguments, **options)
+
+        return noted
+
+    for name in ("save", "parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def made_up(tmp_path_factory):
     """Folders of extracts that need no sample data: made-up rows full of faults, and empty tables."""
