@@ -40,7 +40,8 @@ def monitor_fault_rate(
     def publish(all_panes: DataFrame, batch: MicroBatch) -> None:
         # Reading the panes is what saves the state, so it must happen even if the table has this micro-batch already.
         # There are a few windows a day however many lines arrive, and one file holds them all.
-        batch.overwrite(metrics, batch.materialize(_windows(all_panes, length, slide).coalesce(1)))
+        # They are shuffled to its writer, since coalescing would add up all partitions in that one task.
+        batch.overwrite(metrics, batch.materialize(_windows(all_panes, length, slide).repartition(1)))
 
     return into_lake(panes, lake, "fault_rate", publish, "complete")
 
