@@ -9,3 +9,9 @@ def test_fault_windows_are_added_up_before_they_meet_in_one_task(spark, made_up,
     queries.stream_fault_rate_windows(spark, made_up["odd"])
     sums = [plan for _, plan in writes if "HashAggregate" in plan]
     assert sums and all("Exchange SinglePartition" in plan.split("HashAggregate")[0] for plan in sums)
+
+
+def test_ledger_entries_go_from_their_contest_straight_into_the_ledger(spark, made_up, writes):
+    queries.stream_sales_daily(spark, made_up["odd"])
+    entries = [plan for path, plan in writes if "_ledger/" in path]
+    assert entries and all("Window" in plan and "REBALANCE" not in plan for plan in entries)

@@ -75,19 +75,29 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def mark_survivors(rows: DataFrame, rule: SurvivorRule, hot_keys: Sequence[Any] | None = None) -> DataFrame:
+def mark_survivors(
+    rows: DataFrame, rule: SurvivorRule, hot_keys: Sequence[Any] | None = None, together: str | None = None
+) -> DataFrame:
     """All rows, with the column `SURVIVES` true for exactly one row of each key.
 
     The losers are wanted too, so they cannot be dropped before the shuffle. Ordinary keys take one shuffle, and hot
     keys are ranked in two steps. They are looked for unless `hot_keys` names them; the choice only affects speed.
+
+    `together` is SQL on the key alone. Ordinary keys that agree in it go to the same task and leave it in order.
     """
     hot_keys = find_hot_keys(rows, rule.key) if hot_keys is None else hot_keys
-    is_first = position([rule.key], rule.order) == 1
     if not hot_keys:
-        return rows.withColumn(SURVIVES, is_first)
+        return _mark_at_once(rows, rule, together)
     key = F.col(rule.key)
     is_hot = F.when(key.isNull(), None in hot_keys).otherwise(key.isin([k for k in hot_keys if k is not None]))
-    return rows.where(~is_hot).withColumn(SURVIVES, is_first).unionByName(_mark_in_heats(rows.where(is_hot), rule))
+    return _mark_at_once(rows.where(~is_hot), rule, together).unionByName(_mark_in_heats(rows.where(is_hot), rule))
+
+
+def _mark_at_once(rows: DataFrame, rule: SurvivorRule, together: str | None) -> DataFrame:
+    if not together:
+        return rows.withColumn(SURVIVES, position([rule.key], rule.order) == 1)
+    gathered = rows.withColumn("_run", F.expr(together)).repartition("_run")
+    return gathered.withColumn(SURVIVES, position([rule.key, "_run"], rule.order) == 1).drop("_run")
 
 
 def _mark_in_heats(rows: DataFrame, rule: SurvivorRule) -> DataFrame:

@@ -34,13 +34,14 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake").uri, shared_layers=())
 
 
-def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: Location | None = None, *, dense: bool = False) -> DataFrame:
     """Compute `rows` once and read them back: this cuts the lineage and gives later joins the true size.
 
-    Long-running jobs pass a scratch folder of their own as `within`, so that the files go away with it.
+    Long-running jobs pass a scratch folder of their own as `within`, so that the files go away with it. `dense`
+    compresses harder. It does not suit lists of ids, which Spark would then take for small enough to broadcast.
     """
     folder = (within or scratch_folder(rows.sparkSession, "rows")) / uuid4().hex
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression="zstd" if dense else None)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 

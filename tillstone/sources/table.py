@@ -94,6 +94,11 @@ class Table:
         chosen = self._published(version)
         return self._rows(chosen, chosen.folders_in(parts))
 
+    def added_by(self, version: int) -> DataFrame:
+        """The rows that an append brought, given the number of the version that it published."""
+        chosen, earlier = self._published(version), set(self.version(version - 1).folders)
+        return self._rows(chosen, [folder for folder in chosen.folders if folder not in earlier])
+
     def create_if_missing(self, schema: StructType, split: Split | None = None) -> Table:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
@@ -137,9 +142,14 @@ class Table:
         rejects.overwrite(rejected, schema="replace")
         self._publish(accepted, self._folders_under(f"{written}/{reason}={NULL_FOLDER}", accepted), properties)
 
-    def append(self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None) -> None:
-        """Add rows, creating the table if need be. No stored file is read or rewritten."""
-        self._replace_folders(self.version(), [], rows, schema, properties)
+    def append(
+        self, rows: DataFrame, *, schema: SchemaChange = "keep", properties: Properties = None, gathered: bool = False
+    ) -> None:
+        """Add rows, creating the table if need be. No stored file is read or rewritten.
+
+        `gathered` says that the rows of each part already lie in few partitions, which spares a split table a shuffle.
+        """
+        self._replace_folders(self.version(), [], rows, schema, properties, gathered)
 
     def merge(
         self, rows: DataFrame, *, replacing: DataFrame, schema: SchemaChange = "keep", properties: Properties = None
@@ -227,12 +237,19 @@ class Table:
         return [name for (name,) in with_keys(located, keys).select(folder).distinct().collect()]
 
     def _replace_folders(
-        self, current: Version, dropped: Collection[str], rows: DataFrame, schema: SchemaChange, properties: Properties
+        self,
+        current: Version,
+        dropped: Collection[str],
+        rows: DataFrame,
+        schema: SchemaChange,
+        properties: Properties,
+        gathered: bool = False,
     ) -> None:
         added = self._new_columns(current, rows.schema, schema)
         following = replace(current, number=current.number + 1, schema=StructType([*current.schema, *added]))
         kept = [folder for folder in current.folders if folder not in dropped]
-        self._publish(following, kept + self._folders_under(self._write(rows, following), following), properties)
+        written = self._write(rows, following, gathered=gathered)
+        self._publish(following, kept + self._folders_under(written, following), properties)
 
     def _fresh_version(self, layout: StructType, change: SchemaChange, split: Split | None) -> Version:
         current = self.version()
@@ -253,10 +270,11 @@ class Table:
             raise SchemaMismatch(f"{self.folder.uri} does not have the columns {added.names}")
         return added
 
-    def _write(self, rows: DataFrame, version: Version, *folder_columns: str) -> str:
+    def _write(self, rows: DataFrame, version: Version, *folder_columns: str, gathered: bool = False) -> str:
         """Write a new folder. The rows of a split table are gathered into evenly sized files first."""
         if split := version.split:
-            rows = rows.withColumn(split.name, F.expr(split.value)).hint("rebalance", split.name)
+            rows = rows.withColumn(split.name, F.expr(split.value))
+            rows = rows if gathered else rows.hint("rebalance", split.name)
             folder_columns += (split.name,)
         folder = _new_folder()
         _writer(rows, version).save((self._data / folder).uri, partitionBy=list(folder_columns) or None)

@@ -19,13 +19,14 @@ def challenged(stored: DataFrame, arrivals: DataFrame, rule: SurvivorRule) -> Da
     return with_keys(stored, arrivals.select(rule.key).distinct())
 
 
-def contest(standing: DataFrame, arrivals: DataFrame, rule: SurvivorRule) -> DataFrame:
+def contest(standing: DataFrame, arrivals: DataFrame, rule: SurvivorRule, together: str | None = None) -> DataFrame:
     """All arrivals and the standing survivors that they displace, with the columns `SURVIVES` and `WAS_STANDING`.
 
     An exact copy of a standing survivor does not displace it. Only the `challenged` survivors need to be passed.
+    `together` is as in `mark_survivors`.
     """
     defenders = standing.selectExpr("*", f"true AS {WAS_STANDING}")
     entrants = defenders.unionByName(arrivals.selectExpr("*", f"false AS {WAS_STANDING}"))
     defenders_win_ties = rule.with_term(len(rule.order), f"{WAS_STANDING} DESC")
-    marked = mark_survivors(entrants, defenders_win_ties, find_hot_keys(arrivals, rule.key))
+    marked = mark_survivors(entrants, defenders_win_ties, find_hot_keys(arrivals, rule.key), together)
     return marked.where(f"NOT ({SURVIVES} AND {WAS_STANDING})")

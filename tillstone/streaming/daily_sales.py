@@ -24,7 +24,6 @@ from tillstone.plans.silver.layer import Silver
 from tillstone.plans.silver.standardize import standardize
 from tillstone.schemas import SALES_DAILY, SILVER
 from tillstone.sources.lake import Lake
-from tillstone.sources.table import Table
 from tillstone.streaming.contest import IS_DISPLACED, TAKES_OVER, challenged, contest
 from tillstone.streaming.runtime import KeyRanges, MicroBatch, into_lake
 
@@ -43,33 +42,34 @@ def keep_daily_sales_current(
     dimensions = [master_data.current(name) for name in ("products", "customers", "regions")]
     ranges = {name: KeyRanges(lake, rules[name].key) for name in _STREAMED}
     ledgers = {name: ranges[name].table("stream_state", f"{name}_ledger", _entry(name)) for name in _STREAMED}
-    lines_by_order = ranges["orders"].table("stream_state", "lines_by_order", _entry("order_details"))
+    sale = StructType([column for column in _entry("order_details") if column.name != "modified_date"])
+    lines_by_order = ranges["orders"].table("stream_state", "lines_by_order", sale)
     daily = lake.table("gold", "sales_daily").create_if_missing(SALES_DAILY)
 
     def update(arrivals: DataFrame, batch: MicroBatch) -> None:
-        arrivals = batch.materialize(arrivals)
+        arrivals = batch.materialize(arrivals, dense=True)
 
         def enter(name: str) -> DataFrame:
             versions = arrivals.where(F.col("source") == name).select(*SILVER[name].names)
             earlier = batch.before(ledgers[name], ranges[name].touched_by(versions))
-            entries = batch.materialize(_takeovers(earlier, versions, rules[name].survivor))
-            batch.append(ledgers[name], entries)
-            return rules[name].passing(entries)
+            entries = _takeovers(earlier, versions, rules[name].survivor, ranges[name])
+            return rules[name].passing(batch.enter(ledgers[name], entries))
 
         new = for_each(lake.spark, _STREAMED, enter)
+        new_lines = new["order_details"].where("order_id IS NOT NULL").select(*sale.names)
         affected, _ = side_by_side(
             lake.spark,
             lambda: batch.materialize(union_all(rows.select("order_id") for rows in new.values()).dropna().distinct()),
-            lambda: batch.append(lines_by_order, new["order_details"].where("order_id IS NOT NULL")),
+            lambda: batch.append(lines_by_order, new_lines),
         )
         parts = ranges["orders"].touched_by(affected)
 
-        def of_affected_orders(name: str, by_order: Table) -> DataFrame:
-            earlier = join_on_id(rules[name].passing(batch.before(by_order, parts)), affected, "order_id", "semi")
-            return stack({False: earlier, True: new[name]}, "is_new")
-
-        states = _header_states(of_affected_orders("orders", ledgers["orders"]))
-        changes = _order_changes(star_join(of_affected_orders("order_details", lines_by_order), states, *dimensions))
+        known = rules["orders"].passing(batch.before(ledgers["orders"], parts))
+        known = join_on_id(known, affected, "order_id", "semi")
+        states = _header_states(stack({False: known, True: new["orders"]}, "is_new"))
+        # The join with these headers leaves out the lines of all other orders.
+        sold = stack({False: batch.before(lines_by_order, parts).select(*sale.names), True: new_lines}, "is_new")
+        changes = _order_changes(star_join(sold, states, *dimensions))
         totals = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in SALES_DAILY[1:]]
         days = batch.before(daily).unionByName(changes).groupBy("order_date").agg(*totals)
         batch.overwrite(daily, days.where("total_orders > 0"))
@@ -83,10 +83,10 @@ def _entry(name: str) -> StructType:
     return StructType([*SILVER[name], *StructType.fromDDL("sign int")])
 
 
-def _takeovers(ledger: DataFrame, versions: DataFrame, rule: SurvivorRule) -> DataFrame:
-    """The entries for the versions that take over, and for the survivors that they displace."""
+def _takeovers(ledger: DataFrame, versions: DataFrame, rule: SurvivorRule, ranges: KeyRanges) -> DataFrame:
+    """The entries for the versions that take over, and for the survivors that they displace, gathered by range."""
     balances = challenged(ledger, versions, rule).groupBy(*versions.columns).agg(F.sum("sign").alias("balance"))
-    outcome = contest(balances.where("balance > 0").drop("balance"), versions, rule)
+    outcome = contest(balances.where("balance > 0").drop("balance"), versions, rule, ranges.range_of_id)
     sign = f"CASE WHEN {TAKES_OVER} THEN 1 WHEN {IS_DISPLACED} THEN -1 END AS sign"
     return outcome.selectExpr(*versions.columns, sign).where("sign IS NOT NULL")
 

@@ -39,6 +39,11 @@ class KeyRanges:
         self._split = table.version().split or self._split
         return table
 
+    @property
+    def range_of_id(self) -> str:
+        """SQL for the range that a row belongs to."""
+        return self._split.value
+
     def touched_by(self, rows: DataFrame) -> set[str]:
         return self._split.parts_of(rows)
 
@@ -55,12 +60,12 @@ class MicroBatch:
     number: int
     work: Location
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *, dense: bool = False) -> DataFrame:
         """Compute rows once for the length of this micro-batch.
 
         They are written and not cached: a cache keeps all shuffle partitions, and each would become a tiny table file.
         """
-        return materialize(rows, self.work)
+        return materialize(rows, self.work, dense=dense)
 
     def before(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some parts of it, as it was before this micro-batch."""
@@ -70,6 +75,12 @@ class MicroBatch:
         if not self._has_changed(table):
             table.append(rows, schema=schema, properties=self._notes(table))
 
+    def enter(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append rows that are already gathered by the table's parts, and return them as stored."""
+        if not self._has_changed(table):
+            table.append(rows, properties=self._notes(table), gathered=True)
+        return table.added_by(table.version().properties[_VERSION_BEFORE] + 1)
+
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
         if not self._has_changed(table):
             table.merge(rows, replacing=replacing, properties=self._notes(table))
