@@ -177,3 +177,11 @@ def test_a_name_that_looks_like_a_path_or_pattern_gives_a_table_inside_its_layer
 def test_a_table_inside_the_folder_of_another_is_never_listed_as_expired(lake, table):
     lake.table("silver", "things/data").overwrite(table.read())
     assert table.expired_folders() == []
+
+
+def test_a_shared_table_and_its_plain_copy_are_both_stored_densely(spark, lake):
+    table = lake.table("gold", "things")
+    table.overwrite(spark.range(1000))
+    files = list(Path(table.folder.uri).rglob("part-*"))
+    assert {file.parent.name == "current" for file in files} == {True, False}
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

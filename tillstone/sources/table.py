@@ -35,6 +35,9 @@ Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 _WRITE_FOLDER = "write_id="
 
+# Earlier versions are kept and shared tables are written twice, so denser files pay off several times.
+_WRITE_OPTIONS = {"csv": LOSSLESS_WRITE_OPTIONS, "parquet": {"compression": "zstd"}}
+
 # Compaction joins up the folders that are smaller than this.
 SMALL_FOLDER_BYTES = 128 * 2**20
 
@@ -319,5 +322,4 @@ def _new_folder() -> str:
 
 
 def _writer(rows: DataFrame, version: Version) -> DataFrameWriter:
-    writer = rows.write.format(version.file_format)
-    return writer.options(**LOSSLESS_WRITE_OPTIONS) if version.file_format == "csv" else writer
+    return rows.write.format(version.file_format).options(**_WRITE_OPTIONS.get(version.file_format, {}))
