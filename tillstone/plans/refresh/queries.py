@@ -18,9 +18,9 @@ from tillstone.plans.refresh.deletions import delete_records
 from tillstone.plans.refresh.jobs import inventory, refresh, run_steps, silver_steps, transform_steps
 from tillstone.plans.refresh.progress import Progress
 from tillstone.plans.refresh.update import update
-from tillstone.plans.silver.jobs import store_silver, write_quarantine
+from tillstone.plans.silver.jobs import run_silver_job, store_silver
 from tillstone.plans.silver.layer import Silver
-from tillstone.schemas import VERSIONED_TABLES
+from tillstone.schemas import MASTER_DATA, VERSIONED_TABLES
 from tillstone.settings import changes_date, run_date
 from tillstone.sources.extracts import Extracts
 from tillstone.sources.lake import Lake
@@ -41,7 +41,10 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the extracts, carry the later changes through every layer, and return Gold's counts and control totals."""
     lake, silver = scratch_lake(spark), Silver.from_extracts(spark, source_dir)
-    side_by_side(spark, lambda: store_silver(lake, silver), lambda: write_quarantine(lake, silver, "orders"))
+    silver = replace(silver, stored=store_silver(lake, silver, MASTER_DATA))
+    side_by_side(
+        spark, lambda: run_silver_job(lake, silver, "orders"), lambda: store_silver(lake, silver, ["order_details"])
+    )
     run_gold_job(lake)
     update(lake, Extracts(spark, source_dir), changes_date(spark))
     return control_totals(lake.layer("gold"))
