@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from tillstone.plans.incremental.gold_updates import stale_months
 from tillstone.plans.refresh.queries import incremental_refresh
 
 
@@ -9,3 +12,9 @@ def test_the_load_before_an_update_cleans_customers_and_orders_once(spark, made_
     incremental_refresh(spark, made_up["odd"])
     for parsed in ("signup_date", "order_date"):
         assert sum(f"RLIKE({parsed}#" in plan and "batch_no" not in plan for _, plan in writes) == 1
+
+
+def test_facts_are_compared_without_being_scattered_by_all_their_columns(refreshed):
+    plan = stale_months(refreshed)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and not any("unit_price" in keys for keys in shuffles)

@@ -14,6 +14,14 @@ from pyspark.sql.types import ArrayType, StructType
 from tillstone.functions.text import bare_name, quote_name
 
 
+def run_of(key: str) -> str:
+    """SQL for the run of 256 consecutive ids that an integer column lies in.
+
+    Rows with neighbouring ids tend to be alike. Shuffled by their run they stay side by side, and compress far better.
+    """
+    return f"shiftright({key}, 8)"
+
+
 def select_any_spelling(rows: DataFrame, names: Sequence[str], origin: str) -> DataFrame:
     """The named columns, whatever case and punctuation `rows` uses. Of two that match, the first is taken."""
     spellings = {bare_name(column): column for column in reversed(rows.columns)}

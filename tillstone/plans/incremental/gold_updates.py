@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.concurrency import side_by_side
-from tillstone.operators.frames import stack, union_all
+from tillstone.operators.frames import run_of, stack, union_all
 from tillstone.operators.joins import join_on_id, with_keys, without_keys
 from tillstone.plans.gold import star
 from tillstone.plans.gold.jobs import BUILT_FROM, ORDER_MONTH, write_gold
@@ -224,8 +224,19 @@ def stale_months(lake: Lake) -> DataFrame:
     """
     rebuilt = star.gold_layer(lake.layer("silver"))("fact_sales")
     stored = lake.table("gold", "fact_sales").read().select(*rebuilt.columns)
-    facts = stack({"rebuilt": rebuilt, "stored": stored}, "side").groupBy(*rebuilt.columns)
-    differences = facts.agg(F.expr("sum(if(side = 'rebuilt', 1, -1)) AS lacking")).where("lacking != 0")
+    # Nothing cancels out before the two sides meet, so they are not added up ahead of the shuffle. An amount travels
+    # only where it does not follow from the quantity and the price.
+    is_usual = "sales_amount <=> quantity * unit_price"
+    sides = stack({1: rebuilt, -1: stored}, "sign").withColumns(
+        {
+            "sales_amount": F.expr(f"if({is_usual}, NULL, sales_amount)"),
+            "is_usual": F.expr(is_usual),
+            "run": F.expr(run_of("order_detail_id")),
+        }
+    )
+    facts = sides.repartition("run").groupBy("run", "is_usual", *rebuilt.columns).agg(F.sum("sign").alias("lacking"))
+    amount = F.expr("if(is_usual, quantity * unit_price, sales_amount)")
+    differences = facts.where("lacking != 0").withColumn("sales_amount", amount)
     return differences.groupBy(star.order_month().alias(ORDER_MONTH)).agg(
         F.expr("sum(greatest(lacking, 0)) AS missing_rows"),
         F.expr("sum(greatest(-lacking, 0)) AS outdated_rows"),
