@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from tillstone.operators.survivors import SURVIVES, SurvivorRule, mark_survivors
 from tillstone.plans.incremental.gold_updates import stale_months
 from tillstone.plans.refresh.queries import incremental_refresh
 
@@ -18,3 +21,11 @@ def test_facts_are_compared_without_being_scattered_by_all_their_columns(refresh
     plan = stale_months(refreshed)._jdf.queryExecution().executedPlan().toString()
     shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
     assert shuffles and not any("unit_price" in keys for keys in shuffles)
+
+
+def test_neighbouring_ids_stay_together_while_survivors_are_chosen(shuffling_spark):
+    versions = shuffling_spark.range(4096).selectExpr("id DIV 2 - 1024 AS key", "id % 2 AS time")
+    marked = mark_survivors(versions, SurvivorRule.latest("key", "time", ()))
+    placed = marked.select("key", "time", SURVIVES, F.spark_partition_id()).collect()
+    assert len(placed) == 4096 and all(survives == time for _, time, survives, _ in placed)
+    assert len({(key // 256, task) for key, *_, task in placed}) == 8

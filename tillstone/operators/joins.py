@@ -59,6 +59,8 @@ def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, spread_b
     Rows without an id match nothing, but would all be shuffled to one task. They go by a hash of `spread_by` instead.
     """
     known = parent.select(key).distinct().selectExpr(f"{key} AS _probe", f"true AS {flag}")
-    probing = rows.withColumn("_probe", F.coalesce(key, F.xxhash64(spread_by or key)))
-    flagged = join_on_id(probing, known, "_probe", "left")
-    return flagged.withColumn(flag, F.when(F.col(key).isNotNull(), F.col(flag))).drop("_probe")
+    probe = {"_probe": F.coalesce(key, F.xxhash64(spread_by or key)), "_has_id": F.col(key).isNotNull()}
+    # The id travels only as the probe, and is restored from it.
+    flagged = join_on_id(rows.withColumns(probe), known, "_probe", "left")
+    restored = {key: F.col("_probe").cast(rows.schema[key].dataType), flag: F.col(flag)}
+    return flagged.withColumns({name: F.when(F.col("_has_id"), value) for name, value in restored.items()}).drop(*probe)

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tillstone.operators.frames import run_of
 
 SURVIVES = "_survives"
 
@@ -83,9 +86,12 @@ def mark_survivors(
     The losers are wanted too, so they cannot be dropped before the shuffle. Ordinary keys take one shuffle, and hot
     keys are ranked in two steps. They are looked for unless `hot_keys` names them; the choice only affects speed.
 
-    `together` is SQL on the key alone. Ordinary keys that agree in it go to the same task and leave it in order.
+    `together` is SQL on the key alone. Ordinary keys that agree in it go to the same task and leave it in order. For
+    integer keys it is by default their run of neighbouring ids, which keeps the shuffle and the files after it small.
     """
     hot_keys = find_hot_keys(rows, rule.key) if hot_keys is None else hot_keys
+    if not together and isinstance(rows.schema[rule.key].dataType, IntegralType):
+        together = run_of(rule.key)
     if not hot_keys:
         return _mark_at_once(rows, rule, together)
     key = F.col(rule.key)

@@ -53,7 +53,7 @@ def write_quarantine(lake: Lake, silver: Silver, table: str) -> DataFrame:
 
 def store_silver(lake: Lake, silver: Silver, tables: Iterable[str] = SOURCE_TABLES) -> TableSource:
     """Write just the valid rows of some tables, with no quarantine and no audit, and return the stored layer."""
-    valid = {table: silver.table(table) for table in tables}
+    valid = {table: accepted(silver.assessed(table)) for table in tables}
 
     def store(table: str) -> None:
         lake.table("silver", table).overwrite(valid[table], split=_split(lake, table), schema="replace")
