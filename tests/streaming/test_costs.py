@@ -15,3 +15,9 @@ def test_ledger_entries_go_from_their_contest_straight_into_the_ledger(spark, ma
     queries.stream_sales_daily(spark, made_up["odd"])
     entries = [plan for path, plan in writes if "_ledger/" in path]
     assert entries and all("Window" in plan and "REBALANCE" not in plan for plan in entries)
+
+
+def test_lines_are_contested_within_the_ranges_that_they_are_stored_in(spark, made_up, writes):
+    queries.stream_order_details_routing(spark, made_up["odd"])
+    contests = [plan for _, plan in writes if "Window" in plan]
+    assert contests and all("div 1000000" in plan for plan in contests)

@@ -36,7 +36,8 @@ def route_order_lines(lake: Lake, products: DataFrame, order_details: DataFrame)
         arrivals, parts = standardize("order_details", raw), ranges.touched_by(raw)
         stored = batch.before(silver, parts).unionByName(batch.before(held, parts))
         standing = challenged(stored, arrivals, rules.survivor)
-        assessed = batch.materialize(rules.assess_marked(contest(standing, arrivals, rules.survivor)))
+        outcome = contest(standing, arrivals, rules.survivor, ranges.range_of_id)
+        assessed = batch.materialize(rules.assess_marked(outcome), dense=True)
         winners = assessed.where(TAKES_OVER)
         displaced = batch.materialize(assessed.where(IS_DISPLACED).select(rules.key))
         former_reasons = displaced.withColumn(REASON, F.explode(F.lit([check.reason for check in rules.checks])))
