@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tillstone.streaming import queries
+from tests.support import assert_same_rows
+from tillstone.streaming import queries, replay
 
 
 def test_fault_windows_are_added_up_before_they_meet_in_one_task(spark, made_up, writes):
@@ -21,3 +22,11 @@ def test_lines_are_contested_within_the_ranges_that_they_are_stored_in(spark, ma
     queries.stream_order_details_routing(spark, made_up["odd"])
     contests = [plan for _, plan in writes if "Window" in plan]
     assert contests and all("div 1000000" in plan for plan in contests)
+
+
+def test_each_delivery_is_filtered_out_and_none_is_sorted_out(spark, lake, writes, monkeypatch):
+    monkeypatch.setattr(replay, "drain", lambda writer: None)
+    rows = spark.range(100)
+    replay.replay(lake, lambda: None, 3, things=rows)
+    assert len(writes) == 3 and all("Filter" in plan for _, plan in writes)
+    assert_same_rows(spark.read.parquet(lake.folder("landing", "things").uri, recursiveFileLookup=True), rows)

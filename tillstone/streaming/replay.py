@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstone.concurrency import for_each
+from tillstone.functions.text import quote_name
 from tillstone.sources.lake import Lake
 from tillstone.streaming.runtime import drain
 
@@ -18,16 +20,17 @@ def replay(lake: Lake, job: Callable[[], DataStreamWriter], deliveries: int = 2,
 
     Each keyword names a landing folder. The job is stopped after every delivery and built anew, so it resumes from
     stored progress alone. Rows are dealt out by their hash, which mixes old and new versions.
+
+    Each delivery is filtered out by a scan of its own. Writing all at once would make every task sort its whole input.
     """
 
-    def deal(name: str) -> None:
-        dealt = extracts[name].withColumn("delivery", F.pmod(F.xxhash64("*"), deliveries))
-        dealt.write.parquet(lake.folder("outbox", name).uri, partitionBy="delivery")
+    def deliver(number: int, name: str) -> None:
+        rows, delivery = extracts[name], lake.folder("outbox", name) / str(number)
+        dealt = rows.where(F.pmod(F.xxhash64(*map(quote_name, rows.columns)), deliveries) == number)
+        dealt.write.parquet(delivery.uri, compression="zstd")
+        if not lake.spark.read.schema(rows.schema).parquet(delivery.uri).isEmpty():
+            delivery.move_to(lake.folder("landing", name) / str(number))
 
-    for_each(lake.spark, extracts, deal)
     for number in range(deliveries):
-        for name in extracts:
-            delivery = lake.folder("outbox", name) / f"delivery={number}"
-            if delivery.exists():
-                delivery.move_to(lake.folder("landing", name) / str(number))
+        for_each(lake.spark, extracts, partial(deliver, number))
         drain(job())
