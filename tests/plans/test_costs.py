@@ -6,9 +6,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.support import final_plan
 from tillstone.operators.survivors import SURVIVES, SurvivorRule, mark_survivors
 from tillstone.plans.incremental.gold_updates import stale_months
 from tillstone.plans.refresh.queries import incremental_refresh
+from tillstone.plans.reports.sales import cube
 
 
 def test_the_load_before_an_update_cleans_customers_and_orders_once(spark, made_up, writes):
@@ -29,3 +31,9 @@ def test_neighbouring_ids_stay_together_while_survivors_are_chosen(shuffling_spa
     placed = marked.select("key", "time", SURVIVES, F.spark_partition_id()).collect()
     assert len(placed) == 4096 and all(survives == time for _, time, survives, _ in placed)
     assert len({(key // 256, task) for key, *_, task in placed}) == 8
+
+
+def test_the_cube_multiplies_no_rows_before_the_orders_are_summed_up(refreshed):
+    plan = final_plan(cube(*map(refreshed.layer("gold"), ("fact_sales", "dim_region", "dim_product"))))
+    with_orders = plan[plan.index("order_id") :]
+    assert "Generate" not in with_orders and "Expand" not in with_orders

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.text import fold
 from tillstone.functions.times import utc_day
+from tillstone.operators.frames import run_of
 from tillstone.operators.joins import join_on_id
-from tillstone.operators.survivors import top_per_group
+from tillstone.operators.survivors import position, top_per_group
 from tillstone.plans.gold.star import order_month
 
 _SALES = "CAST(sum(total_sales) AS decimal(31,2)) AS total_sales"
@@ -21,21 +22,30 @@ def cube(facts: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame
     `summed_over` adds 4 if the month is summed over, 2 for the country and 1 for the category. A region or product that
     is listed twice counts under its smallest country or category.
 
-    An order has one month and one country, so order counts add up over both. Only the category needs its subtotal at
-    the level of orders. The facts are thus shuffled twice over, not eight times, and the rest of the cube is built from
-    a small table.
+    An order has one month and one country, so order counts add up over both. Over categories they add up if each order
+    counts in its first category alone. The facts are thus summed once per order and category, and the cube is built
+    from a small table. They are dealt out evenly first, so that no task holds those sums on top of a join's buffers.
     """
     countries = regions.groupBy("region_id").agg(F.min("country").alias("country"))
     categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
     labelled = join_on_id(join_on_id(facts, countries, "region_id"), categories, "product_id")
-    doubled = labelled.withColumn("all_categories", F.explode(F.lit([0, 1]))).withColumns(
-        {"order_month": order_month(), "category": F.expr("if(all_categories = 1, NULL, category)")}
-    )
-    cell = ["order_month", "country", "category", "all_categories"]
-    orders = doubled.groupBy(*cell, "order_id").agg(
+    attributes = ["order_month", "country", "category"]
+    dated = labelled.withColumns({"order_month": order_month(), "run": F.expr(run_of("order_id"))})
+    lines = dated.select(*attributes, "order_id", "run", "sales_amount", "quantity").hint("rebalance", "run")
+    orders = lines.groupBy(*attributes, "order_id").agg(
         F.expr("sum(sales_amount) AS total_sales"), F.expr("sum(quantity) AS total_quantity")
     )
-    cells = orders.groupBy(*cell).agg(F.expr(_SALES), F.expr("count(*) AS total_orders"), F.expr(_QUANTITY))
+    orders = orders.withColumn("is_first", position(["order_id", "order_month", "country"], ("category",)) == 1)
+    finest = orders.groupBy(*attributes).agg(
+        F.expr(_SALES), F.expr("count(*) AS orders"), F.expr("count_if(is_first) AS firsts"), F.expr(_QUANTITY)
+    )
+    cell = [*attributes, "all_categories"]
+    cells = finest.withColumn("all_categories", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "category": F.expr("if(all_categories = 1, NULL, category)"),
+            "total_orders": F.expr("if(all_categories = 1, firsts, orders)"),
+        }
+    )
     subtotals = [[*kept, "category", "all_categories"] for kept in (cell[:2], ["order_month"], ["country"], [])]
     totals = cells.groupingSets(subtotals, *cell).agg(
         F.expr("4 * grouping(order_month) + 2 * grouping(country) + all_categories AS summed_over"),
