@@ -3,7 +3,20 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, final_plan, frame
-from tillstone.operators.joins import flag_known, join_null_safe, join_on_id, with_keys, without_keys
+from tillstone.operators.joins import (
+    SIEVE_PLACES,
+    flag_known,
+    join_listed,
+    join_neighbours,
+    join_null_safe,
+    join_on_id,
+    join_packed,
+    pack_ids,
+    sift,
+    with_keys,
+    without_keys,
+)
+from tillstone.sources.scratch import materialize
 
 IDS = [1, 1, 2, None, -(2**63)]
 
@@ -46,3 +59,20 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, join):
     rows = session.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS amount")
     distinct_keys = session.range(1000).selectExpr("id DIV 2 AS key").distinct()
     assert "skew=true" in final_plan(join(rows, distinct_keys, "key").groupBy("key").sum("amount"))
+
+
+def test_joins_by_words_and_neighbours_equal_the_plain_joins_at_every_edge(shuffling_spark):
+    edges = [None, -(2**63), -65, -64, -17, -1, 0, 15, 16, 63, 64, 2**32, 2**63 - 1]
+    rows = frame(shuffling_spark, "id bigint", zip([*edges, *range(-70, 70)]))
+    other = frame(shuffling_spark, "id bigint", zip([*edges, 63, 63, 0]))
+    for how in ("semi", "anti"):
+        assert_same_rows(join_packed(rows, pack_ids(other, "id"), "id", how), rows.join(other, "id", how))
+    assert_same_rows(join_listed(rows, other, "id", materialize), rows.join(other, "id"))
+    assert_same_rows(join_neighbours(rows, other, "id"), rows.join(other, "id"))
+
+
+def test_a_sieve_holds_back_every_sought_key_and_those_that_share_its_place(shuffling_spark):
+    rows = frame(shuffling_spark, "id bigint", zip([None, -1, 1, 2, 2 + SIEVE_PLACES]))
+    others, suspects = sift(rows, frame(shuffling_spark, "id bigint", zip([None, -1, 2])), "id", materialize)
+    assert_same_rows(others, [(1,)])
+    assert_same_rows(suspects, zip([None, -1, 2, 2 + SIEVE_PLACES]))

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import RUN_DATE, assert_same_rows, final_plan, frame, shuffled_bytes
+from tillstone import Lake
+from tillstone.operators.constraints import TableDefinition, required
+from tillstone.operators.joins import SIEVE_PLACES
 from tillstone.operators.survivors import SURVIVES, SurvivorRule, mark_survivors
+from tillstone.plans.gold import star
 from tillstone.plans.incremental.gold_updates import stale_months
 from tillstone.plans.refresh.queries import incremental_refresh
 from tillstone.plans.reports.sales import cube
+from tillstone.plans.silver.jobs import run_silver_job
+from tillstone.plans.silver.layer import Silver
+from tillstone.schemas import BRONZE
+from tillstone.sources.scratch import materialize
 
 
 def test_the_load_before_an_update_cleans_customers_and_orders_once(spark, made_up, writes):
@@ -37,3 +46,44 @@ def test_the_cube_multiplies_no_rows_before_the_orders_are_summed_up(refreshed):
     plan = final_plan(cube(*map(refreshed.layer("gold"), ("fact_sales", "dim_region", "dim_product"))))
     with_orders = plan[plan.index("order_id") :]
     assert "Generate" not in with_orders and "Expand" not in with_orders
+
+
+def test_cleaning_shuffles_only_the_lines_that_have_a_rival(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    line = ["if(id % 1000 = 1, id - 1, id)", "hash(id)", "pmod(hash(id), 50000)", "'1'", "'5'", "'2025-01-01'"]
+    bronze = {
+        "order_details": session.range(100_000).selectExpr(*line).toDF(*BRONZE["order_details"].names),
+        "products": session.range(50_000).toDF("product_id"),
+    }
+    lake, silver = Lake(session, str(tmp_path)), Silver(bronze.__getitem__, RUN_DATE)
+    assert 0 < shuffled_bytes(session, lambda: run_silver_job(lake, silver, "order_details")) < 1_500_000
+    assert [lake.layer(layer)("order_details").count() for layer in ("silver", "quarantine")] == [99_900, 100]
+
+
+@pytest.mark.parametrize("hot_keys", [[], [5]])
+def test_sparing_single_rows_the_shuffle_changes_no_survivor(spark, hot_keys):
+    survivors = [(5, 2), (5 + SIEVE_PLACES, 1), (None, 2), (0, 1), (-9, 1), (6, 1)]
+    losers = [(5, 1), (None, 1), (-9, 1)]
+    versions = frame(spark, "key bigint, time int", survivors + losers)
+    marked = mark_survivors(versions, SurvivorRule.latest("key", "time", ()), hot_keys, store=materialize)
+    assert_same_rows(marked, [*((*row, True) for row in survivors), *((*row, False) for row in losers)])
+
+
+def test_serving_leaves_rows_unshuffled_even_if_the_repeated_keys_cannot_be_broadcast(shuffling_spark):
+    rows = shuffling_spark.range(100_000).selectExpr("if(id % 1000 = 1, id - 1, id) AS id", "xxhash64(id) AS amount")
+    definition = TableDefinition("id", (required("id"), required("amount")))
+
+    def refuse() -> None:
+        assert len(definition.with_refusals(rows, "reasons").where("size(reasons) > 0").collect()) == 200
+
+    assert 0 < shuffled_bytes(shuffling_spark, refuse) < 300_000
+
+
+def test_daily_sales_do_not_shuffle_a_row_per_order(spark):
+    sold = ["nullif(id DIV 2 - 99, 7) AS order_id", "1 AS quantity", "2.50 AS sales_amount"]
+    facts = spark.range(100_000).selectExpr("date_add('2025-01-01', int(id DIV 9999)) AS order_date", *sold)
+    daily, plain = star.sales_daily(facts), star.sales_totals(facts, "order_date")
+    assert 0 < shuffled_bytes(spark, daily.collect) < 100_000
+    assert daily.dtypes == plain.dtypes
+    assert_same_rows(daily, plain)
