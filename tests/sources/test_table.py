@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import ODD_TEXTS
 from tests.support import Stopped, assert_same_rows, frame, stopping_at
+from tillstone.operators.joins import pack_ids
 from tillstone.sources.lake import folder_name
 from tillstone.sources.splits import Split
 from tillstone.sources.table import SchemaMismatch
@@ -79,6 +80,18 @@ def test_a_merge_rewrites_only_the_folders_that_hold_a_replaced_key(spark, table
     assert all(Path(table.folder.uri, "data", folder).is_dir() for folder in table.version().folders)
 
 
+@pytest.mark.parametrize("split", [None, Split.by_range("id", 5)])
+def test_dropping_ids_rewrites_only_the_folders_that_hold_them(spark, table, split):
+    table.overwrite(table.read(), split=split)
+    table.append(frame(spark, SCHEMA, [(9, "z")]))
+    [untouched] = set(table.read().inputFiles()) - set(table.read(version=2).inputFiles())
+    table.drop_ids({"id": pack_ids(frame(spark, "id bigint", [(2,), (None,), (77,)]), "id")})
+    assert_same_rows(table.read(), [(1, "a"), (None, None), (9, "z")])
+    files = set(table.read().inputFiles())
+    table.drop_ids({"id": pack_ids(spark.range(0), "id")})
+    assert untouched in files and set(table.read().inputFiles()) == files
+
+
 def test_only_the_replaced_parts_of_a_write_expire(spark, lake):
     table = lake.table("models", "things")
     table.overwrite(frame(spark, SCHEMA, ROWS), split=Split.by_range("id", 2))
