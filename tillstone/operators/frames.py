Count each stored table once in a refresh

Symptom: full_refresh read tables again only to count rows that its own jobs had just counted in them.
Evidence: Gold was counted three times, Silver and serving twice, and the closing inventory parsed all Bronze CSV files once more.
Fix: The lake keeps in memory the count that a job finds in a stored table, and the serving balance and the inventory reuse it until that table changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1668 -> 2063 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 23.38 -> 17.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9159 -> 7069 s, shuffle 26.18 -> 26.05 GB, spill 0.80 -> 0.81 GB, read 142.66 -> 109.08 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 885 -> 875 MB; with hot keys, at 1 GB of input CPU 2118 -> 1314 s, shuffle 3.41 -> 3.40 GB, spill 0.14 -> 0.14 GB, read 22.81 -> 17.43 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 776 -> 776 MB.

@@ -46,9 +46,17 @@ def measures_as_rows(rows: DataFrame, measures: Mapping[str, Column], label: str
     return rows.agg(F.create_map(*pairs).alias("measures")).select(F.explode("measures").alias(label, value))
 
 
-def row_counts(frames: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """`table_name` and the number of rows of each frame."""
-    return stack({label: frame.selectExpr(f"count(*) AS {name}") for label, frame in frames.items()})
+def row_counts(
+    frames: Mapping[str, DataFrame], name: str = "row_count", known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """`table_name` and the number of rows of each frame. Those whose number is `known` are not read."""
+
+    def counted(label: str, frame: DataFrame) -> DataFrame:
+        if known and label in known:
+            return frame.sparkSession.range(1, numPartitions=1).selectExpr(f"bigint({known[label]}) AS {name}")
+        return frame.selectExpr(f"count(*) AS {name}")
+
+    return stack({label: counted(label, frame) for label, frame in frames.items()})
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

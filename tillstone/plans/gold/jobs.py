@@ -90,7 +90,9 @@ def run_gold_job(
     with scratch_folder(lake.spark, "gold") as work:
         derived = star.gold_layer(silver, partial(materialize, within=work), facts)
         gold = store_gold(lake, derived, None if silver_paths else versions)
-    lake.report("gold_build", dict(row_counts({name: gold(name) for name in GOLD_TABLES}).collect()))
+    counts = dict(row_counts({name: gold(name) for name in GOLD_TABLES}).collect())
+    lake.note_counts("gold", counts)
+    lake.report("gold_build", counts)
     return gold
 
 

@@ -44,6 +44,7 @@ def run_silver_job(lake: Lake, silver: Silver, table: str, hot_keys: Sequence[An
         audit.collect,
         lambda: {"repeated_ids": _repeated_ids(lake, table, typed, rules)} if table in MASTER_DATA else {},
     )
+    lake.note_counts("silver", {table: dict(violations)["rows"]})
     lake.report(f"silver_{table}", {**figures, **repeats, "stored": dict(violations)})
     return stored
 

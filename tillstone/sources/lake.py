@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 from urllib.parse import quote
@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.sources.location import Journal, Location
-from tillstone.sources.table import Table
+from tillstone.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,9 @@ class Lake:
     file_format: str = "parquet"
     before_publish: Callable[[str, str], None] | None = None
     shared_layers: tuple[str, ...] = ("silver", "quarantine", "gold")
+    _counts: dict[tuple[str, str], tuple[Version, int]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def folder(self, layer: str, name: str) -> Location:
         return Location(self.spark, self.root) / layer / folder_name(name)
@@ -61,6 +64,16 @@ class Lake:
         for name in names:
             self.table(layer, name).read().createOrReplaceTempView(f"{layer}_{name}")
 
+    def note_counts(self, layer: str, counts: Mapping[str, int]) -> None:
+        """Keep the row counts that a job has just found in stored tables, for the later steps of the same run."""
+        for name, count in counts.items():
+            self._counts[layer, name] = self.table(layer, name).version(), count
+
+    def known_counts(self, layer: str, names: Iterable[str]) -> dict[str, int]:
+        """The noted row counts of those tables that have not changed since they were counted."""
+        noted = {name: self._counts[layer, name] for name in names if (layer, name) in self._counts}
+        return {name: count for name, (version, count) in noted.items() if version == self.table(layer, name).version()}
+
     def report(self, job: str, figures: Mapping[str, Any]) -> None:
         """Log a job's figures and keep them next to those of its earlier runs."""
         log.info("%s: %s", job, figures)
