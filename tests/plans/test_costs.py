@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN_DATE, assert_same_rows, final_plan, frame, shuffled_bytes
+from tests.support import RUN_DATE, assert_same_rows, final_plan, frame, rows_read, shuffled_bytes
 from tillstone import Lake
 from tillstone.operators.constraints import TableDefinition, required
 from tillstone.operators.joins import SIEVE_PLACES
@@ -61,7 +61,28 @@ def test_cleaning_shuffles_only_the_lines_that_have_a_rival(spark, tmp_path):
     assert [lake.layer(layer)("order_details").count() for layer in ("silver", "quarantine")] == [99_900, 100]
 
 
-@pytest.mark.parametrize("hot_keys", [[], [5]])
+@pytest.mark.parametrize(
+    ("line_id", "valid", "is_hot"),
+    [("if(id % 1000 = 1, id - 1, id)", 99_900, False), ("if(id % 5 = 0, NULL, id)", 80_001, True)],
+)
+def test_cleaning_takes_no_scan_just_for_hot_keys_a_row_count_or_known_ids(
+    spark, tmp_path, writes, line_id, valid, is_hot
+):
+    line = [line_id, "id", "id", "'1'", "'5'", "'2025-01-01'"]
+    bronze = {
+        "order_details": spark.range(100_000).selectExpr(*line).toDF(*BRONZE["order_details"].names),
+        "products": spark.range(100_000).toDF("product_id"),
+    }
+    lake, silver = Lake(spark, str(tmp_path), shared_layers=()), Silver(bronze.__getitem__, RUN_DATE)
+    # Three scans of the lines, one of the products, one of the rejected lines and two of the stored ones.
+    needed = 4 * 100_000 + (100_000 - valid) + 2 * valid
+    assert rows_read(spark, lambda: run_silver_job(lake, silver, "order_details")) == pytest.approx(needed, rel=0.02)
+    assert any("_heat" in plan for _, plan in writes) == is_hot
+    audit = lake.latest_report("silver_order_details")["stored"]
+    assert {check: count for check, count in audit.items() if count} == {"rows": valid}
+
+
+@pytest.mark.parametrize("hot_keys", [None, [], [5]])
 def test_sparing_single_rows_the_shuffle_changes_no_survivor(spark, hot_keys):
     survivors = [(5, 2), (5 + SIEVE_PLACES, 1), (None, 2), (0, 1), (-9, 1), (6, 1)]
     losers = [(5, 1), (None, 1), (-9, 1)]

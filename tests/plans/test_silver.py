@@ -108,6 +108,12 @@ def test_an_extract_with_too_few_valid_rows_leaves_silver_as_it_was(spark, lake,
     assert lake.layer("quarantine")("products").count() == quarantined
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_audit_counts_all_rows_also_those_with_null_or_repeated_ids(silver, copies):
+    orders, rules = silver.typed("orders").crossJoin(silver.spark.range(copies)).drop("id"), silver.rules("orders")
+    assert_same_rows(rules.audit(orders, total="rows"), [*rows_of(rules.audit(orders)), ("rows", 5 * copies)])
+
+
 @pytest.mark.parametrize("table", QUARANTINED_TABLES)
 def test_a_job_stores_the_quarantine_together_with_silver(refreshed, folders, table):
     for layer in ("silver", "quarantine"):

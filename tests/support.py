@@ -96,6 +96,16 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return total() - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and return how many rows its tasks read from their sources."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _without_zone(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 
